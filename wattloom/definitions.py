@@ -11,7 +11,17 @@ from pathlib import Path
 from wattloom.functions.values import DECIMAL_TEXT
 from wattloom.schema import HOURS, MEASURES, PREDICTION, PRICE, WIRE_NAMES
 
+
+def _well_formed(text: str) -> str:
+    """The text if it is standard JSON, else 'null'. DuckDB lets trailing commas and NaN pass."""
+    bare = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
+    lenient = rf"regexp_matches({bare}, ',\s*[]}}]|nan|inf', 'i')"
+    return f"CASE WHEN json_valid({text}) AND NOT {lenient} THEN {text} ELSE 'null' END"
+
+
 _WORDS = {
+    "well_formed_body": _well_formed("body"),
+    "well_formed_line": _well_formed("line_text"),
     "decimal_text": f"'{DECIMAL_TEXT}'",
     "iso_day": r"'[0-9]{4}-[0-9]{2}-[0-9]{2}'",
     "measure_names": str(list(MEASURES)),
@@ -33,4 +43,5 @@ def sql_definitions() -> dict[str, str]:
         text = files[name].read_text(encoding="utf-8")
         return re.sub(r"\$(\w+)", lambda use: _WORDS.get(use[1]) or f"({statement(use[1])})", text)
 
-    return {name: statement(name) for name, path in files.items() if path.parent.name != "subqueries"}
+    queries = [name for name, path in files.items() if path.parent.name != "subqueries"]
+    return {name: statement(name) for name in queries}

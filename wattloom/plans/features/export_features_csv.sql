@@ -1 +1,2 @@
-SELECT grid_id, market_date, nullif(COLUMNS('_daily'), 'NaN'::DOUBLE) FROM feature_archive
+SELECT grid_id, market_date, if(isnan(COLUMNS('_daily')), NULL, COLUMNS('_daily'))
+FROM feature_archive

@@ -5,4 +5,4 @@ FROM (
            sqrt(avg(miss * miss)) AS rmse, $r2 AS r2
     FROM $complete_pairs GROUP BY ALL
 )
-LEFT JOIN (SELECT run_id, nullif(rmse, 'NaN'::DOUBLE) AS logged_rmse FROM model_runs) USING (run_id)
+LEFT JOIN (SELECT run_id, if(isnan(rmse), NULL, rmse) AS logged_rmse FROM model_runs) USING (run_id)

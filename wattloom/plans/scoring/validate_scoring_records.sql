@@ -1,5 +1,5 @@
 WITH requests AS (
-    SELECT DISTINCT request_id, CASE WHEN json_valid(body) THEN body ELSE 'null' END AS document
+    SELECT DISTINCT request_id, $well_formed_body AS document
     FROM scoring_requests
 ), records AS (
     SELECT request_id, unnest(range(json_array_length(document)::INT))::INT AS record_no,

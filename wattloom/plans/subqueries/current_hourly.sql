@@ -1,6 +1,4 @@
 -- The current hourly readings, with their hours as a list in which NaN has become null.
-SELECT reading_id, grid_id, dataset, entity_code, market_date, fetched_at,
-       [nullif(v, 'NaN'::DOUBLE) FOR v IN raw_hours] AS hours
-FROM (SELECT *, list_value(*COLUMNS('^values_hour')) AS raw_hours FROM hourly_readings)
+SELECT * FROM $delivered_hourly
 QUALIFY row_number() OVER (PARTITION BY grid_id, dataset, entity_code, market_date
                            ORDER BY fetched_at DESC, reading_id DESC) = 1

@@ -1,7 +1,7 @@
 -- The non-blank lines of the files of the catalog's datasets, with their typed keys and measures.
 WITH lines AS (
     SELECT line_id, dataset, grain,
-           CASE WHEN json_valid(line_text) THEN line_text ELSE 'null' END AS line,
+           $well_formed_line AS line,
            if(grain = 'hourly', '$.Values_code', '$.Code') AS code_path
     FROM landed_lines
     JOIN (SELECT DISTINCT dataset, grain FROM metric_catalog) ON file_path = dataset || '.json'

@@ -1,4 +1,4 @@
 -- Responses with status 200 and a well-formed body that holds an Items array.
 SELECT * EXCLUDE (body, document), json_extract(document, '$.Items[*]') AS items
-FROM (SELECT *, CASE WHEN json_valid(body) THEN body ELSE 'null' END AS document FROM api_responses)
+FROM (SELECT *, $well_formed_body AS document FROM api_responses)
 WHERE http_status = 200 AND json_type(document, '$.Items') = 'ARRAY'
