@@ -22,7 +22,7 @@ def parse_document(text: str, as_type: str, path: str = "") -> str:
     return f"""transform(array({wrapped}), pair -> CASE
         WHEN try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text})
          AND variant_get(pair, '$[2]') IS NULL
-        THEN try_variant_get(pair, '$[0]{path}', '{as_type}') END)[0]"""
+        THEN try_variant_get(pair, '$[0]{path}', {literal(as_type)}) END)[0]"""
 
 
 def variant_as(value: str, as_type: str) -> str:

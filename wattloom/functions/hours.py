@@ -18,7 +18,7 @@ def hour_mask(hours: Sequence[str] = HOURS) -> str:
     Masks combine with `bit_or`, so a group's hours can be counted without shuffling 24 columns.
     """
     bits = (f"if({present(hour)} IS NULL, 0, {1 << bit})" for bit, hour in enumerate(hours))
-    return f"({' + '.join(bits) or '0'})"
+    return f"({' | '.join(bits) or '0'})"
 
 
 def hour_count(hours: Sequence[str] = HOURS) -> str:

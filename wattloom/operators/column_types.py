@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from wattloom.functions.sql import named
 from wattloom.functions.values import decimal_value, real_day
 
+# Inferred column type -> the type that it is stored as.
 SPARK_TYPES = {"empty": "string", "date": "date", "number": "double", "text": "string"}
 
 
@@ -21,7 +22,6 @@ def profile_columns(records: DataFrame, table: str) -> DataFrame:
     ).selectExpr("*", f"{decimal_value('text')} AS number")
     counts = cells.groupBy(table, "name").agg(
         *named(
-            position="min(position)",
             n_opened="count_if(NOT unreadable AND coalesce(position, 0) = 0)",
             n_unreadable="count_if(unreadable)",
             n_filled="count_if(text != '')",
@@ -41,10 +41,4 @@ def profile_columns(records: DataFrame, table: str) -> DataFrame:
         f"sum(n_unreadable) OVER (PARTITION BY {table}) AS n_quarantined",
         "n_filled",
         "CASE WHEN n_numbers = n_filled THEN total END AS total",
-        "position",
     )
-
-
-def typed_value(text: str, column_type: str) -> str:
-    """Convert a text of a column that `profile_columns` gave `column_type`."""
-    return f"CAST(nullif({text}, '') AS {SPARK_TYPES[column_type]})"

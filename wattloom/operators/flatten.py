@@ -1,7 +1,10 @@
-"""Flattening JSON records whose fields are not known beforehand."""
+"""Flattening JSON records whose fields are not known beforehand.
 
-from collections.abc import Sequence
-from typing import NamedTuple
+Records come as `fields`, an array of (key, variant value). Objects are expanded to any depth, with
+their names joined by a separator; arrays stay whole.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,56 +15,76 @@ from wattloom.session import checkpointed
 LEVELS_PER_PASS = 3
 
 
-class FlatRecords(NamedTuple):
-    """Flattened records, and the columns that each group of them has."""
-
-    records: DataFrame
-    columns: DataFrame
-
-
-def flatten_records(records: DataFrame, group: Sequence[str], separator: str) -> FlatRecords:
-    """Flatten `fields`, an array of (key, variant value), to any depth.
+def _flattened(
+    records: DataFrame, separator: str, digest: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Return the checkpointed `digest` of the flat records, which must have a `nested` flag.
 
-    Nested names are joined by `separator`; arrays stay whole. `columns` has one row per group and
-    `column_name`, with its earliest `position` in a record and `n_filled`, the number of values
-    that are neither null nor ''. The scan that finds the columns also tells whether objects are
-    left, so records of ordinary depth take one pass and deeper ones as many as they need.
+    An expression cannot recurse, so a pass expands a few levels and the flag tells whether objects
+    are left. Records of ordinary depth take one pass, and deeper ones as many as they need.
     """
     expanded = expand_objects("fields", separator, LEVELS_PER_PASS)
     while True:
         records = records.selectExpr("* EXCEPT (fields)", f"{expanded} AS fields")
-        columns = checkpointed(
-            records.selectExpr(*group, "posexplode_outer(fields) AS (position, field)")
-            .groupBy(*group, *named(column_name="field.key"))
-            .agg(
-                *named(
-                    position="min(position)",
-                    n_filled=f"count_if({variant_as('field.value', 'string')} != '')",
-                    n_opened="count_if(coalesce(position, 0) = 0)",
-                    nested="bool_or(field.nested)",
-                )
+        result = checkpointed(digest(records))
+        if not result.selectExpr("bool_or(nested)").first()[0]:
+            return result.drop("nested")
+        records = checkpointed(records)
+
+
+def column_counts(records: DataFrame, group: Sequence[str], separator: str) -> DataFrame:
+    """List the columns of each group's records, even those that only occur as null.
+
+    `n_rows` counts the group's records, `n_filled` those with a value other than null and ''.
+    """
+
+    def count(flat: DataFrame) -> DataFrame:
+        cells = flat.selectExpr(*group, "posexplode_outer(fields) AS (position, field)")
+        return cells.groupBy(*group, *named(column_name="field.key")).agg(
+            *named(
+                n_opened="count_if(coalesce(position, 0) = 0)",
+                n_filled=f"count_if({variant_as('field.value', 'string')} != '')",
+                nested="bool_or(field.nested)",
             )
         )
-        if columns.where("nested").isEmpty():
-            break
-        records = checkpointed(records)
+
     n_rows = f"sum(n_opened) OVER (PARTITION BY {', '.join(group)}) AS n_rows"
-    columns = columns.selectExpr(*group, "column_name", "position", n_rows, "n_filled")
-    return FlatRecords(records, columns.where("column_name IS NOT NULL"))
+    return (
+        _flattened(records, separator, count)
+        .selectExpr(*group, "column_name", n_rows, "n_filled")
+        .where("column_name IS NOT NULL")
+    )
 
 
-def as_json_lines(flat: FlatRecords, group: Sequence[str]) -> DataFrame:
-    """Render each record as `line`, a JSON object with all the columns of its group.
+def json_lines(records: DataFrame, group: Sequence[str], separator: str) -> DataFrame:
+    """Render each record, which must have a field, as a `line` with all the columns of its group.
 
-    This appends by column name: what a record lacks is written as null, and every line of a group
-    has the same order. Of two fields that flatten to one name, the first is kept.
+    This appends by column name: what a record lacks is written as null. Of two fields that flatten
+    to one name the first is kept, an object's own fields being in name order.
     """
-    layouts = flat.columns.groupBy(*group).agg(
-        *named(layout="sort_array(collect_list(struct(position, column_name))).column_name")
+
+    def render(flat: DataFrame) -> DataFrame:
+        firsts = "transform(names, name -> fields[int(array_position(fields.key, name)) - 1].value)"
+        values = f"if(size(names) = size(fields), fields.value, {firsts})"
+        return flat.selectExpr("*", "array_distinct(fields.key) AS names").selectExpr(
+            *group,
+            "names",
+            f"to_json(map_from_arrays(names, {values})) AS line",
+            "array_contains(fields.nested, true) AS nested",
+        )
+
+    rendered = _flattened(records, separator, render)
+    layouts = (
+        rendered.select(*group, "names")
+        .distinct()
+        .selectExpr(*group, "explode(names) AS name")
+        .groupBy(*group)
+        .agg(*named(layout="sort_array(collect_set(name))"))
     )
-    values = """transform(array(fields.key), names ->
-        transform(layout, name -> get(fields, CAST(array_position(names, name) AS int) - 1).value)
-    )[0]"""
-    return flat.records.join(layouts, list(group)).selectExpr(
-        *group, f"to_json(map_from_arrays(layout, {values})) AS line"
+    absent = "transform(array_except(layout, names), name -> struct(name, CAST(NULL AS string)))"
+    nulls = f"to_json(map_from_entries({absent}))"
+    padded = f"left(line, length(line) - 1) || ',' || substr({nulls}, 2)"
+    # `layouts` holds one schema per group, whatever the number of records.
+    return rendered.join(layouts.hint("broadcast"), list(group)).selectExpr(
+        *group, f"if(size(names) = size(layout), line, {padded}) AS line"
     )

@@ -14,9 +14,9 @@ def nearest_rank(percent: int, count: str) -> str:
     return f"(({percent} * {count} + 99) div 100)"
 
 
-def _bin(value: str, bins_per_octave: int) -> str:
-    """A logarithmic bin that never decreases with the value. 1100 exceeds -log2 of any double."""
-    magnitude = f"rint((log2(abs({value})) + 1100) * {bins_per_octave})"
+def _bin(value: str, bin_width: float) -> str:
+    """A logarithmic bin that never decreases with the value. 750 exceeds -ln of any double."""
+    magnitude = f"rint((ln(abs({value})) + 750) / {bin_width}D)"
     return f"if({value} = 0, 0D, signum({value}) * {magnitude})"
 
 
@@ -25,29 +25,25 @@ def exact_quantiles(
     keys: Sequence[str],
     values: str,
     percents: Sequence[int],
-    bins_per_octave: int,
+    bin_width: float,
     fixed_keys: bool = False,
 ) -> DataFrame:
     """Return each group's `n_values` and `quantiles`, its values at the `nearest_rank`s.
 
     `values` is an array of doubles, whose nulls are skipped; `percents` ascend. A first pass
     counts values in logarithmic bins and finds the bins that hold the wanted ranks. A second pass
-    sorts the distinct values of those bins alone, each bin in its own task. Larger groups want
-    more `bins_per_octave`. Set `fixed_keys` only if the keys are a short fixed list: the wanted
-    bins are then broadcast.
+    sorts the distinct values of those bins alone, each bin in its own task. `bin_width` is a share
+    of the value, and larger groups want a smaller one. Set `fixed_keys` only if the keys are a
+    short fixed list: the wanted bins are then broadcast.
     """
     group = f"PARTITION BY {', '.join(keys)}"
     ranks = array_of(f"{nearest_rank(percent, 'n_values')} - n_below" for percent in percents)
-
-    def binned(source: DataFrame, *carried: str) -> DataFrame:
-        exploded = source.selectExpr(*keys, *carried, f"explode({values}) AS value")
-        with_bin = f"{_bin('value', bins_per_octave)} AS bin"
-        return exploded.where("value IS NOT NULL").selectExpr("*", with_bin)
-
+    bin_no = _bin("value", bin_width)
     wanted = (
-        binned(rows)
-        .groupBy(*keys, "bin")
-        .count()
+        rows.selectExpr(*keys, f"explode({values}) AS value")
+        .where("value IS NOT NULL")
+        .groupBy(*keys, *named(bin=bin_no))
+        .agg(*named(count="count(*)", low="min(value)", high="max(value)"))
         .selectExpr(
             "*",
             f"sum(count) OVER ({group} ORDER BY bin) - count AS n_below",
@@ -56,17 +52,25 @@ def exact_quantiles(
         .selectExpr("*", f"filter({ranks}, rank -> rank BETWEEN 1 AND count) AS ranks")
         .where("size(ranks) > 0")
         .groupBy(*keys, "n_values")
-        .agg(*named(ranks_by_bin="map_from_entries(collect_list(struct(bin, ranks)))"))
+        .agg(
+            *named(
+                ranks_by_bin="map_from_entries(collect_list(struct(bin, ranks)))",
+                low="min(low)",
+                high="max(high)",
+            )
+        )
     )
-    located = rows.join(F.broadcast(wanted) if fixed_keys else wanted, list(keys))
     candidates = (
-        binned(located, "n_values", "ranks_by_bin")
-        .selectExpr(*keys, "n_values", "bin", "value", "explode(ranks_by_bin[bin]) AS rank")
-        .groupBy(*keys, "n_values", "bin", "rank", "value")
+        rows.join(F.broadcast(wanted) if fixed_keys else wanted, list(keys))
+        .selectExpr(*wanted.columns, f"explode({values}) AS value")
+        .where("value BETWEEN low AND high")
+        .selectExpr("*", f"{bin_no} AS bin")
+        .selectExpr("*", "posexplode(ranks_by_bin[bin]) AS (at, rank)")
+        .groupBy(*keys, "n_values", "bin", "at", "rank", "value")
         .count()
     )
     return (
-        running_total(candidates, [*keys, "bin", "rank"], ["value"], "count", "n_through")
+        running_total(candidates, [*keys, "bin", "at"], ["value"], "count", "n_through")
         .where("rank > n_through - count AND rank <= n_through")
         .groupBy(*keys, "n_values")
         .agg(*named(quantiles="sort_array(collect_list(value))"))

@@ -31,17 +31,15 @@ _CHAIN = f"""aggregate(
     struct(blocks[0].opening AS level, 0D AS sse, CAST(array() AS array<double>) AS starts),
     (chain, block) -> struct(
         block.own.level + {_SHIFT} * block.own.decay AS level,
-        chain.sse + block.own.sse + {_SHIFT} * ({_SHIFT} * block.own.curvature - 2 * block.own.slope)
-            AS sse,
+        chain.sse + block.own.sse
+            + {_SHIFT} * ({_SHIFT} * block.own.curvature - 2 * block.own.slope) AS sse,
         array_append(chain.starts, chain.level) AS starts))"""
 
 _LEVELS = """aggregate(days.value, array(start), (levels, value) -> array_append(
     levels, element_at(levels, -1) + alpha * (value - element_at(levels, -1))))"""
 
 
-def smooth(
-    rows: DataFrame, key: str, day: str, value: str, alphas: Sequence[float]
-) -> DataFrame:
+def smooth(rows: DataFrame, key: str, day: str, value: str, alphas: Sequence[float]) -> DataFrame:
     """Smooth each key's values with the alpha that forecasts them best; ties go to the smallest.
 
     Rows need unique days per key and no missing value. Returns the three given columns, `alpha`,

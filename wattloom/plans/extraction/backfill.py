@@ -13,7 +13,6 @@ from wattloom.plans.extraction.landing import land_series
 from wattloom.plans.extraction.requests import plan_calls
 from wattloom.schema import CALL_KEY
 from wattloom.session import checkpointed
-from wattloom.sources.inputs import spread
 from wattloom.sources.landing import LandingFolder
 from wattloom.sources.responses import ResponseSource, summarize
 from wattloom.sources.stored import StoredTable
@@ -97,7 +96,7 @@ def backfill(
         calls = plan.where(f"month_start BETWEEN DATE'{first}' AND DATE'{last}'").select(*CALL_KEY)
         if chunks.exists():
             calls = calls.join(chunks.read(), call_key, "left_anti")
-        chunks.append(latest(summarize(spread(source(calls))), CALL_KEY, ["response_id"]))
+        chunks.append(latest(summarize(source(calls)), CALL_KEY, ["response_id"]))
 
     answered = chunks.read()
     wanted = plan.select(*CALL_KEY, "dataset").distinct().hint("merge")

@@ -6,10 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from wattloom.functions.sql import array_of, literal
-from wattloom.operators.flatten import as_json_lines, flatten_records
+from wattloom.operators.flatten import json_lines
 from wattloom.session import checkpointed
 from wattloom.sources.catalog import LISTS
-from wattloom.sources.inputs import spread
 from wattloom.sources.landing import LandingFolder
 from wattloom.sources.responses import answers, record_fields, typed_records
 
@@ -28,9 +27,9 @@ def _land(
 ) -> None:
     grid = "named_struct('key', 'grid_id', 'value', CAST(grid_id AS variant))"
     records = records.selectExpr("dataset", f"concat(array({grid}), fields) AS fields")
-    flat = flatten_records(records, ["dataset"], separator)
-    filled = {dataset for (dataset,) in flat.columns.select("dataset").distinct().collect()}
-    landing.write_lines(as_json_lines(flat, ["dataset"]), empty=set(expected) - filled)
+    lines = json_lines(records, ["dataset"], separator)
+    filled = {dataset for (dataset,) in lines.select("dataset").distinct().collect()}
+    landing.write_lines(lines, empty=set(expected) - filled)
 
 
 def land_series(answered: DataFrame, landing: LandingFolder, datasets: Iterable[str]) -> None:
@@ -38,7 +37,7 @@ def land_series(answered: DataFrame, landing: LandingFolder, datasets: Iterable[
 
     A line has the grid, the item's date and the record's fields, nested names joined by '_'.
     """
-    records = record_fields(spread(answered), ["hourly", "daily"], ["dataset", "grid_id"])
+    records = record_fields(answered, ["hourly", "daily"], ["dataset", "grid_id"])
     _land(records, "_", landing, datasets)
 
 
@@ -58,7 +57,7 @@ def list_calls(grids: DataFrame) -> DataFrame:
     )
 
 
-def land_lists(responses: DataFrame, landing: LandingFolder) -> LandedLists:
+def land_lists(responses: DataFrame, grids: DataFrame, landing: LandingFolder) -> LandedLists:
     """Land the newest usable version of every grid's lists, one dataset per list.
 
     Nested names are joined by '.', and text stays exactly as it was sent. A list that the
@@ -72,5 +71,5 @@ def land_lists(responses: DataFrame, landing: LandingFolder) -> LandedLists:
     _land(records, ".", landing, answered)
     return LandedLists(
         records=typed_records(newest, "lists", LIST_KEY),
-        unanswered=list_calls(responses).join(newest, list(LIST_KEY), "left_anti"),
+        unanswered=list_calls(grids).join(newest, list(LIST_KEY), "left_anti"),
     )

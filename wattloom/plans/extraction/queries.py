@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators.calendar import months_of_range
-from wattloom.operators.flatten import flatten_records
+from wattloom.operators.flatten import column_counts
 from wattloom.plans.extraction.audit import audit_calls
 from wattloom.plans.extraction.backfill import Period, backfill
 from wattloom.plans.extraction.landing import land_lists, list_calls
@@ -73,7 +73,7 @@ def fetch_live_metrics(
 
 
 def audit_service_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each recorded call by its attempts, to see what has to be fetched again."""
+    """Rate each recorded call by its attempts, to see what has to be fetched again."""
     return audit_calls(read_table(spark, data_dir, "api_responses"))
 
 
@@ -106,14 +106,14 @@ def union_drifting_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each series' responses by column name, and show how full every column ends up."""
     series = ["metric_id", "entity_kind"]
     records = record_fields(_responses(spark, data_dir), ["hourly", "daily"], series)
-    return flatten_records(records, series, "_").columns.drop("position")
+    return column_counts(records, series, "_")
 
 
 def extract_reference_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every grid's lists of metrics, plants, rivers, reservoirs, companies and producers."""
     workspace = new_workspace(spark, "lists")
     responses = read_table(spark, data_dir, "api_responses")
-    landed = land_lists(responses, LandingFolder(spark, f"{workspace}/landing"))
+    landed = land_lists(responses, responses, LandingFolder(spark, f"{workspace}/landing"))
     StoredTable(spark, f"{workspace}/unanswered").replace(landed.unanswered)
     return landed.records
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from wattloom.functions.hours import hour_mask, hour_sum
 from wattloom.functions.sql import identifier, literal
 from wattloom.functions.values import decimal_value, real_day
+from wattloom.home import Home
 from wattloom.plans.extraction.landing import land_series
 from wattloom.plans.features.daily import align_measures
 from wattloom.plans.features.measures import GRID_MEASURES, Measure
@@ -15,13 +16,11 @@ from wattloom.plans.loading.known_series import DAILY_LINES, HOURLY_LINES
 from wattloom.plans.loading.raw_folder import load_folder
 from wattloom.plans.stages import run_unfinished
 from wattloom.schema import GRID_DAY
-from wattloom.session import checkpointed, concurrently
+from wattloom.session import checkpointed
 from wattloom.sources.catalog import builtin_catalog
-from wattloom.sources.inputs import small_table
-from wattloom.sources.landing import LandingFolder
+from wattloom.sources.inputs import small_table, spread
 from wattloom.sources.raw_tables import RawTables
 from wattloom.sources.responses import answers
-from wattloom.sources.stored import StoredTable
 
 _VALUE_FIELDS = HOURLY_LINES.values | DAILY_LINES.values
 _READING_SCHEMA = "grid_id bigint, market_date date, dataset string, " + ", ".join(
@@ -48,10 +47,9 @@ def _as_readings(raw: DataFrame, dataset: str) -> DataFrame:
 
 def features_from_raw(tables: RawTables, measures: Sequence[Measure] = GRID_MEASURES) -> DataFrame:
     """Compute the feature table from raw tables. These hold no versions, so repeats add up."""
-    spark = tables.spark
-    datasets = sorted({measure.dataset for measure in measures} & tables.locations().keys())
-    parts = concurrently(spark, lambda name: _as_readings(tables.read(name), name), datasets)
-    readings = reduce(DataFrame.union, parts, small_table(spark, [], _READING_SCHEMA))
+    raw = tables.read(measure.dataset for measure in measures)
+    parts = (_as_readings(rows, dataset) for dataset, rows in raw.items())
+    readings = reduce(DataFrame.union, parts, small_table(tables.spark, [], _READING_SCHEMA))
     reduced = readings.where("market_date IS NOT NULL").selectExpr(
         *GRID_DAY,
         "dataset",
@@ -63,30 +61,29 @@ def features_from_raw(tables: RawTables, measures: Sequence[Measure] = GRID_MEAS
 
 
 def features_from_responses(
-    responses: DataFrame, workspace: str, measures: Sequence[Measure] = GRID_MEASURES
+    responses: DataFrame,
+    home: Home,
+    measures: Sequence[Measure] = GRID_MEASURES,
+    run: str = "first",
 ) -> DataFrame:
     """Land the measures' series, load them into raw tables and replace the feature table.
 
-    Everything is kept under `workspace`. Run again with the same one, the job goes on at the
-    first stage that had not finished. Returns the feature table as stored.
+    Started again under the same `run` name, the job goes on at the first stage that had not
+    finished. Returns the feature table as stored.
     """
-    spark = responses.sparkSession
     datasets = sorted({measure.dataset for measure in measures})
-    landing = LandingFolder(spark, f"{workspace}/landing")
-    raw = RawTables(spark, f"{workspace}/raw")
-    features = StoredTable(spark, f"{workspace}/features")
 
     def extract() -> None:
-        catalog = builtin_catalog(spark).select("metric_id", "entity_kind", "dataset")
+        catalog = builtin_catalog(home.spark).select("metric_id", "entity_kind", "dataset")
         series = catalog.where(catalog.dataset.isin(datasets))
         wanted = responses.join(series, ["metric_id", "entity_kind"])
-        land_series(checkpointed(answers(wanted)), landing, datasets)
+        land_series(spread(checkpointed(answers(wanted))), home.landing, datasets)
 
     def load() -> None:
-        load_folder(landing, raw, StoredTable(spark, f"{workspace}/quarantine"))
+        load_folder(home.landing, home.raw, home.unreadable_lines, datasets)
 
     def build() -> None:
-        features.replace(features_from_raw(raw, measures))
+        home.features.replace(features_from_raw(home.raw, measures))
 
-    run_unfinished(spark, workspace, extract, load, build)
-    return features.read()
+    run_unfinished(home, f"features-{run}", extract, load, build)
+    return home.features.read()

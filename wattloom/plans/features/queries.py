@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom import datasets
 from wattloom.functions.hours import hour_sum
+from wattloom.home import Home
 from wattloom.operators.align import outer_join
 from wattloom.operators.correlation import column_correlations
 from wattloom.plans.features.daily import daily_features, on_time, with_day_figures
@@ -15,13 +16,12 @@ from wattloom.plans.features.history import price_history
 from wattloom.plans.features.hourly import hourly_features, hourly_totals, long_series
 from wattloom.plans.features.incremental import refresh_features
 from wattloom.plans.features.measures import GRID_MEASURES, PLANT_MEASURES, Measure
-from wattloom.plans.loading.merging import monthly_table
 from wattloom.schema import ENTITY_DAY, GRID_DAY, MEASURES, TABLE_SCHEMAS
 from wattloom.session import new_workspace
 from wattloom.sources.database import Database, configured_database, quoted
 from wattloom.sources.exports import read_csv, write_csv
 from wattloom.sources.inputs import read_table, read_tables, table_path
-from wattloom.sources.stored import StoredTable
+from wattloom.sources.stored import StoredTable, monthly_table
 
 FEATURE_TABLE = "daily_features"
 FIRST_BUILD_UNTIL = datetime(2023, 11, 2)
@@ -62,7 +62,7 @@ def refresh_features_incrementally(
 def responses_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from recorded responses to the feature table, by way of landed files and raw tables."""
     responses = read_table(spark, data_dir, "api_responses")
-    return features_from_responses(responses, new_workspace(spark, "responses-to-features"))
+    return features_from_responses(responses, Home(spark, new_workspace(spark, "from-responses")))
 
 
 def align_plant_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +134,6 @@ def publish_features_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Replace a database's feature table by the archive, and load it back with a SQL query."""
-    database = database or configured_database(spark)
+    database = database or configured_database(spark, or_in_memory=True)
     database.replace_table(read_table(spark, data_dir, "feature_archive"), FEATURE_TABLE)
     return database.query(spark, f"SELECT * FROM {quoted(FEATURE_TABLE)}", split_by="market_date")

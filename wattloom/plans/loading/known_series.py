@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wattloom.functions.documents import json_integer, json_text, parse_document
+from wattloom.functions.sql import array_of
 from wattloom.functions.values import decimal_value, real_day
 from wattloom.operators.columns import with_costly_column
 from wattloom.schema import HOUR_FIELDS, HOURS
@@ -34,8 +35,8 @@ DAILY_LINES = LineLayout("daily", "Code", {"daily_value": "Value"})
 def parse_lines(landed_lines: DataFrame, catalog: DataFrame, layout: LineLayout) -> DataFrame:
     """Parse the non-blank lines of the files that hold the catalog's datasets of one grain.
 
-    Adds the reading's key, its typed values and an `outcome`: 'malformed' if the line is not a
-    JSON object, 'bad_key' if its grid, code or date is unusable, and otherwise 'ok'.
+    Adds the reading's key, its `values` as an array and an `outcome`: 'malformed' if the line is
+    not a JSON object, 'bad_key' if its grid, code or date is unusable, and otherwise 'ok'.
     """
     files = (
         catalog.where(f"grain = '{layout.grain}'")
@@ -44,6 +45,7 @@ def parse_lines(landed_lines: DataFrame, catalog: DataFrame, layout: LineLayout)
     )
     lines = landed_lines.where(is_filled("line_text")).join(files, "file_path")
     parsed = with_costly_column(lines, "line", parse_document("line_text", layout.line_type()))
+    texts = array_of(f"line.{field}" for field in layout.values.values())
     outcome = """CASE
         WHEN is_malformed THEN 'malformed'
         WHEN grid_id IS NULL OR entity_code IS NULL OR market_date IS NULL THEN 'bad_key'
@@ -55,7 +57,7 @@ def parse_lines(landed_lines: DataFrame, catalog: DataFrame, layout: LineLayout)
         f"{json_integer('line.grid_id')} AS grid_id",
         f"{json_text(f'line.{layout.code_field}')} AS entity_code",
         f"{real_day('line.Date')} AS market_date",
-        *(f"{decimal_value(f'line.{field}')} AS {name}" for name, field in layout.values.items()),
+        f"transform({texts}, text -> {decimal_value('text')}) AS values",
     ).selectExpr("* EXCEPT (is_malformed)", outcome)
 
 

@@ -1,25 +1,27 @@
 """Applying late, repeated and corrected rows to stored readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from wattloom.functions.sql import named
-from wattloom.functions.values import month_number, present
+from wattloom.functions.values import present
 from wattloom.operators.versions import current_readings
-from wattloom.schema import READING_KEY
+from wattloom.schema import READING_KEY, READING_VERSION
 from wattloom.sources.stored import StoredTable
 
 
-def monthly_table(spark: SparkSession, path: str, day: str = "market_date") -> StoredTable:
-    """Open a table that is kept in parts by the month of `day`."""
-    return StoredTable(spark, path, part_by=month_number(day))
-
-
 def apply_load(table: StoredTable, load: DataFrame) -> DataFrame:
     """Merge a load into a table of current readings, and return the rewritten months.
 
-    The newer version wins whichever side it is on, so loads may come in any order or twice.
+    The newer version wins whichever side it is on, so loads may come in any order or twice. Stored
+    rows whose key is not in the load bypass the comparison.
     """
-    return table.merge(load, lambda stored, new: current_readings(stored.unionByName(new)))
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        contested = stored.join(new, list(READING_KEY), "left_semi")
+        untouched = stored.join(new, list(READING_KEY), "left_anti")
+        return current_readings(new.unionByName(contested)).unionByName(untouched)
+
+    return table.merge(load, combine)
 
 
 def merge_restated(daily_readings: DataFrame, landed: DataFrame) -> DataFrame:
@@ -27,16 +29,15 @@ def merge_restated(daily_readings: DataFrame, landed: DataFrame) -> DataFrame:
 
     `merge_action` says whether a row was 'inserted', 'replaced' or 'kept'. Both sides are reduced
     and matched by the same aggregate, in which lines rank above every stored version.
+    The result has one row per key and no versions, and can itself be merged into again.
     """
+    version = [name for name in READING_VERSION if name in daily_readings.columns]
+    rank = f"struct({', '.join(['is_landed', 'line_id', *version])})"
     stored = daily_readings.selectExpr(
-        *READING_KEY,
-        f"{present('daily_value')} AS daily_value",
-        "false AS is_landed",
-        "fetched_at",
-        "reading_id AS sequence_no",
+        *READING_KEY, f"{present('daily_value')} AS daily_value", "false AS is_landed", *version
     )
     lines = landed.where("outcome = 'ok'").selectExpr(
-        *READING_KEY, "daily_value", "true AS is_landed", "line_id AS sequence_no"
+        *READING_KEY, "values[0] AS daily_value", "true AS is_landed", "line_id"
     )
     action = """CASE
         WHEN bool_and(is_landed) THEN 'inserted' WHEN bool_or(is_landed) THEN 'replaced' ELSE 'kept'
@@ -44,10 +45,5 @@ def merge_restated(daily_readings: DataFrame, landed: DataFrame) -> DataFrame:
     return (
         stored.unionByName(lines, allowMissingColumns=True)
         .groupBy(*READING_KEY)
-        .agg(
-            *named(
-                daily_value="max_by(daily_value, struct(is_landed, fetched_at, sequence_no))",
-                merge_action=action,
-            )
-        )
+        .agg(*named(daily_value=f"max_by(daily_value, {rank})", merge_action=action))
     )

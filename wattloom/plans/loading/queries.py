@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.functions.hours import hour_count, hour_sum
+from wattloom.functions.hours import array_sum, hour_count, hour_sum
 from wattloom.functions.sql import named
 from wattloom.plans.loading.known_series import DAILY_LINES, HOURLY_LINES, bad_lines, parse_lines
-from wattloom.plans.loading.merging import apply_load, merge_restated, monthly_table
+from wattloom.plans.loading.merging import apply_load, merge_restated
 from wattloom.plans.loading.raw_folder import load_folder, restore_folder
 from wattloom.schema import HOURS_PER_DAY, READING_KEY, TABLE_SCHEMAS
 from wattloom.session import new_workspace
 from wattloom.sources.inputs import read_table, read_tables, spread
 from wattloom.sources.landing import LandingFolder
 from wattloom.sources.raw_tables import RawTables
-from wattloom.sources.stored import StoredTable
+from wattloom.sources.stored import StoredTable, monthly_table
 
 SECOND_LOAD_FROM = "2023-11-02 00:00:00"
 
@@ -35,8 +35,8 @@ def read_landed_series(spark: SparkSession, data_dir: str) -> DataFrame:
         "grid_id": "grid_id",
         "entity_code": "entity_code",
         "market_date": "market_date",
-        "n_hours": hour_count(),
-        "day_total": hour_sum(),
+        "n_hours": "size(array_compact(values))",
+        "day_total": array_sum("values"),
     }
     details = (f"CASE WHEN outcome = 'ok' THEN {v} END AS {name}" for name, v in if_ok.items())
     return parsed.selectExpr("line_id", "dataset", "outcome", *details)

@@ -3,18 +3,18 @@
 from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 
 from wattloom.functions.documents import parse_document
-from wattloom.functions.sql import identifier, literal
-from wattloom.operators.column_types import profile_columns, typed_value
+from wattloom.functions.sql import identifier
+from wattloom.operators.column_types import SPARK_TYPES, profile_columns
 from wattloom.operators.columns import with_costly_column
 from wattloom.session import checkpointed, concurrently
 from wattloom.sources.landing import FILE_OF_DATASET, LandingFolder
 from wattloom.sources.raw_tables import TABLE_COLUMN, RawTables
 from wattloom.sources.stored import StoredTable
 
-# The names and types of a table's columns, in order.
+# The names and types of a table's columns, in name order.
 Layout = tuple[tuple[str, str], ...]
 
 
@@ -24,13 +24,25 @@ def restore_folder(landed_lines: DataFrame, landing: LandingFolder) -> None:
     landing.write_files(lines.sortWithinPartitions("file", "line_id"))
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    return with_costly_column(lines, "fields", parse_document("line", "map<string, string>"))
+def _records(lines: DataFrame, as_type: str = "map<string, string>") -> DataFrame:
+    return with_costly_column(lines, "fields", parse_document("line", as_type))
+
+
+def _typed_rows(lines: DataFrame, layout: Layout) -> DataFrame:
+    types = {identifier(name): SPARK_TYPES[column_type] for name, column_type in layout}
+    row_type = f"struct<{', '.join(f'{name}: {stored}' for name, stored in types.items())}>"
+    # '' is no date and no number, so only text needs to be told that it is null.
+    columns = (
+        f"nullif(fields.{name}, '') AS {name}" if stored == "string" else f"fields.{name}"
+        for name, stored in types.items()
+    )
+    records = _records(lines, row_type).where("fields IS NOT NULL")
+    return records.selectExpr(*columns, f"dataset AS {TABLE_COLUMN}")
 
 
 def _tables_by_layout(columns: list[Row]) -> dict[Layout, list[str]]:
     layouts = defaultdict(list)
-    for column in sorted(columns, key=lambda row: (row.position, row.column_name)):
+    for column in sorted(columns, key=lambda row: row.column_name):
         layouts[column.table_name].append((column.column_name, column.column_type))
     tables = defaultdict(list)
     for table, layout in layouts.items():
@@ -38,15 +50,6 @@ def _tables_by_layout(columns: list[Row]) -> dict[Layout, list[str]]:
     return tables
 
 
-def _session_for(spark: SparkSession, layout: Layout) -> SparkSession:
-    """Spark writes columns whose names differ only in case from a case-sensitive session alone."""
-    if len({name.lower() for name, _ in layout}) == len(layout):
-        return spark
-    session = spark.newSession()
-    session.conf.set("spark.sql.caseSensitive", "true")
-    return session
-
-
 def load_folder(
     landing: LandingFolder,
     tables: RawTables,
@@ -60,21 +63,16 @@ def load_folder(
 
     Returns a row per table and column, with its type, counts and total.
     """
-    spark = landing.spark
     datasets = list(landing.datasets() if datasets is None else datasets)
     profile = checkpointed(profile_columns(_records(landing.read_lines(datasets)), "dataset"))
     columns = profile.collect()
     layouts = _tables_by_layout([row for row in columns if row.column_name is not None])
 
     def write_tables(layout: Layout) -> None:
-        lines = LandingFolder(_session_for(spark, layout), landing.path).read_lines(layouts[layout])
-        typed = (
-            f"{typed_value(f'fields[{literal(name)}]', column_type)} AS {identifier(name)}"
-            for name, column_type in layout
-        )
-        tables.write(_records(lines).selectExpr(*typed, f"dataset AS {TABLE_COLUMN}"))
-
-    concurrently(spark, write_tables, layouts)
+        lines = LandingFolder(tables.spark, landing.path).read_lines(layouts[layout])
+        tables.write(_typed_rows(lines, layout))
+
+    concurrently(tables.spark, write_tables, layouts)
     tables.empty(set(datasets).difference(*layouts.values()))
 
     damaged = landing.read_lines({row.table_name for row in columns if row.n_quarantined})

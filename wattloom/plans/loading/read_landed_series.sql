@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE WHEN NOT is_object THEN 'malformed'
                    WHEN grid_id IS NULL OR entity_code IS NULL OR market_date IS NULL THEN 'bad_key'
                    ELSE 'ok' END AS outcome
@@ -6,6 +6,6 @@ WITH judged AS (
 )
 SELECT line_id, dataset, outcome, grid_id, entity_code, market_date,
        list_count(measures)::INT AS n_hours, coalesce(list_sum(measures), 0) AS day_total
-FROM judged WHERE outcome = 'ok'
+FROM checked WHERE outcome = 'ok'
 UNION ALL BY NAME
-SELECT line_id, dataset, outcome FROM judged WHERE outcome != 'ok'
+SELECT line_id, dataset, outcome FROM checked WHERE outcome != 'ok'

@@ -72,7 +72,7 @@ def drift(log: DataFrame, features: DataFrame) -> DataFrame:
     sent = _feature_values(log, f"{month_of('logged_at')} AS month_start")
     percents = [100 * edge // DRIFT_BINS for edge in range(1, DRIFT_BINS)]
     edges = exact_quantiles(
-        history, ["feature"], "array(value)", percents, bins_per_octave=4096, fixed_keys=True
+        history, ["feature"], "array(value)", percents, bin_width=0.0005, fixed_keys=True
     )
     bin_no = " + ".join(f"if(quantiles[{edge}] < value, 1, 0)" for edge in range(DRIFT_BINS - 1))
     # Half a value is added to every bin, so that an empty one has a logarithm.

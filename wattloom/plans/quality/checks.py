@@ -77,13 +77,14 @@ def restatements(hourly: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Dat
 def outliers(hourly: DataFrame, spike_factor: float = 10) -> DataFrame:
     """Flag current hours that are negative or over `spike_factor` times their series' p95."""
     current = current_readings(hourly, hours=hour_values())
-    limits = exact_quantiles(current, SERIES, "hours", [95], bins_per_octave=16)
+    limits = exact_quantiles(current, SERIES, "hours", [95], bin_width=0.05)
     reason = f"""CASE
         WHEN hour_value < 0 THEN 'negative'
         WHEN series_p95 > 0 AND hour_value > {spike_factor}D * series_p95 THEN 'spike'
     END AS reason"""
     return (
         current.join(limits.selectExpr(*SERIES, "quantiles[0] AS series_p95"), list(SERIES))
+        .where(f"array_min(hours) < 0 OR array_max(hours) > {spike_factor}D * series_p95")
         .selectExpr(*READING_KEY, "series_p95", "posexplode(hours) AS (offset, hour_value)")
         .selectExpr(*READING_KEY, "offset + 1 AS hour_no", "hour_value", "series_p95", reason)
         .where("reason IS NOT NULL")

@@ -8,8 +8,8 @@ from wattloom.functions.values import day_text, month_of, present
 from wattloom.operators.versions import current_readings
 from wattloom.schema import ENTITY_DAY, HOURS, HOURS_PER_DAY, READING_KEY, READING_VERSION
 
-# Quantile ranks are off by at most 1 in this many.
-QUANTILE_ACCURACY = 4_000
+# A KLL sketch of this size is exact up to as many values; beyond, ranks are off by about 0.02%.
+QUANTILE_SKETCH_SIZE = 16_384
 # HyperLogLog with 2^14 registers has a standard error below 1%.
 SKETCH_BITS = 14
 
@@ -17,21 +17,23 @@ SKETCH_BITS = 14
 def quality_profile(hourly: DataFrame) -> DataFrame:
     """Count each grid's and dataset's repeats and corrections, and describe its current values."""
     values = ", ".join(map(present, HOURS))
-    figures = f"""struct(
-        {hour_count()} AS n_hours,
-        {" + ".join(f"if({hour} < 0, 1, 0)" for hour in HOURS)} AS n_negative,
-        least({values}) AS lowest,
-        greatest({values}) AS highest)"""
+    figures = {
+        "n_hours": hour_count(),
+        "n_negative": " + ".join(f"if({hour} < 0, 1, 0)" for hour in HOURS),
+        "lowest": f"least({values})",
+        "highest": f"greatest({values})",
+    }
+    version = ", ".join(READING_VERSION)
     days = (
-        hourly.selectExpr(*READING_KEY, *READING_VERSION, f"{figures} AS figures")
-        .groupBy(*READING_KEY, *READING_VERSION, "figures")
-        .count()
+        hourly.select(*READING_KEY, *READING_VERSION, *named(**figures))
+        .groupBy(*READING_KEY, *READING_VERSION)
+        .agg(*named(n_copies="count(*)", **{name: f"max({name})" for name in figures}))
         .groupBy(*READING_KEY)
         .agg(
             *named(
-                n_rows="sum(count)",
+                n_rows="sum(n_copies)",
                 n_versions="count(*)",
-                figures=f"max_by(figures, struct({', '.join(READING_VERSION)}))",
+                figures=f"max_by(struct({', '.join(figures)}), struct({version}))",
             )
         )
     )
@@ -64,7 +66,7 @@ def hour_distributions(hourly: DataFrame) -> DataFrame:
     def sketch(value: str) -> str:
         return f"""struct(
             count({value}) AS n_values, min({value}) AS min_value, max({value}) AS max_value,
-            approx_percentile({value}, {shares}, {QUANTILE_ACCURACY}) AS quantiles)"""
+            kll_sketch_agg_double({value}, {QUANTILE_SKETCH_SIZE}) AS ranks)"""
 
     return (
         current_readings(hourly, hours=hour_values())
@@ -72,13 +74,14 @@ def hour_distributions(hourly: DataFrame) -> DataFrame:
         .agg(*named(sketches=array_of(sketch(f"hours[{at}]") for at in range(HOURS_PER_DAY))))
         .selectExpr("dataset", "posexplode(sketches) AS (offset, sketch)")
         .where("sketch.n_values > 0")
+        .selectExpr("*", f"kll_sketch_get_quantile_double(sketch.ranks, {shares}) AS quantiles")
         .selectExpr(
             "dataset",
             "offset + 1 AS hour_no",
             "sketch.n_values",
             "sketch.min_value",
             "sketch.max_value",
-            *(f"sketch.quantiles[{at}] AS p{percent:02}" for at, percent in enumerate(percents)),
+            *(f"quantiles[{at}] AS p{percent:02}" for at, percent in enumerate(percents)),
         )
     )
 

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.home import Home
 from wattloom.models.boosting import hold_out
 from wattloom.models.settings import QUICK_SETTING, Setting
 from wattloom.plans.features.daily import daily_features
@@ -71,7 +72,8 @@ def validate_scoring_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = checkpointed(check_records(requests))
     (quarantine,) = _new_tables(spark, "quarantine")
     quarantine.replace(records.where("bad_fields != ''"))
-    return records.selectExpr("request_id", "record_no", "bad_fields = '' AS is_valid", "bad_fields")
+    is_valid = "bad_fields = '' AS is_valid"
+    return records.selectExpr("request_id", "record_no", is_valid, "bad_fields")
 
 
 def pack_scoring_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +100,12 @@ def score_fresh_features(
     served = fit_for_serving(archive, new_registry(spark), setting)
     fresh = checkpointed(daily_features(hourly, daily))
     logged = score_and_log(fresh, served, *_new_tables(spark, "predictions")).selectExpr(
-        "grid_id", "CAST(prediction_date AS date) AS market_date", PREDICTION
+        "grid_id", "date(prediction_date) AS market_date", f"{PREDICTION} AS predicted_price"
     )
     return (
         feature_vectors(fresh)
         .join(logged, list(GRID_DAY))
-        .selectExpr(*GRID_DAY, "price AS real_price", "n_missing", f"{PREDICTION} AS predicted_price")
+        .selectExpr(*GRID_DAY, "price AS real_price", "n_missing", "predicted_price")
     )
 
 
@@ -112,4 +114,4 @@ def retrain_and_monitor(
 ) -> DataFrame:
     """Train, draw the replay set, score it and measure the logged predictions, in one go."""
     archive = read_table(spark, data_dir, "feature_archive")
-    return retrain(archive, new_workspace(spark, "retrain"), setting)
+    return retrain(archive, Home(spark, new_workspace(spark, "retrain")), setting)

@@ -2,49 +2,51 @@
 
 from pyspark.sql import DataFrame
 
+from wattloom.home import Home
 from wattloom.models.boosting import hold_out
-from wattloom.models.registry import Registry, best_runs
 from wattloom.models.settings import Setting
 from wattloom.plans.monitoring.accuracy import overall_error
 from wattloom.plans.scoring.replay import draw_replay_set, score_batches
 from wattloom.plans.stages import run_unfinished
 from wattloom.plans.training.train import fit_and_log
+from wattloom.sources.inputs import small_table
 from wattloom.sources.stored import StoredTable
 
+_REPORT_SCHEMA = (
+    "n_train bigint, n_test bigint, n_replay bigint, n_batches bigint, n_logged bigint, "
+    "n_skipped bigint, n_pairs bigint, test_rmse double, rmse double, r2 double"
+)
 
-def retrain(features: DataFrame, workspace: str, setting: Setting) -> DataFrame:
-    """Train a model, replay a sample through it and report on the logged predictions, in one row.
 
-    Each stage reads what the one before stored under `workspace`. Run again with the same one,
-    the job goes on at the first unfinished stage and logs no batch twice.
+def retrain(features: DataFrame, home: Home, setting: Setting, run: str = "first") -> DataFrame:
+    """Train a model, replay a sample through the best one into a new log, and report in one row.
+
+    Each stage reads what the one before stored. Started again under the same `run` name, the job
+    goes on at the first unfinished stage and logs no batch twice.
     """
-    spark = features.sparkSession
-    registry = Registry(spark, f"{workspace}/registry")
-    replay, log, set_aside = (
-        StoredTable(spark, f"{workspace}/{name}") for name in ("replay", "predictions", "set_aside")
-    )
+    log = StoredTable(home.spark, f"{home.path}/retraining/{run}/predictions")
 
     def train() -> dict:
         split = hold_out(features)
-        fit_and_log(split, registry, [setting])
-        return {"n_train": split.n_train, "n_test": split.n_test}
+        (metrics,) = fit_and_log(split, home.registry, [setting]).values()
+        return {"n_train": split.n_train, "n_test": split.n_test, "test_rmse": metrics["rmse"]}
 
-    def sample() -> dict:
-        replay.replace(draw_replay_set(features))
-        sizes = ("count(*) AS n_replay", "coalesce(max(batch), 0) AS n_batches")
-        return replay.read().selectExpr(*sizes).first().asDict()
+    def sample() -> None:
+        home.replay.replace(draw_replay_set(features))
 
     def score() -> dict:
-        scored = score_batches(replay.read(), registry, log, set_aside, load_id="replay")
-        sizes = ("count(predicted_price) AS n_logged", "count_if(predicted_price IS NULL) AS n_skipped")
-        return scored.selectExpr(*sizes).first().asDict()
-
-    counts = run_unfinished(spark, workspace, train, sample, score)
-    test_mse = best_runs(registry.runs.read()).first().mse
-    return overall_error(log.read(), replay.read()).selectExpr(
-        *(f"{count}L AS {name}" for name, count in counts.items()),
-        "n_pairs",
-        f"sqrt({test_mse!r}D) AS test_rmse",
-        "rmse",
-        "r2",
-    )
+        replay, load_id = home.replay.read(), f"retraining-{run}"
+        scored = score_batches(replay, home.registry, log, home.set_aside, load_id=load_id)
+        sizes = scored.selectExpr(
+            "count(*) AS n_replay",
+            "coalesce(max(batch), 0) AS n_batches",
+            "count(predicted_price) AS n_logged",
+            "count_if(predicted_price IS NULL) AS n_skipped",
+        )
+        return sizes.first().asDict()
+
+    def monitor() -> dict:
+        return overall_error(log.read(), home.replay.read()).first().asDict()
+
+    figures = run_unfinished(home, f"retraining-{run}", train, sample, score, monitor)
+    return small_table(home.spark, [figures], _REPORT_SCHEMA)

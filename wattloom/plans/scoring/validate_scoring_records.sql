@@ -7,8 +7,9 @@ WITH requests AS (
     FROM requests WHERE json_type(document) = 'ARRAY'
 ), fields AS (
     SELECT request_id, record_no, place, name, json_extract_string(record, '$.' || name) AS text
-    FROM (SELECT *, unnest(range(15)) AS place, unnest(['Date'] || $wire_names) AS name FROM records)
-), judged AS (
+    FROM (SELECT *, unnest(range(15)) AS place, unnest(['Date'] || $wire_names) AS name
+          FROM records)
+), checked AS (
     SELECT *, coalesce(if(name = 'Date',
         regexp_full_match(text, $iso_day) AND try_cast(text AS DATE) IS NOT NULL,
         regexp_full_match(text, $decimal_text)), false) AS is_good
@@ -16,6 +17,6 @@ WITH requests AS (
 )
 SELECT request_id, record_no, bool_and(is_good) AS is_valid,
        coalesce(string_agg(name, ',' ORDER BY place) FILTER (NOT is_good), '') AS bad_fields
-FROM judged GROUP BY ALL
+FROM checked GROUP BY ALL
 UNION ALL
 SELECT request_id, -1, false, 'body' FROM requests WHERE json_type(document) != 'ARRAY'

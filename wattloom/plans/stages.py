@@ -3,18 +3,17 @@
 import json
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
-
+from wattloom.home import Home
 from wattloom.sources.files import Folder
 
 
-def run_unfinished(spark: SparkSession, workspace: str, *stages: Callable[[], dict | None]) -> dict:
-    """Run the stages in order, skipping those that have finished in this workspace before.
+def run_unfinished(home: Home, run: str, *stages: Callable[[], dict | None]) -> dict:
+    """Run the stages in order, skipping those that the run of this name has finished before.
 
     A stage that was stopped runs again from its start, so each must be safe to repeat. A stage may
     return a few figures; those of all stages, skipped ones included, are returned together.
     """
-    finished = Folder(spark, f"{workspace}/finished")
+    finished = Folder(home.spark, f"{home.path}/finished/{run}")
     figures = {}
     for stage in stages:
         if not finished.has(stage.__name__):

@@ -21,6 +21,7 @@ from wattloom.models.ensemble import ensemble_model
 from wattloom.models.registry import EXPERIMENT, Registry, logged_params, utc_now
 from wattloom.models.settings import SPOT_PRICE_PROBLEM, Problem, Setting
 from wattloom.operators.sampling import exact_share, random_draw
+from wattloom.schema import RUN_PARAMS
 from wattloom.sources.stored import StoredTable
 
 GRID_SETTING = Setting(n_estimators=60, max_depth=4, learning_rate=0.1)
@@ -81,7 +82,7 @@ def train_per_grid(
             f"{constant(features, 'array<string>')} AS features",
         )
     )
-    params = constant(logged_params(setting), "array<struct<param_name string, param_value string>>")
+    params = constant(logged_params(setting), RUN_PARAMS)
     registry.runs.append(
         results.where("document IS NOT NULL").selectExpr(
             "run_id",

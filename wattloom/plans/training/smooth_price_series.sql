@@ -11,7 +11,8 @@ WITH RECURSIVE days AS MATERIALIZED (
     FROM levels l JOIN days d ON d.grid_id = l.grid_id AND d.step = l.step + 1
 ), best AS (
     SELECT grid_id, alpha FROM levels GROUP BY grid_id, alpha
-    QUALIFY row_number() OVER (PARTITION BY grid_id ORDER BY sum((price - forecast) ** 2), alpha) = 1
+    QUALIFY row_number() OVER (PARTITION BY grid_id
+                               ORDER BY sum((price - forecast) ** 2), alpha) = 1
 )
 SELECT grid_id, market_date, price, alpha, forecast, smoothed_level
 FROM levels JOIN best USING (grid_id, alpha)

@@ -66,7 +66,8 @@ def permutation_importance(
         return shuffle.first(shuffle.size)
 
     features, label = problem.features, problem.label
-    donors = in_random_order("donor").selectExpr("row_no", f"struct({', '.join(features)}) AS donor")
+    donor = f"struct({', '.join(features)}) AS donor"
+    donors = in_random_order("donor").selectExpr("row_no", donor)
     shuffled = (
         predict(model, in_random_order("recipient"), "base")
         .join(donors, "row_no")

@@ -50,6 +50,8 @@ _READING = (
     "fetched_at timestamp_ntz"
 )
 
+RUN_PARAMS = "array<struct<param_name: string, param_value: string>>"
+
 TABLE_SCHEMAS = {
     "metric_catalog": (
         "metric_id string, variant_pos int, variant_no int, metric_label string, "
@@ -75,8 +77,8 @@ TABLE_SCHEMAS = {
     "scoring_requests": "request_id bigint, grid_id bigint, received_at timestamp_ntz, body string",
     "model_runs": (
         "run_id string, experiment string, run_name string, started_at timestamp_ntz, "
-        "run_status string, params array<struct<param_name: string, param_value: string>>, "
-        "mse double, rmse double, r2 double, model_path string"
+        f"run_status string, params {RUN_PARAMS}, mse double, rmse double, r2 double, "
+        "model_path string"
     ),
     "prediction_log": (
         f"grid_id bigint, prediction_date timestamp_ntz, {_doubles(FEATURES)}, "

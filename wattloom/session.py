@@ -28,6 +28,20 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_exact_names(spark: SparkSession) -> SparkSession:
+    """Return a twin of the session for columns whose names come from data.
+
+    It tells `Code` from `code` and leaves `${x}` alone. The caller's session is not changed.
+    """
+    exact = {"spark.sql.caseSensitive": "true", "spark.sql.variable.substitute": "false"}
+    twin = spark.newSession()
+    changed = spark.conf.getAll.items() - twin.conf.getAll.items()
+    for name, value in (dict(changed) | exact).items():
+        if twin.conf.isModifiable(name):
+            twin.conf.set(name, value)
+    return twin
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside the application's own JVM."""
     master = spark.sparkContext.master

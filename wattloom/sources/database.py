@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,8 @@ from wattloom.session import is_local
 
 URL_SETTING = "spark.wattloom.database.url"
 
+_STAGING_ATTEMPTS = 3
+
 
 def quoted(name: str) -> str:
     """Quote a table or column name in standard SQL, which keeps its case."""
@@ -27,22 +29,23 @@ class Database:
     connections: int = 8
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
-        """Drop and recreate `table` from rows that are all different. NaN is stored as NULL.
+        """Drop and recreate `table` from `rows`. NaN is stored as NULL.
 
-        Tasks fill a staging table in parallel, and one transaction then swaps the content in, so
-        readers never see half a table. A task that is run again after its executor is lost may
-        have staged its rows twice, which the swap's DISTINCT undoes.
+        Tasks fill a staging table in parallel, and one transaction then gives it the table's name,
+        so readers never see half a table. A task whose executor was lost after its commit stages
+        its rows twice; the count shows that, and the rows are then staged anew.
         """
-        target, staging = quoted(table), quoted(f"staging_{uuid.uuid4().hex}")
+        n_rows = rows.count()
         writer = nan_to_null(rows).write.options(numPartitions=self.connections, batchsize=10_000)
-        writer.jdbc(self.url, staging, properties=self.properties)
-        with self._transaction(rows.sparkSession) as connection:
-            statement = connection.createStatement()
-            if self._has_table(connection, table):
-                statement.execute(f"DROP TABLE {target}")
-            statement.execute(f"CREATE TABLE {target} AS SELECT * FROM {staging} WITH NO DATA")
-            statement.execute(f"INSERT INTO {target} SELECT DISTINCT * FROM {staging}")
-            statement.execute(f"DROP TABLE {staging}")
+        for _ in range(_STAGING_ATTEMPTS):
+            staging = quoted(f"staging_{uuid.uuid4().hex}")
+            writer.jdbc(self.url, staging, properties=self.properties)
+            with self._transaction(rows.sparkSession) as connection:
+                if self._count(connection, staging) == n_rows:
+                    self._swap_in(connection, staging, table)
+                    return
+                connection.createStatement().execute(f"DROP TABLE {staging}")
+        raise RuntimeError(f"could not stage exactly {n_rows} rows; {table} is unchanged")
 
     def query(self, spark: SparkSession, sql: str, split_by: str | None = None) -> DataFrame:
         """Load a query's result, in parallel over ranges of `split_by`, a number or date column."""
@@ -76,28 +79,42 @@ class Database:
             connection.rollback()
             connection.close()
 
+    def _swap_in(self, connection, staging: str, table: str) -> None:
+        statement = connection.createStatement()
+        if self._has_table(connection, table):
+            statement.execute(f"DROP TABLE {quoted(table)}")
+        if self.url.startswith("jdbc:derby:"):
+            statement.execute(f"RENAME TABLE {staging} TO {quoted(table)}")
+        else:
+            statement.execute(f"ALTER TABLE {staging} RENAME TO {quoted(table)}")
+
+    @staticmethod
+    def _count(connection, quoted_table: str) -> int:
+        query = f"SELECT COUNT(*) FROM {quoted_table}"
+        with closing(connection.createStatement().executeQuery(query)) as result:
+            result.next()
+            return result.getLong(1)
+
     @staticmethod
     def _has_table(connection, table: str) -> bool:
         matches = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
-        try:
+        with closing(matches):
             while matches.next():
                 if matches.getString("TABLE_NAME") == table:
                     return True
-            return False
-        finally:
-            matches.close()
+        return False
 
 
-def configured_database(spark: SparkSession) -> Database:
+def configured_database(spark: SparkSession, or_in_memory: bool = False) -> Database:
     """Return the database whose JDBC URL is in the session's `URL_SETTING`.
 
-    A local session without one gets a new in-memory Derby database, which only its own process
-    sees. On a cluster every executor would see a different one, so there the setting is required.
+    With `or_in_memory`, a local session without one gets a new in-memory Derby database, which only
+    its own process sees. On a cluster every executor would see another, so it is never used there.
     """
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return Database(url)
-    if not is_local(spark):
+    if not (or_in_memory and is_local(spark)):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     # Derby would otherwise leave a log file in the working directory.
     system = spark._jvm.java.lang.System

@@ -35,14 +35,17 @@ class LandingFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def datasets(self) -> dict[str, str]:
-        """Map the datasets that lie directly in the folder to the names of their entries."""
+    def datasets(self, nested: bool = False) -> dict[str, str]:
+        """Map the folder's datasets to the names of their entries.
+
+        A name with a slash stands for a file in a subfolder, and counts only with `nested`.
+        """
         found = {}
         entries = Folder(self.spark, self.path).names()
         # What Spark wrote comes last, and so replaces a plain file of the same dataset.
         for entry in sorted(entries, key=lambda name: name.startswith("file=")):
             file = unquote(entry.removeprefix("file=")) if entry.startswith("file=") else entry
-            if file.endswith(SUFFIX) and "/" not in file:
+            if file.endswith(SUFFIX) and (nested or "/" not in file):
                 found[file.removesuffix(SUFFIX)] = entry
         return found
 
@@ -86,7 +89,7 @@ class LandingFolder:
         return reader.json(self._paths(entries))
 
     def _entries(self, datasets: Iterable[str] | None) -> dict[str, str]:
-        found = self.datasets()
+        found = self.datasets(nested=True)
         return found if datasets is None else {n: found[n] for n in datasets if n in found}
 
     def _paths(self, entries: dict[str, str]) -> list[str]:

@@ -1,10 +1,13 @@
 """A folder of typed Parquet tables, one for each landed dataset."""
 
 from collections.abc import Iterable
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.functions.sql import identifier
+from wattloom.session import concurrently, with_exact_names
 from wattloom.sources.files import Folder, escape_glob
 
 TABLE_COLUMN = "raw_table"
@@ -14,9 +17,14 @@ class RawTables:
     """Table `x` is the plain Parquet folder `raw_table=x`, with columns of its own."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self._spark = spark
         self.path = path.rstrip("/")
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The session to read and write raw tables in: their columns keep any name they had."""
+        return with_exact_names(self._spark)
+
     def write(self, rows: DataFrame) -> None:
         """Replace the rows and columns of the tables named in `TABLE_COLUMN`, and of no others."""
         writer = rows.write.partitionBy(TABLE_COLUMN).mode("overwrite")
@@ -24,23 +32,32 @@ class RawTables:
 
     def empty(self, tables: Iterable[str]) -> None:
         """Replace those of the tables that exist by tables without rows."""
-        locations = self.locations()
-        for table in locations.keys() & set(tables):
-            no_rows = self.spark.createDataFrame([], self.read(table).schema)
-            no_rows.write.mode("overwrite").parquet(locations[table])
+        for location in self._locations(tables).values():
+            no_rows = self.spark.createDataFrame([], self._scan(location).schema)
+            no_rows.write.mode("overwrite").parquet(location)
+
+    def names(self) -> list[str]:
+        """List the tables."""
+        return list(self._locations())
+
+    def read(self, tables: Iterable[str]) -> dict[str, DataFrame]:
+        """Read those of the tables that exist, by name."""
+        locations = self._locations(tables)
+        return dict(zip(locations, concurrently(self.spark, self._scan, locations.values())))
+
+    def register(self, table: str) -> None:
+        """Make a table a temporary view of the caller's session."""
+        rows = self._spark.read.parquet(escape_glob(self._locations()[table]))
+        rows.createOrReplaceTempView(identifier(table))
 
-    def locations(self) -> dict[str, str]:
-        """Map the names of the tables to their folders."""
+    def _scan(self, location: str) -> DataFrame:
+        return self.spark.read.parquet(escape_glob(location))
+
+    def _locations(self, tables: Iterable[str] | None = None) -> dict[str, str]:
         prefix = f"{TABLE_COLUMN}="
-        return {
+        found = {
             unquote(entry.removeprefix(prefix)): f"{self.path}/{entry}"
-            for entry in Folder(self.spark, self.path).names()
+            for entry in Folder(self._spark, self.path).names()
             if entry.startswith(prefix)
         }
-
-    def read(self, table: str) -> DataFrame:
-        """Read one table."""
-        location = self.locations().get(table)
-        if location is None:
-            raise FileNotFoundError(f"there is no raw table {table!r} in {self.path}")
-        return self.spark.read.parquet(escape_glob(location))
+        return found if tables is None else {name: found[name] for name in tables if name in found}

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattloom.functions.documents import object_fields, parse_document
 from wattloom.functions.hours import array_sum_or_null
@@ -117,7 +118,9 @@ def recorded(responses: DataFrame) -> ResponseSource:
 
     def attempts_at(calls: DataFrame) -> DataFrame:
         # Spark's size estimate ignores how far ranges expand into calls, so never broadcast them.
-        return responses.join(calls.hint("merge"), list(CALL_KEY), "left_semi")
+        wanted = calls.selectExpr(*(f"{name} AS wanted_{name}" for name in CALL_KEY)).hint("merge")
+        same_call = " AND ".join(f"{name} <=> wanted_{name}" for name in CALL_KEY)
+        return responses.join(wanted, F.expr(same_call), "left_semi")
 
     return attempts_at
 

@@ -14,10 +14,12 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattloom.functions.values import month_number
 from wattloom.session import checkpointed
 from wattloom.sources.files import Folder, escape_glob
 
 _PART = "part_no"
+_FEW_PARTS = 6
 
 
 @dataclass(frozen=True)
@@ -87,15 +89,14 @@ class StoredTable:
         """Rewrite the parts that `changes` fall into as `combine(their rows, changes)`.
 
         Returns those parts as stored. A new table gets `schema`, by default that of the changes.
+        The changes are read more than once, so checkpoint them if they are costly.
         """
         head = self._head()
         columns = head.schema or (schema or changes.schema).jsonValue()
-        touched = set(head.parts)
-        if self._part_by and touched:
-            changes = checkpointed(changes)
-            touched = self._parts_of(changes)
+        touched = self._parts_of(changes) if self._part_by else set(head.parts)
         stored = self._scan(columns, (head.parts[part] for part in touched & head.parts.keys()))
-        written = self._write(self._conform(combine(stored, changes), columns))
+        combined = self._conform(combine(stored, changes), columns)
+        written = self._write(combined, rebalance=len(touched) > _FEW_PARTS)
         kept = {part: folder for part, folder in head.parts.items() if part not in touched}
         self._commit(_Commit(head.number + 1, columns, kept | written, head.notes | notes))
         return self._scan(columns, written.values())
@@ -106,7 +107,7 @@ class StoredTable:
         def replace_keys(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return stored.join(changes, list(keys), "left_anti").unionByName(changes)
 
-        self.merge(rows, replace_keys, **notes)
+        self.merge(checkpointed(rows), replace_keys, **notes)
 
     def replace_parts(self, rows: DataFrame) -> None:
         """Put `rows` in place of all that is stored in the parts they fall into."""
@@ -141,7 +142,7 @@ class StoredTable:
             return self.spark.createDataFrame([], StructType.fromJson(schema)).where("false")
         return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> dict[str, str]:
         """Write rows to a new folder and return where each part went."""
         name = uuid.uuid4().hex
         target = f"{self.path}/data/{name}"
@@ -149,10 +150,17 @@ class StoredTable:
             rows.write.parquet(target)
             return {"all": name}
         parted = rows.selectExpr("*", f"{self._part_by} AS {_PART}")
-        # Rebalancing gives a small part one file and splits a large one over many tasks.
-        parted.hint("rebalance", _PART).write.partitionBy(_PART).parquet(target)
+        if rebalance:
+            # Otherwise every task writes a file to every part. Large parts still get many tasks.
+            parted = parted.hint("rebalance", _PART)
+        parted.write.partitionBy(_PART).parquet(target)
         return {
             entry.removeprefix(f"{_PART}="): f"{name}/{entry}"
             for entry in Folder(self.spark, target).names()
             if entry.startswith(f"{_PART}=")
         }
+
+
+def monthly_table(spark: SparkSession, path: str, day: str = "market_date") -> StoredTable:
+    """Open a table that is kept in parts by the month of `day`."""
+    return StoredTable(spark, path, part_by=month_number(day))

@@ -5,12 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.functions.sql import one_of
 from wattloom.operators.versions import latest
-from wattloom.plans.loading.merging import monthly_table
 from wattloom.schema import CALL_KEY
-from wattloom.session import concurrently
+from wattloom.session import checkpointed, concurrently
 from wattloom.sources.inputs import spread
-from wattloom.sources.responses import classify, typed_records, unusable
-from wattloom.sources.stored import StoredTable
+from wattloom.sources.responses import classify, typed_records
+from wattloom.sources.stored import StoredTable, monthly_table
 from wattloom.streaming.running import start
 
 ENDPOINTS = ("hourly", "daily")
@@ -38,15 +37,21 @@ class ResponseIngest:
         return start(series, self.workspace, self._apply, interval)
 
     def _apply(self, responses: DataFrame, load_id: str) -> None:
-        self.quarantine.append(unusable(responses), load_id)
-        usable = classify(responses).where("problem IS NULL").select(*CALL_KEY, "response_id")
+        # Only the bodies that go into quarantine are copied.
+        verdicts = checkpointed(
+            classify(responses).selectExpr(
+                "* EXCEPT (body, n_items)", "if(problem IS NULL, NULL, body) AS body"
+            )
+        )
+        self.quarantine.append(verdicts.where("problem IS NOT NULL"), load_id)
         in_force = self.answers.merge(
-            usable, lambda stored, new: latest(stored.union(new), CALL_KEY, ["response_id"])
+            verdicts.where("problem IS NULL").select(*CALL_KEY, "response_id"),
+            lambda stored, new: latest(stored.unionByName(new), CALL_KEY, ["response_id"]),
         ).select("response_id", "start_date")
 
         def merge_records(endpoint: str) -> None:
             # Whatever this batch brings is written anew, so it may be applied twice.
-            kept = in_force.join(responses, "response_id", "left_anti")
+            kept = in_force.join(verdicts, "response_id", "left_anti")
             winners = spread(responses).join(in_force, "response_id", "left_semi")
             new = typed_records(winners, endpoint, [*CALL_KEY, "response_id"])
             new = new.where("market_date IS NOT NULL")

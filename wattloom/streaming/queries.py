@@ -30,7 +30,8 @@ def stream_score_requests(
         "CAST(prediction_date AS date) AS prediction_date",
         f"{PREDICTION} AS predicted_price",
     )
-    refused = job.quarantine.read().selectExpr("request_id", "record_no", "'quarantined' AS outcome")
+    invalid = job.quarantine.read()
+    refused = invalid.selectExpr("request_id", "record_no", "'quarantined' AS outcome")
     return scored.unionByName(refused, allowMissingColumns=True)
 
 

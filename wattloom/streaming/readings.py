@@ -7,9 +7,10 @@ from wattloom import datasets
 from wattloom.functions.hours import hour_count, hour_sum, hour_values
 from wattloom.functions.sql import named
 from wattloom.functions.values import present
-from wattloom.operators.versions import current_readings
-from wattloom.plans.loading.merging import apply_load, monthly_table
-from wattloom.schema import GRID_DAY, READING_VERSION, WHOLE_GRID
+from wattloom.plans.loading.merging import apply_load
+from wattloom.schema import GRID_DAY, READING_KEY, READING_VERSION, WHOLE_GRID
+from wattloom.session import checkpointed
+from wattloom.sources.stored import monthly_table
 from wattloom.streaming.running import start
 
 
@@ -27,17 +28,19 @@ class DailyTotals:
 
     def start(self, hourly: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of `hourly_readings`."""
-        return start(hourly, self.workspace, self._apply, interval)
+        sums = hourly.selectExpr(
+            *READING_KEY, *READING_VERSION, f"{hour_count()} AS n_values", f"{hour_sum()} AS total"
+        )
+        return start(sums, self.workspace, self._apply, interval)
 
-    def _apply(self, readings: DataFrame, _load_id: str) -> None:
-        sums = current_readings(readings, n_values=hour_count(), total=hour_sum())
+    def _apply(self, sums: DataFrame, _load_id: str) -> None:
         totals = named(
             n_entities="count(*)",
             n_values="sum(n_values)",
             day_total="sum(total)",
             last_fetched_at="max(fetched_at)",
         )
-        months = apply_load(self.contributions, sums)
+        months = apply_load(self.contributions, checkpointed(sums))
         self.totals.replace_parts(months.groupBy("grid_id", "dataset", "market_date").agg(*totals))
 
 
@@ -83,10 +86,10 @@ class ScarcityAlerts:
         return start(days, self.workspace, self._apply, interval)
 
     def _apply(self, changed_days: DataFrame, _load_id: str) -> None:
-        def judge_anew(stored: DataFrame, days: DataFrame) -> DataFrame:
+        def decide_anew(stored: DataFrame, days: DataFrame) -> DataFrame:
             return stored.join(days, list(GRID_DAY), "left_anti").unionByName(_alerts(days))
 
-        self.alerts.merge(changed_days, judge_anew, schema=_alerts(changed_days).schema)
+        self.alerts.merge(checkpointed(changed_days), decide_anew, _alerts(changed_days).schema)
 
 
 class FeedFreshness:

@@ -54,4 +54,4 @@ class ErrorMonitor:
         return start(per_grid, self.workspace, self._apply, interval)
 
     def _apply(self, changed: DataFrame, _load_id: str) -> None:
-        self.metrics.upsert(checkpointed(changed), ["grid_id"])
+        self.metrics.upsert(changed, ["grid_id"])
