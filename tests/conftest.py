@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.rough_data import write_rough_copy
-from wattloom.models.registry import Registry
+from wattloom.home import Home
 from wattloom.models.settings import Setting
 from wattloom.plans.training.train import fit_for_serving
 from wattloom.session import build_session
@@ -52,5 +52,5 @@ def archive(spark, rough_dir):
 
 @pytest.fixture(scope="session")
 def served(spark, archive, tmp_path_factory):
-    registry = Registry(spark, str(tmp_path_factory.mktemp("registry")))
+    registry = Home(spark, str(tmp_path_factory.mktemp("home"))).registry
     return fit_for_serving(archive, registry, Setting(2, 4, 0.5))

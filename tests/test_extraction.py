@@ -10,6 +10,7 @@ from datetime import date
 import pytest
 
 from tests.support import DAY, add_file, hourly_body, response, table, tuples
+from wattloom.home import Home
 from wattloom.plans.extraction.backfill import Period, backfill
 from wattloom.plans.extraction.landing import land_lists, list_calls
 from wattloom.plans.extraction.queries import fetch_live_metrics
@@ -75,7 +76,8 @@ def test_a_stopped_backfill_goes_on_without_refetching_or_doubling(spark, tmp_pa
         response(3, hourly_body(drifted, day="2024-02-03"), **FEBRUARY),
     ]
     responses = table(spark, "api_responses", rows)
-    landing = LandingFolder(spark, str(tmp_path / "landing"))
+    home = Home(spark, str(tmp_path))
+    landing = home.landing
     landing.write_lines(spark.sql("""SELECT 'dema_real' AS dataset, '{"old": 1}' AS line"""))
     asked = []
 
@@ -92,8 +94,7 @@ def test_a_stopped_backfill_goes_on_without_refetching_or_doubling(spark, tmp_pa
             builtin_catalog(spark),
             responses,
             Period(2024, 2024, end_month=2),
-            landing,
-            str(tmp_path / "state"),
+            home,
             datasets=["generacion_sistema", "dema_real"],
             months_per_step=1,
         )
@@ -112,14 +113,14 @@ def test_a_stopped_backfill_goes_on_without_refetching_or_doubling(spark, tmp_pa
         shared | {"Date": "2024-02-03", "Values_Hour01": "2", "Values_Audit_By": "x"},
     ]
     assert landed(landing, "dema_real") == []
-    assert StoredTable(spark, str(tmp_path / "state" / "unanswered")).read().count() == 4
+    assert home.table("unanswered_chunks").read().count() == 4
 
 
-def test_a_backfill_refuses_what_it_cannot_plan(spark, tmp_path):
+def test_a_backfill_refuses_what_it_cannot_plan(spark):
     with pytest.raises(ValueError, match="no month"):
         Period(2024, 2023)
     with pytest.raises(ValueError, match="nonesuch"):
-        backfill(None, builtin_catalog(spark), None, Period(2024, 2024), None, "", ["nonesuch"])
+        backfill(None, builtin_catalog(spark), None, Period(2024, 2024), None, ["nonesuch"])
 
 
 def test_lists_are_landed_with_all_their_fields(spark, tmp_path):
@@ -172,7 +173,7 @@ def test_a_live_fetch_makes_each_planned_call_and_list_call(spark, tmp_path):
     def echo(_grid_id, endpoint, payload):
         return 200, json.dumps({"Items": [endpoint, payload]})
 
-    fetched = fetch_live_metrics(spark, str(tmp_path), echo)
+    fetched = fetch_live_metrics(spark, str(tmp_path), transport=echo)
     sent = [json.loads(body)["Items"] for (body,) in tuples(fetched, "body")]
     series = {"MetricId": "Gene", "Entity": "Recurso"}
     assert len(sent) == 8

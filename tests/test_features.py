@@ -13,7 +13,6 @@ from wattloom.plans.features.incremental import refresh_features
 from wattloom.plans.features.measures import GRID_MEASURES, Measure, Reduction
 from wattloom.schema import MEASURES, PRICE
 from wattloom.sources.inputs import read_tables
-from wattloom.sources.stored import monthly_table
 
 
 def readings(spark, hourly_rows, daily_rows=()):
@@ -87,7 +86,7 @@ def test_a_refresh_touches_only_what_is_new_and_can_be_repeated(spark, tmp_path)
         hourly(2, datasets.FUEL, [2], entity_code="b"),
         hourly(3, datasets.FUEL, [4], market_date=date(2023, 12, 1)),
     ]
-    stored = monthly_table(spark, str(tmp_path))
+    stored = Home(spark, str(tmp_path)).features
     refresh_features(stored, *readings(spark, rows))
     december = {file for file in stored.read().inputFiles() if "=202312/" in file}
 
@@ -102,7 +101,7 @@ def test_a_refresh_touches_only_what_is_new_and_can_be_repeated(spark, tmp_path)
     assert december and december <= set(stored.read().inputFiles())
 
 
-def test_responses_to_features_resumes_at_the_unfinished_stage(spark, tmp_path, monkeypatch):
+def test_a_stopped_job_resumes_and_a_finished_one_starts_over(spark, tmp_path, monkeypatch):
     body = hourly_body({"Hour01": 1, "Hour02": "N/D"}, {"Hour01": 1, "Hour02": "2.5"})
     responses = table(spark, "api_responses", [response(1, body)])
     home = Home(spark, str(tmp_path))
@@ -116,3 +115,5 @@ def test_responses_to_features_resumes_at_the_unfinished_stage(spark, tmp_path,
     monkeypatch.setattr(from_responses, "land_series", stop)
     features = from_responses.features_from_responses(responses, home)
     assert tuples(features, "market_date", "generacion_sistema_daily", PRICE) == [(DAY, 4.5, None)]
+    with pytest.raises(InterruptedError):
+        from_responses.features_from_responses(responses, home)

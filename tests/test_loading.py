@@ -8,7 +8,6 @@ from wattloom.plans.loading.known_series import DAILY_LINES, bad_lines, parse_li
 from wattloom.plans.loading.merging import apply_load, merge_restated
 from wattloom.plans.loading.raw_folder import load_folder
 from wattloom.sources.catalog import builtin_catalog
-from wattloom.sources.stored import monthly_table
 
 
 def test_a_folder_of_plain_files_is_loaded_and_can_be_loaded_again(spark, tmp_path):
@@ -21,16 +20,19 @@ def test_a_folder_of_plain_files_is_loaded_and_can_be_loaded_again(spark, tmp_pa
     (folder / "plants.json").write_text(
         '{"Date": "2024-01-01", "V.n": "1.5", "Code": "2F", "code": "007", "Note": null}\r\n\n'
         '{"Date": "2024-01-0\n'
-        '{"Date": "", "V.n": 2, "Code": "1d", "code": "", "Late": 3}\n'
+        '{"Date": "", "V.n": 2, "Code": "1d", "code": "", "Late": 9007199254740993}\n'
     )
     home = Home(spark, str(tmp_path))
     load_folder(home.landing, home.raw, home.unreadable_lines)
     plants = home.raw.read(["plants"])["plants"]
     assert home.raw.names() == ["gone", "plants"]
-    types = {"Date": "date", "V.n": "double", "Code": "string", "code": "double"}
-    assert dict(plants.dtypes) == types | {"Late": "double", "Note": "string"}
+    types = {"Date": "date", "V.n": "double", "Code": "string", "code": "bigint"}
+    assert dict(plants.dtypes) == types | {"Late": "bigint", "Note": "string"}
     assert plants.columns == sorted(plants.columns)
-    assert tuples(plants) == [("1d", None, 3, None, 2, None), ("2F", DAY, None, None, 1.5, 7)]
+    assert tuples(plants) == [
+        ("1d", None, 2**53 + 1, None, 2, None),
+        ("2F", DAY, None, None, 1.5, 7),
+    ]
     assert tuples(home.unreadable_lines.read()) == [("plants.json", '{"Date": "2024-01-0')]
 
     (folder / "plants.json").write_text('{"Other": "x"}\n')
@@ -47,7 +49,7 @@ def test_loads_may_come_in_any_order_and_twice(spark, tmp_path):
         [hourly(2, "a", [], fetched_at=later), hourly(1, "a", [3.0], fetched_at=later)],
     ]
     for name, order in {"forward": [0, 1], "backward": [1, 0, 0]}.items():
-        stored = monthly_table(spark, str(tmp_path / name))
+        stored = Home(spark, str(tmp_path)).table(name, by_month_of="market_date")
         for at in order:
             apply_load(stored, table(spark, "hourly_readings", loads[at]))
         assert tuples(stored.read(), "reading_id", "values_hour01") == [(2, None), (6, 2)]

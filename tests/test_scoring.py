@@ -16,7 +16,6 @@ from wattloom.plans.scoring.records import check_records
 from wattloom.plans.scoring.replay import draw_replay_set, score_batches
 from wattloom.plans.scoring.serving import serve
 from wattloom.schema import FEATURES, GRID_DAY, PRICE, WIRE_NAMES
-from wattloom.sources.stored import StoredTable
 
 SMALL = Setting(2, 4, 0.5)
 
@@ -102,7 +101,7 @@ def test_replay_rows_are_scored_unless_a_feature_is_missing(spark, rough_dir, ar
 
 
 def test_every_fresh_day_gets_an_estimate(spark, rough_dir):
-    scored = queries.score_fresh_features(spark, rough_dir, SMALL)
+    scored = queries.score_fresh_features(spark, rough_dir, setting=SMALL)
     expected = [
         (row.grid_id, row.market_date, row[PRICE], sum(row[name] is None for name in FEATURES))
         for row in build_daily_features(spark, rough_dir).orderBy(*GRID_DAY).collect()
@@ -120,10 +119,10 @@ def test_stopped_retraining_logs_nothing_twice(spark, archive, tmp_path, monkeyp
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(retrain, "score_batches", score_then_stop)
-        retrain.retrain(archive, home, SMALL, run="monday")
-    report = retrain.retrain(archive, home, SMALL, run="monday").first()
+        retrain.retrain(archive, home, SMALL)
+    report = retrain.retrain(archive, home, SMALL).first()
 
-    log = StoredTable(spark, str(tmp_path / "retraining" / "monday" / "predictions")).read()
+    log = home.table("retraining_1_predictions").read()
     replay = home.replay.read()
     assert home.runs.read().count() == 1
     assert report.n_logged == log.count() == replay.dropna(subset=list(FEATURES)).count()

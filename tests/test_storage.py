@@ -101,6 +101,14 @@ def test_a_second_csv_export_leaves_one_copy(spark, tmp_path):
     assert all(file.read_text().startswith("day,x\n") for file in Path(path).glob("*.csv"))
 
 
+def test_a_csv_export_never_overwrites_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_catalog_table_is_replaced_with_its_schema(spark):
     replace_catalog_table(spark.range(3), "published")
     replace_catalog_table(spark.range(1).selectExpr("'x' AS text"), "published")

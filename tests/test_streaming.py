@@ -22,6 +22,7 @@ from tests.support import (
 )
 from wattloom import datasets
 from wattloom.definitions import sql_definitions
+from wattloom.home import Home
 from wattloom.models.boosting import predict
 from wattloom.models.settings import Setting
 from wattloom.plans.scoring.queries import validate_scoring_records
@@ -49,14 +50,14 @@ class Feed:
         for name, rows in zip(self.tables, files):
             add_file(self.folder, name, rows)
         if stop_once:
-            apply_batch = self.job._apply
+            apply_batch = self.job.apply
 
             def stop_before_the_batch_is_committed(*batch):
                 apply_batch(*batch)
                 raise InterruptedError
 
             with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(self.job, "_apply", stop_before_the_batch_is_committed)
+                patch.setattr(self.job, "apply", stop_before_the_batch_is_committed)
                 self.job.start(*self._inputs()).awaitTermination()
         self.job.start(*self._inputs()).awaitTermination()
 
@@ -73,28 +74,28 @@ class Feed:
 
 
 def test_daily_totals(spark, rough_dir, tmp_path):
-    job = DailyTotals(spark, str(tmp_path))
+    job = DailyTotals(Home(spark, str(tmp_path)))
     Feed(spark, tmp_path, job, "hourly_readings").deliver_shuffled(rough_dir)
     expected = run_sql(DEFINITIONS["stream_current_daily_totals"], rough_dir)
     assert_same_rows(job.totals.read().toArrow(), expected)
 
 
 def test_feed_freshness(spark, rough_dir, tmp_path):
-    job = FeedFreshness(spark, str(tmp_path))
+    job = FeedFreshness(Home(spark, str(tmp_path)))
     Feed(spark, tmp_path, job, "daily_readings").deliver_shuffled(rough_dir)
     expected = run_sql(DEFINITIONS["stream_feed_freshness"], rough_dir)
     assert_same_rows(job.days.read().toArrow(), expected)
 
 
 def test_error_monitor(spark, rough_dir, archive, tmp_path):
-    job = ErrorMonitor(spark, str(tmp_path))
+    job = ErrorMonitor(Home(spark, str(tmp_path)))
     Feed(spark, tmp_path, job, "prediction_log", fixed=[archive]).deliver_shuffled(rough_dir)
     expected = run_sql(DEFINITIONS["stream_monitor_metrics"], rough_dir)
     assert_same_rows(job.metrics.read().toArrow(), expected)
 
 
 def test_an_alert_is_raised_changed_and_withdrawn(spark, tmp_path):
-    job = ScarcityAlerts(spark, str(tmp_path))
+    job = ScarcityAlerts(Home(spark, str(tmp_path)))
     feed = Feed(spark, tmp_path, job, "hourly_readings", "daily_readings")
     much_later = MORNING + timedelta(days=400)
 
@@ -109,7 +110,7 @@ def test_an_alert_is_raised_changed_and_withdrawn(spark, tmp_path):
 
 
 def test_only_a_newer_usable_answer_replaces_a_calls_records(spark, tmp_path):
-    job = ResponseIngest(spark, str(tmp_path))
+    job = ResponseIngest(Home(spark, str(tmp_path)))
     feed = Feed(spark, tmp_path, job, "api_responses")
 
     def stored():
@@ -128,7 +129,7 @@ def test_only_a_newer_usable_answer_replaces_a_calls_records(spark, tmp_path):
 
 
 def test_stream_scoring_equals_batch_scoring(spark, rough_dir, served, tmp_path):
-    job = RequestScorer(spark, str(tmp_path), served)
+    job = RequestScorer(Home(spark, str(tmp_path)), served)
     Feed(spark, tmp_path, job, "scoring_requests").deliver_shuffled(rough_dir)
     records = check_records(read_table(spark, rough_dir, "scoring_requests").distinct())
     key = ("request_id", "record_no")
@@ -139,7 +140,7 @@ def test_stream_scoring_equals_batch_scoring(spark, rough_dir, served, tmp_path)
 
 
 def test_every_record_is_either_scored_or_quarantined(spark, sample_dir):
-    outcomes = stream_score_requests(spark, sample_dir, Setting(1, 2, 0.1)).selectExpr(
+    outcomes = stream_score_requests(spark, sample_dir, setting=Setting(1, 2, 0.1)).selectExpr(
         "request_id", "record_no", "outcome = 'scored'", "predicted_price IS NOT NULL"
     )
     verdicts = validate_scoring_records(spark, sample_dir)

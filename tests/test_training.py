@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from tests.support import table, tuples
+from wattloom.home import Home
 from wattloom.models.boosting import evaluate, fit, hold_out, labelled, predict
-from wattloom.models.registry import Registry
 from wattloom.models.ridge import ridge_terms
 from wattloom.models.search import search
 from wattloom.models.settings import FULL_GRID, SPOT_PRICE_PROBLEM, Problem, Setting, setting_grid
@@ -52,7 +52,7 @@ def test_the_listed_split_is_the_one_that_training_uses(spark, rough_dir, archiv
 
 
 def test_a_tuned_run_is_logged_with_a_model_that_reproduces_it(spark, archive, split, tmp_path):
-    registry = Registry(spark, str(tmp_path))
+    registry = Home(spark, str(tmp_path)).registry
     run = tune_and_log(archive, registry, [Setting(1, 4, 0.5), Setting(3, 4, 0.5)]).first()
     assert run.n_dropped + run.n_train + run.n_test == archive.count()
     assert (run.n_settings, run.n_estimators, run.rmse) == (2, 3, math.sqrt(run.mse))
@@ -99,7 +99,7 @@ def test_a_large_grid_is_dealt_out_by_models(spark, split, tmp_path):
     assert all(row.min_mse < row.mean_mse < row.max_mse for row in scores)
     assert (best.n_estimators, best.max_depth, best.learning_rate) == (30, 4, 0.2)
 
-    registry = Registry(spark, str(tmp_path))
+    registry = Home(spark, str(tmp_path)).registry
     metrics = evaluate(registry.load(registry.save(found.model)).model, split.test, PRICE)
     assert metrics["r2"] > 0.7 and metrics["mse"] == pytest.approx(best.mean_mse, rel=0.4)
 
@@ -111,7 +111,7 @@ def test_rows_beyond_the_bound_are_never_copied_into_a_task(split):
 
 
 def test_the_best_run_is_the_newest_with_the_lowest_mse(spark, model, tmp_path):
-    registry = Registry(spark, str(tmp_path))
+    registry = Home(spark, str(tmp_path)).registry
     with pytest.raises(LookupError, match="train one first"):
         registry.load_best()
     run_ids = [
@@ -172,20 +172,31 @@ def test_a_backtest_never_sees_the_future(spark):
 
 
 def test_each_grid_gets_its_own_logged_model(spark, archive, tmp_path):
-    registry = Registry(spark, str(tmp_path))
-    grids = {row.grid_id: row for row in train_per_grid(archive, registry).collect()}
+    home = Home(spark, str(tmp_path))
+    grids = {row.grid_id: row for row in train_per_grid(archive, home).collect()}
     for grid_id, n_rows in labelled(archive).groupBy("grid_id").count().collect():
         row = grids[grid_id]
         assert (row.n_test, row.n_train) == (-(-3 * n_rows // 10), n_rows - row.n_test)
         assert row.trained == (n_rows >= 50)
         assert row.mse < row.baseline_mse if row.trained else row[4:] == (None, None, None)
-    assert registry.runs.read().count() == sum(row.trained for row in grids.values())
+    assert home.runs.read().count() == sum(row.trained for row in grids.values())
 
     own_rows = labelled(archive).where("grid_id = 1")
-    assert train_per_grid(own_rows.repartition(3), registry).first() == grids[1]
-    assert evaluate(load_grid_model(registry, 1), own_rows, PRICE)["r2"] > 0.7
+    assert train_per_grid(own_rows.repartition(3), home).first() == grids[1]
+    assert evaluate(load_grid_model(home, 1), own_rows, PRICE)["r2"] > 0.7
     with pytest.raises(LookupError):
-        load_grid_model(registry, -1)
+        load_grid_model(home, -1)
+
+
+def test_a_grid_too_large_for_a_task_is_fitted_by_all_of_them(spark, archive, tmp_path):
+    home = Home(spark, str(tmp_path))
+    sizes = dict(labelled(archive).groupBy("grid_id").count().collect())
+    largest = max(sizes, key=sizes.get)
+    report = train_per_grid(archive, home, SMALL, max_task_rows=sizes[largest] - 1).collect()
+    assert {row.grid_id: row.n_train + row.n_test for row in report} == sizes
+    assert all(row.mse < row.baseline_mse for row in report if sizes[row.grid_id] >= 50)
+    assert home.runs.read().count() == sum(row.trained for row in report)
+    assert type(load_grid_model(home, largest).stages[-1]).__name__ == "GBTRegressionModel"
 
 
 def test_ridge_weights_solve_the_normal_equations(spark, rough_dir, archive):

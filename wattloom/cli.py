@@ -21,7 +21,7 @@ from wattloom.plans.scoring.serving import serve
 from wattloom.plans.training.train import tune_and_log
 from wattloom.queries import all_queries
 from wattloom.session import build_session
-from wattloom.sources.catalog import builtin_catalog
+from wattloom.sources.catalog import SERIES, builtin_catalog
 from wattloom.sources.database import configured_database
 from wattloom.sources.exports import replace_catalog_table, write_csv
 from wattloom.sources.inputs import read_table, read_tables, small_table
@@ -50,8 +50,7 @@ def _backfill(home: Home, args: Namespace) -> DataFrame:
     """Land the history of the series, fetching only what is still missing."""
     source, grids = _source(home, args)
     period = Period(args.start_year, args.end_year, args.end_month)
-    catalog, state_dir = builtin_catalog(home.spark), f"{home.path}/backfill"
-    return backfill(source, catalog, grids, period, home.landing, state_dir, args.datasets)
+    return backfill(source, builtin_catalog(home.spark), grids, period, home, args.datasets)
 
 
 def _load(home: Home, _args: Namespace) -> DataFrame:
@@ -118,6 +117,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wattloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
+    commands.add_parser("metrics", help="List the series that the service offers.")
 
     output = ArgumentParser(add_help=False)
     target = output.add_mutually_exclusive_group()
@@ -135,6 +135,7 @@ def _parser() -> ArgumentParser:
     query = commands.add_parser("query", help="Run a ready-made query.", parents=[output])
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
+    query.add_argument("--home", help="where the query keeps its tables, if it stores any")
 
     lists, history = stage(_lists), stage(_backfill)
     for command in (lists, history):
@@ -188,9 +189,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-        return
-    spark = spark or build_session()
-    if args.command == "query":
-        _deliver(all_queries()[args.name](spark, args.data_dir), args)
+    elif args.command == "metrics":
+        for metric_id, entity_kind, grain, dataset, label in SERIES:
+            print(f"{metric_id:20} {entity_kind:12} {grain:7} {label:40} {dataset or ''}")
+    elif args.command == "query":
+        query = all_queries()[args.name]
+        stores = "home_dir" in inspect.signature(query).parameters
+        options = {"home_dir": args.home} if stores else {}
+        _deliver(query(spark or build_session(), args.data_dir, **options), args)
     else:
-        _deliver(args.stage(Home(spark, args.home), args), args)
+        _deliver(args.stage(Home(spark or build_session(), args.home), args), args)

@@ -1,38 +1,55 @@
 """The folder in which a deployment keeps what its stages hand to each other."""
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.functions.values import month_number
 from wattloom.models.registry import Registry
+from wattloom.session import shared_folder
+from wattloom.sources.files import Folder
 from wattloom.sources.landing import LandingFolder
 from wattloom.sources.raw_tables import RawTables
-from wattloom.sources.stored import StoredTable, monthly_table
+from wattloom.sources.stored import StoredTable
 
 
 class Home:
-    """The tables and folders under one path, in the order in which data flows through them."""
+    """The tables and folders under one path, in the order in which data flows through them.
+
+    Without a path, a new home is made in the cluster's shared folder, and its place is logged.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        if path is None:
+            path = f"{shared_folder(spark)}/wattloom/{uuid.uuid4().hex}"
+            logging.getLogger(__name__).info("tables of this run are kept in %s", path)
         self.spark = spark
         self.path = path
-        self.responses = StoredTable(spark, f"{path}/responses")
+        self.responses = self.table("responses")
         self.landing = LandingFolder(spark, f"{path}/landing")
         self.raw = RawTables(spark, f"{path}/raw")
-        self.unreadable_lines = StoredTable(spark, f"{path}/unreadable_lines")
-        self.features = monthly_table(spark, f"{path}/features")
-        self.registry = Registry(spark, f"{path}/registry")
-        self.runs = self.registry.runs
-        self.replay = StoredTable(spark, f"{path}/replay")
-        self.set_aside = StoredTable(spark, f"{path}/set_aside")
-        self.rejections = StoredTable(spark, f"{path}/rejections")
-        self.predictions = StoredTable(spark, f"{path}/predictions")
+        self.unreadable_lines = self.table("unreadable_lines")
+        self.features = self.table("features", by_month_of="market_date")
+        self.runs = self.table("runs")
+        self.registry = Registry(self.runs, f"{path}/models")
+        self.replay = self.table("replay")
+        self.set_aside = self.table("set_aside")
+        self.rejections = self.table("rejections")
+        self.predictions = self.table("predictions")
+
+    def table(self, name: str, by_month_of: str | None = None) -> StoredTable:
+        """Open a stored table. One that is merged into is kept in parts by the month of a date."""
+        part_by = month_number(by_month_of) if by_month_of else None
+        return StoredTable(self.spark, f"{self.path}/tables/{name}", part_by)
 
     def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL over the raw tables and the stored ones, under their names here."""
+        """Run Spark SQL over the raw tables and the stored ones, under their names."""
         mentioned = query.lower()
         for name in self.raw.names():
             if name.lower() in mentioned:
                 self.raw.register(name)
-        for name, table in vars(self).items():
-            if isinstance(table, StoredTable) and name in mentioned and table.exists():
-                table.read().createOrReplaceTempView(name)
+        for name in Folder(self.spark, f"{self.path}/tables").names():
+            if name in mentioned and self.table(name).exists():
+                self.table(name).read().createOrReplaceTempView(name)
         return self.spark.sql(query)

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 
 from wattloom.functions.sql import named
 from wattloom.functions.values import present
@@ -68,16 +68,16 @@ def parameter_effects(runs: DataFrame) -> DataFrame:
 
 
 class Registry:
-    """A folder with the table `runs` and one saved model per run."""
+    """A table of runs, and a folder with one saved model for each."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self.runs = StoredTable(spark, f"{path}/runs")
+    def __init__(self, runs: StoredTable, models_path: str):
+        self.spark = runs.spark
+        self.runs = runs
+        self.models_path = models_path
 
     def model_path(self, run_id: str) -> str:
         """Return where a run's model is saved."""
-        return f"{self.path}/models/{run_id}"
+        return f"{self.models_path}/{run_id}"
 
     def save(self, model: PipelineModel) -> str:
         """Save a model under a new run id, and return the id."""
@@ -112,11 +112,15 @@ class Registry:
         self.runs.append(small_table(self.spark, [run], TABLE_SCHEMAS["model_runs"]), run_id)
         return run_id
 
-    def load_best(self, experiment: str = EXPERIMENT) -> ServedModel:
-        """Load the model of the run with the lowest MSE. Raises a LookupError if there is none."""
+    def best_run(self, experiment: str = EXPERIMENT) -> Row:
+        """Return the run with the lowest MSE. Raises a LookupError if there is none."""
         if self.runs.exists():
             runs = self.runs.read()
             best = best_runs(runs.where(runs.experiment == experiment)).first()
             if best and best.run_id:
-                return self.load(best.run_id)
-        raise LookupError(f"{self.path} has no run of {experiment!r} with an MSE; train one first")
+                return best
+        raise LookupError(f"there is no run of {experiment!r} with an MSE; train one first")
+
+    def load_best(self, experiment: str = EXPERIMENT) -> ServedModel:
+        """Load the model of the experiment's best run."""
+        return self.load(self.best_run(experiment).run_id)

@@ -11,10 +11,16 @@ from wattloom.schema import ENTITY_DAY, HOURS_PER_DAY, READING_VERSION
 def outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join two series on their keys, keeping rows that only one side has.
 
-    Repeated keys multiply. To align more than two series use one aggregate, as `side_by_side`
-    does: each full outer join yields a new key column, so a chain of them shuffles at every step.
+    Repeated keys multiply. Spark cannot split a hot key of a full outer join over several tasks, so
+    the matches and each side's lone rows are found by joins that it can split. To align more than
+    two series use one aggregate, as `side_by_side` does.
     """
-    return left.join(right, list(keys), "full")
+    on = list(keys)
+    joined = left.join(right, on)
+    for own, other in ((left, right), (right, left)):
+        lone = own.join(other.select(*on).distinct(), on, "left_anti")
+        joined = joined.unionByName(lone, allowMissingColumns=True)
+    return joined
 
 
 def side_by_side(readings: DataFrame, value: str, datasets: Mapping[str, str]) -> DataFrame:

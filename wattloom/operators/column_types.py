@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from wattloom.functions.sql import named
 from wattloom.functions.values import decimal_value, real_day
 
-# Inferred column type -> the type that it is stored as.
-SPARK_TYPES = {"empty": "string", "date": "date", "number": "double", "text": "string"}
+_LARGEST_WHOLE = 9e18
 
 
 def profile_columns(records: DataFrame, table: str) -> DataFrame:
@@ -14,12 +13,14 @@ def profile_columns(records: DataFrame, table: str) -> DataFrame:
 
     `records` has the column named by `table`, and `fields`, a map of texts that is null for an
     unreadable record. A column is 'empty' without values, a 'date' or 'number' if every value is
-    one, and otherwise 'text'; '' is no value. A table without columns has one row whose
-    `column_name` is null.
+    one, and otherwise 'text'; '' is no value. `stored_type` is the Spark type for it: numbers that
+    are all written as integers stay integers, so that long ids keep their digits. A table without
+    columns has one row whose `column_name` is null.
     """
     cells = records.selectExpr(
         table, "fields IS NULL AS unreadable", "posexplode_outer(fields) AS (position, name, text)"
     ).selectExpr("*", f"{decimal_value('text')} AS number")
+    has_fraction = " OR ".join(f"contains(text, '{mark}')" for mark in ".eE")
     counts = cells.groupBy(table, "name").agg(
         *named(
             n_opened="count_if(NOT unreadable AND coalesce(position, 0) = 0)",
@@ -27,12 +28,17 @@ def profile_columns(records: DataFrame, table: str) -> DataFrame:
             n_filled="count_if(text != '')",
             n_days=f"count(CASE WHEN number IS NULL THEN {real_day('text')} END)",
             n_numbers="count(number)",
+            n_whole=f"count_if(abs(number) < {_LARGEST_WHOLE} AND NOT ({has_fraction}))",
             total="sum(number)",
         )
     )
     column_type = """CASE n_filled
         WHEN 0 THEN 'empty' WHEN n_days THEN 'date' WHEN n_numbers THEN 'number' ELSE 'text'
     END"""
+    stored_type = """CASE n_filled
+        WHEN 0 THEN 'string' WHEN n_days THEN 'date' WHEN n_whole THEN 'bigint'
+        WHEN n_numbers THEN 'double' ELSE 'string'
+    END"""
     return counts.selectExpr(
         f"{table} AS table_name",
         "name AS column_name",
@@ -41,4 +47,5 @@ def profile_columns(records: DataFrame, table: str) -> DataFrame:
         f"sum(n_unreadable) OVER (PARTITION BY {table}) AS n_quarantined",
         "n_filled",
         "CASE WHEN n_numbers = n_filled THEN total END AS total",
+        f"{stored_type} AS stored_type",
     )

@@ -1,6 +1,6 @@
 """Choosing, checking and filling columns by name."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
@@ -42,6 +42,17 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*map(cleaned, rows.columns))
 
 
+def within_bounds(rows: DataFrame, others: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Keep the rows whose named columns are null or within the range that they have in `others`.
+
+    This runs one small job, and gives plain filters with which a scan can skip whole files.
+    """
+    ranges = others.selectExpr(*(f"struct(min({name}), max({name}))" for name in names)).first()
+    for name, (low, high) in zip(names, ranges):
+        rows = rows.where(rows[name].isNull() | rows[name].between(low, high))
+    return rows
+
+
 def with_costly_column(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a column that is evaluated once per row, however it is filtered or reused afterwards.
 

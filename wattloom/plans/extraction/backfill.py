@@ -7,15 +7,24 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from wattloom.functions.sql import constant, named, one_of
+from wattloom.home import Home
 from wattloom.operators.calendar import months_of_range
 from wattloom.operators.versions import latest
 from wattloom.plans.extraction.landing import land_series
 from wattloom.plans.extraction.requests import plan_calls
 from wattloom.schema import CALL_KEY
 from wattloom.session import checkpointed
-from wattloom.sources.landing import LandingFolder
+from wattloom.sources.inputs import small_table, spread
 from wattloom.sources.responses import ResponseSource, summarize
-from wattloom.sources.stored import StoredTable
+
+_SERIES_SCHEMA = (
+    "metric_id string, variant_pos int, entity_kind string, grain string, dataset string"
+)
+
+
+def _first_day(month: int) -> date:
+    """The first day of a month, counted from January of year 0."""
+    return date(month // 12, month % 12 + 1, 1)
 
 
 @dataclass(frozen=True)
@@ -30,12 +39,22 @@ class Period:
         if self.start_year > self.end_year or not 1 <= self.end_month <= 12:
             raise ValueError(f"{self} holds no month")
 
-    def steps(self, months: int) -> list[tuple[date, date]]:
-        """Divide the period into runs of `months`, each given by its first and last month."""
-        indexes = range(self.start_year * 12, self.end_year * 12 + self.end_month)
-        starts = [date(index // 12, index % 12 + 1, 1) for index in indexes]
-        runs = (starts[at : at + months] for at in range(0, len(starts), months))
-        return [(run[0], run[-1]) for run in runs]
+    def _months(self) -> range:
+        return range(self.start_year * 12, self.end_year * 12 + self.end_month)
+
+    def holds(self, day: str) -> str:
+        """Return a SQL test of whether a date lies in the period."""
+        (whole,) = self.steps(day, len(self._months()))
+        return whole
+
+    def steps(self, day: str, n_months: int) -> list[str]:
+        """Divide the period into runs of `n_months`, each given as a SQL test of a date."""
+        months = self._months()
+        runs = (months[at : at + n_months] for at in range(0, len(months), n_months))
+        return [
+            f"{day} >= DATE'{_first_day(run.start)}' AND {day} < DATE'{_first_day(run.stop)}'"
+            for run in runs
+        ]
 
 
 def _chosen_series(catalog: DataFrame, datasets: Sequence[str] | None) -> list[dict]:
@@ -51,13 +70,12 @@ def _chosen_series(catalog: DataFrame, datasets: Sequence[str] | None) -> list[d
 
 
 def _plan(grids: DataFrame, series: list[dict], period: Period) -> DataFrame:
-    columns = "metric_id string, variant_pos int, entity_kind string, grain string, dataset string"
     ranges = (
         grids.select("grid_id")
         .distinct()
         .selectExpr(
             "grid_id",
-            f"inline({constant(series, f'array<struct<{columns}>>')})",
+            f"inline({constant(series, f'array<struct<{_SERIES_SCHEMA}>>')})",
             f"make_date({period.start_year}, 1, 1) AS start_date",
             f"make_date({period.end_year}, {period.end_month}, 1) AS end_date",
         )
@@ -65,7 +83,7 @@ def _plan(grids: DataFrame, series: list[dict], period: Period) -> DataFrame:
     months = months_of_range(ranges).selectExpr(
         "* EXCEPT (start_date, end_date)", "month_start AS start_date", "month_end AS end_date"
     )
-    return plan_calls(months).select(*CALL_KEY, "variant_pos", "dataset", "month_start")
+    return plan_calls(months).select(*CALL_KEY, "variant_pos", "dataset")
 
 
 def backfill(
@@ -73,38 +91,41 @@ def backfill(
     catalog: DataFrame,
     grids: DataFrame,
     period: Period,
-    landing: LandingFolder,
-    state_dir: str,
+    home: Home,
     datasets: Sequence[str] | None = None,
     months_per_step: int = 12,
 ) -> DataFrame:
     """Land the history of `datasets` (by default all that the catalog names) for every grid.
 
-    Answers are committed to the table `chunks` under `state_dir` after every step. A later run
-    asks `source` only for the calls that are not there yet, which are also listed in the table
-    `unanswered`. Datasets are always written anew from the stored answers, so nothing doubles.
+    Answers are committed to the table `answered_chunks` after every step. A later run asks `source`
+    only for the calls that are not there yet, which the table `unanswered_chunks` lists. Datasets
+    are always written anew from all stored answers of the period, so no record doubles.
 
     Returns a report with one row per grid and series.
     """
-    spark = catalog.sparkSession
     series = _chosen_series(catalog, datasets)
     plan = checkpointed(_plan(grids, series, period))
     call_key = list(CALL_KEY)
 
-    chunks = StoredTable(spark, f"{state_dir}/chunks")
-    for first, last in period.steps(months_per_step):
-        calls = plan.where(f"month_start BETWEEN DATE'{first}' AND DATE'{last}'").select(*CALL_KEY)
+    chunks = home.table("answered_chunks")
+    for step in period.steps("start_date", months_per_step):
+        calls = plan.where(step).select(*CALL_KEY)
         if chunks.exists():
             calls = calls.join(chunks.read(), call_key, "left_anti")
         chunks.append(latest(summarize(source(calls)), CALL_KEY, ["response_id"]))
 
     answered = chunks.read()
-    wanted = plan.select(*CALL_KEY, "dataset").distinct().hint("merge")
-    land_series(answered.join(wanted, call_key), landing, {row["dataset"] for row in series})
+    wanted = small_table(home.spark, series, _SERIES_SCHEMA).selectExpr(
+        "metric_id", "entity_kind", "grain AS endpoint", "dataset"
+    )
+    to_land = spread(answered.where(period.holds("start_date"))).join(
+        wanted.distinct(), ["metric_id", "entity_kind", "endpoint"]
+    )
+    land_series(to_land, home.landing, {row["dataset"] for row in series})
 
     outcomes = plan.join(answered.drop("body"), call_key, "left")
     unanswered = outcomes.where("response_id IS NULL").select(*CALL_KEY, "dataset")
-    StoredTable(spark, f"{state_dir}/unanswered").replace(unanswered)
+    home.table("unanswered_chunks").replace(unanswered)
     return outcomes.groupBy("grid_id", "metric_id", "variant_pos", "dataset").agg(
         *named(
             n_chunks="count(*)",

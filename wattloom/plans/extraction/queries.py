@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.home import Home
 from wattloom.operators.calendar import months_of_range
 from wattloom.operators.flatten import column_counts
 from wattloom.plans.extraction.audit import audit_calls
@@ -9,12 +10,9 @@ from wattloom.plans.extraction.backfill import Period, backfill
 from wattloom.plans.extraction.landing import land_lists, list_calls
 from wattloom.plans.extraction.requests import calls_for, request_yields, resolve
 from wattloom.schema import CALL_KEY
-from wattloom.session import new_workspace
 from wattloom.sources.inputs import read_table, read_tables, spread
-from wattloom.sources.landing import LandingFolder
 from wattloom.sources.responses import record_fields, recorded, typed_records, unusable
 from wattloom.sources.service import URL_SETTING, HttpTransport, LiveService, Retries, Transport
-from wattloom.sources.stored import StoredTable
 
 RECORDED_PERIOD = Period(start_year=2024, end_year=2024, end_month=4)
 
@@ -58,6 +56,7 @@ def scan_requested_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_live_metrics(
     spark: SparkSession,
     data_dir: str,
+    home_dir: str | None = None,
     transport: Transport | None = None,
     retries: Retries = Retries(),
 ) -> DataFrame:
@@ -68,8 +67,7 @@ def fetch_live_metrics(
     transport = transport or HttpTransport(spark.conf.get(URL_SETTING))
     requests, catalog = read_tables(spark, data_dir, "extract_requests", "metric_catalog")
     calls = calls_for(requests, catalog).select(*CALL_KEY).unionByName(list_calls(requests))
-    log = StoredTable(spark, f"{new_workspace(spark, 'fetch')}/api_responses")
-    return LiveService(transport, log, retries)(calls)
+    return LiveService(transport, Home(spark, home_dir).responses, retries)(calls)
 
 
 def audit_service_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,22 +75,25 @@ def audit_service_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_calls(read_table(spark, data_dir, "api_responses"))
 
 
-def _flatten_series(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    responses = read_table(spark, data_dir, "api_responses").where(f"endpoint = '{endpoint}'")
-    set_aside = StoredTable(spark, f"{new_workspace(spark, endpoint)}/unusable_responses")
-    set_aside.replace(unusable(responses))
+def _flatten_series(home: Home, data_dir: str, endpoint: str) -> DataFrame:
+    responses = read_table(home.spark, data_dir, "api_responses").where(f"endpoint = '{endpoint}'")
+    home.table(f"unusable_{endpoint}_responses").replace(unusable(responses))
     records = typed_records(spread(responses), endpoint, ["response_id", "grid_id", "metric_id"])
     return records.selectExpr("response_id", "record_no", "* EXCEPT (response_id, record_no)")
 
 
-def flatten_hourly_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_hourly_responses(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
     """Turn hourly responses into rows with a column per hour, setting unusable ones aside."""
-    return _flatten_series(spark, data_dir, "hourly")
+    return _flatten_series(Home(spark, home_dir), data_dir, "hourly")
 
 
-def flatten_daily_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_daily_responses(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
     """Turn daily responses into rows of day, entity and value, setting unusable ones aside."""
-    return _flatten_series(spark, data_dir, "daily")
+    return _flatten_series(Home(spark, home_dir), data_dir, "daily")
 
 
 def flatten_annual_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,20 +110,23 @@ def union_drifting_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_counts(records, series, "_")
 
 
-def extract_reference_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_reference_lists(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
     """Land every grid's lists of metrics, plants, rivers, reservoirs, companies and producers."""
-    workspace = new_workspace(spark, "lists")
+    home = Home(spark, home_dir)
     responses = read_table(spark, data_dir, "api_responses")
-    landed = land_lists(responses, responses, LandingFolder(spark, f"{workspace}/landing"))
-    StoredTable(spark, f"{workspace}/unanswered").replace(landed.unanswered)
+    landed = land_lists(responses, responses, home.landing)
+    home.table("unanswered_lists").replace(landed.unanswered)
     return landed.records
 
 
 def backfill_metric_series(
-    spark: SparkSession, data_dir: str, period: Period = RECORDED_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    home_dir: str | None = None,
+    period: Period = RECORDED_PERIOD,
 ) -> DataFrame:
     """Land every series that the catalog names from the recorded responses, month by month."""
-    workspace = new_workspace(spark, "backfill")
     responses, catalog = read_tables(spark, data_dir, "api_responses", "metric_catalog")
-    landing = LandingFolder(spark, f"{workspace}/landing")
-    return backfill(recorded(responses), catalog, responses, period, landing, f"{workspace}/state")
+    return backfill(recorded(responses), catalog, responses, period, Home(spark, home_dir))

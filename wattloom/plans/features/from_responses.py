@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from wattloom.functions.hours import hour_mask, hour_sum
-from wattloom.functions.sql import identifier, literal
+from wattloom.functions.sql import literal
 from wattloom.functions.values import decimal_value, real_day
 from wattloom.home import Home
 from wattloom.plans.extraction.landing import land_series
@@ -14,7 +14,7 @@ from wattloom.plans.features.daily import align_measures
 from wattloom.plans.features.measures import GRID_MEASURES, Measure
 from wattloom.plans.loading.known_series import DAILY_LINES, HOURLY_LINES
 from wattloom.plans.loading.raw_folder import load_folder
-from wattloom.plans.stages import run_unfinished
+from wattloom.plans.stages import JobRun
 from wattloom.schema import GRID_DAY
 from wattloom.session import checkpointed
 from wattloom.sources.catalog import builtin_catalog
@@ -33,9 +33,9 @@ def _as_readings(raw: DataFrame, dataset: str) -> DataFrame:
     types = dict(raw.dtypes)
 
     def number(field: str) -> str:
-        column = identifier(field)
-        by_type = {"double": column, "string": decimal_value(column)}
-        return by_type.get(types.get(field), "CAST(NULL AS double)")
+        if types.get(field) == "string":
+            return decimal_value(field)
+        return f"CAST({field if types.get(field) in ('bigint', 'double') else 'NULL'} AS double)"
 
     return raw.selectExpr(
         "CAST(grid_id AS bigint) AS grid_id",
@@ -61,15 +61,11 @@ def features_from_raw(tables: RawTables, measures: Sequence[Measure] = GRID_MEAS
 
 
 def features_from_responses(
-    responses: DataFrame,
-    home: Home,
-    measures: Sequence[Measure] = GRID_MEASURES,
-    run: str = "first",
+    responses: DataFrame, home: Home, measures: Sequence[Measure] = GRID_MEASURES
 ) -> DataFrame:
     """Land the measures' series, load them into raw tables and replace the feature table.
 
-    Started again under the same `run` name, the job goes on at the first stage that had not
-    finished. Returns the feature table as stored.
+    After a stop, the job goes on at the first unfinished stage. Returns the table as stored.
     """
     datasets = sorted({measure.dataset for measure in measures})
 
@@ -85,5 +81,5 @@ def features_from_responses(
     def build() -> None:
         home.features.replace(features_from_raw(home.raw, measures))
 
-    run_unfinished(home, f"features-{run}", extract, load, build)
+    JobRun(home, "features").finish(extract, load, build)
     return home.features.read()

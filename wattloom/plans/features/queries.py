@@ -17,11 +17,9 @@ from wattloom.plans.features.hourly import hourly_features, hourly_totals, long_
 from wattloom.plans.features.incremental import refresh_features
 from wattloom.plans.features.measures import GRID_MEASURES, PLANT_MEASURES, Measure
 from wattloom.schema import ENTITY_DAY, GRID_DAY, MEASURES, TABLE_SCHEMAS
-from wattloom.session import new_workspace
 from wattloom.sources.database import Database, configured_database, quoted
 from wattloom.sources.exports import read_csv, write_csv
 from wattloom.sources.inputs import read_table, read_tables, table_path
-from wattloom.sources.stored import StoredTable, monthly_table
 
 FEATURE_TABLE = "daily_features"
 FIRST_BUILD_UNTIL = datetime(2023, 11, 2)
@@ -29,12 +27,15 @@ _READINGS = ("hourly_readings", "daily_readings")
 
 
 def build_daily_features(
-    spark: SparkSession, data_dir: str, measures: Sequence[Measure] = GRID_MEASURES
+    spark: SparkSession,
+    data_dir: str,
+    home_dir: str | None = None,
+    measures: Sequence[Measure] = GRID_MEASURES,
 ) -> DataFrame:
     """Reduce the raw readings to one feature row per grid and day, and store the table."""
     # Read as stored: a declared schema would turn a missing column into nulls without a word.
     hourly, daily = (spark.read.parquet(table_path(data_dir, name)) for name in _READINGS)
-    table = StoredTable(spark, f"{new_workspace(spark, 'features')}/{FEATURE_TABLE}")
+    table = Home(spark, home_dir).features
     table.replace(daily_features(hourly, daily, measures))
     return table.read()
 
@@ -45,11 +46,14 @@ def features_as_first_known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_features_incrementally(
-    spark: SparkSession, data_dir: str, first_build_until: datetime = FIRST_BUILD_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    home_dir: str | None = None,
+    first_build_until: datetime = FIRST_BUILD_UNTIL,
 ) -> DataFrame:
     """Store the features as of a cut-off, then refresh only the days that later readings touch."""
     hourly, daily = read_tables(spark, data_dir, *_READINGS)
-    table = monthly_table(spark, f"{new_workspace(spark, 'refresh')}/{FEATURE_TABLE}")
+    table = Home(spark, home_dir).features
     refresh_features(table, hourly, daily, until=first_build_until)
     actions = refresh_features(table, hourly, daily)
     return (
@@ -59,10 +63,12 @@ def refresh_features_incrementally(
     )
 
 
-def responses_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def responses_to_features(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
     """Go from recorded responses to the feature table, by way of landed files and raw tables."""
     responses = read_table(spark, data_dir, "api_responses")
-    return features_from_responses(responses, Home(spark, new_workspace(spark, "from-responses")))
+    return features_from_responses(responses, Home(spark, home_dir))
 
 
 def align_plant_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +129,11 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_features_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_features_csv(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
     """Export the feature archive as CSV, and return the files as they read back."""
-    path = f"{new_workspace(spark, 'csv-export')}/{FEATURE_TABLE}"
+    path = f"{Home(spark, home_dir).path}/exports/{FEATURE_TABLE}"
     write_csv(read_table(spark, data_dir, "feature_archive"), path)
     return read_csv(spark, path, TABLE_SCHEMAS["feature_archive"])
 

@@ -17,8 +17,9 @@ def apply_load(table: StoredTable, load: DataFrame) -> DataFrame:
     """
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        contested = stored.join(new, list(READING_KEY), "left_semi")
-        untouched = stored.join(new, list(READING_KEY), "left_anti")
+        keys = new.select(*READING_KEY).distinct()
+        contested = stored.join(keys, keys.columns, "left_semi")
+        untouched = stored.join(keys, keys.columns, "left_anti")
         return current_readings(new.unionByName(contested)).unionByName(untouched)
 
     return table.merge(load, combine)

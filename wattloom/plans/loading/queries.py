@@ -4,33 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.hours import array_sum, hour_count, hour_sum
 from wattloom.functions.sql import named
+from wattloom.home import Home
 from wattloom.plans.loading.known_series import DAILY_LINES, HOURLY_LINES, bad_lines, parse_lines
 from wattloom.plans.loading.merging import apply_load, merge_restated
 from wattloom.plans.loading.raw_folder import load_folder, restore_folder
 from wattloom.schema import HOURS_PER_DAY, READING_KEY, TABLE_SCHEMAS
-from wattloom.session import new_workspace
 from wattloom.sources.inputs import read_table, read_tables, spread
 from wattloom.sources.landing import LandingFolder
-from wattloom.sources.raw_tables import RawTables
-from wattloom.sources.stored import StoredTable, monthly_table
 
 SECOND_LOAD_FROM = "2023-11-02 00:00:00"
 
 
-def load_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_raw_folder(spark: SparkSession, data_dir: str, home_dir: str | None = None) -> DataFrame:
     """Load each JSON Lines file of the landing folder into a typed table, and describe them."""
-    workspace = new_workspace(spark, "raw-load")
-    landing = LandingFolder(spark, f"{workspace}/landing")
-    restore_folder(read_table(spark, data_dir, "landed_lines"), landing)
-    quarantine = StoredTable(spark, f"{workspace}/quarantine")
-    return load_folder(landing, RawTables(spark, f"{workspace}/raw"), quarantine)
+    home = Home(spark, home_dir)
+    restore_folder(read_table(spark, data_dir, "landed_lines"), home.landing)
+    return load_folder(home.landing, home.raw, home.unreadable_lines)
 
 
-def read_landed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_landed_series(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
     """Check every line of the landed hourly files, summing the good and quarantining the bad."""
     lines, catalog = read_tables(spark, data_dir, "landed_lines", "metric_catalog")
     parsed = parse_lines(lines, catalog, HOURLY_LINES)
-    StoredTable(spark, f"{new_workspace(spark, 'landed')}/quarantine").replace(bad_lines(parsed))
+    Home(spark, home_dir).table("bad_hourly_lines").replace(bad_lines(parsed))
     if_ok = {
         "grid_id": "grid_id",
         "entity_code": "entity_code",
@@ -42,23 +40,28 @@ def read_landed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.selectExpr("line_id", "dataset", "outcome", *details)
 
 
-def merge_landed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_landed_readings(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
     """Merge the landed daily files into the daily readings: restated days are replaced."""
-    workspace = new_workspace(spark, "landed-merge")
+    home = Home(spark, home_dir)
     lines, catalog = read_tables(spark, data_dir, "landed_lines", "metric_catalog")
     parsed = parse_lines(lines, catalog, DAILY_LINES)
-    StoredTable(spark, f"{workspace}/quarantine").replace(bad_lines(parsed))
-    merged = StoredTable(spark, f"{workspace}/daily_readings")
+    home.table("bad_daily_lines").replace(bad_lines(parsed))
+    merged = home.table("merged_daily_readings")
     merged.replace(merge_restated(read_table(spark, data_dir, "daily_readings"), parsed))
     return merged.read()
 
 
 def upsert_current_readings(
-    spark: SparkSession, data_dir: str, second_load_from: str = SECOND_LOAD_FROM
+    spark: SparkSession,
+    data_dir: str,
+    home_dir: str | None = None,
+    second_load_from: str = SECOND_LOAD_FROM,
 ) -> DataFrame:
     """Build the table of current hourly readings from two loads, divided by time of arrival."""
     readings = read_table(spark, data_dir, "hourly_readings")
-    table = monthly_table(spark, f"{new_workspace(spark, 'upsert')}/current_readings")
+    table = Home(spark, home_dir).table("current_readings", by_month_of="market_date")
     for comparison in ("<", ">="):
         arrived = f"fetched_at {comparison} TIMESTAMP_NTZ'{second_load_from}'"
         apply_load(table, readings.where(arrived))
@@ -71,9 +74,11 @@ def upsert_current_readings(
     )
 
 
-def export_series_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_series_jsonl(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
     """Export all hourly readings as JSON Lines, and summarise the files as they read back."""
-    export = LandingFolder(spark, new_workspace(spark, "series-export"))
+    export = LandingFolder(spark, f"{Home(spark, home_dir).path}/exports/series")
     export.write_rows(spread(read_table(spark, data_dir, "hourly_readings")))
     return (
         export.read_rows(TABLE_SCHEMAS["hourly_readings"])

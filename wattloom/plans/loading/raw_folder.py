@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 
 from wattloom.functions.documents import parse_document
 from wattloom.functions.sql import identifier
-from wattloom.operators.column_types import SPARK_TYPES, profile_columns
+from wattloom.operators.column_types import profile_columns
 from wattloom.operators.columns import with_costly_column
 from wattloom.session import checkpointed, concurrently
 from wattloom.sources.landing import FILE_OF_DATASET, LandingFolder
@@ -29,7 +29,7 @@ def _records(lines: DataFrame, as_type: str = "map<string, string>") -> DataFram
 
 
 def _typed_rows(lines: DataFrame, layout: Layout) -> DataFrame:
-    types = {identifier(name): SPARK_TYPES[column_type] for name, column_type in layout}
+    types = {identifier(name): stored for name, stored in layout}
     row_type = f"struct<{', '.join(f'{name}: {stored}' for name, stored in types.items())}>"
     # '' is no date and no number, so only text needs to be told that it is null.
     columns = (
@@ -43,7 +43,7 @@ def _typed_rows(lines: DataFrame, layout: Layout) -> DataFrame:
 def _tables_by_layout(columns: list[Row]) -> dict[Layout, list[str]]:
     layouts = defaultdict(list)
     for column in sorted(columns, key=lambda row: row.column_name):
-        layouts[column.table_name].append((column.column_name, column.column_type))
+        layouts[column.table_name].append((column.column_name, column.stored_type))
     tables = defaultdict(list)
     for table, layout in layouts.items():
         tables[tuple(layout)].append(table)
@@ -78,4 +78,4 @@ def load_folder(
     damaged = landing.read_lines({row.table_name for row in columns if row.n_quarantined})
     unreadable = damaged.where(f"{parse_document('line', 'struct<>')} IS NULL")
     quarantine.replace(unreadable.selectExpr(f"{FILE_OF_DATASET} AS file_name", "line"))
-    return profile.where("column_name IS NOT NULL").drop("position")
+    return profile.where("column_name IS NOT NULL").drop("stored_type")

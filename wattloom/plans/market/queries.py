@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.home import Home
 from wattloom.plans.market.load_shapes import load_clusters
 from wattloom.plans.market.plants import capacity_factors, dispatch_deviations, thermal_intensities
 from wattloom.plans.market.prices import merit_order, price_profile, scarcity_spells, spot_values
 from wattloom.plans.market.structure import concentration, generation_mix
 from wattloom.plans.market.water import hydrology
-from wattloom.session import new_workspace
 from wattloom.sources.inputs import read_table, read_tables
-from wattloom.sources.stored import StoredTable
 
 
 def generation_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +61,10 @@ def hydrology_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hydrology(read_table(spark, data_dir, "daily_readings"))
 
 
-def cluster_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_load_profiles(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
     """Sort companies' days into four shapes of demand, and store each shape's mean profile."""
     clusters = load_clusters(read_table(spark, data_dir, "hourly_readings"))
-    StoredTable(spark, f"{new_workspace(spark, 'load-shapes')}/profiles").replace(clusters.means)
+    Home(spark, home_dir).table("load_profiles").replace(clusters.means)
     return clusters.members

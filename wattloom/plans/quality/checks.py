@@ -26,13 +26,15 @@ def restatements(hourly: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Dat
     number, so a reading that was restated without end is spread over the cluster like any other.
     """
     key = list(READING_KEY)
+    # A clash of hashes only lets in a reading with one version, which gives no row.
+    hourly = hourly.selectExpr("*", f"xxhash64({', '.join(key)}) AS key_hash")
     corrected = (
-        hourly.groupBy(*key)
+        hourly.groupBy("key_hash")
         .agg(*named(is_corrected="min(reading_id) < max(reading_id)"))
         .where("is_corrected")
     )
     versions = checkpointed(
-        hourly.join(corrected, key, "left_semi")
+        hourly.join(corrected, "key_hash", "left_semi")
         .selectExpr(*key, *READING_VERSION, f"{hour_values()} AS hours")
         .distinct()
     )

@@ -14,30 +14,24 @@ from wattloom.plans.scoring.records import BATCH_SIZE, check_records, pack_paylo
 from wattloom.plans.scoring.replay import draw_replay_set, list_batches, score_batches
 from wattloom.plans.scoring.retrain import retrain
 from wattloom.plans.scoring.serving import serve
-from wattloom.plans.training.queries import new_registry
 from wattloom.plans.training.train import feature_vectors, fit_and_log, fit_for_serving
 from wattloom.schema import GRID_DAY, PREDICTION, PRICE
-from wattloom.session import checkpointed, new_workspace
+from wattloom.session import checkpointed
 from wattloom.sources.inputs import read_table, read_tables
-from wattloom.sources.stored import StoredTable
 
 RIVAL_SETTINGS = (QUICK_SETTING, replace(QUICK_SETTING, max_depth=3))
 
 
-def _new_tables(spark: SparkSession, *names: str) -> list[StoredTable]:
-    workspace = new_workspace(spark, "scoring")
-    return [StoredTable(spark, f"{workspace}/{name}") for name in names]
-
-
 def build_replay_set(
     spark: SparkSession,
     data_dir: str,
+    home_dir: str | None = None,
     share: float = 0.3,
     batch_size: int = BATCH_SIZE,
     seed: int = 42,
 ) -> DataFrame:
     """Store a shuffled sample of the feature archive, numbered in batches, as the replay table."""
-    (replay,) = _new_tables(spark, "replay")
+    replay = Home(spark, home_dir).replay
     archive = read_table(spark, data_dir, "feature_archive")
     replay.replace(draw_replay_set(archive, share, batch_size, seed))
     return replay.read().select("row_no", "batch", *GRID_DAY, PRICE)
@@ -51,27 +45,27 @@ def list_replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_replay_batches(
     spark: SparkSession,
     data_dir: str,
+    home_dir: str | None = None,
     batch: int | None = None,
     settings: Sequence[Setting] = RIVAL_SETTINGS,
 ) -> DataFrame:
     """Log a run per setting, then score the replay set with the better one's saved model."""
     archive = read_table(spark, data_dir, "feature_archive")
-    registry = new_registry(spark)
-    fit_and_log(hold_out(archive), registry, settings)
-    replay, batches, log, set_aside = _new_tables(
-        spark, "replay", "batches", "predictions", "set_aside"
-    )
-    replay.replace(draw_replay_set(archive))
-    batches.replace(list_batches(replay.read()))
-    return score_batches(replay.read(), registry, log, set_aside, batch)
+    home = Home(spark, home_dir)
+    fit_and_log(hold_out(archive), home.registry, settings)
+    home.replay.replace(draw_replay_set(archive))
+    replay = home.replay.read()
+    home.table("replay_batches").replace(list_batches(replay))
+    return score_batches(replay, home.registry, home.predictions, home.set_aside, batch)
 
 
-def validate_scoring_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_scoring_records(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
     """Check each record of each request, naming its bad fields, and quarantine the invalid."""
     requests = read_table(spark, data_dir, "scoring_requests").dropDuplicates(["request_id"])
     records = checkpointed(check_records(requests))
-    (quarantine,) = _new_tables(spark, "quarantine")
-    quarantine.replace(records.where("bad_fields != ''"))
+    Home(spark, home_dir).table("invalid_records").replace(records.where("bad_fields != ''"))
     is_valid = "bad_fields = '' AS is_valid"
     return records.selectExpr("request_id", "record_no", is_valid, "bad_fields")
 
@@ -82,24 +76,32 @@ def pack_scoring_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_scoring_requests(
-    spark: SparkSession, data_dir: str, setting: Setting = QUICK_SETTING
+    spark: SparkSession,
+    data_dir: str,
+    home_dir: str | None = None,
+    setting: Setting = QUICK_SETTING,
 ) -> DataFrame:
     """Accept or reject each request as a whole, log its predictions and reply in order."""
     requests, archive = read_tables(spark, data_dir, "scoring_requests", "feature_archive")
-    served = fit_for_serving(archive, new_registry(spark), setting)
-    return serve(requests, served, *_new_tables(spark, "predictions", "rejections"))
+    home = Home(spark, home_dir)
+    served = fit_for_serving(archive, home.registry, setting)
+    return serve(requests, served, home.predictions, home.rejections)
 
 
 def score_fresh_features(
-    spark: SparkSession, data_dir: str, setting: Setting = QUICK_SETTING
+    spark: SparkSession,
+    data_dir: str,
+    home_dir: str | None = None,
+    setting: Setting = QUICK_SETTING,
 ) -> DataFrame:
     """Estimate and log the price of each day of the raw readings, with a model of the archive."""
     hourly, daily, archive = read_tables(
         spark, data_dir, "hourly_readings", "daily_readings", "feature_archive"
     )
-    served = fit_for_serving(archive, new_registry(spark), setting)
+    home = Home(spark, home_dir)
+    served = fit_for_serving(archive, home.registry, setting)
     fresh = checkpointed(daily_features(hourly, daily))
-    logged = score_and_log(fresh, served, *_new_tables(spark, "predictions")).selectExpr(
+    logged = score_and_log(fresh, served, home.predictions).selectExpr(
         "grid_id", "date(prediction_date) AS market_date", f"{PREDICTION} AS predicted_price"
     )
     return (
@@ -110,8 +112,11 @@ def score_fresh_features(
 
 
 def retrain_and_monitor(
-    spark: SparkSession, data_dir: str, setting: Setting = QUICK_SETTING
+    spark: SparkSession,
+    data_dir: str,
+    home_dir: str | None = None,
+    setting: Setting = QUICK_SETTING,
 ) -> DataFrame:
     """Train, draw the replay set, score it and measure the logged predictions, in one go."""
     archive = read_table(spark, data_dir, "feature_archive")
-    return retrain(archive, Home(spark, new_workspace(spark, "retrain")), setting)
+    return retrain(archive, Home(spark, home_dir), setting)

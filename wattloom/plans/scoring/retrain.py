@@ -7,10 +7,9 @@ from wattloom.models.boosting import hold_out
 from wattloom.models.settings import Setting
 from wattloom.plans.monitoring.accuracy import overall_error
 from wattloom.plans.scoring.replay import draw_replay_set, score_batches
-from wattloom.plans.stages import run_unfinished
+from wattloom.plans.stages import JobRun
 from wattloom.plans.training.train import fit_and_log
 from wattloom.sources.inputs import small_table
-from wattloom.sources.stored import StoredTable
 
 _REPORT_SCHEMA = (
     "n_train bigint, n_test bigint, n_replay bigint, n_batches bigint, n_logged bigint, "
@@ -18,13 +17,14 @@ _REPORT_SCHEMA = (
 )
 
 
-def retrain(features: DataFrame, home: Home, setting: Setting, run: str = "first") -> DataFrame:
+def retrain(features: DataFrame, home: Home, setting: Setting) -> DataFrame:
     """Train a model, replay a sample through the best one into a new log, and report in one row.
 
-    Each stage reads what the one before stored. Started again under the same `run` name, the job
-    goes on at the first unfinished stage and logs no batch twice.
+    Each stage reads what the one before stored. After a stop, the job goes on at the first
+    unfinished stage and logs no batch twice.
     """
-    log = StoredTable(home.spark, f"{home.path}/retraining/{run}/predictions")
+    run = JobRun(home, "retraining")
+    log = home.table(f"{run.name}_predictions")
 
     def train() -> dict:
         split = hold_out(features)
@@ -35,8 +35,8 @@ def retrain(features: DataFrame, home: Home, setting: Setting, run: str = "first
         home.replay.replace(draw_replay_set(features))
 
     def score() -> dict:
-        replay, load_id = home.replay.read(), f"retraining-{run}"
-        scored = score_batches(replay, home.registry, log, home.set_aside, load_id=load_id)
+        replay = home.replay.read()
+        scored = score_batches(replay, home.registry, log, home.set_aside, load_id=run.name)
         sizes = scored.selectExpr(
             "count(*) AS n_replay",
             "coalesce(max(batch), 0) AS n_batches",
@@ -48,5 +48,5 @@ def retrain(features: DataFrame, home: Home, setting: Setting, run: str = "first
     def monitor() -> dict:
         return overall_error(log.read(), home.replay.read()).first().asDict()
 
-    figures = run_unfinished(home, f"retraining-{run}", train, sample, score, monitor)
+    figures = run.finish(train, sample, score, monitor)
     return small_table(home.spark, [figures], _REPORT_SCHEMA)

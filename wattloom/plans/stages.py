@@ -6,17 +6,29 @@ from collections.abc import Callable
 from wattloom.home import Home
 from wattloom.sources.files import Folder
 
+_COMPLETE = "complete"
 
-def run_unfinished(home: Home, run: str, *stages: Callable[[], dict | None]) -> dict:
-    """Run the stages in order, skipping those that the run of this name has finished before.
-
-    A stage that was stopped runs again from its start, so each must be safe to repeat. A stage may
-    return a few figures; those of all stages, skipped ones included, are returned together.
-    """
-    finished = Folder(home.spark, f"{home.path}/finished/{run}")
-    figures = {}
-    for stage in stages:
-        if not finished.has(stage.__name__):
-            finished.create_text(stage.__name__, json.dumps(stage() or {}))
-        figures.update(json.loads(finished.read_text(stage.__name__)))
-    return figures
+
+class JobRun:
+    """The job's last run in this home if that was stopped, and otherwise a new one."""
+
+    def __init__(self, home: Home, job: str):
+        runs = Folder(home.spark, f"{home.path}/progress/{job}")
+        last = runs.last_name("*")
+        number = 1 if last is None else int(last) + runs.has(f"{last}/{_COMPLETE}")
+        self.name = f"{job}_{number}"
+        self._finished = Folder(home.spark, f"{runs.path}/{number:08}")
+
+    def finish(self, *stages: Callable[[], dict | None]) -> dict:
+        """Run the stages in order, skipping those that this run has finished before.
+
+        A stage that was stopped runs again from its start, so each must be safe to repeat. A stage
+        may return a few figures; those of all stages, skipped ones included, are returned together.
+        """
+        figures = {}
+        for stage in stages:
+            if not self._finished.has(stage.__name__):
+                self._finished.create_text(stage.__name__, json.dumps(stage() or {}))
+            figures.update(json.loads(self._finished.read_text(stage.__name__)))
+        self._finished.create_text(_COMPLETE, "")
+        return figures

@@ -1,7 +1,7 @@
 """A separate price model for every grid.
 
-A grid has one feature row per day, so even a century of it is under 40,000 rows. Grids are many
-and each is small, which is the case for one task per grid and not one MLlib fit per grid.
+Grids are many, and with one row per day nearly all are small, so each is fitted inside one task and
+all of them at once. A grid with more rows than a task should hold is fitted by MLlib instead.
 """
 
 import json
@@ -14,50 +14,37 @@ import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
+from wattloom.functions.metrics import mse
 from wattloom.functions.sql import constant, literal
+from wattloom.home import Home
 from wattloom.models import trees
-from wattloom.models.boosting import labelled
+from wattloom.models.boosting import evaluate, fit, hold_out, labelled
 from wattloom.models.ensemble import ensemble_model
-from wattloom.models.registry import EXPERIMENT, Registry, logged_params, utc_now
+from wattloom.models.registry import EXPERIMENT, logged_params, utc_now
+from wattloom.models.search import MAX_TASK_ROWS
 from wattloom.models.settings import SPOT_PRICE_PROBLEM, Problem, Setting
 from wattloom.operators.sampling import exact_share, random_draw
 from wattloom.schema import RUN_PARAMS
-from wattloom.sources.stored import StoredTable
+from wattloom.sources.inputs import small_table
 
 GRID_SETTING = Setting(n_estimators=60, max_depth=4, learning_rate=0.1)
 MIN_ROWS = 50
 
-_RESULT_SCHEMA = (
-    "grid_id bigint, n_train bigint, n_test bigint, mse double, baseline_mse double, "
-    "test_variance double, document string"
-)
+_EXPERIMENT_PREFIX = f"{EXPERIMENT}_grid_"
+_MODEL_TABLE = "grid_models"
+_REPORT_SCHEMA = "grid_id bigint, n_train bigint, n_test bigint, mse double, baseline_mse double"
 
 
-def _grid_models(registry: Registry) -> StoredTable:
-    return StoredTable(registry.spark, f"{registry.path}/grid_models")
-
-
-def train_per_grid(
-    table: DataFrame,
-    registry: Registry,
-    setting: Setting = GRID_SETTING,
-    problem: Problem = SPOT_PRICE_PROBLEM,
-    min_rows: int = MIN_ROWS,
-) -> DataFrame:
-    """Split, fit and evaluate within each grid that has `min_rows` labelled rows.
-
-    Models are saved as rows of one table, and each is logged as a run of the experiment
-    `spot_price_grid_<id>`. `baseline_mse` is the error of always answering the training mean.
-    """
+def _fit_small_grids(rows: DataFrame, setting: Setting, problem: Problem) -> DataFrame:
     features, label, seed = list(problem.features), problem.label, problem.seed
     fields, test_share = asdict(setting), exact_share(problem.test_share)
 
-    def train(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["draw", "market_date"])
-        values, prices = rows[features].to_numpy(np.float64), rows[label].to_numpy(np.float64)
-        n_test = math.ceil(test_share * len(rows))
+    def train(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values(["draw", "market_date"])
+        values, prices = days[features].to_numpy(np.float64), days[label].to_numpy(np.float64)
+        n_test = math.ceil(test_share * len(days))
         outcome = [None] * 4
-        if len(rows) >= min_rows:
+        if len(days) >= MIN_ROWS:
             model = trees.fit(values[n_test:], prices[n_test:], fields, seed)
             outcome = [
                 np.square(trees.predict(model, values[:n_test]) - prices[:n_test]).mean(),
@@ -65,53 +52,95 @@ def train_per_grid(
                 prices[:n_test].var(),
                 json.dumps(model),
             ]
-        return pd.DataFrame([[rows["grid_id"].iloc[0], len(rows) - n_test, n_test, *outcome]])
+        return pd.DataFrame([[days["grid_id"].iloc[0], len(days) - n_test, n_test, *outcome]])
 
-    started_at, job_id = utc_now(), uuid.uuid4().hex
+    # Few bytes are much work here, so the number of tasks is not left to their size.
+    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
     draw = random_draw(problem.keys, seed, "split")
-    models = _grid_models(registry)
-    results = models.append(
-        labelled(table, problem)
-        .selectExpr(*problem.keys, *features, label, f"{draw} AS draw")
+    return (
+        rows.selectExpr(*problem.keys, *features, label, f"{draw} AS draw")
+        .repartition(n_tasks, "grid_id")
         .groupBy("grid_id")
-        .applyInPandas(train, _RESULT_SCHEMA)
-        .selectExpr(
+        .applyInPandas(train, f"{_REPORT_SCHEMA}, test_variance double, document string")
+    )
+
+
+def _train_small_grids(
+    rows: DataFrame, home: Home, setting: Setting, problem: Problem
+) -> DataFrame:
+    """Models are saved as the rows of one table: a folder for each would be millions of files."""
+    models, started_at = home.table(_MODEL_TABLE), utc_now()
+    saved = models.append(
+        _fit_small_grids(rows, setting, problem).selectExpr(
             "*",
-            f"md5(concat('{job_id}', grid_id)) AS run_id",
-            f"TIMESTAMP_NTZ'{started_at}' AS started_at",
-            f"{constant(features, 'array<string>')} AS features",
+            f"md5(concat('{uuid.uuid4().hex}', grid_id)) AS run_id",
+            f"{constant(list(problem.features), 'array<string>')} AS features",
         )
     )
-    params = constant(logged_params(setting), RUN_PARAMS)
-    registry.runs.append(
-        results.where("document IS NOT NULL").selectExpr(
+    home.runs.append(
+        saved.where("mse IS NOT NULL").selectExpr(
             "run_id",
-            f"concat('{EXPERIMENT}_grid_', grid_id) AS experiment",
-            "'boosted_trees_per_grid' AS run_name",
-            "started_at",
+            f"concat('{_EXPERIMENT_PREFIX}', grid_id) AS experiment",
+            "'boosted_trees' AS run_name",
+            f"TIMESTAMP_NTZ'{started_at}' AS started_at",
             "'FINISHED' AS run_status",
-            f"{params} AS params",
+            f"{constant(logged_params(setting), RUN_PARAMS)} AS params",
             "mse",
             "sqrt(mse) AS rmse",
-            "1 - try_divide(mse, test_variance) AS r2",
+            "if(test_variance > 0, 1 - mse / test_variance, double(mse = 0)) AS r2",
             f"{literal(models.path)} AS model_path",
         )
     )
-    return results.selectExpr(
+    return saved.drop("test_variance", "document", "run_id", "features")
+
+
+def _train_large_grid(
+    rows: DataFrame, grid_id: int, home: Home, setting: Setting, problem: Problem
+) -> dict:
+    started_at = utc_now()
+    split = hold_out(rows.where(rows.grid_id == grid_id), problem)
+    model = fit(split.train, setting, problem)
+    metrics = evaluate(model, split.test, problem.label)
+    home.registry.log_run(model, setting, metrics, started_at, f"{_EXPERIMENT_PREFIX}{grid_id}")
+    (mean,) = split.train.selectExpr(f"avg({problem.label})").first()
+    (baseline_mse,) = split.test.selectExpr(mse(problem.label, f"{mean!r}D")).first()
+    sizes = {"n_train": split.n_train, "n_test": split.n_test}
+    return {"grid_id": grid_id, **sizes, "mse": metrics["mse"], "baseline_mse": baseline_mse}
+
+
+def train_per_grid(
+    table: DataFrame,
+    home: Home,
+    setting: Setting = GRID_SETTING,
+    problem: Problem = SPOT_PRICE_PROBLEM,
+    max_task_rows: int = MAX_TASK_ROWS,
+) -> DataFrame:
+    """Split, fit and evaluate within each grid that has `MIN_ROWS` labelled rows.
+
+    Each model is saved, and logged as a run of the experiment `spot_price_grid_<id>`.
+    `baseline_mse` is the error of always answering the grid's mean training price.
+    """
+    rows = labelled(table, problem)
+    too_large = rows.groupBy("grid_id").count().where(f"count > {max_task_rows}")
+    large = [row.grid_id for row in too_large.collect()]
+    reports = [_train_large_grid(rows, grid_id, home, setting, problem) for grid_id in large]
+    small = _train_small_grids(rows.where(~rows.grid_id.isin(large)), home, setting, problem)
+    return small.unionByName(small_table(home.spark, reports, _REPORT_SCHEMA)).selectExpr(
         "grid_id",
         "n_train",
         "n_test",
-        "document IS NOT NULL AS trained",
+        "mse IS NOT NULL AS trained",
         "mse",
         "sqrt(mse) AS rmse",
         "baseline_mse",
     )
 
 
-def load_grid_model(registry: Registry, grid_id: int) -> PipelineModel:
-    """Load a grid's newest model. Raises a LookupError if it has none."""
-    models = _grid_models(registry).read().where(f"grid_id = {grid_id} AND document IS NOT NULL")
-    newest = models.orderBy(models.started_at.desc()).first()
-    if newest is None:
-        raise LookupError(f"no model has been trained for grid {grid_id}")
-    return ensemble_model(newest.document, newest.features)
+def load_grid_model(home: Home, grid_id: int) -> PipelineModel:
+    """Load the model of a grid's best run. Raises a LookupError if it has none."""
+    run = home.registry.best_run(f"{_EXPERIMENT_PREFIX}{grid_id}")
+    models = home.table(_MODEL_TABLE)
+    if run.model_path != models.path:
+        return home.registry.load(run.run_id).model
+    saved = models.read().where(f"run_id = {literal(run.run_id)}").first()
+    return ensemble_model(saved.document, saved.features)

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.home import Home
 from wattloom.models.boosting import fit, hold_out, labelled, predict
-from wattloom.models.registry import Registry, best_runs, parameter_effects
+from wattloom.models.registry import best_runs, parameter_effects
 from wattloom.models.ridge import ridge_terms
 from wattloom.models.search import search
 from wattloom.models.settings import (
@@ -26,7 +27,6 @@ from wattloom.plans.training.studies import (
 )
 from wattloom.plans.training.train import feature_vectors, tune_and_log
 from wattloom.schema import FEATURES, GRID_DAY, PRICE
-from wattloom.session import new_workspace
 from wattloom.sources.inputs import read_table
 
 CURVE_SETTING = Setting(n_estimators=100, max_depth=3, learning_rate=0.1)
@@ -38,11 +38,6 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_archive")
 
 
-def new_registry(spark: SparkSession) -> Registry:
-    """Return an empty registry in the shared folder."""
-    return Registry(spark, new_workspace(spark, "registry"))
-
-
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate each day's price from its features, and put these in the model's order."""
     return feature_vectors(_archive(spark, data_dir))
@@ -59,17 +54,20 @@ def assign_split_and_folds(
 
 
 def train_price_model(
-    spark: SparkSession, data_dir: str, settings: Sequence[Setting] = QUICK_GRID
+    spark: SparkSession,
+    data_dir: str,
+    home_dir: str | None = None,
+    settings: Sequence[Setting] = QUICK_GRID,
 ) -> DataFrame:
     """Tune, fit and evaluate the spot-price model, and log the run together with the model."""
-    return tune_and_log(_archive(spark, data_dir), new_registry(spark), settings)
+    return tune_and_log(_archive(spark, data_dir), Home(spark, home_dir).registry, settings)
 
 
-def search_full_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_full_grid(spark: SparkSession, data_dir: str, home_dir: str | None = None) -> DataFrame:
     """Cross-validate all 576 settings on five folds, and save the refitted best one."""
     split = hold_out(_archive(spark, data_dir))
     found = search(split, FULL_GRID)
-    new_registry(spark).save(found.model)
+    Home(spark, home_dir).registry.save(found.model)
     figures = ["mean_mse", "min_mse", "max_mse", "is_best"]
     return found.scores(spark).selectExpr(
         f"* EXCEPT ({', '.join(figures)})", f"{split.n_train}L AS n_train", *figures
@@ -77,12 +75,15 @@ def search_full_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_predictions(
-    spark: SparkSession, data_dir: str, setting: Setting = QUICK_SETTING
+    spark: SparkSession,
+    data_dir: str,
+    home_dir: str | None = None,
+    setting: Setting = QUICK_SETTING,
 ) -> DataFrame:
     """Score training and held-out days with a new model, and with its saved and reloaded copy."""
     split = hold_out(_archive(spark, data_dir))
     model = fit(split.train, setting)
-    registry = new_registry(spark)
+    registry = Home(spark, home_dir).registry
     reloaded = registry.load(registry.save(model)).model
     scored = predict(reloaded, predict(model, split.rows, "predicted_price"), "reloaded_price")
     return scored.selectExpr(
@@ -110,9 +111,11 @@ def next_day_price_backtest(
     return next_day_backtest(_archive(spark, data_dir), setting)
 
 
-def per_grid_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_grid_price_models(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
     """Train, evaluate and log a model of its own for every grid with enough history."""
-    return train_per_grid(_archive(spark, data_dir), new_registry(spark))
+    return train_per_grid(_archive(spark, data_dir), Home(spark, home_dir))
 
 
 def ridge_price_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

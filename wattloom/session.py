@@ -1,7 +1,6 @@
 """Sessions, the cluster's shared folder, and running independent Spark jobs side by side."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -64,11 +63,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_workspace(spark: SparkSession, job: str) -> str:
-    """Return an unused path in the shared folder for the tables and files of one run."""
-    return f"{shared_folder(spark)}/wattloom/{job}-{uuid.uuid4().hex}"
-
-
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -1,13 +1,23 @@
 """CSV files and catalog tables, for handing results to other tools."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators.columns import nan_to_null
-from wattloom.sources.files import escape_glob
+from wattloom.sources.files import Folder, escape_glob
+
+_EXPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace a CSV export. Every part file has a header; null and NaN are empty fields."""
+    """Replace a CSV export. Every part file has a header; null and NaN are empty fields.
+
+    A path that holds anything other than an earlier export is refused, not overwritten.
+    """
+    entries = Folder(rows.sparkSession, path).names()
+    if not all(map(_EXPORT_FILE.fullmatch, entries)):
+        raise FileExistsError(f"{path} holds something other than a CSV export")
     nan_to_null(rows).write.mode("overwrite").csv(path, header=True)
 
 

@@ -15,7 +15,7 @@ from wattloom.functions.documents import object_fields, parse_document
 from wattloom.functions.hours import array_sum_or_null
 from wattloom.functions.sql import array_of
 from wattloom.functions.values import decimal_value, real_day, whole_number
-from wattloom.operators.columns import with_costly_column
+from wattloom.operators.columns import with_costly_column, within_bounds
 from wattloom.operators.versions import latest
 from wattloom.schema import CALL_KEY, HOUR_FIELDS, HOURS
 
@@ -114,13 +114,18 @@ def _by_endpoint(endpoints: Sequence[str], expression: Callable[[Envelope], str]
 
 
 def recorded(responses: DataFrame) -> ResponseSource:
-    """Serve calls from responses that were recorded earlier."""
+    """Serve calls from responses that were recorded earlier.
+
+    The range of each of the calls' columns goes to the scan first, so a month or a single series
+    is served without reading, let alone shuffling, the bodies of all others.
+    """
 
     def attempts_at(calls: DataFrame) -> DataFrame:
         # Spark's size estimate ignores how far ranges expand into calls, so never broadcast them.
         wanted = calls.selectExpr(*(f"{name} AS wanted_{name}" for name in CALL_KEY)).hint("merge")
         same_call = " AND ".join(f"{name} <=> wanted_{name}" for name in CALL_KEY)
-        return responses.join(wanted, F.expr(same_call), "left_semi")
+        nearby = within_bounds(responses, calls, CALL_KEY)
+        return nearby.join(wanted, F.expr(same_call), "left_semi")
 
     return attempts_at
 

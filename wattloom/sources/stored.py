@@ -14,7 +14,6 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wattloom.functions.values import month_number
 from wattloom.session import checkpointed
 from wattloom.sources.files import Folder, escape_glob
 
@@ -159,8 +158,3 @@ class StoredTable:
             for entry in Folder(self.spark, target).names()
             if entry.startswith(f"{_PART}=")
         }
-
-
-def monthly_table(spark: SparkSession, path: str, day: str = "market_date") -> StoredTable:
-    """Open a table that is kept in parts by the month of `day`."""
-    return StoredTable(spark, path, part_by=month_number(day))

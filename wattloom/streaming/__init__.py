@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
 None has a watermark: market data is corrected weeks late, and no row may be dropped for that.
-Every micro-batch can be applied twice without harm, so a job restarted in its workspace neither
+Every micro-batch can be applied twice without harm, so a job restarted in its home neither
 loses nor doubles rows. `queries.py` runs each job over a data folder until it has caught up.
 """

@@ -1,45 +1,47 @@
 """Flattening service responses into raw tables as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.functions.sql import one_of
+from wattloom.home import Home
 from wattloom.operators.versions import latest
 from wattloom.schema import CALL_KEY
 from wattloom.session import checkpointed, concurrently
 from wattloom.sources.inputs import spread
 from wattloom.sources.responses import classify, typed_records
-from wattloom.sources.stored import StoredTable, monthly_table
-from wattloom.streaming.running import start
+from wattloom.streaming.running import StreamingJob
 
 ENDPOINTS = ("hourly", "daily")
 
 
-class ResponseIngest:
+class ResponseIngest(StreamingJob):
     """Keeps the typed records of each call's answer, in a table per endpoint.
 
     `answers` remembers each call's response id, also where the answer has no records, so an older
     attempt that arrives later brings nothing back. All tables are in parts by the call's month.
     """
 
-    def __init__(self, spark: SparkSession, workspace: str):
-        self.workspace = workspace
-        self.quarantine = StoredTable(spark, f"{workspace}/quarantine")
-        self.answers = monthly_table(spark, f"{workspace}/answers", day="start_date")
+    name = "response_ingest"
+
+    def __init__(self, home: Home):
+        super().__init__(home)
+        self.quarantine = home.table("quarantined_responses")
+        self.answers = home.table("call_answers", by_month_of="start_date")
         self.records = {
-            endpoint: monthly_table(spark, f"{workspace}/{endpoint}_records", day="start_date")
+            endpoint: home.table(f"{endpoint}_records", by_month_of="start_date")
             for endpoint in ENDPOINTS
         }
 
     def start(self, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of `api_responses`."""
         series = responses.where(one_of("endpoint", ENDPOINTS))
-        return start(series, self.workspace, self._apply, interval)
+        return self._start(series, interval)
 
-    def _apply(self, responses: DataFrame, load_id: str) -> None:
+    def apply(self, rows: DataFrame, load_id: str) -> None:
         # Only the bodies that go into quarantine are copied.
         verdicts = checkpointed(
-            classify(responses).selectExpr(
+            classify(rows).selectExpr(
                 "* EXCEPT (body, n_items)", "if(problem IS NULL, NULL, body) AS body"
             )
         )
@@ -52,7 +54,7 @@ class ResponseIngest:
         def merge_records(endpoint: str) -> None:
             # Whatever this batch brings is written anew, so it may be applied twice.
             kept = in_force.join(verdicts, "response_id", "left_anti")
-            winners = spread(responses).join(in_force, "response_id", "left_semi")
+            winners = spread(rows).join(in_force, "response_id", "left_semi")
             new = typed_records(winners, endpoint, [*CALL_KEY, "response_id"])
             new = new.where("market_date IS NOT NULL")
             self.records[endpoint].merge(
@@ -61,4 +63,4 @@ class ResponseIngest:
                 schema=new.schema,
             )
 
-        concurrently(responses.sparkSession, merge_records, ENDPOINTS)
+        concurrently(rows.sparkSession, merge_records, ENDPOINTS)

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.hours import hour_mask, hour_sum
 from wattloom.functions.sql import named
+from wattloom.home import Home
 from wattloom.models.settings import QUICK_SETTING, Setting
-from wattloom.plans.training.queries import new_registry
 from wattloom.plans.training.train import fit_for_serving
 from wattloom.schema import PREDICTION
-from wattloom.session import new_workspace
 from wattloom.sources.inputs import read_table, stream_table
 from wattloom.streaming.ingest import ResponseIngest
 from wattloom.streaming.readings import DailyTotals, FeedFreshness, ScarcityAlerts
@@ -16,12 +15,15 @@ from wattloom.streaming.scoring import ErrorMonitor, RequestScorer
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, setting: Setting = QUICK_SETTING
+    spark: SparkSession,
+    data_dir: str,
+    home_dir: str | None = None,
+    setting: Setting = QUICK_SETTING,
 ) -> DataFrame:
     """Score arriving requests record by record, and list what was logged or quarantined."""
     archive = read_table(spark, data_dir, "feature_archive")
-    served = fit_for_serving(archive, new_registry(spark), setting)
-    job = RequestScorer(spark, new_workspace(spark, "stream-scoring"), served)
+    home = Home(spark, home_dir)
+    job = RequestScorer(home, fit_for_serving(archive, home.registry, setting))
     job.start(stream_table(spark, data_dir, "scoring_requests")).awaitTermination()
     scored = job.log.read().selectExpr(
         "request_id",
@@ -35,9 +37,11 @@ def stream_score_requests(
     return scored.unionByName(refused, allowMissingColumns=True)
 
 
-def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_responses(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
     """Keep raw tables of each call's newest answer, and total their records by series and day."""
-    job = ResponseIngest(spark, new_workspace(spark, "stream-ingest"))
+    job = ResponseIngest(Home(spark, home_dir))
     job.start(stream_table(spark, data_dir, "api_responses")).awaitTermination()
     keys = ["grid_id", "metric_id", "entity_kind", "market_date"]
     day_total = f"CASE WHEN {hour_mask()} != 0 THEN {hour_sum()} END AS daily_value"
@@ -49,31 +53,39 @@ def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_current_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_daily_totals(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
     """Keep each grid's daily totals current from the hourly readings, however late they come."""
-    job = DailyTotals(spark, new_workspace(spark, "stream-totals"))
+    job = DailyTotals(Home(spark, home_dir))
     job.start(stream_table(spark, data_dir, "hourly_readings")).awaitTermination()
     return job.totals.read()
 
 
-def stream_monitor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monitor_metrics(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
     """Keep each grid's RMSE and R2 current as predictions are logged."""
-    job = ErrorMonitor(spark, new_workspace(spark, "stream-monitor"))
+    job = ErrorMonitor(Home(spark, home_dir))
     archive = read_table(spark, data_dir, "feature_archive")
     job.start(stream_table(spark, data_dir, "prediction_log"), archive).awaitTermination()
     return job.metrics.read()
 
 
-def stream_scarcity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scarcity_alerts(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
     """Keep a table of the days on which the spot price rose above the scarcity price."""
-    job = ScarcityAlerts(spark, new_workspace(spark, "stream-alerts"))
+    job = ScarcityAlerts(Home(spark, home_dir))
     hourly = stream_table(spark, data_dir, "hourly_readings")
     job.start(hourly, stream_table(spark, data_dir, "daily_readings")).awaitTermination()
     return job.alerts.read()
 
 
-def stream_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_freshness(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
     """Watch day by day how many daily readings each grid delivers, and how late."""
-    job = FeedFreshness(spark, new_workspace(spark, "stream-freshness"))
+    job = FeedFreshness(Home(spark, home_dir))
     job.start(stream_table(spark, data_dir, "daily_readings")).awaitTermination()
     return job.days.read()

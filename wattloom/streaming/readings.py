@@ -1,46 +1,48 @@
 """Tables that follow the streams of hourly and daily readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wattloom import datasets
 from wattloom.functions.hours import hour_count, hour_sum, hour_values
 from wattloom.functions.sql import named
 from wattloom.functions.values import present
+from wattloom.home import Home
 from wattloom.plans.loading.merging import apply_load
 from wattloom.schema import GRID_DAY, READING_KEY, READING_VERSION, WHOLE_GRID
 from wattloom.session import checkpointed
-from wattloom.sources.stored import monthly_table
-from wattloom.streaming.running import start
+from wattloom.streaming.running import StreamingJob
 
 
-class DailyTotals:
+class DailyTotals(StreamingJob):
     """Keeps each grid's totals by dataset and day, with corrections replacing what they correct.
 
     Every current reading's sum must be remembered for ever. That is too much for a state store,
     so it is a table, of which a batch reads and rewrites only the months that it touches.
     """
 
-    def __init__(self, spark: SparkSession, workspace: str):
-        self.workspace = workspace
-        self.contributions = monthly_table(spark, f"{workspace}/contributions")
-        self.totals = monthly_table(spark, f"{workspace}/totals")
+    name = "daily_totals"
+
+    def __init__(self, home: Home):
+        super().__init__(home)
+        self.contributions = home.table("reading_sums", by_month_of="market_date")
+        self.totals = home.table("daily_totals", by_month_of="market_date")
 
     def start(self, hourly: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of `hourly_readings`."""
         sums = hourly.selectExpr(
             *READING_KEY, *READING_VERSION, f"{hour_count()} AS n_values", f"{hour_sum()} AS total"
         )
-        return start(sums, self.workspace, self._apply, interval)
+        return self._start(sums, interval)
 
-    def _apply(self, sums: DataFrame, _load_id: str) -> None:
+    def apply(self, rows: DataFrame, load_id: str) -> None:
         totals = named(
             n_entities="count(*)",
             n_values="sum(n_values)",
             day_total="sum(total)",
             last_fetched_at="max(fetched_at)",
         )
-        months = apply_load(self.contributions, checkpointed(sums))
+        months = apply_load(self.contributions, checkpointed(rows))
         self.totals.replace_parts(months.groupBy("grid_id", "dataset", "market_date").agg(*totals))
 
 
@@ -55,16 +57,18 @@ def _alerts(days: DataFrame) -> DataFrame:
     )
 
 
-class ScarcityAlerts:
+class ScarcityAlerts(StreamingJob):
     """Keeps the days on which the spot price broke the scarcity price.
 
     The two streams meet in one aggregate, whose state is a day's current reading of each. Unlike
     a stream-stream join, that lets either side be corrected and an alert be withdrawn.
     """
 
-    def __init__(self, spark: SparkSession, workspace: str):
-        self.workspace = workspace
-        self.alerts = monthly_table(spark, f"{workspace}/alerts")
+    name = "scarcity_alerts"
+
+    def __init__(self, home: Home):
+        super().__init__(home)
+        self.alerts = home.table("scarcity_alerts", by_month_of="market_date")
 
     def start(
         self, hourly: DataFrame, daily: DataFrame, interval: str | None = None
@@ -83,21 +87,23 @@ class ScarcityAlerts:
             .groupBy(*GRID_DAY)
             .agg(*named(prices="max(spot).value", scarcity_price="max(ceiling).value"))
         )
-        return start(days, self.workspace, self._apply, interval)
+        return self._start(days, interval)
 
-    def _apply(self, changed_days: DataFrame, _load_id: str) -> None:
+    def apply(self, rows: DataFrame, load_id: str) -> None:
         def decide_anew(stored: DataFrame, days: DataFrame) -> DataFrame:
             return stored.join(days, list(GRID_DAY), "left_anti").unionByName(_alerts(days))
 
-        self.alerts.merge(checkpointed(changed_days), decide_anew, _alerts(changed_days).schema)
+        self.alerts.merge(checkpointed(rows), decide_anew, _alerts(rows).schema)
 
 
-class FeedFreshness:
+class FeedFreshness(StreamingJob):
     """Keeps, per grid and day of arrival, how many readings came and how late they were."""
 
-    def __init__(self, spark: SparkSession, workspace: str):
-        self.workspace = workspace
-        self.days = monthly_table(spark, f"{workspace}/freshness", day="fetch_date")
+    name = "feed_freshness"
+
+    def __init__(self, home: Home):
+        super().__init__(home)
+        self.days = home.table("feed_freshness", by_month_of="fetch_date")
 
     def start(self, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of `daily_readings` or `hourly_readings`."""
@@ -113,7 +119,7 @@ class FeedFreshness:
             .groupBy("grid_id", "fetch_date")
             .agg(*figures)
         )
-        return start(days, self.workspace, self._apply, interval)
+        return self._start(days, interval)
 
-    def _apply(self, changed: DataFrame, _load_id: str) -> None:
-        self.days.upsert(changed, ["grid_id", "fetch_date"])
+    def apply(self, rows: DataFrame, load_id: str) -> None:
+        self.days.upsert(rows, ["grid_id", "fetch_date"])

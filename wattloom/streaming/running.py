@@ -1,27 +1,38 @@
-"""Starting a stream that writes through a function."""
+"""What all streaming jobs share."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wattloom.home import Home
 
-def start(
-    stream: DataFrame,
-    workspace: str,
-    apply_batch: Callable[[DataFrame, str], None],
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Pass each micro-batch's new and changed rows to `apply_batch`, with an id for its loads.
-
-    The id stays the same when a batch is run again after a stop. With an `interval`, such as
-    "1 minute", the query keeps running; without one it ends when it has read what is there.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{workspace}/checkpoint")
-        .foreachBatch(lambda rows, batch_no: apply_batch(rows, f"batch-{batch_no}"))
-        .trigger(**trigger)
-        .start()
-    )
+
+class StreamingJob(ABC):
+    """A stream with a checkpoint under `name` in its home, that writes batch by batch."""
+
+    name: str
+
+    def __init__(self, home: Home):
+        self.checkpoint = f"{home.path}/progress/{self.name}"
+
+    @abstractmethod
+    def apply(self, rows: DataFrame, load_id: str) -> None:
+        """Write a micro-batch's new and changed rows. A repeated batch has the same `load_id`."""
+
+    def _start(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
+        """Run every `interval`, such as "1 minute"; without one, read what is there and end."""
+
+        def apply_batch(rows: DataFrame, batch_no: int) -> None:
+            # Batches count from 0 again under a new checkpoint, which also has a new query id.
+            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.apply(rows, f"{query_id}-{batch_no}")
+
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", self.checkpoint)
+            .foreachBatch(apply_batch)
+            .trigger(**trigger)
+            .start()
+        )

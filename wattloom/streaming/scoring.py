@@ -1,44 +1,48 @@
 """Scoring requests as they arrive, and monitoring predictions as they are logged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.functions.metrics import r2, rmse
 from wattloom.functions.sql import named
+from wattloom.home import Home
 from wattloom.models.registry import ServedModel
 from wattloom.plans.monitoring.pairs import complete_pairs
 from wattloom.plans.scoring.log import score_and_log
 from wattloom.plans.scoring.records import check_records
 from wattloom.session import checkpointed
-from wattloom.sources.stored import StoredTable
-from wattloom.streaming.running import start
+from wattloom.streaming.running import StreamingJob
 
 
-class RequestScorer:
+class RequestScorer(StreamingJob):
     """Logs each valid record and quarantines each invalid one. The state is the ids seen."""
 
-    def __init__(self, spark: SparkSession, workspace: str, served: ServedModel):
-        self.workspace = workspace
+    name = "request_scorer"
+
+    def __init__(self, home: Home, served: ServedModel):
+        super().__init__(home)
         self.served = served
-        self.log = StoredTable(spark, f"{workspace}/predictions")
-        self.quarantine = StoredTable(spark, f"{workspace}/quarantine")
+        self.log = home.predictions
+        self.quarantine = home.table("quarantined_records")
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of `scoring_requests`."""
-        return start(requests.dropDuplicates(["request_id"]), self.workspace, self._apply, interval)
+        return self._start(requests.dropDuplicates(["request_id"]), interval)
 
-    def _apply(self, requests: DataFrame, load_id: str) -> None:
-        records = checkpointed(check_records(requests))
+    def apply(self, rows: DataFrame, load_id: str) -> None:
+        records = checkpointed(check_records(rows))
         self.quarantine.append(records.where("bad_fields != ''"), load_id)
         score_and_log(records.where("bad_fields = ''"), self.served, self.log, load_id)
 
 
-class ErrorMonitor:
+class ErrorMonitor(StreamingJob):
     """Keeps RMSE and R2 per grid. The state is a handful of running moments for each."""
 
-    def __init__(self, spark: SparkSession, workspace: str):
-        self.workspace = workspace
-        self.metrics = StoredTable(spark, f"{workspace}/metrics")
+    name = "error_monitor"
+
+    def __init__(self, home: Home):
+        super().__init__(home)
+        self.metrics = home.table("grid_errors")
 
     def start(
         self, log: DataFrame, prices: DataFrame, interval: str | None = None
@@ -51,7 +55,7 @@ class ErrorMonitor:
             last_logged_at="max(logged_at)",
         )
         per_grid = complete_pairs(log, prices).groupBy("grid_id").agg(*metrics)
-        return start(per_grid, self.workspace, self._apply, interval)
+        return self._start(per_grid, interval)
 
-    def _apply(self, changed: DataFrame, _load_id: str) -> None:
-        self.metrics.upsert(changed, ["grid_id"])
+    def apply(self, rows: DataFrame, load_id: str) -> None:
+        self.metrics.upsert(rows, ["grid_id"])
