@@ -54,7 +54,7 @@ def _responses(rows: list[dict]) -> list[dict]:
         hourly_body({"Code": "X", "hour01": 1, "Hour02": 2, "Extra": deep}),
         *(hourly_body({"Hour01": 1}, day=day) for day in ("2024-02-30", "2024-1-1", 20240101)),
     ]
-    added = [response(NEW_ID + at, body, grid_id=100 + at) for at, body in enumerate(bodies)]
+    added = [response(10**6 + at, body, grid_id=100 + at) for at, body in enumerate(bodies)]
     annual = [{"Values": {"Year": v, "Month": "3.0", "Value": v}} for v in ODD_VALUES]
     listed = [{"Values": {"Code": "007", "Name": ' Ñu "x" '}}, {}, {"Values": None}]
     no_dates = {"start_date": None, "end_date": None}

@@ -107,7 +107,8 @@ def _sort_key(row: tuple) -> list:
 
 def _same(got, expected) -> bool:
     if isinstance(got, float) and isinstance(expected, float):
-        return math.isclose(got, expected, rel_tol=1e-9, abs_tol=1e-9)
+        both_nan = math.isnan(got) and math.isnan(expected)
+        return both_nan or math.isclose(got, expected, rel_tol=1e-9, abs_tol=1e-9)
     return got == expected
 
 

@@ -70,6 +70,12 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
     assert kept == {file for file in files if "part_no=2" not in file}
 
 
+def test_a_table_is_extended_only_in_the_parts_it_was_stored_in(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).replace(spark.range(3))
+    with pytest.raises(ValueError, match="kept in parts"):
+        StoredTable(spark, str(tmp_path), part_by="id % 2").upsert(spark.range(3), ["id"])
+
+
 def test_a_commit_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "ñ")

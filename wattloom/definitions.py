@@ -33,15 +33,20 @@ _WORDS = {
         WHEN count(DISTINCT actual) = 1 THEN (max(abs(miss)) = 0)::DOUBLE
         ELSE 1 - sum(miss * miss) / regr_sxx(actual, actual) END""",
 }
+_FILES = {path.stem: path for path in sorted(Path(__file__).parent.rglob("*.sql"))}
 
 
-def sql_definitions() -> dict[str, str]:
-    """Return the complete statement of every query that has one, by query name."""
-    files = {path.stem: path for path in sorted(Path(__file__).parent.rglob("*.sql"))}
+def expand_sql(path: Path) -> str:
+    """Return a file's statement with every `$name` filled in."""
+
+    def meaning(use: re.Match) -> str:
+        return _WORDS.get(use[1]) or f"({expand_sql(_FILES[use[1]])})"
 
-    def statement(name: str) -> str:
-        text = files[name].read_text(encoding="utf-8")
-        return re.sub(r"\$(\w+)", lambda use: _WORDS.get(use[1]) or f"({statement(use[1])})", text)
+    return re.sub(r"\$(\w+)", meaning, path.read_text(encoding="utf-8"))
 
-    queries = [name for name, path in files.items() if path.parent.name != "subqueries"]
-    return {name: statement(name) for name in queries}
+
+def sql_definitions() -> dict[str, str]:
+    """Return the complete statement of every query that has one, by query name."""
+    return {
+        name: expand_sql(path) for name, path in _FILES.items() if path.parent.name != "subqueries"
+    }

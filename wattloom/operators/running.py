@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from wattloom.functions.sql import named
 from wattloom.session import checkpointed
 
-MAX_GROUP_ROWS = 1_000_000
+MAX_GROUP_ROWS = 100_000
 
 
 def _over(keys: Sequence[str], order: Sequence[str], until: str = "CURRENT ROW") -> str:

@@ -8,6 +8,8 @@ from wattloom.operators.flatten import column_counts
 from wattloom.plans.extraction.audit import audit_calls
 from wattloom.plans.extraction.backfill import Period, backfill
 from wattloom.plans.extraction.landing import land_lists, list_calls
+from wattloom.plans.extraction.readings import as_readings
+from wattloom.plans.extraction.register import register_changes
 from wattloom.plans.extraction.requests import calls_for, request_yields, resolve
 from wattloom.schema import CALL_KEY
 from wattloom.sources.inputs import read_table, read_tables, spread
@@ -121,6 +123,22 @@ def extract_reference_lists(
     return landed.records
 
 
+def compare_lists_with_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which entities the newest lists add to the register, drop from it or change."""
+    return register_changes(*read_tables(spark, data_dir, "api_responses", "market_entities"))
+
+
+def extract_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn hourly responses into rows for `hourly_readings`; second fetches become corrections."""
+    catalog = read_table(spark, data_dir, "metric_catalog")
+    return as_readings(_responses(spark, data_dir), catalog, "hourly")
+
+
+def extract_daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn daily responses into rows for `daily_readings`; second fetches become corrections."""
+    return as_readings(*read_tables(spark, data_dir, "api_responses", "metric_catalog"), "daily")
+
+
 def backfill_metric_series(
     spark: SparkSession,
     data_dir: str,

@@ -9,7 +9,7 @@ from wattloom.functions.sql import named, one_of
 from wattloom.plans.features.daily import daily_features
 from wattloom.plans.features.measures import GRID_MEASURES, Measure
 from wattloom.schema import GRID_DAY
-from wattloom.session import checkpointed
+from wattloom.session import written_out
 from wattloom.sources.stored import StoredTable
 
 READ_UNTIL = "read_until"
@@ -27,6 +27,16 @@ def _arrivals(hourly: DataFrame, daily: DataFrame, measures: Sequence[Measure])
     return relevant(hourly, True).unionByName(relevant(daily, False))
 
 
+def _on_days(readings: DataFrame, days: DataFrame) -> DataFrame:
+    """Keep the readings of the given days.
+
+    After a join on grid and day, Spark would keep that partitioning for the aggregates and leave
+    a hot day in one task. Joining on a hash prevents this; a clash only recomputes one day more.
+    """
+    day_hash = f"xxhash64({', '.join(GRID_DAY)}) AS day_hash"
+    return readings.selectExpr("*", day_hash).join(days.selectExpr(day_hash), "day_hash", "semi")
+
+
 def refresh_features(
     table: StoredTable,
     hourly: DataFrame,
@@ -48,7 +58,7 @@ def refresh_features(
     arrivals = _arrivals(hourly, daily, measures)
     if since:
         arrivals = arrivals.where(f"fetched_at >= TIMESTAMP_NTZ'{since}'")
-    touched = checkpointed(arrivals.groupBy(*keys).agg(*named(newest="max(fetched_at)")))
+    touched = written_out(arrivals.groupBy(*keys).agg(*named(newest="max(fetched_at)")))
     first_day, last_day, newest = touched.selectExpr(
         "min(market_date)", "max(market_date)", "max(newest)"
     ).first()
@@ -56,12 +66,10 @@ def refresh_features(
 
     # The plain range lets the scans skip files before the join sees a row.
     in_range = f"market_date BETWEEN DATE'{first_day}' AND DATE'{last_day}'" if newest else "false"
-    had_row = (table.read().where(in_range) if table.exists() else touched.limit(0)).selectExpr(
-        *keys, "'updated' AS refresh_action"
-    )
+    earlier = table.read().where(in_range) if table.exists() else touched.where("false")
+    had_row = earlier.selectExpr(*keys, "'updated' AS refresh_action")
     if since:
-        hourly = hourly.where(in_range).join(touched, keys, "left_semi")
-        daily = daily.where(in_range).join(touched, keys, "left_semi")
+        hourly, daily = (_on_days(rows.where(in_range), touched) for rows in (hourly, daily))
     progress = {READ_UNTIL: str(newest + timedelta(microseconds=1))} if newest else {}
     table.upsert(daily_features(hourly, daily, measures), keys, **progress)
     return touched.join(had_row, keys, "left").fillna("inserted", ["refresh_action"])

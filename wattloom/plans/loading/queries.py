@@ -7,20 +7,10 @@ from wattloom.functions.sql import named
 from wattloom.home import Home
 from wattloom.plans.loading.known_series import DAILY_LINES, HOURLY_LINES, bad_lines, parse_lines
 from wattloom.plans.loading.merging import apply_load, merge_restated
-from wattloom.plans.loading.raw_folder import load_folder, restore_folder
 from wattloom.schema import HOURS_PER_DAY, READING_KEY, TABLE_SCHEMAS
 from wattloom.sources.inputs import read_table, read_tables, spread
 from wattloom.sources.landing import LandingFolder
 
-SECOND_LOAD_FROM = "2023-11-02 00:00:00"
-
-
-def load_raw_folder(spark: SparkSession, data_dir: str, home_dir: str | None = None) -> DataFrame:
-    """Load each JSON Lines file of the landing folder into a typed table, and describe them."""
-    home = Home(spark, home_dir)
-    restore_folder(read_table(spark, data_dir, "landed_lines"), home.landing)
-    return load_folder(home.landing, home.raw, home.unreadable_lines)
-
 
 def read_landed_series(
     spark: SparkSession, data_dir: str, home_dir: str | None = None
@@ -54,17 +44,15 @@ def merge_landed_readings(
 
 
 def upsert_current_readings(
-    spark: SparkSession,
-    data_dir: str,
-    home_dir: str | None = None,
-    second_load_from: str = SECOND_LOAD_FROM,
+    spark: SparkSession, data_dir: str, home_dir: str | None = None, recent_days: int = 30
 ) -> DataFrame:
-    """Build the table of current hourly readings from two loads, divided by time of arrival."""
+    """Build the table of current hourly readings: first the history, then the recent arrivals."""
     readings = read_table(spark, data_dir, "hourly_readings")
+    (cut_off,) = readings.selectExpr(f"max(fetched_at) - INTERVAL {recent_days} DAYS").first()
+    is_recent = f"fetched_at > TIMESTAMP_NTZ'{cut_off}'" if cut_off else "false"
     table = Home(spark, home_dir).table("current_readings", by_month_of="market_date")
-    for comparison in ("<", ">="):
-        arrived = f"fetched_at {comparison} TIMESTAMP_NTZ'{second_load_from}'"
-        apply_load(table, readings.where(arrived))
+    apply_load(table, readings.where(f"NOT ({is_recent})"))
+    apply_load(table, readings.where(is_recent))
     return table.read().selectExpr(
         *READING_KEY,
         "reading_id",

@@ -18,12 +18,6 @@ from wattloom.sources.stored import StoredTable
 Layout = tuple[tuple[str, str], ...]
 
 
-def restore_folder(landed_lines: DataFrame, landing: LandingFolder) -> None:
-    """Write a folder that was archived as a table of lines back out as files."""
-    lines = landed_lines.selectExpr("file_path AS file", "line_id", "line_text AS line")
-    landing.write_files(lines.sortWithinPartitions("file", "line_id"))
-
-
 def _records(lines: DataFrame, as_type: str = "map<string, string>") -> DataFrame:
     return with_costly_column(lines, "fields", parse_document("line", as_type))
 

@@ -11,7 +11,7 @@ from wattloom.functions.sql import named
 from wattloom.functions.values import present
 from wattloom.operators.versions import current_readings
 from wattloom.schema import SERIES
-from wattloom.sources.catalog import DAYS_PER_CALL
+from wattloom.sources.catalog import CALL_DAYS, DAYS_PER_CALL
 
 _BY_SERIES = f"PARTITION BY {', '.join(SERIES)}"
 
@@ -53,6 +53,30 @@ def missing_days(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def refetch_calls(gaps: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Plan calls, ready for a response source, that cover all gaps of the catalog's datasets.
+
+    One call returns all of a grid's entities, so gaps are pooled: the calendar is ruled into spans
+    as long as a call may be, and each span with a gap gets one call, no longer than it needs.
+    """
+    series = catalog.selectExpr(
+        "grain", "dataset", "metric_id", "entity_kind", f"{CALL_DAYS} AS span_days"
+    )
+    first, last = (f"int(floor(unix_date({day}) / span_days))" for day in ("gap_start", "gap_end"))
+    return (
+        gaps.join(series, ["grain", "dataset"])
+        .selectExpr("*", "grain AS endpoint", f"explode(sequence({first}, {last})) AS span")
+        .groupBy("grid_id", "endpoint", "metric_id", "entity_kind", "span")
+        .agg(
+            *named(
+                start_date="min(greatest(gap_start, date_from_unix_date(span * span_days)))",
+                end_date="max(least(gap_end, date_from_unix_date((span + 1) * span_days - 1)))",
+            )
+        )
+        .drop("span")
+    )
+
+
 def interpolate_days(daily: DataFrame) -> DataFrame:
     """Put each series on a full calendar, joining known values by straight lines.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.plans.quality.checks import outliers, reconcile, restatements
-from wattloom.plans.quality.gaps import interpolate_days, missing_days
+from wattloom.plans.quality.gaps import interpolate_days, missing_days, refetch_calls
 from wattloom.plans.quality.profiles import distinct_coverage, hour_distributions, quality_profile
 from wattloom.sources.inputs import read_table, read_tables
 
@@ -13,6 +13,12 @@ def find_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_days(*read_tables(spark, data_dir, "hourly_readings", "daily_readings"))
 
 
+def plan_refetch_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the service calls that would fill all gaps in the readings, shared among entities."""
+    catalog = read_table(spark, data_dir, "metric_catalog")
+    return refetch_calls(find_missing_days(spark, data_dir), catalog)
+
+
 def fill_daily_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the calendar of every daily series by linear interpolation."""
     return interpolate_days(read_table(spark, data_dir, "daily_readings"))

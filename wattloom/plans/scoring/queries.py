@@ -16,7 +16,7 @@ from wattloom.plans.scoring.retrain import retrain
 from wattloom.plans.scoring.serving import serve
 from wattloom.plans.training.train import feature_vectors, fit_and_log, fit_for_serving
 from wattloom.schema import GRID_DAY, PREDICTION, PRICE
-from wattloom.session import checkpointed
+from wattloom.session import checkpointed, together
 from wattloom.sources.inputs import read_table, read_tables
 
 RIVAL_SETTINGS = (QUICK_SETTING, replace(QUICK_SETTING, max_depth=3))
@@ -52,11 +52,13 @@ def score_replay_batches(
     """Log a run per setting, then score the replay set with the better one's saved model."""
     archive = read_table(spark, data_dir, "feature_archive")
     home = Home(spark, home_dir)
-    fit_and_log(hold_out(archive), home.registry, settings)
-    home.replay.replace(draw_replay_set(archive))
-    replay = home.replay.read()
-    home.table("replay_batches").replace(list_batches(replay))
-    return score_batches(replay, home.registry, home.predictions, home.set_aside, batch)
+
+    def draw_and_list() -> None:
+        home.replay.replace(draw_replay_set(archive))
+        home.table("replay_batches").replace(list_batches(home.replay.read()))
+
+    together(spark, lambda: fit_and_log(hold_out(archive), home.registry, settings), draw_and_list)
+    return score_batches(home.replay.read(), home.registry, home.predictions, home.set_aside, batch)
 
 
 def validate_scoring_records(
@@ -99,8 +101,11 @@ def score_fresh_features(
         spark, data_dir, "hourly_readings", "daily_readings", "feature_archive"
     )
     home = Home(spark, home_dir)
-    served = fit_for_serving(archive, home.registry, setting)
-    fresh = checkpointed(daily_features(hourly, daily))
+    served, fresh = together(
+        spark,
+        lambda: fit_for_serving(archive, home.registry, setting),
+        lambda: checkpointed(daily_features(hourly, daily)),
+    )
     logged = score_and_log(fresh, served, home.predictions).selectExpr(
         "grid_id", "date(prediction_date) AS market_date", f"{PREDICTION} AS predicted_price"
     )

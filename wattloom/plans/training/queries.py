@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.home import Home
 from wattloom.models.boosting import fit, hold_out, labelled, predict
-from wattloom.models.registry import best_runs, parameter_effects
+from wattloom.models.registry import best_runs, parameter_effects, utc_now
 from wattloom.models.ridge import ridge_terms
 from wattloom.models.search import search
 from wattloom.models.settings import (
@@ -64,10 +64,11 @@ def train_price_model(
 
 
 def search_full_grid(spark: SparkSession, data_dir: str, home_dir: str | None = None) -> DataFrame:
-    """Cross-validate all 576 settings on five folds, and save the refitted best one."""
+    """Cross-validate all 576 settings on five folds, and log the refitted best one as a run."""
+    started_at = utc_now()
     split = hold_out(_archive(spark, data_dir))
     found = search(split, FULL_GRID)
-    Home(spark, home_dir).registry.save(found.model)
+    Home(spark, home_dir).registry.log_run(found.model, found.best, {}, started_at)
     figures = ["mean_mse", "min_mse", "max_mse", "is_best"]
     return found.scores(spark).selectExpr(
         f"* EXCEPT ({', '.join(figures)})", f"{split.n_train}L AS n_train", *figures

@@ -1,9 +1,10 @@
 """Sessions, the cluster's shared folder, and running independent Spark jobs side by side."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     """Return a session set up for these jobs. Leave `master` out under spark-submit."""
     builder = SparkSession.builder.appName("wattloom").config(
         map={
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -69,6 +71,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet, whose true size Spark knows when it plans a join.
+
+    A checkpoint keeps the estimate of its plan, which after an aggregate is far too high.
+    """
+    path = f"{shared_folder(rows.sparkSession)}/wattloom/interim/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
@@ -76,3 +88,8 @@ def concurrently(
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run different, independent Spark actions at once, and return their results in order."""
+    return concurrently(spark, lambda action: action(), actions)

@@ -26,7 +26,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, batch_bytes: int = 64 << 30
+    spark: SparkSession, data_dir: str, table: str, batch_bytes: int = 8 << 30
 ) -> DataFrame:
     """Read a table's files as they arrive, with its declared schema.
 

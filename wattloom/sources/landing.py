@@ -35,29 +35,22 @@ class LandingFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def datasets(self, nested: bool = False) -> dict[str, str]:
-        """Map the folder's datasets to the names of their entries.
-
-        A name with a slash stands for a file in a subfolder, and counts only with `nested`.
-        """
+    def datasets(self) -> dict[str, str]:
+        """Map the datasets that lie directly in the folder to the names of their entries."""
         found = {}
         entries = Folder(self.spark, self.path).names()
         # What Spark wrote comes last, and so replaces a plain file of the same dataset.
         for entry in sorted(entries, key=lambda name: name.startswith("file=")):
             file = unquote(entry.removeprefix("file=")) if entry.startswith("file=") else entry
-            if file.endswith(SUFFIX) and (nested or "/" not in file):
+            if file.endswith(SUFFIX):
                 found[file.removesuffix(SUFFIX)] = entry
         return found
 
-    def write_files(self, lines: DataFrame) -> None:
-        """Write rows of `file` and `line`."""
-        self._writer(lines.select("file", "line")).text(self.path)
-
     def write_lines(self, lines: DataFrame, empty: Iterable[str] = ()) -> None:
         """Write rows of `dataset` and `line`. The `empty` datasets are replaced by a blank line."""
         blanks = [{"dataset": dataset, "line": ""} for dataset in empty]
         lines = lines.unionByName(small_table(self.spark, blanks, "dataset string, line string"))
-        self.write_files(lines.selectExpr(f"{FILE_OF_DATASET} AS file", "line"))
+        self._writer(lines.selectExpr(f"{FILE_OF_DATASET} AS file", "line")).text(self.path)
 
     def read_lines(self, datasets: Iterable[str] | None = None) -> DataFrame:
         """Read the non-blank lines of some or all datasets in one scan, as `dataset` and `line`."""
@@ -89,7 +82,7 @@ class LandingFolder:
         return reader.json(self._paths(entries))
 
     def _entries(self, datasets: Iterable[str] | None) -> dict[str, str]:
-        found = self.datasets(nested=True)
+        found = self.datasets()
         return found if datasets is None else {n: found[n] for n in datasets if n in found}
 
     def _paths(self, entries: dict[str, str]) -> list[str]:

@@ -1,6 +1,7 @@
 """Calling the live market service from the executors."""
 
 import http.client
+import itertools
 import json
 import sys
 import time
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -100,11 +101,13 @@ class LiveService:
     connections: int = 16
 
     def __call__(self, calls: DataFrame) -> DataFrame:
-        transport, retries = self.transport, self.retries
-        schema = StructType.fromDDL(TABLE_SCHEMAS["api_responses"])[1:]
-        arrow_schema = to_arrow_schema(schema)
+        transport, retries, n_tasks = self.transport, self.retries, self.connections
+        schema = StructType.fromDDL(TABLE_SCHEMAS["api_responses"])
+        arrow_schema, first_id = to_arrow_schema(schema), self._next_id()
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Tasks take ids in turn, which keeps them unique and rising within each call.
+            ids = itertools.count(first_id + TaskContext.get().partitionId(), n_tasks)
             for batch in batches:
                 made, characters = [], 0
                 for call in batch.to_pylist():
@@ -112,18 +115,12 @@ class LiveService:
                         yield pa.RecordBatch.from_pylist(made, arrow_schema)
                         made, characters = [], 0
                     for attempt in _attempts(call, transport, retries):
-                        made.append(attempt)
+                        made.append({"response_id": next(ids), **attempt})
                         characters += len(attempt["body"] or "")
                 yield pa.RecordBatch.from_pylist(made, arrow_schema)
 
-        attempts = (
-            calls.select(*CALL_KEY)
-            .distinct()
-            .repartition(self.connections, *CALL_KEY)
-            .mapInArrow(fetch, schema)
-        )
-        response_id = f"{self._next_id()} + monotonically_increasing_id() AS response_id"
-        return self.log.append(attempts.selectExpr(response_id, "*"))
+        distinct_calls = calls.select(*CALL_KEY).distinct().repartition(n_tasks, *CALL_KEY)
+        return self.log.append(distinct_calls.mapInArrow(fetch, schema))
 
     def _next_id(self) -> int:
         """An id above all recorded ones, so that a newer attempt at a call always wins."""

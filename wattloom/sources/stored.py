@@ -27,6 +27,7 @@ class _Commit:
     schema: dict | None = None
     parts: dict[str, str] = field(default_factory=dict)
     notes: dict[str, str] = field(default_factory=dict)
+    part_by: str | None = None
 
 
 class StoredTable:
@@ -59,23 +60,23 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes: str) -> None:
         """Replace all rows, columns and notes."""
-        head = self._head()
-        self._commit(_Commit(head.number + 1, rows.schema.jsonValue(), self._write(rows), notes))
+        self._commit(self._head(), rows.schema.jsonValue(), self._write(rows), notes)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add rows, creating the table if it is missing, and return them as stored.
 
-        A `load_id` that was appended before adds nothing, which makes retries safe.
+        A `load_id` that was appended before adds nothing, which makes retries safe. Every load has
+        its own folder; `table.replace(table.read())` compacts them and forgets their ids.
         """
         if self._part_by:
             raise ValueError("a table in parts is merged into, not appended to")
-        head = self._head()
+        head = self._head_to_extend()
         schema = head.schema or rows.schema.jsonValue()
         load = f"load:{load_id or uuid.uuid4().hex}"
         folder = head.parts.get(load)
         if folder is None:
             (folder,) = self._write(self._conform(rows, schema)).values()
-            self._commit(_Commit(head.number + 1, schema, {**head.parts, load: folder}, head.notes))
+            self._commit(head, schema, head.parts | {load: folder}, head.notes)
         return self._scan(schema, [folder])
 
     def merge(
@@ -90,14 +91,14 @@ class StoredTable:
         Returns those parts as stored. A new table gets `schema`, by default that of the changes.
         The changes are read more than once, so checkpoint them if they are costly.
         """
-        head = self._head()
+        head = self._head_to_extend()
         columns = head.schema or (schema or changes.schema).jsonValue()
         touched = self._parts_of(changes) if self._part_by else set(head.parts)
         stored = self._scan(columns, (head.parts[part] for part in touched & head.parts.keys()))
         combined = self._conform(combine(stored, changes), columns)
         written = self._write(combined, rebalance=len(touched) > _FEW_PARTS)
         kept = {part: folder for part, folder in head.parts.items() if part not in touched}
-        self._commit(_Commit(head.number + 1, columns, kept | written, head.notes | notes))
+        self._commit(head, columns, kept | written, head.notes | notes)
         return self._scan(columns, written.values())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: str) -> None:
@@ -122,7 +123,15 @@ class StoredTable:
         name = self._commits.last_name("*.json")
         return _Commit(**json.loads(self._commits.read_text(name))) if name else _Commit()
 
-    def _commit(self, commit: _Commit) -> None:
+    def _head_to_extend(self) -> _Commit:
+        head = self._head()
+        if head.schema and head.part_by != self._part_by:
+            raise ValueError(f"{self.path} is kept in parts by {head.part_by}, not {self._part_by}")
+        return head
+
+    def _commit(self, head: _Commit, schema: dict, parts: dict, notes: dict) -> None:
+        """Follow `head`. This fails if another writer has done so in the meantime."""
+        commit = _Commit(head.number + 1, schema, parts, notes, self._part_by)
         self._commits.create_text(f"{commit.number:012}.json", json.dumps(asdict(commit)))
 
     def _parts_of(self, rows: DataFrame) -> set[str]:
