@@ -1,5 +1,7 @@
 """The command line, from recorded responses to a monitoring report."""
 
+from pathlib import Path
+
 from wattloom.cli import main
 from wattloom.home import Home
 from wattloom.queries import all_queries
@@ -12,9 +14,15 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_query_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"`{name}`" not in documentation] == []
+
+
 def test_a_query_result_can_be_written(spark, tiny_dir, tmp_path):
-    main(["query", "monitor_report", tiny_dir, "--parquet", str(tmp_path / "out")], spark)
-    assert spark.read.parquet(str(tmp_path / "out")).first().n_pairs > 0
+    home, out = str(tmp_path / "home"), str(tmp_path / "out")
+    main(["query", "build_replay_set", tiny_dir, "--home", home, "--parquet", out], spark)
+    assert spark.read.parquet(out).count() == Home(spark, home).replay.read().count() > 0
 
 
 def test_the_stages_hand_their_tables_to_each_other(spark, sample_dir, tmp_path, capsys):

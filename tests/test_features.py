@@ -88,7 +88,7 @@ def test_a_refresh_touches_only_what_is_new_and_can_be_repeated(spark, tmp_path)
     ]
     stored = Home(spark, str(tmp_path)).features
     refresh_features(stored, *readings(spark, rows))
-    december = {file for file in stored.read().inputFiles() if "=202312/" in file}
+    december = {file for file in stored.read().inputFiles() if "=20231201/" in file}
 
     rows += [
         hourly(4, datasets.FUEL, [10], entity_code="a", fetched_at=later),

@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from tests.support import DAY, MORNING, daily, hourly, table, tuples
-from wattloom.home import Home
+from wattloom.home import PERIOD_SETTING, Home
 from wattloom.plans.loading.known_series import DAILY_LINES, bad_lines, parse_lines
 from wattloom.plans.loading.merging import apply_load, merge_restated
 from wattloom.plans.loading.raw_folder import load_folder
@@ -49,12 +49,22 @@ def test_loads_may_come_in_any_order_and_twice(spark, tmp_path):
         [hourly(2, "a", [], fetched_at=later), hourly(1, "a", [3.0], fetched_at=later)],
     ]
     for name, order in {"forward": [0, 1], "backward": [1, 0, 0]}.items():
-        stored = Home(spark, str(tmp_path)).table(name, by_month_of="market_date")
+        stored = Home(spark, str(tmp_path)).table(name, dated_by="market_date")
         for at in order:
             apply_load(stored, table(spark, "hourly_readings", loads[at]))
         assert tuples(stored.read(), "reading_id", "values_hour01") == [(2, None), (6, 2)]
 
 
+def test_tables_can_be_kept_in_finer_parts(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(PERIOD_SETTING, "day")
+    stored = Home(session, str(tmp_path)).table("readings", dated_by="market_date")
+    days = [hourly(n, "a", [], market_date=DAY + timedelta(n)) for n in range(9)]
+    apply_load(stored, table(session, "hourly_readings", days))
+    rewritten = apply_load(stored, table(session, "hourly_readings", [hourly(20, "a", [1.0])]))
+    assert tuples(rewritten, "reading_id") == [(20,)] and stored.read().count() == 9
+
+
 def test_the_last_landed_line_wins_even_without_a_value(spark):
     # The last two lines are broken on purpose.
     texts = [

@@ -48,9 +48,12 @@ def month_of(moment: str) -> str:
     return f"trunc(CAST({moment} AS date), 'month')"
 
 
-def month_number(day: str) -> str:
-    """The month of a date as the integer yyyyMM; 0 for null."""
-    return f"coalesce(year({day}) * 100 + month({day}), 0)"
+def period_number(day: str, period: str) -> str:
+    """The first day of a date's 'month', 'week' or 'day' as the integer yyyyMMdd; 0 for null."""
+    if period not in ("month", "week", "day"):
+        raise ValueError(f"a period is 'month', 'week' or 'day', not {period!r}")
+    first = day if period == "day" else f"trunc({day}, '{period}')"
+    return f"coalesce(year({first}) * 10000 + month({first}) * 100 + day({first}), 0)"
 
 
 def fixed_decimals(number: str, places: int) -> str:

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.functions.values import month_number
+from wattloom.functions.values import period_number
 from wattloom.models.registry import Registry
 from wattloom.session import shared_folder
 from wattloom.sources.files import Folder
@@ -13,6 +13,8 @@ from wattloom.sources.landing import LandingFolder
 from wattloom.sources.raw_tables import RawTables
 from wattloom.sources.stored import StoredTable
 
+PERIOD_SETTING = "spark.wattloom.tables.period"
+
 
 class Home:
     """The tables and folders under one path, in the order in which data flows through them.
@@ -26,11 +28,12 @@ class Home:
             logging.getLogger(__name__).info("tables of this run are kept in %s", path)
         self.spark = spark
         self.path = path
+        self._period = spark.conf.get(PERIOD_SETTING, "month")
         self.responses = self.table("responses")
         self.landing = LandingFolder(spark, f"{path}/landing")
         self.raw = RawTables(spark, f"{path}/raw")
         self.unreadable_lines = self.table("unreadable_lines")
-        self.features = self.table("features", by_month_of="market_date")
+        self.features = self.table("features", dated_by="market_date")
         self.runs = self.table("runs")
         self.registry = Registry(self.runs, f"{path}/models")
         self.replay = self.table("replay")
@@ -38,9 +41,9 @@ class Home:
         self.rejections = self.table("rejections")
         self.predictions = self.table("predictions")
 
-    def table(self, name: str, by_month_of: str | None = None) -> StoredTable:
-        """Open a stored table. One that is merged into is kept in parts by the month of a date."""
-        part_by = month_number(by_month_of) if by_month_of else None
+    def table(self, name: str, dated_by: str | None = None) -> StoredTable:
+        """Open a stored table. One that is merged into is kept in parts by the period of a date."""
+        part_by = period_number(dated_by, self._period) if dated_by else None
         return StoredTable(self.spark, f"{self.path}/tables/{name}", part_by)
 
     def sql(self, query: str) -> DataFrame:

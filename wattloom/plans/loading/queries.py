@@ -50,7 +50,7 @@ def upsert_current_readings(
     readings = read_table(spark, data_dir, "hourly_readings")
     (cut_off,) = readings.selectExpr(f"max(fetched_at) - INTERVAL {recent_days} DAYS").first()
     is_recent = f"fetched_at > TIMESTAMP_NTZ'{cut_off}'" if cut_off else "false"
-    table = Home(spark, home_dir).table("current_readings", by_month_of="market_date")
+    table = Home(spark, home_dir).table("current_readings", dated_by="market_date")
     apply_load(table, readings.where(f"NOT ({is_recent})"))
     apply_load(table, readings.where(is_recent))
     return table.read().selectExpr(

@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,7 +42,6 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._part_by = part_by
-        self._commits = Folder(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
         """Tell whether anything was ever committed."""
@@ -119,6 +119,10 @@ class StoredTable:
         data = Folder(self.spark, f"{self.path}/data")
         return [f"{data.path}/{name}" for name in data.names() if name not in live]
 
+    @cached_property
+    def _commits(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/_commits")
+
     def _head(self) -> _Commit:
         name = self._commits.last_name("*.json")
         return _Commit(**json.loads(self._commits.read_text(name))) if name else _Commit()

@@ -19,7 +19,7 @@ class ResponseIngest(StreamingJob):
     """Keeps the typed records of each call's answer, in a table per endpoint.
 
     `answers` remembers each call's response id, also where the answer has no records, so an older
-    attempt that arrives later brings nothing back. All tables are in parts by the call's month.
+    attempt that arrives later brings nothing back. All tables are in parts by the call's start.
     """
 
     name = "response_ingest"
@@ -27,9 +27,9 @@ class ResponseIngest(StreamingJob):
     def __init__(self, home: Home):
         super().__init__(home)
         self.quarantine = home.table("quarantined_responses")
-        self.answers = home.table("call_answers", by_month_of="start_date")
+        self.answers = home.table("call_answers", dated_by="start_date")
         self.records = {
-            endpoint: home.table(f"{endpoint}_records", by_month_of="start_date")
+            endpoint: home.table(f"{endpoint}_records", dated_by="start_date")
             for endpoint in ENDPOINTS
         }
 

@@ -18,15 +18,15 @@ class DailyTotals(StreamingJob):
     """Keeps each grid's totals by dataset and day, with corrections replacing what they correct.
 
     Every current reading's sum must be remembered for ever. That is too much for a state store,
-    so it is a table, of which a batch reads and rewrites only the months that it touches.
+    so it is a table, of which a batch reads and rewrites only the parts that it touches.
     """
 
     name = "daily_totals"
 
     def __init__(self, home: Home):
         super().__init__(home)
-        self.contributions = home.table("reading_sums", by_month_of="market_date")
-        self.totals = home.table("daily_totals", by_month_of="market_date")
+        self.contributions = home.table("reading_sums", dated_by="market_date")
+        self.totals = home.table("daily_totals", dated_by="market_date")
 
     def start(self, hourly: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of `hourly_readings`."""
@@ -42,8 +42,8 @@ class DailyTotals(StreamingJob):
             day_total="sum(total)",
             last_fetched_at="max(fetched_at)",
         )
-        months = apply_load(self.contributions, checkpointed(rows))
-        self.totals.replace_parts(months.groupBy("grid_id", "dataset", "market_date").agg(*totals))
+        changed = apply_load(self.contributions, checkpointed(rows))
+        self.totals.replace_parts(changed.groupBy("grid_id", "dataset", "market_date").agg(*totals))
 
 
 def _alerts(days: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ class ScarcityAlerts(StreamingJob):
 
     def __init__(self, home: Home):
         super().__init__(home)
-        self.alerts = home.table("scarcity_alerts", by_month_of="market_date")
+        self.alerts = home.table("scarcity_alerts", dated_by="market_date")
 
     def start(
         self, hourly: DataFrame, daily: DataFrame, interval: str | None = None
@@ -103,7 +103,7 @@ class FeedFreshness(StreamingJob):
 
     def __init__(self, home: Home):
         super().__init__(home)
-        self.days = home.table("feed_freshness", by_month_of="fetch_date")
+        self.days = home.table("feed_freshness", dated_by="fetch_date")
 
     def start(self, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of `daily_readings` or `hourly_readings`."""
