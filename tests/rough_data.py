@@ -77,7 +77,7 @@ def _landed_lines(rows: list[dict]) -> list[dict]:
     names = {"a.b": "007", "A.b": "2024-02-29", "it's `${x}`": "", "mixed": "2024-01-01"}
     lines += [
         ("_odd name+[1]%20=.json", json.dumps(names)),
-        ("_odd name+[1]%20=.json", '{"mixed": 1, "flag": true}'),
+        ("_odd name+[1]%20=.json", '{"mixed": 1, "flag": true, "": 2, "dataset": {"a": 1}}'),
         ("broken.json", '{"a": '),
         ("../outside.json", '{"a": 1}'),
     ]

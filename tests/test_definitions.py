@@ -18,3 +18,4 @@ def test_query_matches_its_definition(spark, rough_dir, name):
     assert_same_rows(result.toArrow(), expected)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert "SinglePartition" not in plan or len(expected) == 1

@@ -116,6 +116,14 @@ def test_a_stopped_backfill_goes_on_without_refetching_or_doubling(spark, tmp_pa
     assert home.table("unanswered_chunks").read().count() == 4
 
 
+def test_a_full_history_takes_the_expected_number_of_calls(spark, tmp_path):
+    nothing, grids = recorded(table(spark, "api_responses", [])), spark.sql("SELECT 1L AS grid_id")
+    expected = {"dema_real": 272, "emisiones_CO2eq": 139, "capacidad_efectiva_neta": 5_234}
+    home, period = Home(spark, str(tmp_path)), Period(2010, 2024, end_month=4)
+    report = backfill(nothing, builtin_catalog(spark), grids, period, home, list(expected), 200)
+    assert dict(tuples(report, "dataset", "n_unanswered")) == expected
+
+
 def test_a_backfill_refuses_what_it_cannot_plan(spark):
     with pytest.raises(ValueError, match="no month"):
         Period(2024, 2023)

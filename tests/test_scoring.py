@@ -1,4 +1,4 @@
-"""Scoring requests and replay batches."""
+"""Scoring requests and replay batches. The broken requests are made up for the tests."""
 
 import json
 from datetime import datetime

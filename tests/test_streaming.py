@@ -40,11 +40,15 @@ DEFINITIONS = sql_definitions()
 class Feed:
     """A data folder that files arrive in, and a job that is started anew for each arrival."""
 
-    def __init__(self, spark, folder: Path, job, *tables: str, fixed=()):
+    def __init__(self, spark, folder: Path, job, *tables: str):
+        self.spark = spark
         self.folder = folder / "arrivals"
         self.job = job
         self.tables = tables
-        self._inputs = lambda: [*(stream_table(spark, str(self.folder), t) for t in tables), *fixed]
+
+    def _catch_up(self) -> None:
+        streams = (stream_table(self.spark, str(self.folder), name) for name in self.tables)
+        self.job.start(*streams).awaitTermination()
 
     def deliver(self, *files, stop_once: bool = False) -> None:
         for name, rows in zip(self.tables, files):
@@ -58,8 +62,8 @@ class Feed:
 
             with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
                 patch.setattr(self.job, "apply", stop_before_the_batch_is_committed)
-                self.job.start(*self._inputs()).awaitTermination()
-        self.job.start(*self._inputs()).awaitTermination()
+                self._catch_up()
+        self._catch_up()
 
     def deliver_shuffled(self, data_dir: str) -> None:
         """Deliver the tables in two random halves, and stop once during the second."""
@@ -84,14 +88,14 @@ def test_feed_freshness(spark, rough_dir, tmp_path):
     job = FeedFreshness(Home(spark, str(tmp_path)))
     Feed(spark, tmp_path, job, "daily_readings").deliver_shuffled(rough_dir)
     expected = run_sql(DEFINITIONS["stream_feed_freshness"], rough_dir)
-    assert_same_rows(job.days.read().toArrow(), expected)
+    assert_same_rows(job.days().toArrow(), expected)
 
 
 def test_error_monitor(spark, rough_dir, archive, tmp_path):
-    job = ErrorMonitor(Home(spark, str(tmp_path)))
-    Feed(spark, tmp_path, job, "prediction_log", fixed=[archive]).deliver_shuffled(rough_dir)
+    job = ErrorMonitor(Home(spark, str(tmp_path)), archive)
+    Feed(spark, tmp_path, job, "prediction_log").deliver_shuffled(rough_dir)
     expected = run_sql(DEFINITIONS["stream_monitor_metrics"], rough_dir)
-    assert_same_rows(job.metrics.read().toArrow(), expected)
+    assert_same_rows(job.metrics().toArrow(), expected)
 
 
 def test_an_alert_is_raised_changed_and_withdrawn(spark, tmp_path):

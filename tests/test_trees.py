@@ -54,6 +54,16 @@ def test_models_grown_in_step_equal_those_grown_alone(rows):
             assert curve[count - 1] == pytest.approx(np.square(errors).mean())
 
 
+def test_more_bins_allow_finer_splits():
+    values = np.arange(256.0)[:, None]
+    label = (values[:, 0] > 100) * 1.0
+    errors = [
+        np.abs(trees.predict(trees.fit(values, label, asdict(setting), 1), values) - label).max()
+        for setting in (Setting(3, 1, 1.0, max_bins=2), Setting(3, 1, 1.0, max_bins=256))
+    ]
+    assert errors[1] < 0.001 < 0.5 < errors[0]
+
+
 @pytest.mark.parametrize("n_rows", [1, 2, 50])
 def test_odd_rows_give_finite_estimates(n_rows):
     values = np.full((n_rows, 3), [np.nan, 1.0, np.inf])

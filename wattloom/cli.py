@@ -4,6 +4,8 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +13,12 @@ from wattloom.home import Home
 from wattloom.models.settings import FULL_GRID, QUICK_GRID, SPOT_PRICE_PROBLEM
 from wattloom.plans.extraction.backfill import Period, backfill
 from wattloom.plans.extraction.landing import land_lists, list_calls
+from wattloom.plans.extraction.requests import read_metric
 from wattloom.plans.features.from_responses import features_from_raw
 from wattloom.plans.features.incremental import refresh_features
 from wattloom.plans.loading.raw_folder import load_folder
 from wattloom.plans.monitoring.accuracy import overall_error
+from wattloom.plans.monitoring.pairs import chart_series
 from wattloom.plans.scoring.records import BATCH_SIZE
 from wattloom.plans.scoring.replay import draw_replay_set, list_batches, score_batches
 from wattloom.plans.scoring.serving import serve
@@ -32,7 +36,7 @@ Stage = Callable[[Home, Namespace], DataFrame]
 
 
 def _source(home: Home, args: Namespace) -> tuple[ResponseSource, DataFrame]:
-    """Return where responses come from, and the grids to ask for."""
+    """Return where responses come from, and the grids to land: for recorded ones, all of them."""
     if args.url:
         grids = small_table(home.spark, ({"grid_id": n} for n in args.grids), "grid_id bigint")
         return LiveService(HttpTransport(args.url), home.responses), grids
@@ -40,6 +44,13 @@ def _source(home: Home, args: Namespace) -> tuple[ResponseSource, DataFrame]:
     return recorded(responses), responses
 
 
+def _read(home: Home, args: Namespace) -> DataFrame:
+    """Read any series of the catalog over a range of days, for each of the grids."""
+    source, catalog = _source(home, args)[0], builtin_catalog(home.spark)
+    series = (args.metric, args.variant, args.start, args.end)
+    return reduce(DataFrame.union, (read_metric(source, catalog, n, *series) for n in args.grids))
+
+
 def _lists(home: Home, args: Namespace) -> DataFrame:
     """Land the six lists of every grid, and show those that have no usable response."""
     source, grids = _source(home, args)
@@ -103,9 +114,10 @@ def _serve(home: Home, args: Namespace) -> DataFrame:
     return serve(requests, home.registry.load_best(), home.predictions, home.rejections)
 
 
-def _monitor(home: Home, _args: Namespace) -> DataFrame:
+def _monitor(home: Home, args: Namespace) -> DataFrame:
     """Report RMSE and R2 of the logged predictions against the replay set's real prices."""
-    return overall_error(home.predictions.read(), home.replay.read())
+    report = chart_series if args.series else overall_error
+    return report(home.predictions.read(), home.replay.read())
 
 
 def _sql(home: Home, args: Namespace) -> DataFrame:
@@ -137,12 +149,16 @@ def _parser() -> ArgumentParser:
     query.add_argument("data_dir")
     query.add_argument("--home", help="where the query keeps its tables, if it stores any")
 
-    lists, history = stage(_lists), stage(_backfill)
-    for command in (lists, history):
+    read, lists, history = stage(_read), stage(_lists), stage(_backfill)
+    for command in (read, lists, history):
         origin = command.add_mutually_exclusive_group(required=True)
         origin.add_argument("--url", help="the service's address, with {endpoint} in it")
         origin.add_argument("--recorded", metavar="DATA_DIR", help="use recorded responses")
-        command.add_argument("--grids", type=int, nargs="+", default=[1], help="goes with --url")
+        command.add_argument("--grids", type=int, nargs="+", default=[1], help="the grids to ask")
+    read.add_argument("metric")
+    read.add_argument("start", type=date.fromisoformat)
+    read.add_argument("end", type=date.fromisoformat)
+    read.add_argument("--variant", type=int, default=0)
     history.add_argument("--start-year", type=int, required=True)
     history.add_argument("--end-year", type=int, required=True)
     history.add_argument("--end-month", type=int, default=12)
@@ -165,7 +181,7 @@ def _parser() -> ArgumentParser:
 
     stage(_score).add_argument("--batch", type=int)
     stage(_serve).add_argument("data_dir")
-    stage(_monitor)
+    stage(_monitor).add_argument("--series", action="store_true", help="list the pairs by date")
     stage(_sql).add_argument("statement")
     return parser
 

@@ -83,6 +83,7 @@ def fit(rows: DataFrame, setting: Setting, problem: Problem = SPOT_PRICE_PROBLEM
         lossType="squared",
         maxIter=setting.n_estimators,
         maxDepth=setting.max_depth,
+        maxBins=setting.max_bins,
         # MLlib's gradient is twice the residual.
         stepSize=setting.learning_rate / 2,
         subsamplingRate=setting.subsample,

@@ -14,18 +14,25 @@ SETTING_SCHEMA = (
 
 @dataclass(frozen=True, order=True)
 class Setting:
-    """Squared-error boosted trees. The last two fields are the shares of rows and of features."""
+    """Squared-error boosted trees.
+
+    A tree sees the share `subsample` of the rows and `colsample_bytree` of the features, and
+    splits a feature at the edges of up to `max_bins` quantile bins.
+    """
 
     n_estimators: int
     max_depth: int
     learning_rate: float
     subsample: float = 1.0
     colsample_bytree: float = 1.0
+    max_bins: int = 32
 
     def __post_init__(self):
         shares = (self.learning_rate, self.subsample, self.colsample_bytree)
         if min(self.n_estimators, self.max_depth) < 1 or not all(0 < s <= 1 for s in shares):
             raise ValueError(f"counts must be positive and shares lie in (0, 1]: {self}")
+        if not 2 <= self.max_bins <= 256:
+            raise ValueError(f"a feature has 2 to 256 bins, not {self.max_bins}")
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from wattloom.plans.extraction.landing import land_series
 from wattloom.plans.extraction.requests import plan_calls
 from wattloom.schema import CALL_KEY
 from wattloom.session import checkpointed
+from wattloom.sources.catalog import FIRST_YEARS
 from wattloom.sources.inputs import small_table, spread
 from wattloom.sources.responses import ResponseSource, summarize
 
@@ -83,7 +84,9 @@ def _plan(grids: DataFrame, series: list[dict], period: Period) -> DataFrame:
     months = months_of_range(ranges).selectExpr(
         "* EXCEPT (start_date, end_date)", "month_start AS start_date", "month_end AS end_date"
     )
-    return plan_calls(months).select(*CALL_KEY, "variant_pos", "dataset")
+    first_year = f"coalesce({constant(FIRST_YEARS, 'map<string, int>')}[dataset], 0)"
+    on_offer = months.where(f"year(start_date) >= {first_year}")
+    return plan_calls(on_offer).select(*CALL_KEY, "variant_pos", "dataset")
 
 
 def backfill(

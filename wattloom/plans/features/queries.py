@@ -19,7 +19,7 @@ from wattloom.plans.features.measures import GRID_MEASURES, PLANT_MEASURES, Meas
 from wattloom.schema import ENTITY_DAY, GRID_DAY, MEASURES, TABLE_SCHEMAS
 from wattloom.sources.database import Database, configured_database, quoted
 from wattloom.sources.exports import read_csv, write_csv
-from wattloom.sources.inputs import read_table, read_tables, table_path
+from wattloom.sources.inputs import read_as_stored, read_table, read_tables
 
 FEATURE_TABLE = "daily_features"
 FIRST_BUILD_UNTIL = datetime(2023, 11, 2)
@@ -33,8 +33,7 @@ def build_daily_features(
     measures: Sequence[Measure] = GRID_MEASURES,
 ) -> DataFrame:
     """Reduce the raw readings to one feature row per grid and day, and store the table."""
-    # Read as stored: a declared schema would turn a missing column into nulls without a word.
-    hourly, daily = (spark.read.parquet(table_path(data_dir, name)) for name in _READINGS)
+    hourly, daily = (read_as_stored(spark, data_dir, name) for name in _READINGS)
     table = Home(spark, home_dir).features
     table.replace(daily_features(hourly, daily, measures))
     return table.read()
@@ -79,7 +78,7 @@ def align_plant_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reduce_hours_to_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every hourly reading, superseded ones too, to its sum, mean and sum over 24."""
-    figures = with_day_figures(read_table(spark, data_dir, "hourly_readings"))
+    figures = with_day_figures(read_as_stored(spark, data_dir, "hourly_readings"))
     return figures.select(
         "reading_id", "dataset", "market_date", "n_hours", "day_sum", "day_mean", "day_over_24"
     ).distinct()

@@ -8,7 +8,7 @@ other keys than the join's, which leaves Spark free to split a day that was scor
 from pyspark.sql import DataFrame
 
 from wattloom.functions.values import midnight, present
-from wattloom.schema import PREDICTION, PRICE
+from wattloom.schema import GRID_DAY, PREDICTION, PRICE
 
 MATCH_KEY = ["grid_id", "prediction_date"]
 AT_MIDNIGHT = f"{midnight('market_date')} AS prediction_date"
@@ -31,3 +31,9 @@ def match_predictions(log: DataFrame, prices: DataFrame, how: str = "inner") ->
 def complete_pairs(log: DataFrame, prices: DataFrame) -> DataFrame:
     """Keep the matches that have both a price and a prediction."""
     return match_predictions(log, prices).where(COMPLETE)
+
+
+def chart_series(log: DataFrame, prices: DataFrame) -> DataFrame:
+    """List all matches in date order. The later sort keys let a hot day spread over tasks."""
+    pairs = match_predictions(log, prices).select(*GRID_DAY, "real_value", "predicted_value")
+    return pairs.orderBy("market_date", "grid_id", "predicted_value")

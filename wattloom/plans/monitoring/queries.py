@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.plans.monitoring import accuracy, inputs
-from wattloom.plans.monitoring.pairs import match_predictions
+from wattloom.plans.monitoring.pairs import chart_series
 from wattloom.sources.inputs import read_tables
 
 _TABLES = ("prediction_log", "feature_archive")
@@ -16,11 +16,7 @@ def monitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every logged prediction beside its day's real price, in date order, for a chart."""
-    pairs = match_predictions(*read_tables(spark, data_dir, *_TABLES))
-    # The later sort keys only let a much-scored day spread over several tasks.
-    return pairs.select("grid_id", "market_date", "real_value", "predicted_value").orderBy(
-        "market_date", "grid_id", "predicted_value"
-    )
+    return chart_series(*read_tables(spark, data_dir, *_TABLES))
 
 
 def monitor_by_run_and_month(spark: SparkSession, data_dir: str) -> DataFrame:

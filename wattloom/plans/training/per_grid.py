@@ -55,7 +55,8 @@ def _fit_small_grids(rows: DataFrame, setting: Setting, problem: Problem) -> Dat
         return pd.DataFrame([[days["grid_id"].iloc[0], len(days) - n_test, n_test, *outcome]])
 
     # Few bytes are much work here, so the number of tasks is not left to their size.
-    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(rows.count() / MAX_TASK_ROWS))
     draw = random_draw(problem.keys, seed, "split")
     return (
         rows.selectExpr(*problem.keys, *features, label, f"{draw} AS draw")

@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table with the columns it really has: a declared one that is absent reads as null."""
+    return spark.read.parquet(table_path(data_dir, table))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Read several tables, in the order given."""
     return [read_table(spark, data_dir, table) for table in tables]

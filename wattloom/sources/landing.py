@@ -1,7 +1,8 @@
 """A landing folder of JSON Lines datasets.
 
 Dataset `x` is the entry `x.json`, a file or a folder of part files. Spark writes many datasets in
-one job by naming their folders `file=x.json`; both forms are read alike.
+one job by naming their folders `file=x.json`; both forms are read alike. Spark does not read a
+plain file whose name begins with '_' or '.'.
 """
 
 from collections.abc import Iterable

@@ -98,6 +98,8 @@ class StoredTable:
         combined = self._conform(combine(stored, changes), columns)
         written = self._write(combined, rebalance=len(touched) > _FEW_PARTS)
         kept = {part: folder for part, folder in head.parts.items() if part not in touched}
+        if kept.keys() & written.keys():
+            raise ValueError(f"the merge moved rows into parts of {self.path} that it had not read")
         self._commit(head, columns, kept | written, head.notes | notes)
         return self._scan(columns, written.values())
 

@@ -39,6 +39,7 @@ class ResponseIngest(StreamingJob):
         return self._start(series, interval)
 
     def apply(self, rows: DataFrame, load_id: str) -> None:
+        """Quarantine what is unusable, update the answers, and make the records follow them."""
         # Only the bodies that go into quarantine are copied.
         verdicts = checkpointed(
             classify(rows).selectExpr(

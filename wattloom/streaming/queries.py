@@ -66,10 +66,9 @@ def stream_monitor_metrics(
     spark: SparkSession, data_dir: str, home_dir: str | None = None
 ) -> DataFrame:
     """Keep each grid's RMSE and R2 current as predictions are logged."""
-    job = ErrorMonitor(Home(spark, home_dir))
-    archive = read_table(spark, data_dir, "feature_archive")
-    job.start(stream_table(spark, data_dir, "prediction_log"), archive).awaitTermination()
-    return job.metrics.read()
+    job = ErrorMonitor(Home(spark, home_dir), read_table(spark, data_dir, "feature_archive"))
+    job.start(stream_table(spark, data_dir, "prediction_log")).awaitTermination()
+    return job.metrics()
 
 
 def stream_scarcity_alerts(
@@ -88,4 +87,4 @@ def stream_feed_freshness(
     """Watch day by day how many daily readings each grid delivers, and how late."""
     job = FeedFreshness(Home(spark, home_dir))
     job.start(stream_table(spark, data_dir, "daily_readings")).awaitTermination()
-    return job.days.read()
+    return job.days()

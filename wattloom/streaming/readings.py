@@ -13,6 +13,8 @@ from wattloom.schema import GRID_DAY, READING_KEY, READING_VERSION, WHOLE_GRID
 from wattloom.session import checkpointed
 from wattloom.streaming.running import StreamingJob
 
+_FEED_WORD = ("grid_id", "fetch_date", "word_no")
+
 
 class DailyTotals(StreamingJob):
     """Keeps each grid's totals by dataset and day, with corrections replacing what they correct.
@@ -36,6 +38,7 @@ class DailyTotals(StreamingJob):
         return self._start(sums, interval)
 
     def apply(self, rows: DataFrame, load_id: str) -> None:
+        """Merge the batch's sums, and add up anew the parts that it has changed."""
         totals = named(
             n_entities="count(*)",
             n_values="sum(n_values)",
@@ -90,6 +93,8 @@ class ScarcityAlerts(StreamingJob):
         return self._start(days, interval)
 
     def apply(self, rows: DataFrame, load_id: str) -> None:
+        """Drop the alerts of the days that have changed, and raise those that hold now."""
+
         def decide_anew(stored: DataFrame, days: DataFrame) -> DataFrame:
             return stored.join(days, list(GRID_DAY), "left_anti").unionByName(_alerts(days))
 
@@ -97,29 +102,45 @@ class ScarcityAlerts(StreamingJob):
 
 
 class FeedFreshness(StreamingJob):
-    """Keeps, per grid and day of arrival, how many readings came and how late they were."""
+    """Keeps, per grid and day of arrival, how many readings came and how late they were.
+
+    The state holds the ids seen as bits, 64 to a word. A reading that is delivered again sets the
+    same bit, so it counts once, and its copies are folded before the shuffle.
+    """
 
     name = "feed_freshness"
 
     def __init__(self, home: Home):
         super().__init__(home)
-        self.days = home.table("feed_freshness", dated_by="fetch_date")
+        self.words = home.table("feed_arrivals", dated_by="fetch_date")
 
     def start(self, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of `daily_readings` or `hourly_readings`."""
+        arrivals = readings.selectExpr(
+            *GRID_DAY,
+            "date(fetched_at) AS fetch_date",
+            "datediff(date(fetched_at), market_date) AS lag_days",
+            "shiftright(reading_id, 6) AS word_no",
+            "shiftleft(1L, int(reading_id & 63)) AS bit",
+        )
         figures = named(
-            n_readings="count(*)",
-            n_late="count_if(datediff(fetch_date, market_date) > 1)",
-            max_lag_days="max(datediff(fetch_date, market_date))",
+            seen="bit_or(bit)",
+            late="bit_or(if(lag_days > 1, bit, 0))",
+            max_lag_days="max(lag_days)",
             newest_market_date="max(market_date)",
         )
-        days = (
-            readings.selectExpr("reading_id", *GRID_DAY, "CAST(fetched_at AS date) AS fetch_date")
-            .dropDuplicates(["reading_id"])
-            .groupBy("grid_id", "fetch_date")
-            .agg(*figures)
-        )
-        return self._start(days, interval)
+        return self._start(arrivals.groupBy(*_FEED_WORD).agg(*figures), interval)
 
     def apply(self, rows: DataFrame, load_id: str) -> None:
-        self.days.upsert(rows, ["grid_id", "fetch_date"])
+        """Store the words that have changed."""
+        self.words.upsert(rows, _FEED_WORD)
+
+    def days(self) -> DataFrame:
+        """Return the figures of each grid and day of arrival as they stand."""
+        figures = named(
+            n_readings="sum(bit_count(seen))",
+            n_late="sum(bit_count(late))",
+            max_lag_days="max(max_lag_days)",
+            newest_market_date="max(newest_market_date)",
+        )
+        return self.words.read().groupBy("grid_id", "fetch_date").agg(*figures)

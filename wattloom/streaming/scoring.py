@@ -1,61 +1,89 @@
-"""Scoring requests as they arrive, and monitoring predictions as they are logged."""
+"""Scoring requests as they arrive, and monitoring predictions as they are logged.
+
+Both keep what they must remember in tables. A stateful stream would run without adaptive
+execution, and send all copies of a request, or all predictions for one day, to a single task.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wattloom.functions.metrics import r2, rmse
-from wattloom.functions.sql import named
+from wattloom.functions.metrics import error_moments, pooled_moments, r2_of
+from wattloom.functions.sql import literal, named
 from wattloom.home import Home
 from wattloom.models.registry import ServedModel
 from wattloom.plans.monitoring.pairs import complete_pairs
 from wattloom.plans.scoring.log import score_and_log
 from wattloom.plans.scoring.records import check_records
+from wattloom.schema import FEATURES
 from wattloom.session import checkpointed
 from wattloom.streaming.running import StreamingJob
 
 
 class RequestScorer(StreamingJob):
-    """Logs each valid record and quarantines each invalid one. The state is the ids seen."""
+    """Logs each valid record and quarantines each invalid one, once per request id."""
 
     name = "request_scorer"
 
     def __init__(self, home: Home, served: ServedModel):
         super().__init__(home)
         self.served = served
+        self.first_seen = home.table("seen_requests", dated_by="received_on")
         self.log = home.predictions
         self.quarantine = home.table("quarantined_records")
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of `scoring_requests`."""
-        return self._start(requests.dropDuplicates(["request_id"]), interval)
+        return self._start(requests, interval)
 
     def apply(self, rows: DataFrame, load_id: str) -> None:
-        records = checkpointed(check_records(rows))
+        """Note which load first brought each request, and score those that this one brought."""
+
+        def add_unseen(stored: DataFrame, ids: DataFrame) -> DataFrame:
+            return stored.unionByName(ids.distinct().join(stored, "request_id", "left_anti"))
+
+        ids = rows.selectExpr(
+            "request_id", "date(received_at) AS received_on", f"{literal(load_id)} AS load_id"
+        )
+        own = self.first_seen.merge(ids, add_unseen).where(f"load_id = {literal(load_id)}")
+        requests = rows.dropDuplicates(["request_id"]).join(own, "request_id", "left_semi")
+        records = checkpointed(check_records(requests))
         self.quarantine.append(records.where("bad_fields != ''"), load_id)
         score_and_log(records.where("bad_fields = ''"), self.served, self.log, load_id)
 
 
+def _pooled(stored: DataFrame, new: DataFrame) -> DataFrame:
+    moments = pooled_moments()
+    metrics = {"rmse": f"sqrt({moments['mse']})", "r2": r2_of(moments)}
+    return (
+        stored.select(*new.columns)
+        .union(new)
+        .groupBy("grid_id")
+        .agg(*named(**moments, **metrics, last_logged_at="max(last_logged_at)"))
+    )
+
+
 class ErrorMonitor(StreamingJob):
-    """Keeps RMSE and R2 per grid. The state is a handful of running moments for each."""
+    """Keeps RMSE and R2 per grid against a fixed table of real prices, never rereading the log."""
 
     name = "error_monitor"
 
-    def __init__(self, home: Home):
+    def __init__(self, home: Home, prices: DataFrame):
         super().__init__(home)
-        self.metrics = home.table("grid_errors")
-
-    def start(
-        self, log: DataFrame, prices: DataFrame, interval: str | None = None
-    ) -> StreamingQuery:
-        """Start on a stream of `prediction_log`, against a fixed table of real prices."""
-        metrics = named(
-            n_pairs="count(*)",
-            rmse=rmse("real_value", "predicted_value"),
-            r2=r2("real_value", "predicted_value"),
-            last_logged_at="max(logged_at)",
-        )
-        per_grid = complete_pairs(log, prices).groupBy("grid_id").agg(*metrics)
-        return self._start(per_grid, interval)
+        self.prices = prices
+        self.errors = home.table("grid_errors")
+
+    def start(self, log: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of `prediction_log`."""
+        return self._start(log.drop(*FEATURES), interval)
 
     def apply(self, rows: DataFrame, load_id: str) -> None:
-        self.metrics.upsert(rows, ["grid_id"])
+        """Pool the batch's moments with the stored ones, unless that has been done already."""
+        if self.errors.notes().get("last_load") != load_id:
+            moments = error_moments("real_value", "predicted_value")
+            pairs = complete_pairs(rows, self.prices)
+            new = pairs.groupBy("grid_id").agg(*named(**moments, last_logged_at="max(logged_at)"))
+            self.errors.merge(new, _pooled, _pooled(new, new).schema, last_load=load_id)
+
+    def metrics(self) -> DataFrame:
+        """Return each grid's metrics as they stand."""
+        return self.errors.read().select("grid_id", "n_pairs", "rmse", "r2", "last_logged_at")
