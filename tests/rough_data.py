@@ -51,6 +51,7 @@ def _responses(rows: list[dict]) -> list[dict]:
         {"Items": None},
         {"Items": []},
         {"Items": [None, 3, {"HourlyEntities": "none"}, {"HourlyEntities": [None, 1, {}]}]},
+        hourly_body({"Hour01": 1}, day={"year": 2024}),
         hourly_body({"Code": "X", "hour01": 1, "Hour02": 2, "Extra": deep}),
         *(hourly_body({"Hour01": 1}, day=day) for day in ("2024-02-30", "2024-1-1", 20240101)),
     ]

@@ -17,7 +17,7 @@ from wattloom.operators.align import outer_join
 from wattloom.operators.calendar import chunks_of_range, months_of_range
 from wattloom.operators.columns import columns_with_prefix, fill_zero, nan_to_null
 from wattloom.operators.flatten import column_counts, json_lines
-from wattloom.operators.quantiles import exact_quantiles
+from wattloom.operators.quantiles import exact_quantiles, small_group_quantiles
 from wattloom.operators.running import has_large_group, running_total
 from wattloom.operators.sampling import Shuffle, exact_sample, split_and_fold, with_batches
 from wattloom.operators.smoothing import smooth
@@ -138,6 +138,7 @@ def test_quantiles_are_exact(spark):
     percents = [1, 10, 50, 95, 100]
     arrays = frame(spark, "key string, v array<double>", rows)
     found = exact_quantiles(arrays, ["key"], "v", percents, bin_width=0.05)
+    assert tuples(found) == tuples(small_group_quantiles(arrays, ["key"], "v", percents))
     assert tuples(found) == sorted(
         (key, len(values), [sorted(values)[-(-p * len(values) // 100) - 1] for p in percents])
         for key, values in groups.items()

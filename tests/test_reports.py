@@ -14,7 +14,7 @@ from wattloom.plans.market.prices import merit_order, scarcity_spells
 from wattloom.plans.market.queries import cluster_load_profiles
 from wattloom.plans.monitoring.accuracy import head_to_head, overall_error
 from wattloom.plans.monitoring.queries import actual_vs_predicted, approx_error_quantiles
-from wattloom.plans.quality.checks import restatements
+from wattloom.plans.quality.checks import outliers, restatements
 from wattloom.plans.quality.gaps import missing_days
 from wattloom.plans.quality.profiles import distinct_coverage, hour_distributions
 from wattloom.plans.quality.queries import approx_distinct_coverage, approx_reading_quantiles
@@ -32,9 +32,13 @@ def assert_near_rank(estimate: float, ascending, share: float, slack: float) ->
 
 @pytest.mark.parametrize(
     ("report", "name"),
-    [(restatements, "restatement_history"), (merit_order, "marginal_plant_by_hour")],
+    [
+        (restatements, "restatement_history"),
+        (merit_order, "marginal_plant_by_hour"),
+        (outliers, "flag_reading_outliers"),
+    ],
 )
-def test_slicing_large_groups_changes_nothing(spark, rough_dir, report, name):
+def test_the_way_for_large_groups_changes_nothing(spark, rough_dir, report, name):
     sliced = report(read_table(spark, rough_dir, "hourly_readings"), max_group_rows=1)
     assert_same_rows(sliced.toArrow(), run_sql(DEFINITIONS[name], rough_dir))
 
@@ -179,3 +183,11 @@ def test_rare_shapes_get_clusters_and_equal_shapes_share_one(spark, n_shapes):
     assert tuples(means, "cluster_no") == [(number,) for number in range(min(n_shapes, 4))]
     of_copies = set(tuples(members.where("int(entity_code) < 300"), "cluster_no"))
     assert len(of_copies) == min(n_shapes, 1)
+
+
+@pytest.mark.parametrize("n_days", [1, 2, 3])
+def test_fewer_days_than_clusters_get_one_each(spark, n_days):
+    days = np.random.default_rng(n_days).uniform(1, 100, (n_days, 24)).tolist()
+    rows = [hourly(n, datasets.COMPANY_DEMAND, day, grid_id=n) for n, day in enumerate(days)]
+    members, _ = load_clusters(table(spark, "hourly_readings", rows))
+    assert tuples(members, "cluster_no", "distance") == [(number, 0) for number in range(n_days)]

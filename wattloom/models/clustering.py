@@ -51,7 +51,8 @@ def settled_clusters(rows: DataFrame, point: str, n_clusters: int, seed: int) ->
         return Clusters(members, small_table(spark, [], _MEANS_SCHEMA))
 
     vectors = rows.select(array_to_vector(rows[point]).alias("features"))
-    fitted = KMeans(k=n_clusters, seed=seed).fit(vectors)
+    # The block solver can fail when it finds fewer distinct points than clusters.
+    fitted = KMeans(k=n_clusters, seed=seed, solver="row").fit(vectors)
     centres = [centre.tolist() for centre in fitted.clusterCenters()]
     description = named(
         n_members="count(*)",

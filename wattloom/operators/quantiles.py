@@ -1,4 +1,4 @@
-"""Exact quantiles of large groups, without sorting or collecting a whole group."""
+"""Exact quantiles of groups, small or of any size."""
 
 from collections.abc import Sequence
 
@@ -14,6 +14,21 @@ def nearest_rank(percent: int, count: str) -> str:
     return f"(({percent} * {count} + 99) div 100)"
 
 
+def small_group_quantiles(
+    rows: DataFrame, keys: Sequence[str], values: str, percents: Sequence[int]
+) -> DataFrame:
+    """Like `exact_quantiles`, in one pass, for groups that are known to fit in a task's memory."""
+    ranks = (f"int({nearest_rank(percent, 'n_values')})" for percent in percents)
+    quantiles = array_of(f"element_at(ascending, {rank})" for rank in ranks)
+    return (
+        rows.groupBy(*keys)
+        .agg(*named(ascending=f"sort_array(array_compact(flatten(collect_list({values}))))"))
+        .selectExpr("*", "bigint(size(ascending)) AS n_values")
+        .where("n_values > 0")
+        .selectExpr(*keys, "n_values", f"{quantiles} AS quantiles")
+    )
+
+
 def _bin(value: str, bin_width: float) -> str:
     """A logarithmic bin that never decreases with the value. 750 exceeds -ln of any double."""
     magnitude = f"rint((ln(abs({value})) + 750) / {bin_width}D)"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.hours import array_sum
-from wattloom.functions.sql import array_of, named
+from wattloom.functions.sql import array_of, literal, named
 from wattloom.functions.values import midnight, month_of, present
 from wattloom.operators.quantiles import exact_quantiles
 from wattloom.plans.monitoring.pairs import AT_MIDNIGHT, MATCH_KEY
@@ -12,6 +12,8 @@ from wattloom.schema import FEATURES, GRID_DAY
 
 DRIFT_BINS = 10
 
+_FEATURE_NAMES = array_of(map(literal, FEATURES))
+
 
 def coverage(log: DataFrame, features: DataFrame) -> DataFrame:
     """Count each grid's days by how often they were scored, and the log rows that match no day."""
@@ -44,10 +46,9 @@ def serving_skew(log: DataFrame, features: DataFrame) -> DataFrame:
     values = array_of(map(present, FEATURES))
     sent = log.selectExpr(*MATCH_KEY, f"{values} AS sent")
     stored = features.selectExpr("grid_id", AT_MIDNIGHT, f"{values} AS stored")
-    names = array_of(f"'{name}'" for name in FEATURES)
     return (
         sent.join(stored, MATCH_KEY)
-        .selectExpr("grid_id", "sent", "stored", f"posexplode({names}) AS (at, feature)")
+        .selectExpr("grid_id", "sent", "stored", f"posexplode({_FEATURE_NAMES}) AS (at, feature)")
         .selectExpr("grid_id", "feature", "sent[at] AS sent", "stored[at] AS stored")
         .groupBy("grid_id", "feature")
         .agg(
@@ -62,8 +63,9 @@ def serving_skew(log: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def _feature_values(rows: DataFrame, *others: str) -> DataFrame:
-    cells = array_of(f"struct('{name}' AS feature, {present(name)} AS value)" for name in FEATURES)
-    return rows.selectExpr(*others, f"inline({cells})").where("value IS NOT NULL")
+    """One row per value, in which `feature` is a position in `FEATURES`."""
+    cells = f"posexplode({array_of(map(present, FEATURES))}) AS (feature, value)"
+    return rows.selectExpr(*others, cells).where("value IS NOT NULL")
 
 
 def drift(log: DataFrame, features: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def drift(log: DataFrame, features: DataFrame) -> DataFrame:
         )
         .where("month_start IS NOT NULL")
         .selectExpr(
-            "feature",
+            f"{_FEATURE_NAMES}[feature] AS feature",
             "month_start",
             "base.n AS n_archive",
             "n AS n_logged",

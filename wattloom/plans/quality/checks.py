@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from wattloom import datasets
 from wattloom.functions.hours import array_sum, hour_mask, hour_sum, hour_values
 from wattloom.functions.sql import constant, named, one_of
-from wattloom.operators.quantiles import exact_quantiles
+from wattloom.operators.quantiles import exact_quantiles, small_group_quantiles
 from wattloom.operators.running import MAX_GROUP_ROWS, has_large_group, running_total
 from wattloom.operators.versions import current_readings
 from wattloom.schema import GRID_DAY, READING_KEY, READING_VERSION, SERIES
@@ -76,10 +76,20 @@ def restatements(hourly: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Dat
     )
 
 
-def outliers(hourly: DataFrame, spike_factor: float = 10) -> DataFrame:
-    """Flag current hours that are negative or over `spike_factor` times their series' p95."""
+def outliers(
+    hourly: DataFrame, spike_factor: float = 10, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """Flag current hours that are negative or over `spike_factor` times their series' p95.
+
+    A series is sorted in memory only if none has more than `max_group_rows` readings.
+    """
     current = current_readings(hourly, hours=hour_values())
-    limits = exact_quantiles(current, SERIES, "hours", [95], bin_width=0.05)
+    if has_large_group(hourly, SERIES, max_group_rows):
+        limits = exact_quantiles(current, SERIES, "hours", [95], bin_width=0.05)
+    else:
+        # One shuffle then serves both the aggregate and the join.
+        current = current.select(*READING_KEY, "hours").repartition(*SERIES)
+        limits = small_group_quantiles(current, SERIES, "hours", [95])
     reason = f"""CASE
         WHEN hour_value < 0 THEN 'negative'
         WHEN series_p95 > 0 AND hour_value > {spike_factor}D * series_p95 THEN 'spike'

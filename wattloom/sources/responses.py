@@ -102,8 +102,8 @@ def _items(item_type: str) -> str:
 
 def _map_records(envelope: Envelope, result: str, untyped: bool = False) -> str:
     """An array of `result` for each `record` of each `item`; null if the response is unusable."""
-    parent, record = ("variant", "variant") if untyped else ("string", envelope.record_type)
-    items = _items(f"struct<{envelope.parent}: {parent}, {envelope.array}: array<{record}>>")
+    record = "variant" if untyped else envelope.record_type
+    items = _items(f"struct<{envelope.parent}: string, {envelope.array}: array<{record}>>")
     of_item = f"coalesce(transform(item.{envelope.array}, record -> {result}), array())"
     return f"flatten(transform({items}, item -> {of_item}))"
 
@@ -178,7 +178,8 @@ def record_fields(
     def fields_of(envelope: Envelope) -> str:
         fields = f"coalesce({object_fields('record')}, array())"
         if with_parent:
-            parent = f"named_struct('key', '{envelope.parent}', 'value', item.{envelope.parent})"
+            value = f"CAST(item.{envelope.parent} AS variant)"
+            parent = f"named_struct('key', '{envelope.parent}', 'value', {value})"
             fields = f"concat(array({parent}), {fields})"
         return _map_records(envelope, fields, untyped=True)
 
