@@ -31,7 +31,9 @@ def add_file(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
     target.mkdir(parents=True, exist_ok=True)
     if isinstance(rows, list):
         rows = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name])))
-    pq.write_table(rows, target / f"part-{len(list(target.iterdir())):03}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(rows, target / ".incoming")
+    (target / ".incoming").rename(target / f"part-{len(list(target.iterdir())):03}.parquet")
 
 
 def hourly(reading_id: int, dataset: str, hours: list, **others) -> dict:

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+from tests.support import add_file, hourly_body, response
 from wattloom.cli import main
 from wattloom.home import Home
 from wattloom.queries import all_queries
@@ -25,6 +26,16 @@ def test_a_query_result_can_be_written(spark, tiny_dir, tmp_path):
     assert spark.read.parquet(out).count() == Home(spark, home).replay.read().count() > 0
 
 
+def test_any_metric_can_be_looked_up_and_read(spark, tmp_path, capsys):
+    main(["metrics"])
+    assert "DemaCome" in capsys.readouterr().out
+    body = hourly_body({"code": "Sistema", "Hour01": "12.5"})
+    add_file(tmp_path, "api_responses", [response(1, body, metric_id="DemaCome")])
+    request = ["DemaCome", "2024-01-01", "2024-01-31", "--recorded", str(tmp_path)]
+    main(["read", str(tmp_path / "home"), *request], spark)
+    assert "12.5" in capsys.readouterr().out
+
+
 def test_the_stages_hand_their_tables_to_each_other(spark, sample_dir, tmp_path, capsys):
     def run(command: str, *options: str) -> None:
         main([command, str(tmp_path), *options], spark)

@@ -91,6 +91,20 @@ def test_feed_freshness(spark, rough_dir, tmp_path):
     assert_same_rows(job.days().toArrow(), expected)
 
 
+def test_a_job_with_an_interval_keeps_taking_new_files(spark, tmp_path):
+    job = FeedFreshness(Home(spark, str(tmp_path / "home")))
+    add_file(tmp_path, "daily_readings", [daily(-1, "a", 1.0)])
+    query = job.start(stream_table(spark, str(tmp_path), "daily_readings"), "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        late = daily(63, "a", 1.0, market_date=DAY - timedelta(4))
+        add_file(tmp_path, "daily_readings", [daily(-1, "a", 1.0), late])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.days()) == [(1, MORNING.date(), 2, 1, 5, DAY)]
+
+
 def test_error_monitor(spark, rough_dir, archive, tmp_path):
     job = ErrorMonitor(Home(spark, str(tmp_path)), archive)
     Feed(spark, tmp_path, job, "prediction_log").deliver_shuffled(rough_dir)

@@ -42,12 +42,14 @@ def test_boosting_equals_the_plain_algorithm(rows, depth):
     assert trees.predict(json.loads(json.dumps(model)), values) == pytest.approx(expected)
 
 
-def test_models_grown_in_step_equal_those_grown_alone(rows):
+@pytest.mark.parametrize("room", [1, 10_000])
+def test_models_grown_in_step_equal_those_grown_alone(rows, room, monkeypatch):
+    monkeypatch.setattr(trees, "_MAX_RESIDUALS", room)
     values, label = rows
     values[::9, 1] = np.nan
     settings = [asdict(Setting(12, 4, rate, share, 0.7)) for rate, share in [(0.1, 0.7), (0.5, 1)]]
     curves = trees.validation_curves(values, label, 400, settings, seed=5)
-    for setting, curve in zip(settings, curves.T):
+    for setting, curve in zip(settings, curves):
         for count in (3, 12):
             model = trees.fit(values[:400], label[:400], setting | {"n_estimators": count}, seed=5)
             errors = trees.predict(model, values[400:]) - label[400:]

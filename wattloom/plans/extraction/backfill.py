@@ -96,7 +96,7 @@ def backfill(
     period: Period,
     home: Home,
     datasets: Sequence[str] | None = None,
-    months_per_step: int = 12,
+    months_per_step: int = 1,
 ) -> DataFrame:
     """Land the history of `datasets` (by default all that the catalog names) for every grid.
 
@@ -114,7 +114,7 @@ def backfill(
     for step in period.steps("start_date", months_per_step):
         calls = plan.where(step).select(*CALL_KEY)
         if chunks.exists():
-            calls = calls.join(chunks.read(), call_key, "left_anti")
+            calls = calls.join(chunks.read().where(step), call_key, "left_anti")
         chunks.append(latest(summarize(source(calls)), CALL_KEY, ["response_id"]))
 
     answered = chunks.read()

@@ -147,4 +147,6 @@ def backfill_metric_series(
 ) -> DataFrame:
     """Land every series that the catalog names from the recorded responses, month by month."""
     responses, catalog = read_tables(spark, data_dir, "api_responses", "metric_catalog")
-    return backfill(recorded(responses), catalog, responses, period, Home(spark, home_dir))
+    home = Home(spark, home_dir)
+    # Recorded responses are cheap to read again, so progress is saved by the year.
+    return backfill(recorded(responses), catalog, responses, period, home, months_per_step=12)
