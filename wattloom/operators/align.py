@@ -8,6 +8,16 @@ from wattloom.functions.sql import literal, named, one_of
 from wattloom.schema import ENTITY_DAY, HOURS_PER_DAY, READING_VERSION
 
 
+def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return the distinct keys, as the other side of a join in which a key may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. A plain `distinct`
+    would share its shuffle with the join; grouping by a hash as well keeps the two apart.
+    """
+    hashed = rows.selectExpr(f"xxhash64({', '.join(keys)}) AS key_hash", *keys)
+    return hashed.distinct().drop("key_hash")
+
+
 def outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join two series on their keys, keeping rows that only one side has.
 
@@ -18,7 +28,7 @@ def outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     on = list(keys)
     joined = left.join(right, on)
     for own, other in ((left, right), (right, left)):
-        lone = own.join(other.select(*on).distinct(), on, "left_anti")
+        lone = own.join(distinct_keys(other, on), on, "left_anti")
         joined = joined.unionByName(lone, allowMissingColumns=True)
     return joined
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.sql import array_of, named
 from wattloom.operators.running import running_total
+from wattloom.session import written_out
 
 
 def nearest_rank(percent: int, count: str) -> str:
@@ -76,7 +77,7 @@ def exact_quantiles(
         )
     )
     candidates = (
-        rows.join(F.broadcast(wanted) if fixed_keys else wanted, list(keys))
+        rows.join(F.broadcast(wanted) if fixed_keys else written_out(wanted), list(keys))
         .selectExpr(*wanted.columns, f"explode({values}) AS value")
         .where("value BETWEEN low AND high")
         .selectExpr("*", f"{bin_no} AS bin")

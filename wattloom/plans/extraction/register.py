@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wattloom.functions.sql import constant
+from wattloom.operators.align import distinct_keys
 from wattloom.operators.versions import latest
 from wattloom.plans.extraction.landing import LIST_KEY
 from wattloom.sources.responses import answers, typed_records
@@ -35,7 +36,7 @@ def register_changes(responses: DataFrame, entities: DataFrame) -> DataFrame:
         "struct(entity_kind, record_no) AS place",
     )
     listed = latest(records.dropna(subset=_ENTITY), _ENTITY, ["place"])
-    covered = listed.select("grid_id", "entity_kind").distinct()
+    covered = distinct_keys(listed, ["grid_id", "entity_kind"])
     registered = entities.join(covered, covered.columns, "left_semi").selectExpr(
         *_ENTITY, "entity_name AS registered_name", "owner_code AS registered_owner", "1 AS known"
     )

@@ -9,7 +9,7 @@ from wattloom.operators.quantiles import exact_quantiles, small_group_quantiles
 from wattloom.operators.running import MAX_GROUP_ROWS, has_large_group, running_total
 from wattloom.operators.versions import current_readings
 from wattloom.schema import GRID_DAY, READING_KEY, READING_VERSION, SERIES
-from wattloom.session import checkpointed
+from wattloom.session import checkpointed, written_out
 
 # Quantity -> the dataset of its plants or companies, and that of the whole grid.
 RECONCILED = {
@@ -28,7 +28,7 @@ def restatements(hourly: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Dat
     key = list(READING_KEY)
     # A clash of hashes only lets in a reading with one version, which gives no row.
     hourly = hourly.selectExpr("*", f"xxhash64({', '.join(key)}) AS key_hash")
-    corrected = (
+    corrected = written_out(
         hourly.groupBy("key_hash")
         .agg(*named(is_corrected="min(reading_id) < max(reading_id)"))
         .where("is_corrected")
@@ -85,7 +85,7 @@ def outliers(
     """
     current = current_readings(hourly, hours=hour_values())
     if has_large_group(hourly, SERIES, max_group_rows):
-        limits = exact_quantiles(current, SERIES, "hours", [95], bin_width=0.05)
+        limits = written_out(exact_quantiles(current, SERIES, "hours", [95], bin_width=0.05))
     else:
         # One shuffle then serves both the aggregate and the join.
         current = current.select(*READING_KEY, "hours").repartition(*SERIES)

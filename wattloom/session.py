@@ -74,7 +74,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def written_out(rows: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet, whose true size Spark knows when it plans a join.
 
-    A checkpoint keeps the estimate of its plan, which after an aggregate is far too high.
+    A checkpoint keeps its plan's estimate, which after an aggregate is far too high, and its
+    partitioning, which would keep Spark from splitting the join's hot keys.
     """
     path = f"{shared_folder(rows.sparkSession)}/wattloom/interim/{uuid.uuid4().hex}"
     rows.write.parquet(path)
