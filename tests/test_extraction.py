@@ -172,6 +172,24 @@ def test_the_live_service_retries_within_bounds_and_records_every_attempt(spark,
     assert tuples(answers(service.log.read()), "grid_id") == [(1,), (2,)]
 
 
+def test_a_second_live_backfill_asks_only_for_what_failed(spark, tmp_path):
+    def transport_failing_on(bad_day: str):
+        def transport(_grid_id, _endpoint, payload):
+            item = {"Date": payload["StartDate"], "DailyEntities": [{"Code": "S", "Value": 1}]}
+            return 500 if payload["StartDate"] == bad_day else 200, json.dumps({"Items": [item]})
+
+        return transport
+
+    home, grids = Home(spark, str(tmp_path)), spark.sql("SELECT 1L AS grid_id")
+    job = (builtin_catalog(spark), grids, Period(2024, 2024, 1), home, ["precio_escasez"])
+    for bad_day, n_unanswered, n_attempts in [("2024-01-31", 1, 4), ("none", 0, 5)]:
+        service = LiveService(transport_failing_on(bad_day), home.responses, NO_PAUSE, 2)
+        assert backfill(service, *job).first().n_unanswered == n_unanswered
+        assert home.responses.read().count() == n_attempts
+    days = [line["Date"] for line in landed(home.landing, "precio_escasez")]
+    assert days == ["2024-01-01", "2024-01-31"]
+
+
 def test_a_live_fetch_makes_each_planned_call_and_list_call(spark, tmp_path):
     request = {"grid_id": 1, "metric_id": "Gene", "variant_pos": 1, "start_date": DAY}
     requests = [request | {"request_id": n, "end_date": date(2024, 1, 31)} for n in (1, 2)]

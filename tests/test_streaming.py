@@ -29,6 +29,7 @@ from wattloom.plans.scoring.queries import validate_scoring_records
 from wattloom.plans.scoring.records import check_records
 from wattloom.schema import PREDICTION
 from wattloom.sources.inputs import read_table, stream_table
+from wattloom.sources.stored import StoredTable
 from wattloom.streaming.ingest import ResponseIngest
 from wattloom.streaming.queries import stream_score_requests
 from wattloom.streaming.readings import DailyTotals, FeedFreshness, ScarcityAlerts
@@ -50,23 +51,29 @@ class Feed:
         streams = (stream_table(self.spark, str(self.folder), name) for name in self.tables)
         self.job.start(*streams).awaitTermination()
 
-    def deliver(self, *files, stop_once: bool = False) -> None:
+    def deliver(self, *files, with_stops: bool = False) -> None:
         for name, rows in zip(self.tables, files):
             add_file(self.folder, name, rows)
-        if stop_once:
-            apply_batch = self.job.apply
+        if with_stops:
+            # First between two tables of the batch, then before Spark learns that it is done.
+            self._stop_after(StoredTable, "_commit")
+            self._stop_after(self.job, "apply")
+        self._catch_up()
+
+    def _stop_after(self, owner, method: str) -> None:
+        original = getattr(owner, method)
 
-            def stop_before_the_batch_is_committed(*batch):
-                apply_batch(*batch)
-                raise InterruptedError
+        def then_stop(*args):
+            original(*args)
+            raise InterruptedError
 
-            with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(self.job, "apply", stop_before_the_batch_is_committed)
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(owner, method, then_stop)
+            with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 self._catch_up()
-        self._catch_up()
 
     def deliver_shuffled(self, data_dir: str) -> None:
-        """Deliver the tables in two random halves, and stop once during the second."""
+        """Deliver the tables in two random halves, and stop twice during the second."""
         halves = []
         for name in self.tables:
             rows = pq.read_table(f"{data_dir}/{name}.parquet")
@@ -74,7 +81,7 @@ class Feed:
             halves.append([rows.take(order[::2]), rows.take(order[1::2])])
         first, second = zip(*halves)
         self.deliver(*first)
-        self.deliver(*second, stop_once=True)
+        self.deliver(*second, with_stops=True)
 
 
 def test_daily_totals(spark, rough_dir, tmp_path):
@@ -119,7 +126,7 @@ def test_an_alert_is_raised_changed_and_withdrawn(spark, tmp_path):
 
     feed.deliver([hourly(5, datasets.SPOT_PRICE, [10, None, 30, 20])], [])
     assert tuples(job.alerts.read()) == []
-    feed.deliver([], [daily(1, datasets.SCARCITY_PRICE, 10.0)], stop_once=True)
+    feed.deliver([], [daily(1, datasets.SCARCITY_PRICE, 10.0)], with_stops=True)
     assert tuples(job.alerts.read()) == [(1, DAY, 10, 2, 3, 30)]
     feed.deliver([hourly(4, datasets.SPOT_PRICE, [99])], [daily(2, datasets.SCARCITY_PRICE, 25.0)])
     assert tuples(job.alerts.read()) == [(1, DAY, 25, 1, 3, 30)]
@@ -139,7 +146,7 @@ def test_only_a_newer_usable_answer_replaces_a_calls_records(spark, tmp_path):
 
     feed.deliver([answer(2, 1, 1), answer(20, 7, grid_id=2), answer(30, 8, grid_id=3)])
     newer = [answer(3, 2), answer(4, 9, http_status=500), answer(31, grid_id=3)]
-    feed.deliver(newer, stop_once=True)
+    feed.deliver(newer, with_stops=True)
     assert stored() == [(1, 2), (2, 7)]
     feed.deliver([answer(1, 5), answer(29, 5, grid_id=3)])
     assert stored() == [(1, 2), (2, 7)]
