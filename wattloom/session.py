@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
+from pathlib import Path
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkContext, inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -65,6 +68,30 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@lru_cache(maxsize=1)
+def ship_package(context: SparkContext) -> tempfile.TemporaryDirectory:
+    """Send this library's code to the executors, once per application.
+
+    Spark serves the archive from this process; the cache keeps it for as long as it may be asked.
+    """
+    package = Path(__file__).resolve().parent
+    folder = tempfile.TemporaryDirectory(prefix="wattloom-code-")
+    path = Path(folder.name, f"{Path(folder.name).name}.zip")
+    with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(path))
+    return folder
+
+
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect a small description whose size the data decides, or refuse if it is not small."""
+    found = rows.limit(limit + 1).collect()
+    if len(found) > limit:
+        raise ValueError(f"there are more than {limit} {what}")
+    return found
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
