@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.llm.words import SPACE
 from wattloom.session import shared_folder
 
+MAX_BROADCAST_ROWS = 1_000_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -46,6 +47,11 @@ def stored(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).table(rows)
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if its count allows; else it is shuffled."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def text_or_empty() -> Column:
     """The `text` column, with null read as the empty text."""
     return F.coalesce("text", F.lit(""))

@@ -14,12 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.frames import document_key, stored, text_or_empty
+from wattloom.llm.frames import broadcast_if_few, document_key, stored, text_or_empty
 from wattloom.llm.license_notices import NOTICES
 from wattloom.sources.inputs import small_table
 
 SHINGLE_WORDS = 3
-MAX_BROADCAST_ROWS = 1_000_000
 MAX_TEMPLATE_CHARACTERS = 2_000_000
 
 
@@ -97,11 +96,6 @@ def _band_keys(
     )
 
 
-def _broadcast_if_few(rows: DataFrame) -> DataFrame:
-    rows = stored(rows)
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
-
-
 def scan_licenses(
     docs: DataFrame,
     notices: Mapping[str, Sequence[str]] = NOTICES,
@@ -140,14 +134,14 @@ def scan_licenses(
     windows = texts.select("key", _words(F.col("text")).alias("words"))
     retrieved = (
         _band_keys(windows, "key", banding.stride, banding, n_bands)
-        .join(_broadcast_if_few(index), "band_key")
+        .join(broadcast_if_few(stored(index)), "band_key")
         .groupBy("key")
         .agg(F.collect_set("number").alias("numbers"))
     )
 
     containment = F.size(F.array_intersect("found", "wanted")) / F.size("wanted")
     return (
-        texts.join(_broadcast_if_few(retrieved), "key")
+        texts.join(broadcast_if_few(stored(retrieved)), "key")
         .withColumn("words", _words(F.col("text")))
         .select("key", "numbers", _shingles("words").alias("found"))
         .select("key", "found", F.explode("numbers").alias("number"))

@@ -1,43 +1,24 @@
 """Running Python on Arrow batches within a fixed amount of memory."""
 
-import tempfile
-import zipfile
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
 from itertools import groupby, islice, pairwise
 from operator import attrgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from wattloom.session import ship_package
+
 SLICE_BYTES = 1 << 20
 _OUTPUT_ROWS = 4096
 
 
-@lru_cache(maxsize=1)
-def _ship_package(context: SparkContext) -> tempfile.TemporaryDirectory:
-    """Send the library's code to the executors, once per application.
-
-    Spark serves the archive from this process; the cache keeps it for as long as it may be asked.
-    """
-    package = Path(__file__).resolve().parents[1]
-    folder = tempfile.TemporaryDirectory(prefix="wattloom-code-")
-    path = Path(folder.name, f"{Path(folder.name).name}.zip")
-    with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    context.addPyFile(str(path))
-    return folder
-
-
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     """Cut a batch into runs of whole texts of about `max_bytes`, or one longer text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -49,7 +30,7 @@ def text_udf(
     function: Callable[..., Iterable], returns: str, max_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """Make a column function of one that takes Arrow arrays, texts first, and gives a value a row."""
-    _ship_package(SparkSession.active().sparkContext)
+    ship_package(SparkSession.active().sparkContext)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -68,7 +49,7 @@ def map_texts(
     max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Turn each slice of rows with a `text` into any number of rows, given as columns by name."""
-    _ship_package(rows.sparkSession.sparkContext)
+    ship_package(rows.sparkSession.sparkContext)
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
     def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +81,7 @@ def map_groups(
     because adaptive execution would merge partitions that are few bytes but much work.
     """
     spark, names = rows.sparkSession, rows.columns
-    _ship_package(spark.sparkContext)
+    ship_package(spark.sparkContext)
     result_type = to_arrow_type(StructType.fromDDL(returns))
 
     def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,6 +103,6 @@ def map_tables(
 ) -> DataFrame:
     """Call `function` with each group as one Arrow table; the caller bounds the groups."""
     spark = rows.sparkSession
-    _ship_package(spark.sparkContext)
+    ship_package(spark.sparkContext)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, key).groupBy(key).applyInArrow(function, returns)
