@@ -7,7 +7,7 @@ tell a quoted "User:" from a real one. The turns are then rendered in one canoni
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -41,10 +41,12 @@ class _Line(NamedTuple):
 
 def _read_lines(text: str | None) -> Iterator[_Line]:
     """Yield each line with what is left of it without its marker, and its features."""
-    fenced, before = False, ""
-    for line in text.split("\n") if text and not text.isspace() else ():
-        line = line.removesuffix("\r")
-        marker = _MARKER.match(line)
+    lines = text.split("\n") if text and not text.isspace() else []
+    lines = [line.removesuffix("\r") for line in lines]
+    markers = [_MARKER.match(line) for line in lines]
+    names = [marker[marker.lastindex].lower() if marker else "" for marker in markers]
+    uses, fenced, before = Counter(filter(None, names)), False, ""
+    for line, marker, name in zip(lines, markers, names):
         content = line[marker.end() :] if marker else line
         ending = content.rstrip()[-1:]
         setting = "code" if fenced else "announced" if before == ":" else "text" if before else "gap"
@@ -52,7 +54,8 @@ def _read_lines(text: str | None) -> Iterator[_Line]:
             line,
             content,
             {
-                "marker": marker[marker.lastindex].lower() if marker else "",
+                "marker": name,
+                "recurs": str(uses[name] > 1),
                 "setting": setting,
                 "length": str(min(len(content).bit_length(), 12)),
                 "ending": ending if ending in ".?!:" else "word",
