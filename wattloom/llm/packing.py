@@ -86,6 +86,18 @@ def place_by_sum_of_squares(lengths: Iterable[int], window: int) -> Iterator[tup
         yield number, level
 
 
+def _placed(lengths: np.ndarray, window: int) -> np.ndarray:
+    """Place pieces in turn. Those of the windows left open get a second turn, longest first."""
+    places = np.array(list(place_by_sum_of_squares(lengths.tolist(), window)))
+    is_open = np.bincount(places[:, 0], lengths) < window
+    left = np.flatnonzero(is_open[places[:, 0]])
+    left = left[np.argsort(-lengths[left], kind="stable")]
+    again = list(place_by_sum_of_squares(lengths[left].tolist(), window))
+    if len({number for number, _ in again}) < is_open.sum():
+        places[left] = np.array(again) + (len(is_open), 0)
+    return places
+
+
 def pack_pieces(pieces: DataFrame, n_shards: int, window: int = WINDOW, seed: int = 0) -> DataFrame:
     """Add `sequence_id` and `offset` to rows that have a `length`, replacing any such columns.
 
@@ -95,7 +107,7 @@ def pack_pieces(pieces: DataFrame, n_shards: int, window: int = WINDOW, seed: in
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
-        places = np.array(list(place_by_sum_of_squares(shard["length"].to_pylist(), window)))
+        places = _placed(shard["length"].to_numpy(), window)
         sequence_ids = places[:, 0] * n_shards + shard["shard"][0].as_py()
         return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": places[:, 1]})
 
