@@ -188,6 +188,15 @@ class _Search:
         texts = self._docs.select(document_key().alias("key"), F.expr("binary(text) AS text"))
         return texts.join(rows.select("key").distinct(), "key").distinct()
 
+    def links_of_reused_ids(self) -> DataFrame:
+        """Link each id that has several different texts to the classes of them all."""
+        differ = F.min("key.version") != F.max("key.version")
+        reused = self._signed.groupBy(F.col("key.id").alias("doc_id")).agg(differ.alias("differ"))
+        reused = self._scratch.table(reused.where("differ"))
+        links = self.membership().join(reused, "doc_id").where("doc_id > class_id")
+        links = links.selectExpr("doc_id AS high", "class_id AS low")
+        return links.limit(0) if reused.isEmpty() else links
+
     def membership(self) -> DataFrame:
         """Return every row's `doc_id`, `n_shingles` and the `class_id` of its set."""
         classes = self._representatives.selectExpr("digest", "key.id AS first_id")
@@ -231,7 +240,8 @@ def near_duplicate_groups(
         crowded = search.members.where("n_blocks > 1")
         near = scratch.table(_survivors(_within_blocks(search.members), similarity.min_percent))
         texts = scratch.table(search.texts_of(near.select("key").union(crowded.select("key"))))
-        components = connected_components(_verified(near, texts, similarity, True), scratch)
+        links = _verified(near, texts, similarity, True).select("high", "low")
+        components = connected_components(links.union(search.links_of_reused_ids()), scratch)
 
         if search.has_large_cells:
             crowded = scratch.table(_labelled(crowded, "key.id", components))
