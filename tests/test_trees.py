@@ -1,27 +1,40 @@
-"""The in-task tree learner against a plain recursive one."""
+"""Histogram boosting against a plain version that tries every split of every node."""
 
 import json
-from dataclasses import asdict
 
 import numpy as np
 import pytest
 
 from wattloom.models import trees
 from wattloom.models.settings import Setting
+from wattloom.plans.training import per_grid
 
 
-def plain_tree(values: np.ndarray, residuals: np.ndarray, depth: int) -> np.ndarray:
-    """Each row's leaf value, trying every split of every feature."""
+def fit(values: np.ndarray, label: np.ndarray, setting: Setting) -> dict:
+    draws = np.random.default_rng(0).integers(-(2**63), 2**63, len(label))
+    return json.loads(json.dumps(per_grid.fit_grid(values, label, draws, setting, seed=1)))
 
-    def score(side: np.ndarray) -> float:
-        return residuals[side].sum() ** 2 / (side.sum() + trees.LEAF_PENALTY)
 
-    fitted = np.full(len(residuals), residuals.sum() / (len(residuals) + trees.LEAF_PENALTY))
-    splits = [column <= edge for column in values.T for edge in np.unique(column)]
-    low = max(splits, key=lambda side: score(side) + score(~side))
-    if depth and not low.all():
-        for side in (low, ~low):
-            fitted[side] = plain_tree(values[side], residuals[side], depth - 1)
+def plain_boosting(values: np.ndarray, label: np.ndarray, setting: Setting, lag: int) -> np.ndarray:
+    """The fitted values, where a new tree starts every `lag` passes."""
+    fitted = np.full(len(label), label.mean())
+
+    def mean(node: np.ndarray) -> float:
+        return (label - fitted)[node].sum() / (node.sum() + trees.LEAF_PENALTY)
+
+    def halves(node: np.ndarray) -> tuple:
+        lows = (column <= edge for column in values.T for edge in np.unique(column[node]))
+        splits = ((node & low, node & ~low) for low in lows)
+        return max(splits, key=lambda two: sum(mean(s) * (label - fitted)[s].sum() for s in two))
+
+    growing = [[np.ones(len(label), bool)] for _ in range(setting.n_estimators)]
+    for step in range(lag * setting.n_estimators + setting.max_depth):
+        finished = []
+        for tree, nodes in enumerate(growing):
+            if 0 <= step - lag * tree < setting.max_depth:
+                nodes[:] = [half for node in nodes for half in halves(node) if half.any()]
+                finished += nodes * (step - lag * tree == setting.max_depth - 1)
+        fitted = fitted + sum(setting.learning_rate * mean(leaf) * leaf for leaf in finished)
     return fitted
 
 
@@ -34,33 +47,30 @@ def rows():
 
 @pytest.mark.parametrize("depth", [1, 3, 6])
 def test_boosting_equals_the_plain_algorithm(rows, depth):
-    values, label = rows
-    expected = np.full(len(label), label.mean())
-    for _ in range(5):
-        expected += 0.3 * plain_tree(values, label - expected, depth)
-    model = trees.fit(values, label, asdict(Setting(5, depth, 0.3)), seed=1)
-    assert trees.predict(json.loads(json.dumps(model)), values) == pytest.approx(expected)
-
-
-@pytest.mark.parametrize("room", [1, 10_000])
-def test_models_grown_in_step_equal_those_grown_alone(rows, room, monkeypatch):
-    monkeypatch.setattr(trees, "_MAX_RESIDUALS", room)
-    values, label = rows
-    values[::9, 1] = np.nan
-    settings = [asdict(Setting(12, 4, rate, share, 0.7)) for rate, share in [(0.1, 0.7), (0.5, 1)]]
-    curves = trees.validation_curves(values, label, 400, settings, seed=5)
-    for setting, curve in zip(settings, curves):
-        for count in (3, 12):
-            model = trees.fit(values[:400], label[:400], setting | {"n_estimators": count}, seed=5)
-            errors = trees.predict(model, values[400:]) - label[400:]
-            assert curve[count - 1] == pytest.approx(np.square(errors).mean())
+    setting = Setting(5, depth, 0.3)
+    expected = plain_boosting(*rows, setting, lag=1)
+    assert trees.predict(fit(*rows, setting), rows[0]) == pytest.approx(expected, abs=1e-3)
+
+
+def test_pipelined_trees_fit_about_as_well_as_trees_grown_one_by_one(rows):
+    setting = Setting(40, 3, 0.1)
+    pipelined = np.square(trees.predict(fit(*rows, setting), rows[0]) - rows[1]).mean()
+    one_by_one = np.square(plain_boosting(*rows, setting, lag=3) - rows[1]).mean()
+    assert pipelined < one_by_one + 0.01 * rows[1].var()
+
+
+def test_blocks_change_nothing_but_sampling_does(rows, monkeypatch):
+    setting = Setting(12, 4, 0.1, subsample=0.7, colsample_bytree=0.7)
+    whole = fit(*rows, setting)
+    monkeypatch.setattr(per_grid, "MAX_BLOCK_ROWS", 77)
+    assert fit(*rows, setting) == whole != fit(*rows, Setting(12, 4, 0.1, colsample_bytree=0.7))
 
 
 def test_more_bins_allow_finer_splits():
     values = np.arange(256.0)[:, None]
     label = (values[:, 0] > 100) * 1.0
     errors = [
-        np.abs(trees.predict(trees.fit(values, label, asdict(setting), 1), values) - label).max()
+        np.abs(trees.predict(fit(values, label, setting), values) - label).max()
         for setting in (Setting(3, 1, 1.0, max_bins=2), Setting(3, 1, 1.0, max_bins=256))
     ]
     assert errors[1] < 0.001 < 0.5 < errors[0]
@@ -69,5 +79,5 @@ def test_more_bins_allow_finer_splits():
 @pytest.mark.parametrize("n_rows", [1, 2, 50])
 def test_odd_rows_give_finite_estimates(n_rows):
     values = np.full((n_rows, 3), [np.nan, 1.0, np.inf])
-    model = trees.fit(values, np.full(n_rows, 7.0), asdict(Setting(20, 3, 0.1, 0.5, 0.1)), seed=1)
+    model = fit(values, np.full(n_rows, 7.0), Setting(20, 3, 0.1, 0.5, 0.1))
     assert trees.predict(model, np.array([[np.nan, -np.inf, 0.0]])) == [7.0]

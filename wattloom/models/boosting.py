@@ -18,8 +18,7 @@ from wattloom.session import checkpointed, shared_folder
 
 ESTIMATE = "estimate"
 _VECTOR = "feature_vector"
-_FEWEST_TASK_ROWS = 10_000
-_MOST_TASK_ROWS = 500_000
+_TASK_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -93,8 +92,7 @@ def fit(rows: DataFrame, setting: Setting, problem: Problem = SPOT_PRICE_PROBLEM
     )
 
     # MLlib samples by partition. A layout that depends on the keys alone makes fits repeatable.
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _FEWEST_TASK_ROWS))
-    n_tasks = max(2, busy_cores, math.ceil(n_rows / _MOST_TASK_ROWS))
+    n_tasks = max(2, math.ceil(n_rows / _TASK_ROWS))
     laid_out = rows.repartition(n_tasks, *problem.keys).sortWithinPartitions(*problem.keys)
     # With a checkpoint folder in place, MLlib cuts its lineage every ten trees.
     shared_folder(spark)

@@ -1,78 +1,108 @@
 """A separate price model for every grid.
 
-Grids are many, and with one row per day nearly all are small, so each is fitted inside one task and
-all of them at once. A grid with more rows than a task should hold is fitted by MLlib instead.
+Grids are many, and the calendar bounds each to one row per day, so all are fitted at once and each
+within one task. The passes are those of the pooled search; they just need no shuffle between them.
 """
 
 import json
 import math
 import uuid
-from dataclasses import asdict
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from wattloom.functions.metrics import mse
 from wattloom.functions.sql import constant, literal
 from wattloom.home import Home
-from wattloom.models import trees
-from wattloom.models.boosting import evaluate, fit, hold_out, labelled
+from wattloom.models.boosting import labelled
 from wattloom.models.ensemble import ensemble_model
 from wattloom.models.registry import EXPERIMENT, logged_params, utc_now
-from wattloom.models.search import MAX_TASK_ROWS
+from wattloom.models.search import examples
 from wattloom.models.settings import SPOT_PRICE_PROBLEM, Problem, Setting
-from wattloom.operators.sampling import exact_share, random_draw
+from wattloom.models.trees import MAX_BLOCK_ROWS, Block, Bundle, Encoding, predict
+from wattloom.operators.sampling import holdout_size, random_draw
 from wattloom.schema import RUN_PARAMS
-from wattloom.sources.inputs import small_table
+from wattloom.session import ship_package
 
 GRID_SETTING = Setting(n_estimators=60, max_depth=4, learning_rate=0.1)
 MIN_ROWS = 50
 
 _EXPERIMENT_PREFIX = f"{EXPERIMENT}_grid_"
 _MODEL_TABLE = "grid_models"
+_TASK_ROWS = 100_000
 _REPORT_SCHEMA = "grid_id bigint, n_train bigint, n_test bigint, mse double, baseline_mse double"
 
 
-def _fit_small_grids(rows: DataFrame, setting: Setting, problem: Problem) -> DataFrame:
-    features, label, seed = list(problem.features), problem.label, problem.seed
-    fields, test_share = asdict(setting), exact_share(problem.test_share)
-
+def fit_grid(
+    values: np.ndarray, labels: np.ndarray, draws: np.ndarray, setting: Setting, seed: int
+) -> dict:
+    """Run all passes over one grid's training rows, and return the model's document."""
+    encoding = Encoding.of(values, labels, np.ptp(labels), setting.max_bins)
+    bundle = Bundle((setting,), encoding, len(labels), seed)
+    columns = values, labels, draws, np.zeros(len(labels), bool)
+    blocks = [
+        Block.of(bundle, *(column[at : at + MAX_BLOCK_ROWS] for column in columns))
+        for at in range(0, len(labels), MAX_BLOCK_ROWS)
+    ]
+    trees = [[] for _ in range(setting.n_estimators)]
+    for step in range(bundle.n_steps()):
+        for tree in bundle.growing(step):
+            totals = reduce(add, (block.totals(bundle, step, tree) for block in blocks))
+            trees[tree].append(bundle.split(step, tree, totals))
+        newest = {tree: trees[tree][-1] for tree in bundle.growing(step)}
+        blocks = [block.advanced(newest) for block in blocks]
+    return bundle.document(0, trees)
+
+
+def _fit_grids(rows: DataFrame, setting: Setting, problem: Problem) -> DataFrame:
     def train(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values(["draw", "market_date"])
-        values, prices = days[features].to_numpy(np.float64), days[label].to_numpy(np.float64)
-        n_test = math.ceil(test_share * len(days))
+        days = days.sort_values(["split_draw", "draw"])
+        values = np.stack(days["features"]).astype(float)
+        prices, draws = days["label"].to_numpy(), days["draw"].to_numpy()
+        n_test = holdout_size(len(days), problem.test_share)
         outcome = [None] * 4
         if len(days) >= MIN_ROWS:
-            model = trees.fit(values[n_test:], prices[n_test:], fields, seed)
+            training = values[n_test:], prices[n_test:], draws[n_test:]
+            model = fit_grid(*training, setting, problem.seed)
             outcome = [
-                np.square(trees.predict(model, values[:n_test]) - prices[:n_test]).mean(),
+                np.square(predict(model, values[:n_test]) - prices[:n_test]).mean(),
                 np.square(model["base"] - prices[:n_test]).mean(),
                 prices[:n_test].var(),
                 json.dumps(model),
             ]
         return pd.DataFrame([[days["grid_id"].iloc[0], len(days) - n_test, n_test, *outcome]])
 
+    context = rows.sparkSession.sparkContext
+    ship_package(context)
     # Few bytes are much work here, so the number of tasks is not left to their size.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, math.ceil(rows.count() / MAX_TASK_ROWS))
-    draw = random_draw(problem.keys, seed, "split")
+    n_tasks = max(context.defaultParallelism, math.ceil(rows.count() / _TASK_ROWS))
+    split_draw = f"{random_draw(problem.keys, problem.seed, 'split')} AS split_draw"
     return (
-        rows.selectExpr(*problem.keys, *features, label, f"{draw} AS draw")
+        examples(rows, problem, "grid_id", split_draw)
         .repartition(n_tasks, "grid_id")
         .groupBy("grid_id")
         .applyInPandas(train, f"{_REPORT_SCHEMA}, test_variance double, document string")
     )
 
 
-def _train_small_grids(
-    rows: DataFrame, home: Home, setting: Setting, problem: Problem
+def train_per_grid(
+    table: DataFrame,
+    home: Home,
+    setting: Setting = GRID_SETTING,
+    problem: Problem = SPOT_PRICE_PROBLEM,
 ) -> DataFrame:
-    """Models are saved as the rows of one table: a folder for each would be millions of files."""
+    """Split, fit and evaluate within each grid that has `MIN_ROWS` labelled rows.
+
+    Each model is logged as a run of the experiment `spot_price_grid_<id>`, and saved as a row of
+    one table: a folder for each would be millions of files. `baseline_mse` is the error of always
+    answering the grid's mean training price.
+    """
     models, started_at = home.table(_MODEL_TABLE), utc_now()
     saved = models.append(
-        _fit_small_grids(rows, setting, problem).selectExpr(
+        _fit_grids(labelled(table, problem), setting, problem).selectExpr(
             "*",
             f"md5(concat('{uuid.uuid4().hex}', grid_id)) AS run_id",
             f"{constant(list(problem.features), 'array<string>')} AS features",
@@ -92,41 +122,7 @@ def _train_small_grids(
             f"{literal(models.path)} AS model_path",
         )
     )
-    return saved.drop("test_variance", "document", "run_id", "features")
-
-
-def _train_large_grid(
-    rows: DataFrame, grid_id: int, home: Home, setting: Setting, problem: Problem
-) -> dict:
-    started_at = utc_now()
-    split = hold_out(rows.where(rows.grid_id == grid_id), problem)
-    model = fit(split.train, setting, problem)
-    metrics = evaluate(model, split.test, problem.label)
-    home.registry.log_run(model, setting, metrics, started_at, f"{_EXPERIMENT_PREFIX}{grid_id}")
-    (mean,) = split.train.selectExpr(f"avg({problem.label})").first()
-    (baseline_mse,) = split.test.selectExpr(mse(problem.label, f"{mean!r}D")).first()
-    sizes = {"n_train": split.n_train, "n_test": split.n_test}
-    return {"grid_id": grid_id, **sizes, "mse": metrics["mse"], "baseline_mse": baseline_mse}
-
-
-def train_per_grid(
-    table: DataFrame,
-    home: Home,
-    setting: Setting = GRID_SETTING,
-    problem: Problem = SPOT_PRICE_PROBLEM,
-    max_task_rows: int = MAX_TASK_ROWS,
-) -> DataFrame:
-    """Split, fit and evaluate within each grid that has `MIN_ROWS` labelled rows.
-
-    Each model is saved, and logged as a run of the experiment `spot_price_grid_<id>`.
-    `baseline_mse` is the error of always answering the grid's mean training price.
-    """
-    rows = labelled(table, problem)
-    too_large = rows.groupBy("grid_id").count().where(f"count > {max_task_rows}")
-    large = [row.grid_id for row in too_large.collect()]
-    reports = [_train_large_grid(rows, grid_id, home, setting, problem) for grid_id in large]
-    small = _train_small_grids(rows.where(~rows.grid_id.isin(large)), home, setting, problem)
-    return small.unionByName(small_table(home.spark, reports, _REPORT_SCHEMA)).selectExpr(
+    return saved.selectExpr(
         "grid_id",
         "n_train",
         "n_test",
@@ -140,8 +136,5 @@ def train_per_grid(
 def load_grid_model(home: Home, grid_id: int) -> PipelineModel:
     """Load the model of a grid's best run. Raises a LookupError if it has none."""
     run = home.registry.best_run(f"{_EXPERIMENT_PREFIX}{grid_id}")
-    models = home.table(_MODEL_TABLE)
-    if run.model_path != models.path:
-        return home.registry.load(run.run_id).model
-    saved = models.read().where(f"run_id = {literal(run.run_id)}").first()
+    saved = home.table(_MODEL_TABLE).read().where(f"run_id = {literal(run.run_id)}").first()
     return ensemble_model(saved.document, saved.features)
