@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.rough_data import write_rough_copy
+from tests.support import add_file, tuples
 from wattloom.home import Home
 from wattloom.models.settings import Setting
 from wattloom.plans.training.train import fit_for_serving
@@ -28,14 +29,33 @@ def spark(tmp_path_factory):
     )
 
 
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
+@pytest.fixture
+def on_rows(spark, tmp_path_factory):
+    """Run a query on a data folder of the given rows, and return its rows as sorted tuples."""
+
+    def run(query, **tables: list[dict]) -> list[tuple]:
+        folder = tmp_path_factory.mktemp("rows")
+        for name, rows in tables.items():
+            add_file(folder, name, rows)
+        return tuples(query(spark, str(folder)))
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -46,6 +46,11 @@ def daily(reading_id: int, dataset: str, value: float | None, **others) -> dict:
     return _reading(reading_id, dataset) | {"daily_value": value} | others
 
 
+def numbered(*readings: dict) -> list[dict]:
+    """Give readings rising ids, so that a later one corrects an earlier one with its key."""
+    return [reading | {"reading_id": number} for number, reading in enumerate(readings, start=1)]
+
+
 def _reading(reading_id: int, dataset: str) -> dict:
     return {
         "reading_id": reading_id,
