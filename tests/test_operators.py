@@ -16,7 +16,7 @@ from wattloom.functions.documents import object_fields
 from wattloom.operators.align import outer_join
 from wattloom.operators.calendar import chunks_of_range, months_of_range
 from wattloom.operators.columns import columns_with_prefix, fill_zero, nan_to_null
-from wattloom.operators.flatten import column_counts, json_lines
+from wattloom.operators.flatten import column_counts, names_by, padded_lines, rendered_lines
 from wattloom.operators.quantiles import exact_quantiles, small_group_quantiles
 from wattloom.operators.running import has_large_group, running_total
 from wattloom.operators.sampling import Shuffle, exact_sample, split_and_fold, with_batches
@@ -186,7 +186,9 @@ def test_records_are_flattened_to_any_depth_and_appended_by_name(spark):
     records = _records(
         spark, deep, {"a": {"b": "first"}, "a_b": "second", 'q"': '{"x": 1}', "list": [{"x": 1}]}
     )
-    lines = [json.loads(row.line) for row in json_lines(records, ["series"], "_").collect()]
+    rendered = rendered_lines(records, ["series"], "_")
+    layouts = {"1": names_by(rendered, ["series"])[(1,)]}
+    lines = [json.loads(row.line) for row in padded_lines(rendered, "series", layouts).collect()]
     nulls = dict.fromkeys(["_".join("n" * 14), "a_b", 'q"', "list"])
     assert len(lines) == 2
     assert nulls | {"_".join("n" * 14): 7} in lines

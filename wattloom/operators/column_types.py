@@ -14,8 +14,8 @@ def profile_columns(records: DataFrame, table: str) -> DataFrame:
     `records` has the column named by `table`, and `fields`, a map of texts that is null for an
     unreadable record. A column is 'empty' without values, a 'date' or 'number' if every value is
     one, and otherwise 'text'; '' is no value. `stored_type` is the Spark type for it: numbers that
-    are all written as integers stay integers, so that long ids keep their digits. A table without
-    columns has one row whose `column_name` is null.
+    are all written as integers stay integers, so that long ids keep their digits. `is_mixed` marks
+    text with some numbers. A table without columns has one row whose `column_name` is null.
     """
     cells = records.selectExpr(
         table, "fields IS NULL AS unreadable", "posexplode_outer(fields) AS (position, name, text)"
@@ -48,4 +48,5 @@ def profile_columns(records: DataFrame, table: str) -> DataFrame:
         "n_filled",
         "CASE WHEN n_numbers = n_filled THEN total END AS total",
         f"{stored_type} AS stored_type",
+        "n_numbers > 0 AND n_numbers < n_filled AS is_mixed",
     )

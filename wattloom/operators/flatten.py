@@ -4,15 +4,18 @@ Records come as `fields`, an array of (key, variant value). Objects are expanded
 their names joined by a separator; arrays stay whole.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from wattloom.functions.documents import expand_objects, variant_as
-from wattloom.functions.sql import named
-from wattloom.session import checkpointed
+from wattloom.functions.sql import constant, named
+from wattloom.session import checkpointed, collect_at_most
 
 LEVELS_PER_PASS = 3
+# The most columns, over all datasets, that one job takes from its data.
+MAX_COLUMNS = 500_000
 
 
 def _flattened(
@@ -56,35 +59,41 @@ def column_counts(records: DataFrame, group: Sequence[str], separator: str) -> D
     )
 
 
-def json_lines(records: DataFrame, group: Sequence[str], separator: str) -> DataFrame:
-    """Render each record, which must have a field, as a `line` with all the columns of its group.
+def rendered_lines(records: DataFrame, keep: Sequence[str], separator: str) -> DataFrame:
+    """Render each record, which must have a field, as a flat JSON `line` with its field `names`.
 
-    This appends by column name: what a record lacks is written as null. Of two fields that flatten
-    to one name the first is kept, an object's own fields being in name order.
+    Of two fields that flatten to one name the first is kept, an object's own being in name order.
     """
 
     def render(flat: DataFrame) -> DataFrame:
         firsts = "transform(names, name -> fields[int(array_position(fields.key, name)) - 1].value)"
         values = f"if(size(names) = size(fields), fields.value, {firsts})"
         return flat.selectExpr("*", "array_distinct(fields.key) AS names").selectExpr(
-            *group,
+            *keep,
             "names",
             f"to_json(map_from_arrays(names, {values})) AS line",
             "array_contains(fields.nested, true) AS nested",
         )
 
-    rendered = _flattened(records, separator, render)
-    layouts = (
-        rendered.select(*group, "names")
-        .distinct()
-        .selectExpr(*group, "explode(names) AS name")
-        .groupBy(*group)
-        .agg(*named(layout="sort_array(collect_set(name))"))
-    )
-    absent = "transform(array_except(layout, names), name -> struct(name, CAST(NULL AS string)))"
+    return _flattened(records, separator, render)
+
+
+def names_by(rendered: DataFrame, group: Sequence[str]) -> dict[tuple, set[str]]:
+    """Gather the field names of each group's rendered lines, refusing more than `MAX_COLUMNS`."""
+    names = rendered.select(*group, "names").distinct().selectExpr(*group, "explode(names)")
+    found = defaultdict(set)
+    for *key, name in collect_at_most(names.distinct(), MAX_COLUMNS, "field names"):
+        found[tuple(key)].add(name)
+    return dict(found)
+
+
+def padded_lines(rendered: DataFrame, by: str, layouts: Mapping[str, Iterable[str]]) -> DataFrame:
+    """Append lines by column name: what one lacks of its group's layout is written as null."""
+    listed = {group: sorted(names) for group, names in layouts.items()}
+    layout = f"{constant(listed, 'map<string, array<string>>')}[string({by})]"
+    absent = f"transform(array_except({layout}, names), name -> struct(name, string(NULL)))"
     nulls = f"to_json(map_from_entries({absent}))"
     padded = f"left(line, length(line) - 1) || ',' || substr({nulls}, 2)"
-    # `layouts` holds one schema per group, whatever the number of records.
-    return rendered.join(layouts.hint("broadcast"), list(group)).selectExpr(
-        *group, f"if(size(names) = size(layout), line, {padded}) AS line"
+    return rendered.selectExpr(
+        "* EXCEPT (names, line)", f"if(size(names) = size({layout}), line, {padded}) AS line"
     )

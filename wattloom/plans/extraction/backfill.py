@@ -10,12 +10,12 @@ from wattloom.functions.sql import constant, named, one_of
 from wattloom.home import Home
 from wattloom.operators.calendar import months_of_range
 from wattloom.operators.versions import latest
-from wattloom.plans.extraction.landing import land_series
+from wattloom.plans.extraction.landing import land_changed_months
 from wattloom.plans.extraction.requests import plan_calls
 from wattloom.schema import CALL_KEY
 from wattloom.session import checkpointed
 from wattloom.sources.catalog import FIRST_YEARS
-from wattloom.sources.inputs import small_table, spread
+from wattloom.sources.inputs import small_table
 from wattloom.sources.responses import ResponseSource, summarize
 
 _SERIES_SCHEMA = (
@@ -101,8 +101,8 @@ def backfill(
     """Land the history of `datasets` (by default all that the catalog names) for every grid.
 
     Answers are committed to the table `answered_chunks` after every step. A later run asks `source`
-    only for the calls that are not there yet, which the table `unanswered_chunks` lists. Datasets
-    are always written anew from all stored answers of the period, so no record doubles.
+    only for the calls that are not there yet, which the table `unanswered_chunks` lists. A month
+    of a dataset is landed anew, from all its stored answers, only if it has changed.
 
     Returns a report with one row per grid and series.
     """
@@ -121,10 +121,11 @@ def backfill(
     wanted = small_table(home.spark, series, _SERIES_SCHEMA).selectExpr(
         "metric_id", "entity_kind", "grain AS endpoint", "dataset"
     )
-    to_land = spread(answered.where(period.holds("start_date"))).join(
+    to_land = answered.where(period.holds("start_date")).join(
         wanted.distinct(), ["metric_id", "entity_kind", "endpoint"]
     )
-    land_series(to_land, home.landing, {row["dataset"] for row in series})
+    names = {row["dataset"] for row in series}
+    land_changed_months(to_land, home.landing, home.table("landed_months"), names)
 
     outcomes = plan.join(answered.drop("body"), call_key, "left")
     unanswered = outcomes.where("response_id IS NULL").select(*CALL_KEY, "dataset")

@@ -5,15 +5,22 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from wattloom.functions.sql import array_of, literal
-from wattloom.operators.flatten import json_lines
-from wattloom.session import checkpointed
+from wattloom.functions.sql import array_of, literal, one_of
+from wattloom.operators.flatten import MAX_COLUMNS, names_by, padded_lines, rendered_lines
+from wattloom.session import checkpointed, collect_at_most
 from wattloom.sources.catalog import LISTS
+from wattloom.sources.inputs import small_table, spread
 from wattloom.sources.landing import LandingFolder
 from wattloom.sources.responses import answers, record_fields, typed_records
+from wattloom.sources.stored import StoredTable
 
 LIST_KEY = ("grid_id", "metric_id", "entity_kind")
 
+_MONTH = ["dataset", "month"]
+_LEDGER_SCHEMA = (
+    "dataset string, month string, n_chunks bigint, names array<string>, layout array<string>"
+)
+
 
 class LandedLists(NamedTuple):
     """The records that were written, and the list calls that have no usable response."""
@@ -22,14 +29,19 @@ class LandedLists(NamedTuple):
     unanswered: DataFrame
 
 
-def _land(
-    records: DataFrame, separator: str, landing: LandingFolder, expected: Iterable[str]
-) -> None:
+def _rendered(records: DataFrame, keep: list[str], separator: str) -> DataFrame:
     grid = "named_struct('key', 'grid_id', 'value', CAST(grid_id AS variant))"
-    records = records.selectExpr("dataset", f"concat(array({grid}), fields) AS fields")
-    lines = json_lines(records, ["dataset"], separator)
-    filled = {dataset for (dataset,) in lines.select("dataset").distinct().collect()}
-    landing.write_lines(lines, empty=set(expected) - filled)
+    records = records.selectExpr(*keep, f"concat(array({grid}), fields) AS fields")
+    return rendered_lines(records, keep, separator)
+
+
+def _land(lines: DataFrame, landing: LandingFolder, expected: Iterable[str]) -> None:
+    layouts = {dataset: names for (dataset,), names in names_by(lines, ["dataset"]).items()}
+    landing.write_lines(padded_lines(lines, "dataset", layouts), set(expected) - layouts.keys())
+
+
+def _series_lines(answered: DataFrame, keep: list[str]) -> DataFrame:
+    return _rendered(record_fields(answered, ["hourly", "daily"], [*keep, "grid_id"]), keep, "_")
 
 
 def land_series(answered: DataFrame, landing: LandingFolder, datasets: Iterable[str]) -> None:
@@ -37,8 +49,49 @@ def land_series(answered: DataFrame, landing: LandingFolder, datasets: Iterable[
 
     A line has the grid, the item's date and the record's fields, nested names joined by '_'.
     """
-    records = record_fields(answered, ["hourly", "daily"], ["dataset", "grid_id"])
-    _land(records, "_", landing, datasets)
+    _land(_series_lines(answered, ["dataset"]), landing, datasets)
+
+
+def land_changed_months(
+    answered: DataFrame, landing: LandingFolder, ledger: StoredTable, datasets: set[str]
+) -> None:
+    """Like `land_series` for answers that are only ever added to, but write just what has changed.
+
+    `ledger` has a row for each dataset and landed month. A month is written again if it has gained
+    answers, or if the dataset's columns have changed, because every line has them all.
+    """
+    answered = answered.selectExpr("*", "left(string(start_date), 7) AS month")
+    sizes = {(name, month): n for name, month, n in answered.groupBy(*_MONTH).count().collect()}
+    on_disk = {(name, month) for name in datasets for month in landing.months(name)}
+    noted = {(r.dataset, r.month): r for r in ledger.read().collect()} if ledger.exists() else {}
+    unchanged = {key for key in on_disk & noted.keys() if noted[key].n_chunks == sizes.get(key)}
+
+    def lines_of(months: set[tuple]) -> DataFrame:
+        chosen = one_of("concat(dataset, '/', month)", map("/".join, months))
+        return _series_lines(spread(answered.where(chosen)), _MONTH)
+
+    lines = lines_of(sizes.keys() - unchanged)
+    names = {key: set(noted[key].names) for key in unchanged} | names_by(lines, _MONTH)
+    layouts = {name: set() for name in datasets}
+    for (name, _), own in names.items():
+        layouts[name] |= own
+    outgrown = {key for key in unchanged if set(noted[key].layout) != layouts[key[0]]}
+    if outgrown:
+        lines = lines.unionByName(lines_of(outgrown))
+
+    # What is about to be written leaves the ledger first, so that a stop cannot make it look done.
+    def note(keys: Iterable[tuple]) -> None:
+        others = [row.asDict() for (name, _), row in noted.items() if name not in datasets]
+        own = [(*key, sizes[key], sorted(names[key]), sorted(layouts[key[0]])) for key in keys]
+        rows = others + [dict(zip([*_MONTH, "n_chunks", "names", "layout"], row)) for row in own]
+        ledger.replace(small_table(ledger.spark, rows, _LEDGER_SCHEMA))
+
+    kept = unchanged - outgrown
+    if noted:
+        note(kept)
+    landing.write_lines(lines.select("dataset", "line").limit(0), datasets - dict(kept).keys())
+    landing.write_months(padded_lines(lines, "dataset", layouts), on_disk - names.keys())
+    note(names)
 
 
 def list_calls(grids: DataFrame) -> DataFrame:
@@ -67,8 +120,8 @@ def land_lists(responses: DataFrame, grids: DataFrame, landing: LandingFolder) -
     names = ", ".join(f"{literal(metric)}, {literal(dataset)}" for metric, _, dataset in LISTS)
     lists = newest.selectExpr("*", f"coalesce(map({names})[metric_id], metric_id) AS dataset")
     records = record_fields(lists, ["lists"], ["dataset", "grid_id"], with_parent=False)
-    answered = [dataset for (dataset,) in lists.select("dataset").distinct().collect()]
-    _land(records, ".", landing, answered)
+    answered = collect_at_most(lists.select("dataset").distinct(), MAX_COLUMNS, "kinds of list")
+    _land(_rendered(records, ["dataset"], "."), landing, (row.dataset for row in answered))
     return LandedLists(
         records=typed_records(newest, "lists", LIST_KEY),
         unanswered=list_calls(grids).join(newest, list(LIST_KEY), "left_anti"),

@@ -6,38 +6,54 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Row
 
 from wattloom.functions.documents import parse_document
-from wattloom.functions.sql import identifier
+from wattloom.functions.sql import identifier, literal
 from wattloom.operators.column_types import profile_columns
 from wattloom.operators.columns import with_costly_column
-from wattloom.session import checkpointed, concurrently
+from wattloom.operators.flatten import MAX_COLUMNS
+from wattloom.session import checkpointed, collect_at_most, concurrently
 from wattloom.sources.landing import FILE_OF_DATASET, LandingFolder
 from wattloom.sources.raw_tables import TABLE_COLUMN, RawTables
 from wattloom.sources.stored import StoredTable
 
-# The names and types of a table's columns, in name order.
-Layout = tuple[tuple[str, str], ...]
+# The names and types of a table's columns, in name order, and whether each is text with numbers.
+Layout = tuple[tuple[str, str, bool], ...]
+
+# From the end of the last match: whole strings and other characters, and then a number.
+_UP_TO_A_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def _records(lines: DataFrame, as_type: str = "map<string, string>") -> DataFrame:
     return with_costly_column(lines, "fields", parse_document("line", as_type))
 
 
-def _typed_rows(lines: DataFrame, layout: Layout) -> DataFrame:
-    types = {identifier(name): stored for name, stored in layout}
-    row_type = f"struct<{', '.join(f'{name}: {stored}' for name, stored in types.items())}>"
-    # '' is no date and no number, so only text needs to be told that it is null.
-    columns = (
-        f"nullif(fields.{name}, '') AS {name}" if stored == "string" else f"fields.{name}"
-        for name, stored in types.items()
-    )
-    records = _records(lines, row_type).where("fields IS NOT NULL")
-    return records.selectExpr(*columns, f"dataset AS {TABLE_COLUMN}")
+def _typed_rows(lines: DataFrame, layout: Layout, *others: str) -> DataFrame:
+    """Parse lines into a layout's columns.
+
+    Parsing respells numbers, 1.50 as 1.5. A text column takes them from a second parse of the line,
+    with its numbers put in quotes.
+    """
+    fields, mixed, columns = [], [], []
+    for name, stored, has_numbers in layout:
+        name = identifier(name)
+        fields.append(f"{name}: {stored}")
+        # '' is no date and no number, so only text needs to be told that it is null.
+        value = f"nullif(fields.{name}, '')" if stored == "string" else f"fields.{name}"
+        if has_numbers:
+            mixed.append(f"{name}: string")
+            value = f"if(spelt.{name} RLIKE '^-?[0-9]', spelt.{name}, {value})"
+        columns.append(f"{value} AS {name}")
+    records = _records(lines, f"struct<{', '.join(fields)}>").where("fields IS NOT NULL")
+    if mixed:
+        quoted = f"regexp_replace(line, {literal(_UP_TO_A_NUMBER)}, '$1\"$2\"')"
+        spelt = parse_document("quoted", f"struct<{', '.join(mixed)}>")
+        records = with_costly_column(with_costly_column(records, "quoted", quoted), "spelt", spelt)
+    return records.selectExpr(*columns, *others)
 
 
 def _tables_by_layout(columns: list[Row]) -> dict[Layout, list[str]]:
     layouts = defaultdict(list)
     for column in sorted(columns, key=lambda row: row.column_name):
-        layouts[column.table_name].append((column.column_name, column.stored_type))
+        layouts[column.table_name].append((column.column_name, column.stored_type, column.is_mixed))
     tables = defaultdict(list)
     for table, layout in layouts.items():
         tables[tuple(layout)].append(table)
@@ -59,12 +75,17 @@ def load_folder(
     """
     datasets = list(landing.datasets() if datasets is None else datasets)
     profile = checkpointed(profile_columns(_records(landing.read_lines(datasets)), "dataset"))
-    columns = profile.collect()
+    columns = collect_at_most(profile, MAX_COLUMNS, "columns in the landing folder")
     layouts = _tables_by_layout([row for row in columns if row.column_name is not None])
 
     def write_tables(layout: Layout) -> None:
-        lines = LandingFolder(tables.spark, landing.path).read_lines(layouts[layout])
-        tables.write(_typed_rows(lines, layout))
+        lines_of = LandingFolder(tables.spark, landing.path).read_lines
+        if any(name == TABLE_COLUMN for name, *_ in layout):
+            for table in layouts[layout]:
+                tables.write_one(table, _typed_rows(lines_of([table]), layout))
+        else:
+            own_table = f"dataset AS {TABLE_COLUMN}"
+            tables.write(_typed_rows(lines_of(layouts[layout]), layout, own_table))
 
     concurrently(tables.spark, write_tables, layouts)
     tables.empty(set(datasets).difference(*layouts.values()))
@@ -72,4 +93,4 @@ def load_folder(
     damaged = landing.read_lines({row.table_name for row in columns if row.n_quarantined})
     unreadable = damaged.where(f"{parse_document('line', 'struct<>')} IS NULL")
     quarantine.replace(unreadable.selectExpr(f"{FILE_OF_DATASET} AS file_name", "line"))
-    return profile.where("column_name IS NOT NULL").drop("stored_type")
+    return profile.where("column_name IS NOT NULL").drop("stored_type", "is_mixed")

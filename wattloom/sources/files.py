@@ -14,12 +14,19 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def partition_name(spark: SparkSession, column: str, value: str) -> str:
+    """Return the name that Spark's writers give to the folder of a partition."""
+    naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return naming.getPartitionPathString(column, value)
+
+
 class Folder:
     """A folder that need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         self._root = self._new_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -48,6 +55,12 @@ class Folder:
         matches = self._files.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}"))
         return matches[-1].getPath().getName() if matches else None
 
+    def copy(self, name: str, target: str) -> None:
+        """Copy a file or folder to a new path, which may be on another file system."""
+        settings, copy = self._files.getConf(), self._new_path(target)
+        places = self._files, self._child(name), copy.getFileSystem(settings), copy
+        self._hadoop.FileUtil.copy(*places, False, False, settings)
+
     def read_text(self, name: str) -> str:
         """Read a small text file."""
         stream = self._files.open(self._child(name))

@@ -1,18 +1,20 @@
 """A landing folder of JSON Lines datasets.
 
 Dataset `x` is the entry `x.json`, a file or a folder of part files. Spark writes many datasets in
-one job by naming their folders `file=x.json`; both forms are read alike. Spark does not read a
-plain file whose name begins with '_' or '.'.
+one job by naming their folders `file=x.json`; both forms are read alike. A dataset that is
+landed month by month has a folder `month=yyyy-MM` for each.
 """
 
+import uuid
 from collections.abc import Iterable
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from wattloom.functions.sql import literal
 from wattloom.operators.columns import nan_to_null
-from wattloom.sources.files import Folder, escape_glob
+from wattloom.session import shared_folder
+from wattloom.sources.files import Folder, escape_glob, partition_name
 from wattloom.sources.inputs import small_table
 
 SUFFIX = ".json"
@@ -53,11 +55,27 @@ class LandingFolder:
         lines = lines.unionByName(small_table(self.spark, blanks, "dataset string, line string"))
         self._writer(lines.selectExpr(f"{FILE_OF_DATASET} AS file", "line")).text(self.path)
 
+    def write_months(self, lines: DataFrame, empty: Iterable[tuple[str, str]] = ()) -> None:
+        """Like `write_lines`, but replace only each `month` that is written or named as empty."""
+        blanks = [{"dataset": dataset, "month": month, "line": ""} for dataset, month in empty]
+        schema = "dataset string, month string, line string"
+        lines = lines.unionByName(small_table(self.spark, blanks, schema))
+        files = lines.selectExpr(f"{FILE_OF_DATASET} AS file", "month", "line")
+        self._writer(files, "month").text(self.path)
+
+    def months(self, dataset: str) -> list[str]:
+        """List the months that `write_months` has written for a dataset."""
+        entry = partition_name(self.spark, "file", dataset + SUFFIX)
+        names = Folder(self.spark, f"{self.path}/{entry}").names()
+        return [name.removeprefix("month=") for name in names if name.startswith("month=")]
+
     def read_lines(self, datasets: Iterable[str] | None = None) -> DataFrame:
         """Read the non-blank lines of some or all datasets in one scan, as `dataset` and `line`."""
         entries = self._entries(datasets)
         if not entries:
             return small_table(self.spark, [], "dataset string, line string")
+        if copies := self._copies_of_hidden(entries):
+            return self.read_lines(entries.keys() - copies.datasets()).union(copies.read_lines())
         # A line's dataset follows from the path segment just below this folder.
         place = Folder(self.spark, self.path).depth() + 2
         segment = f"split_part(parse_url(_metadata.file_path, 'PATH'), '/', {place})"
@@ -79,6 +97,9 @@ class LandingFolder:
         entries = self._entries(datasets)
         if not entries:
             return small_table(self.spark, [], schema)
+        if copies := self._copies_of_hidden(entries):
+            visible = self.read_rows(schema, entries.keys() - copies.datasets())
+            return visible.union(copies.read_rows(schema))
         reader = self._reader().options(mode="FAILFAST", **_JSON_OPTIONS).schema(schema)
         return reader.json(self._paths(entries))
 
@@ -86,6 +107,16 @@ class LandingFolder:
         found = self.datasets()
         return found if datasets is None else {n: found[n] for n in datasets if n in found}
 
+    def _copies_of_hidden(self, entries: dict[str, str]) -> "LandingFolder | None":
+        """Copy the entries that Spark would skip for their first character to the shared folder."""
+        hidden = [entry for entry in entries.values() if entry.startswith(("_", "."))]
+        if not hidden:
+            return None
+        path = f"{shared_folder(self.spark)}/wattloom/interim/{uuid.uuid4().hex}"
+        for entry in hidden:
+            Folder(self.spark, self.path).copy(entry, f"{path}/file={quote(entry)}")
+        return LandingFolder(self.spark, path)
+
     def _paths(self, entries: dict[str, str]) -> list[str]:
         return [escape_glob(f"{self.path}/{entry}") for entry in entries.values()]
 
@@ -93,6 +124,6 @@ class LandingFolder:
         return self.spark.read.option("recursiveFileLookup", "true")
 
     @staticmethod
-    def _writer(rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.partitionBy("file").mode("overwrite")
+    def _writer(rows: DataFrame, *below: str) -> DataFrameWriter:
+        writer = rows.write.partitionBy("file", *below).mode("overwrite")
         return writer.option("partitionOverwriteMode", "dynamic")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.sql import identifier
 from wattloom.session import concurrently, with_exact_names
-from wattloom.sources.files import Folder, escape_glob
+from wattloom.sources.files import Folder, escape_glob, partition_name
 
 TABLE_COLUMN = "raw_table"
 
@@ -30,6 +30,11 @@ class RawTables:
         writer = rows.write.partitionBy(TABLE_COLUMN).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def write_one(self, table: str, rows: DataFrame) -> None:
+        """Replace one table. Unlike with `write`, it may have a column of any name."""
+        location = f"{self.path}/{partition_name(self._spark, TABLE_COLUMN, table)}"
+        rows.write.mode("overwrite").parquet(location)
+
     def empty(self, tables: Iterable[str]) -> None:
         """Replace those of the tables that exist by tables without rows."""
         for location in self._locations(tables).values():
