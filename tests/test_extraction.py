@@ -11,9 +11,9 @@ import pytest
 
 from tests.support import DAY, add_file, hourly_body, response, table, tuples
 from wattloom.home import Home
+from wattloom.plans.extraction import queries
 from wattloom.plans.extraction.backfill import Period, backfill
 from wattloom.plans.extraction.landing import land_lists, list_calls
-from wattloom.plans.extraction.queries import fetch_live_metrics
 from wattloom.plans.extraction.requests import read_metric
 from wattloom.schema import CALL_KEY
 from wattloom.sources.catalog import builtin_catalog
@@ -96,7 +96,6 @@ def test_a_stopped_backfill_goes_on_without_refetching_or_doubling(spark, tmp_pa
             Period(2024, 2024, end_month=2),
             home,
             datasets=["generacion_sistema", "dema_real"],
-            months_per_step=1,
         )
 
     with pytest.raises(ConnectionError):
@@ -116,6 +115,47 @@ def test_a_stopped_backfill_goes_on_without_refetching_or_doubling(spark, tmp_pa
     assert home.table("unanswered_chunks").read().count() == 4
 
 
+def test_the_backfill_query_resumes_in_the_month_it_stopped_in(spark, tmp_path, monkeypatch):
+    def answer(number: int, start: date, end: date, **values) -> dict:
+        body = hourly_body({"Hour01": number} | values)
+        return response(number, body, start_date=start, end_date=end)
+
+    def run(*arrivals: dict, stop_in: int | None = None) -> tuple[list[date], set]:
+        asked = []
+
+        def watched(responses):
+            def source(calls):
+                asked.extend(day for (day,) in tuples(calls, "start_date"))
+                if stop_in in {day.month for day in asked}:
+                    raise ConnectionError
+                return recorded(responses)(calls)
+
+            return source
+
+        add_file(tmp_path, "api_responses", list(arrivals))
+        monkeypatch.setattr(queries, "recorded", watched)
+        queries.backfill_metric_series(spark, str(tmp_path), str(tmp_path))
+        return asked, set(tmp_path.glob("landing/*/month=2024-0[12]/part-*"))
+
+    catalog = builtin_catalog(spark).where("dataset = 'generacion_sistema'")
+    add_file(tmp_path, "metric_catalog", catalog.toArrow())
+    march, last_of_march, april = date(2024, 3, 1), date(2024, 3, 31), date(2024, 4, 1)
+    early = [(DAY, date(2024, 1, 30)), LAST_OF_JANUARY.values(), FEBRUARY.values()]
+    with pytest.raises(ConnectionError):
+        run(*(answer(number, *days) for number, days in enumerate(early)), stop_in=3)
+    asked, early_files = run()
+    assert asked == [march, last_of_march, april] and early_files
+    assert run(answer(3, march, date(2024, 3, 30)))[1] == early_files
+
+    asked, _ = run(answer(4, april, date(2024, 4, 30), Note="new"))
+    lines = landed(Home(spark, str(tmp_path)).landing, "generacion_sistema")
+    assert asked == [last_of_march, april]
+    assert sorted((line["Values_Hour01"], line["Values_Note"]) for line in lines) == [
+        *((number, None) for number in range(4)),
+        (4, "new"),
+    ]
+
+
 def test_a_full_history_takes_the_expected_number_of_calls(spark, tmp_path):
     nothing, grids = recorded(table(spark, "api_responses", [])), spark.sql("SELECT 1L AS grid_id")
     expected = {"dema_real": 272, "emisiones_CO2eq": 139, "capacidad_efectiva_neta": 5_234}
@@ -199,7 +239,7 @@ def test_a_live_fetch_makes_each_planned_call_and_list_call(spark, tmp_path):
     def echo(_grid_id, endpoint, payload):
         return 200, json.dumps({"Items": [endpoint, payload]})
 
-    fetched = fetch_live_metrics(spark, str(tmp_path), transport=echo)
+    fetched = queries.fetch_live_metrics(spark, str(tmp_path), transport=echo)
     sent = [json.loads(body)["Items"] for (body,) in tuples(fetched, "body")]
     series = {"MetricId": "Gene", "Entity": "Recurso"}
     assert len(sent) == 8

@@ -1,6 +1,3 @@
-SELECT response_id * 10000000 + record_no AS reading_id, grid_id, dataset, entity_code,
-       market_date, fetched_at, measures[1] AS daily_value
-FROM (SELECT *, record ->> 'Code' AS entity_code FROM $response_records)
-JOIN metric_catalog USING (metric_id, entity_kind)
-WHERE endpoint = 'daily' AND grain = 'daily' AND dataset IS NOT NULL
-  AND entity_code IS NOT NULL AND market_date IS NOT NULL
+SELECT reading_id, grid_id, dataset, entity_code, market_date, fetched_at,
+       measures[1] AS daily_value
+FROM $extracted_readings WHERE endpoint = 'daily'

@@ -1,6 +1,2 @@
-SELECT response_id * 10000000 + record_no AS reading_id, grid_id, dataset, entity_code,
-       market_date, fetched_at, $hour_columns
-FROM (SELECT *, record ->> '$.Values.code' AS entity_code, measures AS hours FROM $response_records)
-JOIN metric_catalog USING (metric_id, entity_kind)
-WHERE endpoint = 'hourly' AND grain = 'hourly' AND dataset IS NOT NULL
-  AND entity_code IS NOT NULL AND market_date IS NOT NULL
+SELECT reading_id, grid_id, dataset, entity_code, market_date, fetched_at, $hour_columns
+FROM (SELECT *, measures AS hours FROM $extracted_readings) WHERE endpoint = 'hourly'

@@ -1,5 +1,7 @@
 """Extraction jobs over a data folder's requests, catalog and recorded responses."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.home import Home
@@ -9,7 +11,7 @@ from wattloom.plans.extraction.audit import audit_calls
 from wattloom.plans.extraction.backfill import Period, backfill
 from wattloom.plans.extraction.landing import land_lists, list_calls
 from wattloom.plans.extraction.readings import as_readings
-from wattloom.plans.extraction.register import register_changes
+from wattloom.plans.extraction.register import entity_history, register_changes
 from wattloom.plans.extraction.requests import calls_for, request_yields, resolve
 from wattloom.schema import CALL_KEY
 from wattloom.sources.inputs import read_table, read_tables, spread
@@ -61,6 +63,7 @@ def fetch_live_metrics(
     home_dir: str | None = None,
     transport: Transport | None = None,
     retries: Retries = Retries(),
+    per_call: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Make the calls of all requests and their grids' list calls, and record every attempt.
 
@@ -69,7 +72,8 @@ def fetch_live_metrics(
     transport = transport or HttpTransport(spark.conf.get(URL_SETTING))
     requests, catalog = read_tables(spark, data_dir, "extract_requests", "metric_catalog")
     calls = calls_for(requests, catalog).select(*CALL_KEY).unionByName(list_calls(requests))
-    return LiveService(transport, Home(spark, home_dir).responses, retries)(calls)
+    log = Home(spark, home_dir).responses
+    return LiveService(transport, log, retries, per_call=per_call)(calls)
 
 
 def audit_service_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +132,15 @@ def compare_lists_with_register(spark: SparkSession, data_dir: str) -> DataFrame
     return register_changes(*read_tables(spark, data_dir, "api_responses", "market_entities"))
 
 
+def track_entity_history(
+    spark: SparkSession, data_dir: str, home_dir: str | None = None
+) -> DataFrame:
+    """Store the dated versions of each listed entity's name, type and owner."""
+    history = Home(spark, home_dir).table("entity_history")
+    history.replace(entity_history(read_table(spark, data_dir, "api_responses")))
+    return history.read()
+
+
 def extract_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn hourly responses into rows for `hourly_readings`; second fetches become corrections."""
     catalog = read_table(spark, data_dir, "metric_catalog")
@@ -147,6 +160,4 @@ def backfill_metric_series(
 ) -> DataFrame:
     """Land every series that the catalog names from the recorded responses, month by month."""
     responses, catalog = read_tables(spark, data_dir, "api_responses", "metric_catalog")
-    home = Home(spark, home_dir)
-    # Recorded responses are cheap to read again, so progress is saved by the year.
-    return backfill(recorded(responses), catalog, responses, period, home, months_per_step=12)
+    return backfill(recorded(responses), catalog, responses, period, Home(spark, home_dir))

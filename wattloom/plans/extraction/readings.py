@@ -3,26 +3,56 @@
 from pyspark.sql import DataFrame
 
 from wattloom.functions.sql import named
-from wattloom.schema import READING_KEY
-from wattloom.sources.responses import typed_records
+from wattloom.operators.versions import latest
+from wattloom.schema import CALL_KEY, READING_KEY
+from wattloom.sources.responses import classify, typed_records
 
-MAX_RECORDS_PER_RESPONSE = 10_000_000
+_DIGEST = "md5(concat_ws('|', response_id, market_date, entity_code))"
+_READING_ID = f"shiftrightunsigned(bigint(conv(left({_DIGEST}, 16), 16, -10)), 1)"
+
+
+def _successors(responses: DataFrame) -> DataFrame:
+    """Give each usable response that has one the `successor`, the next usable one of its call."""
+    in_turn = f"PARTITION BY {', '.join(CALL_KEY)} ORDER BY response_id"
+    return (
+        classify(responses)
+        .where("problem IS NULL")
+        .selectExpr(
+            "response_id", f"lead(struct(response_id, fetched_at)) OVER ({in_turn}) AS successor"
+        )
+        .where("successor IS NOT NULL")
+    )
 
 
 def as_readings(responses: DataFrame, catalog: DataFrame, grain: str) -> DataFrame:
     """Return the records of the catalog's 'hourly' or 'daily' datasets as readings of that grain.
 
-    Every usable response counts, so a second fetch becomes a correction of the first. A reading's
-    id follows from its response and its place there: extracting twice gives copies, not versions.
-    Records without a real day or an entity code are left out.
+    Every usable response counts, so a second fetch becomes a correction of the first, and a record
+    that it omits is corrected to a reading without values. A series has one reading per day and
+    time of fetching: of repeated records the last counts. A reading's id is a digest of its
+    response, day and entity, so extracting twice gives copies and not versions. Records without a
+    real day or an entity code are left out.
     """
     datasets = catalog.where(f"grain = '{grain}' AND dataset IS NOT NULL")
     named_series = datasets.groupBy("metric_id", "entity_kind").agg(*named(dataset="min(dataset)"))
-    of_datasets = responses.join(named_series, ["metric_id", "entity_kind"])
-    records = typed_records(of_datasets, grain, ["response_id", "grid_id", "dataset", "fetched_at"])
+    answered = responses.where(f"endpoint = '{grain}' AND http_status = 200").join(
+        named_series, ["metric_id", "entity_kind"]
+    )
+    records = typed_records(answered, grain, ["response_id", "grid_id", "dataset", "fetched_at"])
+    place = ["response_id", "record_no"]
     identity = [*READING_KEY, "fetched_at"]
-    return records.where("market_date IS NOT NULL AND entity_code IS NOT NULL").selectExpr(
-        f"response_id * {MAX_RECORDS_PER_RESPONSE} + record_no AS reading_id",
-        *identity,
-        f"* EXCEPT (response_id, record_no, {', '.join(identity)})",
+    values = [name for name in records.columns if name not in (*identity, *place)]
+
+    # Each record is also emptied in its successor's name, ahead of all that the successor sends.
+    both = """array(struct(response_id, fetched_at, record_no),
+        struct(successor.response_id, successor.fetched_at, -1 AS record_no))"""
+    versions = (
+        records.where("market_date IS NOT NULL AND entity_code IS NOT NULL")
+        .join(_successors(answered), "response_id", "left")
+        .selectExpr(*READING_KEY, *values, f"inline({both})")
+        .where("response_id IS NOT NULL")
+        .selectExpr(*identity, *place, *(f"if(record_no < 0, NULL, {v}) AS {v}" for v in values))
+    )
+    return latest(versions, identity, place).selectExpr(
+        f"{_READING_ID} AS reading_id", *identity, *values
     )

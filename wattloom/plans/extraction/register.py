@@ -1,12 +1,15 @@
-"""Checking the register of market entities against the service's newest lists."""
+"""The service's lists of entities: how they differ from the register, and how they have changed."""
 
 from pyspark.sql import DataFrame
 
-from wattloom.functions.sql import constant
+from wattloom.functions.documents import json_text
+from wattloom.functions.sql import constant, named
 from wattloom.operators.align import distinct_keys
 from wattloom.operators.versions import latest
 from wattloom.plans.extraction.landing import LIST_KEY
-from wattloom.sources.responses import answers, typed_records
+from wattloom.session import written_out
+from wattloom.sources.inputs import spread
+from wattloom.sources.responses import answers, classify, typed_records, untyped_records
 
 # List -> the kind that its entries have in the register.
 LISTED_KINDS = {
@@ -17,6 +20,8 @@ LISTED_KINDS = {
     "ListadoAGPE": "Autogenerador",
 }
 _ENTITY = ["grid_id", "entity_kind", "entity_code"]
+# The columns of an entity's state, and their fields in a list's record.
+_STATE = {"entity_name": "Name", "entity_type": "Type", "company_code": "CompanyCode"}
 
 
 def register_changes(responses: DataFrame, entities: DataFrame) -> DataFrame:
@@ -50,3 +55,51 @@ def register_changes(responses: DataFrame, entities: DataFrame) -> DataFrame:
     return listed.join(registered, _ENTITY, "full").selectExpr(
         *_ENTITY, status, "registered_name", "listed_name", "registered_owner", "listed_owner"
     )
+
+
+def entity_history(responses: DataFrame) -> DataFrame:
+    """Return one row per version: a run of a list's editions that hold a code in the same state.
+
+    Every usable response is an edition, and one that lacks the code ends its version. `valid_to` is
+    the time of the edition after the last, or null. Of a code's records in one edition the last
+    counts; fields that are not text are null. A window sees one row per edition of a single code.
+    """
+    lists = spread(responses.where("endpoint = 'lists' AND http_status = 200"))
+    in_turn = f"OVER (PARTITION BY {', '.join(LIST_KEY)} ORDER BY response_id)"
+    editions = written_out(
+        classify(lists)
+        .where("problem IS NULL")
+        .selectExpr(
+            "response_id",
+            *LIST_KEY,
+            "fetched_at",
+            f"row_number() {in_turn} AS edition_no",
+            f"lead(fetched_at) {in_turn} AS replaced_at",
+        )
+    )
+    texts = {
+        name: json_text(f"variant_get(record, '$.Values.{field}')")
+        for name, field in ({"entity_code": "Code"} | _STATE).items()
+    }
+    records = untyped_records(lists, "lists", ["response_id"])
+    records = records.select("response_id", "record_no", *named(**texts))
+    coded = records.dropna(subset="entity_code")
+    held = latest(coded, ["response_id", "entity_code"], ["record_no"])
+
+    # Within a run of editions, the edition number and the count of equal states rise together.
+    code = [*LIST_KEY, "entity_code"]
+    nth = f"row_number() OVER (PARTITION BY {', '.join([*code, *_STATE])} ORDER BY edition_no)"
+    span = {
+        "n_editions": "count(*)",
+        "valid_from": "min_by(fetched_at, edition_no)",
+        "valid_to": "max_by(replaced_at, edition_no)",
+    }
+    version_no = f"row_number() OVER (PARTITION BY {', '.join(code)} ORDER BY first_edition)"
+    return (
+        held.join(editions, "response_id")
+        .repartition(*code)
+        .selectExpr("*", f"edition_no - {nth} AS run")
+        .groupBy(*code, *_STATE, "run")
+        .agg(*named(first_edition="min(edition_no)", **span))
+        .selectExpr(*code, f"{version_no} AS version_no", *_STATE, *span)
+    )

@@ -167,6 +167,13 @@ def typed_records(responses: DataFrame, endpoint: str, keep: Sequence[str]) -> D
     )
 
 
+def untyped_records(responses: DataFrame, endpoint: str, keep: Sequence[str]) -> DataFrame:
+    """Like `typed_records`, with each `record` as a variant, which tells text from numbers."""
+    records = _map_records(ENVELOPES[endpoint], "record", untyped=True)
+    own = responses.where(f"endpoint = '{endpoint}' AND http_status = 200")
+    return own.selectExpr(*keep, f"posexplode({records}) AS (record_no, record)")
+
+
 def record_fields(
     responses: DataFrame, endpoints: Sequence[str], keep: Sequence[str], with_parent: bool = True
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from wattloom.sources.stored import StoredTable
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Sends (grid id, endpoint, JSON payload) and returns (status, body), both None without a reply.
-Transport = Callable[[int, str, dict], tuple[int | None, str | None]]
+Transport = Callable[..., tuple[int | None, str | None]]
 
 URL_SETTING = "spark.wattloom.service.url"
 
@@ -77,10 +77,11 @@ def _attempts(call: dict, transport: Transport, retries: Retries) -> Iterator[di
     payload = {"MetricId": call["metric_id"], "Entity": call["entity_kind"]}
     if call["start_date"] is not None:
         payload.update(StartDate=str(call["start_date"]), EndDate=str(call["end_date"]))
+    arguments = {name: call.pop(name) for name in call.keys() - CALL_KEY}
     for attempt in range(retries.max_attempts):
         if attempt:
             time.sleep(retries.first_pause_seconds * 2 ** (attempt - 1))
-        status, body = transport(call["grid_id"], call["endpoint"], payload)
+        status, body = transport(call["grid_id"], call["endpoint"], payload, **arguments)
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         yield {**call, "fetched_at": now, "http_status": status, "body": body}
         if not _worth_retrying(status, body):
@@ -93,12 +94,16 @@ class LiveService:
 
     At most `connections` calls are open at once, however large the cluster. What it returns is
     read from the log, so no later step can cause a call to be made again.
+
+    `per_call` may join further columns to the distinct calls, such as each grid's access key. The
+    transport gets them as keyword arguments, and they are not recorded.
     """
 
     transport: Transport
     log: StoredTable
     retries: Retries = Retries()
     connections: int = 16
+    per_call: Callable[[DataFrame], DataFrame] | None = None
 
     def __call__(self, calls: DataFrame) -> DataFrame:
         transport, retries, n_tasks = self.transport, self.retries, self.connections
@@ -119,8 +124,9 @@ class LiveService:
                         characters += len(attempt["body"] or "")
                 yield pa.RecordBatch.from_pylist(made, arrow_schema)
 
-        distinct_calls = calls.select(*CALL_KEY).distinct().repartition(n_tasks, *CALL_KEY)
-        return self.log.append(distinct_calls.mapInArrow(fetch, schema))
+        calls = calls.select(*CALL_KEY).distinct()
+        calls = self.per_call(calls) if self.per_call else calls
+        return self.log.append(calls.repartition(n_tasks, *CALL_KEY).mapInArrow(fetch, schema))
 
     def _next_id(self) -> int:
         """An id above all recorded ones, so that a newer attempt at a call always wins."""
