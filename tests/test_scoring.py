@@ -9,13 +9,18 @@ from tests.support import scoring_record, scoring_request, table, tuples
 from wattloom.home import Home
 from wattloom.models.boosting import predict
 from wattloom.models.settings import Setting
-from wattloom.plans.features.queries import build_daily_features
+from wattloom.operators.columns import nan_to_null
+from wattloom.plans.features.queries import FEATURE_TABLE, build_daily_features
 from wattloom.plans.monitoring.accuracy import overall_error
 from wattloom.plans.scoring import queries, retrain
+from wattloom.plans.scoring.from_database import REPLAY_TABLE, FeatureSource, read_replay
 from wattloom.plans.scoring.records import check_records
 from wattloom.plans.scoring.replay import draw_replay_set, score_batches
 from wattloom.plans.scoring.serving import serve
+from wattloom.plans.training.train import tune_and_log
 from wattloom.schema import FEATURES, GRID_DAY, PRICE, WIRE_NAMES
+from wattloom.sources.database import configured_database
+from wattloom.sources.inputs import read_table
 
 SMALL = Setting(2, 4, 0.5)
 
@@ -129,3 +134,25 @@ def test_stopped_retraining_logs_nothing_twice(spark, archive, tmp_path, monkeyp
     assert report.n_logged + report.n_skipped == report.n_replay == replay.count()
     assert (report.n_pairs, report.n_batches) == (replay.dropna().count(), 8)
     assert report.r2 > 0.5
+
+
+def test_training_and_replay_from_a_database_equal_those_from_files(spark, tiny_dir, tmp_path):
+    database, home = configured_database(spark, or_in_memory=True), Home(spark, str(tmp_path))
+    database.replace_table(spark.range(3), REPLAY_TABLE)
+    stored = queries.train_and_replay_from_database(spark, tiny_dir, home.path, database, [SMALL])
+    files = read_table(spark, tiny_dir, "feature_archive")
+    place = ("row_no", "batch", *GRID_DAY)
+    assert tuples(stored, *place) == tuples(draw_replay_set(files), *place)
+    assert home.registry.best_run().mse == stored.first().mse
+    assert tune_and_log(files, home.registry, [SMALL]).first().mse == stored.first().mse
+
+    FeatureSource.of_table(database, FEATURE_TABLE).replace_replay(spark, batch_size=10)
+    batch = read_replay(spark, database, batch=2)
+    assert batch.columns == [*files.columns, "row_no", "batch"]
+    assert tuples(batch, "row_no") == [(n,) for n in range(10, 20)]
+
+
+def test_the_log_comes_back_from_a_database_as_it_was(spark, rough_dir):
+    expected = nan_to_null(read_table(spark, rough_dir, "prediction_log"))
+    stored = queries.append_predictions_to_database(spark, rough_dir)
+    assert stored.dtypes == expected.dtypes and tuples(stored) == tuples(expected)

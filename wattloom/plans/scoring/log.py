@@ -7,14 +7,17 @@ from wattloom.functions.values import midnight
 from wattloom.models.boosting import predict
 from wattloom.models.registry import ServedModel, utc_now
 from wattloom.schema import FEATURES, PREDICTION
+from wattloom.sources.database import DatabaseTable
 from wattloom.sources.stored import StoredTable
 
+PredictionLog = StoredTable | DatabaseTable
+
 # Where a logged row came from: a record of a request, or a row of the replay set.
 _ORIGIN = {"request_id": "bigint", "record_no": "int", "batch": "bigint", "row_no": "bigint"}
 
 
 def score_and_log(
-    rows: DataFrame, served: ServedModel, log: StoredTable, load_id: str | None = None
+    rows: DataFrame, served: ServedModel, log: PredictionLog, load_id: str | None = None
 ) -> DataFrame:
     """Score feature rows, append them to the log all or none, and return them as logged.
 

@@ -4,11 +4,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.home import Home
 from wattloom.models.boosting import hold_out
-from wattloom.models.settings import QUICK_SETTING, Setting
+from wattloom.models.settings import QUICK_GRID, QUICK_SETTING, Setting
 from wattloom.plans.features.daily import daily_features
+from wattloom.plans.features.queries import FEATURE_TABLE
+from wattloom.plans.scoring.from_database import FeatureSource, read_replay
 from wattloom.plans.scoring.log import score_and_log
 from wattloom.plans.scoring.records import BATCH_SIZE, check_records, pack_payloads
 from wattloom.plans.scoring.replay import draw_replay_set, list_batches, score_batches
@@ -17,9 +20,11 @@ from wattloom.plans.scoring.serving import serve
 from wattloom.plans.training.train import feature_vectors, fit_and_log, fit_for_serving
 from wattloom.schema import GRID_DAY, PREDICTION, PRICE
 from wattloom.session import checkpointed, together
+from wattloom.sources.database import Database, DatabaseTable, configured_database
 from wattloom.sources.inputs import read_table, read_tables
 
 RIVAL_SETTINGS = (QUICK_SETTING, replace(QUICK_SETTING, max_depth=3))
+PREDICTION_TABLE = "predictions"
 
 
 def build_replay_set(
@@ -125,3 +130,38 @@ def retrain_and_monitor(
     """Train, draw the replay set, score it and measure the logged predictions, in one go."""
     archive = read_table(spark, data_dir, "feature_archive")
     return retrain(archive, Home(spark, home_dir), setting)
+
+
+def train_and_replay_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    home_dir: str | None = None,
+    database: Database | None = None,
+    settings: Sequence[Setting] = QUICK_GRID,
+) -> DataFrame:
+    """Publish the archive to a database, train from there, and replace its replay table."""
+    database = database or configured_database(spark, or_in_memory=True)
+    database.replace_table(read_table(spark, data_dir, "feature_archive"), FEATURE_TABLE)
+    source = FeatureSource.of_table(database, FEATURE_TABLE)
+    run = source.train(Home(spark, home_dir).registry, settings)
+    source.replace_replay(spark)
+    figures, types = run.first(), dict(run.dtypes)
+    repeated = ("n_train", "n_test", "mse", "r2")
+    return (
+        read_replay(spark, database)
+        .selectExpr("row_no", "batch", *GRID_DAY, f"{PRICE} AS price")
+        .withColumns({name: F.lit(figures[name]).cast(types[name]) for name in repeated})
+    )
+
+
+def append_predictions_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, n_appends: int = 2
+) -> DataFrame:
+    """Append the prediction log to a database's table, each request whole, and load that table."""
+    database = database or configured_database(spark, or_in_memory=True)
+    log = read_table(spark, data_dir, "prediction_log")
+    # A request is a grid's rows with one time of logging, and lies in one append's transaction.
+    for number in range(n_appends):
+        requests = log.where(f"pmod(xxhash64(grid_id, logged_at), {n_appends}) = {number}")
+        DatabaseTable(database, PREDICTION_TABLE).append(requests)
+    return database.read_table(spark, PREDICTION_TABLE, split_by="grid_id")

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 
 from wattloom.functions.sql import named
 from wattloom.models.registry import ServedModel
-from wattloom.plans.scoring.log import score_and_log
+from wattloom.plans.scoring.log import PredictionLog, score_and_log
 from wattloom.plans.scoring.records import check_records
 from wattloom.schema import PREDICTION, PRICE
-from wattloom.session import checkpointed
+from wattloom.session import checkpointed, written_out
+from wattloom.sources.inputs import spread
 from wattloom.sources.stored import StoredTable
 
 
 def serve(
     requests: DataFrame,
     served: ServedModel,
-    log: StoredTable,
+    log: PredictionLog,
     rejections: StoredTable,
     load_id: str | None = None,
 ) -> DataFrame:
@@ -23,8 +24,8 @@ def serve(
     Returns one row per request with `accepted`, `n_logged` and the `reply`, a JSON array in the
     order of the records. The lists gathered here are no longer than the request's own body.
     """
-    requests = requests.dropDuplicates(["request_id"])
-    records = checkpointed(check_records(requests))
+    requests = written_out(requests.dropDuplicates(["request_id"]))
+    records = checkpointed(check_records(spread(requests)))
     faults = (
         records.where("bad_fields != ''")
         .groupBy("request_id")

@@ -7,8 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.operators.columns import nan_to_null
-from wattloom.session import is_local
+from wattloom.functions.sql import identifier
+from wattloom.session import is_local, written_out
 
 URL_SETTING = "spark.wattloom.database.url"
 
@@ -20,6 +20,14 @@ def quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _finite(rows: DataFrame) -> DataFrame:
+    def cleaned(name: str, kind: str) -> str:
+        floating = kind in ("float", "double")
+        return f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" if floating else name
+
+    return rows.selectExpr(*(cleaned(identifier(name), kind) for name, kind in rows.dtypes))
+
+
 @dataclass(frozen=True)
 class Database:
     """Connection settings. `properties` go to JDBC as they are: user, password and the like."""
@@ -29,23 +37,48 @@ class Database:
     connections: int = 8
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
-        """Drop and recreate `table` from `rows`. NaN is stored as NULL.
+        """Drop and recreate `table` from `rows`. NaN and infinity become NULL.
 
-        Tasks fill a staging table in parallel, and one transaction then gives it the table's name,
-        so readers never see half a table. A task whose executor was lost after its commit stages
-        its rows twice; the count shows that, and the rows are then staged anew.
+        One transaction gives the staged rows the table's name, so readers never see half a table.
         """
-        n_rows = rows.count()
-        writer = nan_to_null(rows).write.options(numPartitions=self.connections, batchsize=10_000)
-        for _ in range(_STAGING_ATTEMPTS):
-            staging = quoted(f"staging_{uuid.uuid4().hex}")
-            writer.jdbc(self.url, staging, properties=self.properties)
-            with self._transaction(rows.sparkSession) as connection:
-                if self._count(connection, staging) == n_rows:
-                    self._swap_in(connection, staging, table)
-                    return
-                connection.createStatement().execute(f"DROP TABLE {staging}")
-        raise RuntimeError(f"could not stage exactly {n_rows} rows; {table} is unchanged")
+        with self._staged(rows) as (connection, staging):
+            self._swap_in(connection, staging, table)
+
+    def append_table(self, rows: DataFrame, table: str, load_id: str | None = None) -> None:
+        """Add all rows or none to `table`, creating it if missing. NaN and infinity become NULL.
+
+        A `load_id` is noted in `<table>_loads` by the same transaction, and adds nothing again.
+        """
+        moments = {name for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+        # JDBC passes timestamps through the JVM's time zone. As text they cannot shift.
+        as_text = rows.withColumns({name: rows[name].cast("string") for name in moments})
+        columns = ", ".join(
+            f"CAST(CAST({quoted(name)} AS VARCHAR(32)) AS TIMESTAMP) AS {quoted(name)}"
+            if name in moments
+            else quoted(name)
+            for name in rows.columns
+        )
+        with self._staged(as_text) as (connection, staging):
+            statement, staged = connection.createStatement(), f"SELECT {columns} FROM {staging}"
+            if not self._has_table(connection, table):
+                statement.execute(f"CREATE TABLE {quoted(table)} AS {staged} WITH NO DATA")
+            if load_id is None or self._is_new_load(connection, f"{table}_loads", load_id):
+                names = ", ".join(map(quoted, rows.columns))
+                statement.execute(f"INSERT INTO {quoted(table)} ({names}) {staged}")
+            statement.execute(f"DROP TABLE {staging}")
+
+    def read_table(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+        """Load a whole table. Timestamps come as they are stored, without a zone."""
+        types = self.query(spark, f"SELECT * FROM {quoted(table)}").dtypes
+        moments = [name for name, kind in types if kind.startswith("timestamp")]
+        columns = ", ".join(
+            f"CAST({quoted(name)} AS VARCHAR(32)) AS {quoted(name)}"
+            if name in moments
+            else quoted(name)
+            for name, _ in types
+        )
+        rows = self.query(spark, f"SELECT {columns} FROM {quoted(table)}", split_by)
+        return rows.withColumns({name: rows[name].cast("timestamp_ntz") for name in moments})
 
     def query(self, spark: SparkSession, sql: str, split_by: str | None = None) -> DataFrame:
         """Load a query's result, in parallel over ranges of `split_by`, a number or date column."""
@@ -65,6 +98,42 @@ class Database:
                 )
         return reader.jdbc(self.url, source, properties=self.properties)
 
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[tuple]:
+        """Let tasks fill a new table in parallel, and open the transaction that is to use it up.
+
+        A task whose executor was lost after its commit stages its rows twice. The count shows
+        that, and the rows are then staged anew.
+        """
+        spark, n_rows = rows.sparkSession, rows.count()
+        writer = _finite(rows).write.options(numPartitions=self.connections, batchsize=10_000)
+        for _ in range(_STAGING_ATTEMPTS):
+            name = f"staging_{uuid.uuid4().hex}"
+            try:
+                writer.jdbc(self.url, quoted(name), properties=self.properties)
+                with self._transaction(spark) as connection:
+                    if self._count(connection, quoted(name)) == n_rows:
+                        yield connection, quoted(name)
+                        return
+            finally:
+                with self._transaction(spark) as connection:
+                    if self._has_table(connection, name):
+                        connection.createStatement().execute(f"DROP TABLE {quoted(name)}")
+        raise RuntimeError(f"could not stage exactly {n_rows} rows; nothing was changed")
+
+    def _is_new_load(self, connection, loads: str, load_id: str) -> bool:
+        if not self._has_table(connection, loads):
+            columns = "load_id VARCHAR(255) PRIMARY KEY"
+            connection.createStatement().execute(f"CREATE TABLE {quoted(loads)} ({columns})")
+
+        def rows_changed(sql: str) -> int:
+            with closing(connection.prepareStatement(sql)) as statement:
+                statement.setString(1, load_id)
+                return statement.executeUpdate()
+
+        known = rows_changed(f"UPDATE {quoted(loads)} SET load_id = load_id WHERE load_id = ?")
+        return not known and rows_changed(f"INSERT INTO {quoted(loads)} VALUES (?)") == 1
+
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator:
         properties = spark._jvm.java.util.Properties()
@@ -105,6 +174,20 @@ class Database:
         return False
 
 
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table of a database that scoring jobs can use as their prediction log."""
+
+    database: Database
+    name: str
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
+        """Add the rows in one transaction, so each request whole, and return them."""
+        rows = written_out(rows)
+        self.database.append_table(rows, self.name, load_id)
+        return rows
+
+
 def configured_database(spark: SparkSession, or_in_memory: bool = False) -> Database:
     """Return the database whose JDBC URL is in the session's `URL_SETTING`.
 
