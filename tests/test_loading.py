@@ -42,6 +42,22 @@ def test_a_folder_of_plain_files_is_loaded_and_can_be_loaded_again(spark, tmp_pa
     assert home.sql("SELECT * FROM gone").isEmpty() and home.unreadable_lines.read().isEmpty()
 
 
+def test_odd_names_are_loaded_and_text_keeps_its_spelling(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    spellings = ["1.50", "12e3", "120.0", "-0", '"N/D"', r'"say \"7\\"', "[1,2]", "true"]
+    lines = (f'{{"n": {n}, "a 1": {value}}}' for n, value in enumerate(spellings))
+    files = {"_x": '{"a": 1}', ".y": '{"a": 2}', "z 5%": '{"raw_table": "own"}'}
+    files["mixed"] = "\n".join(lines)
+    for name, text in files.items():
+        (tmp_path / "landing" / f"{name}.json").write_text(text)
+    home = Home(spark, str(tmp_path))
+    load_folder(home.landing, home.raw, home.unreadable_lines)
+    loaded = {name: rows.collect() for name, rows in home.raw.read(files).items()}
+    texts = [text for text, _ in sorted(loaded.pop("mixed"), key=lambda row: row.n)]
+    assert texts == ["1.50", "12e3", "120.0", "-0", "N/D", 'say "7\\', "[1,2]", "true"]
+    assert loaded == {"_x": [(1,)], ".y": [(2,)], "z 5%": [("own",)]}
+
+
 def test_loads_may_come_in_any_order_and_twice(spark, tmp_path):
     later = MORNING + timedelta(days=9)
     loads = [
@@ -61,8 +77,18 @@ def test_tables_can_be_kept_in_finer_parts(spark, tmp_path):
     stored = Home(session, str(tmp_path)).table("readings", dated_by="market_date")
     days = [hourly(n, "a", [], market_date=DAY + timedelta(n)) for n in range(9)]
     apply_load(stored, table(session, "hourly_readings", days))
-    rewritten = apply_load(stored, table(session, "hourly_readings", [hourly(20, "a", [1.0])]))
-    assert tuples(rewritten, "reading_id") == [(20,)] and stored.read().count() == 9
+    assert len({file.split("/")[-2] for file in stored.read().inputFiles()}) == 9
+
+
+def test_one_correction_does_not_rewrite_its_month(spark, tmp_path):
+    stored = Home(spark, str(tmp_path)).table("readings", dated_by="market_date")
+    month = [hourly(n, "a", [], market_date=DAY + timedelta(n)) for n in range(31)]
+    apply_load(stored, table(spark, "hourly_readings", month))
+    before = set(stored.read().inputFiles())
+    apply_load(stored, table(spark, "hourly_readings", [hourly(31, "a", [1.0])]))
+    written = spark.read.parquet(*set(stored.read().inputFiles()) - before)
+    assert tuples(written, "reading_id") == [(31,)]
+    assert tuples(stored.read(), "reading_id") == [(n,) for n in range(1, 32)]
 
 
 def test_the_last_landed_line_wins_even_without_a_value(spark):

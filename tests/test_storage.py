@@ -1,18 +1,21 @@
 """Stored tables, landing folders, exports and databases."""
 
 import json
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from tests.support import NAN, hourly, table, tuples
 from wattloom.schema import TABLE_SCHEMAS
 from wattloom.session import shared_folder
-from wattloom.sources.database import Database, configured_database
+from wattloom.sources import stored as stored_tables
+from wattloom.sources.database import Database, DatabaseTable, configured_database
 from wattloom.sources.exports import read_csv, replace_catalog_table, write_csv
 from wattloom.sources.files import Folder
 from wattloom.sources.inputs import small_table
@@ -55,7 +58,7 @@ def test_a_failed_write_leaves_the_earlier_state(spark, tmp_path):
     stored.replace(spark.range(4).selectExpr("id", "'old' AS state"), progress="1")
     failing = spark.range(4).selectExpr("id", "if(id = 3, raise_error('stop'), 'new') AS state")
     with pytest.raises(PySparkException, match="stop"):
-        stored.merge(failing, lambda _stored, changes: changes, progress="2")
+        stored.upsert(failing, ["id"], progress="2")
     assert tuples(stored.read(), "state") == [("old",)] * 4
     assert stored.notes() == {"progress": "1"}
 
@@ -64,12 +67,56 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), part_by="id div 10")
     stored.upsert(spark.range(30).selectExpr("id", "'old' AS state"), ["id"])
     files = set(stored.read().inputFiles())
-    stored.upsert(spark.range(28, 32).selectExpr("id", "'new' AS state"), ["id"])
-    assert tuples(stored.read()) == [(n, "new" if n >= 28 else "old") for n in range(32)]
+    stored.upsert(spark.range(25, 32).selectExpr("id", "'new' AS state"), ["id"])
+    assert tuples(stored.read()) == [(n, "new" if n >= 25 else "old") for n in range(32)]
     kept = files & set(stored.read().inputFiles())
     assert kept == {file for file in files if "part_no=2" not in file}
 
 
+def test_small_upserts_write_only_their_rows_until_they_add_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_DELTAS", 2)
+    stored = StoredTable(spark, str(tmp_path), part_by="coalesce(id, 0) div 100")
+    stored.upsert(spark.range(24).selectExpr("id", "0 AS step"), ["id"])
+    first_files, expected = set(stored.read().inputFiles()), [(n, 0) for n in range(24)]
+    changes = [([5], []), ([None], [5]), ([5, 5], []), ([None], []), ([7], [8])]
+    for step, (ids, cleared) in enumerate(changes, start=1):
+        rows, gone = (
+            small_table(spark, [{"id": n, "step": step} for n in own], "id bigint, step int")
+            for own in (ids, cleared)
+        )
+        stored.upsert(rows, ["id"], gone)
+        expected = [row for row in expected if row[0] not in ids + cleared]
+        expected += [(n, step) for n in ids]
+        assert Counter(tuples(stored.read())) == Counter(expected)
+        files = set(stored.read().inputFiles())
+        n_written = spark.read.parquet(*files - first_files).count()
+        assert (n_written, first_files <= files) == ([1, 3, 5, 6, 25][step - 1], step < 5)
+        assert len({file.split("/")[-3] for file in files}) <= 3
+
+
+def test_a_commit_lists_a_bounded_number_of_loads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "LOADS_PER_PAGE", 2)
+    stored = StoredTable(spark, str(tmp_path))
+    for number in (0, 1, 2, 1, 3, 4):
+        stored.append(spark.range(number, number + 1, numPartitions=1), str(number))
+    stored.expire_own_writes(0)
+    assert tuples(StoredTable(spark, str(tmp_path)).read()) == [(n,) for n in range(5)]
+    commits = [json.loads(file.read_text()) for file in (tmp_path / "_commits").glob("*.json")]
+    assert max(len(commit["parts"]) for commit in commits) == 2
+
+
+def test_retention_removes_only_a_writers_own_old_folders(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).replace(spark.range(1))
+    (foreign,) = (tmp_path / "data").iterdir()
+    stored = StoredTable(spark, str(tmp_path))
+    for size in (2, 3):
+        stored.replace(spark.range(size))
+    stored.expire_own_writes(3600)
+    assert len(stored.unused_folders()) == 2
+    stored.expire_own_writes(0)
+    assert stored.unused_folders() == [str(foreign)] and stored.read().count() == 3
+
+
 def test_a_table_is_extended_only_in_the_parts_it_was_stored_in(spark, tmp_path):
     StoredTable(spark, str(tmp_path)).replace(spark.range(3))
     with pytest.raises(ValueError, match="kept in parts"):
@@ -147,6 +194,24 @@ def test_rows_that_were_staged_twice_are_not_published_twice(spark, monkeypatch)
     assert tuples(database.query(spark, 'SELECT * FROM "ids"')) == [(0,), (1,), (2,)]
 
 
+def test_a_database_append_is_whole_or_absent_and_safe_to_retry(spark):
+    database = configured_database(spark, or_in_memory=True)
+    log = DatabaseTable(database, "Log")
+    # The session's time zone skips this half hour.
+    moment = datetime(2023, 9, 3, 0, 30, 1, 123_456)
+    given = [{"id": 1, "x": x, "at": moment} for x in (0.1 + 0.2, NAN, float("-inf"))]
+    rows = small_table(spark, given, "id bigint, x double, at timestamp_ntz, run string")
+    for load_id in ("a", "a", None):
+        log.append(rows, load_id)
+    with database._transaction(spark) as connection:
+        connection.createStatement().execute('ALTER TABLE "Log" ADD CHECK ("id" < 9)')
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        log.append(rows.union(rows.selectExpr("9L", "x", "at", "run")), "b")
+    log.append(rows, "b")
+    expected = [(1, 0.1 + 0.2, moment, None)] * 3 + [(1, None, moment, None)] * 6
+    assert tuples(database.read_table(spark, "Log")) == expected
+
+
 def test_connection_settings_stay_out_of_logs():
     # A made-up password.
     assert "hush" not in repr(Database("jdbc:x://h?password=hush", {"password": "hush"}))

@@ -18,6 +18,8 @@ from tests.support import (
     hourly_body,
     response,
     run_sql,
+    scoring_record,
+    scoring_request,
     tuples,
 )
 from wattloom import datasets
@@ -28,12 +30,13 @@ from wattloom.models.settings import Setting
 from wattloom.plans.scoring.queries import validate_scoring_records
 from wattloom.plans.scoring.records import check_records
 from wattloom.schema import PREDICTION
+from wattloom.sources.database import DatabaseTable, configured_database
 from wattloom.sources.inputs import read_table, stream_table
 from wattloom.sources.stored import StoredTable
 from wattloom.streaming.ingest import ResponseIngest
 from wattloom.streaming.queries import stream_score_requests
 from wattloom.streaming.readings import DailyTotals, FeedFreshness, ScarcityAlerts
-from wattloom.streaming.scoring import ErrorMonitor, RequestScorer
+from wattloom.streaming.scoring import BestRunServer, ErrorMonitor, RequestScorer
 
 DEFINITIONS = sql_definitions()
 
@@ -107,6 +110,7 @@ def test_a_job_with_an_interval_keeps_taking_new_files(spark, tmp_path):
         late = daily(63, "a", 1.0, market_date=DAY - timedelta(4))
         add_file(tmp_path, "daily_readings", [daily(-1, "a", 1.0), late])
         query.processAllAvailable()
+        assert "rocksdb" in query.lastProgress.json
     finally:
         query.stop()
     assert tuples(job.days()) == [(1, MORNING.date(), 2, 1, 5, DAY)]
@@ -164,6 +168,26 @@ def test_stream_scoring_equals_batch_scoring(spark, rough_dir, served, tmp_path)
     assert tuples(job.quarantine.read(), *key, "bad_fields") == tuples(invalid, *key, "bad_fields")
 
 
+def test_a_better_run_takes_over_at_a_restart(spark, served, tmp_path):
+    home, database = Home(spark, str(tmp_path)), configured_database(spark, or_in_memory=True)
+    job = BestRunServer(home, log=DatabaseTable(database, "log"))
+    feed = Feed(spark, tmp_path, job, "scoring_requests")
+
+    def log_run(mse: float) -> str:
+        return home.registry.log_run(served.model, Setting(2, 4, 0.5), {"mse": mse}, MORNING)
+
+    valid, invalid = scoring_record(), scoring_record(Date="soon")
+    with pytest.raises(LookupError, match="train one first"):
+        feed.deliver([scoring_request(1, [valid, valid]), scoring_request(2, [valid, invalid])])
+    fair = log_run(2.0)
+    feed.deliver([])
+    good = log_run(1.0)
+    feed.deliver([scoring_request(1, [valid, valid]), scoring_request(3, [valid])], with_stops=True)
+    logged = tuples(database.read_table(spark, "log"), "request_id", "record_no", "run_id")
+    assert logged == [(1, 0, fair), (1, 1, fair), (3, 0, good)]
+    assert tuples(home.rejections.read(), "request_id", "reasons") == [(2, [(1, "Date")])]
+
+
 def test_every_record_is_either_scored_or_quarantined(spark, sample_dir):
     outcomes = stream_score_requests(spark, sample_dir, setting=Setting(1, 2, 0.1)).selectExpr(
         "request_id", "record_no", "outcome = 'scored'", "predicted_price IS NOT NULL"

@@ -29,6 +29,7 @@ class Home:
         self.spark = spark
         self.path = path
         self._period = spark.conf.get(PERIOD_SETTING, "month")
+        self._opened: dict[tuple, StoredTable] = {}
         self.responses = self.table("responses")
         self.landing = LandingFolder(spark, f"{path}/landing")
         self.raw = RawTables(spark, f"{path}/raw")
@@ -44,7 +45,13 @@ class Home:
     def table(self, name: str, dated_by: str | None = None) -> StoredTable:
         """Open a stored table. One that is merged into is kept in parts by the period of a date."""
         part_by = period_number(dated_by, self._period) if dated_by else None
-        return StoredTable(self.spark, f"{self.path}/tables/{name}", part_by)
+        table = StoredTable(self.spark, f"{self.path}/tables/{name}", part_by)
+        return self._opened.setdefault((name, part_by), table)
+
+    def expire_own_writes(self, seconds: float) -> None:
+        """Remove the table folders that this object wrote and that were superseded so long ago."""
+        for table in list(self._opened.values()):
+            table.expire_own_writes(seconds)
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL over the raw tables and the stored ones, under their names."""

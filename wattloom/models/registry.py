@@ -96,13 +96,14 @@ class Registry:
         metrics: dict[str, float | None],
         started_at: datetime,
         experiment: str = EXPERIMENT,
+        run_name: str = "boosted_trees",
     ) -> str:
         """Save the model and only then append its run, so that every logged run can be served."""
         run_id = self.save(model)
         run = {
             "run_id": run_id,
             "experiment": experiment,
-            "run_name": "boosted_trees",
+            "run_name": run_name,
             "started_at": started_at,
             "run_status": "FINISHED",
             "params": logged_params(setting),

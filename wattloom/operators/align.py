@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattloom.functions.sql import literal, named, one_of
 from wattloom.schema import ENTITY_DAY, HOURS_PER_DAY, READING_VERSION
@@ -18,6 +19,13 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return hashed.distinct().drop("key_hash")
 
 
+def with_keys_of(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Keep ('semi') or drop ('anti') the rows that agree with a row of `keys`, nulls included."""
+    wanted = keys.selectExpr(*(f"{name} AS wanted_{name}" for name in keys.columns))
+    agree = " AND ".join(f"{name} <=> wanted_{name}" for name in keys.columns)
+    return rows.join(wanted, F.expr(agree), how)
+
+
 def outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join two series on their keys, keeping rows that only one side has.
 

@@ -6,28 +6,18 @@ from wattloom.functions.sql import named
 from wattloom.functions.values import present
 from wattloom.operators.versions import current_readings
 from wattloom.schema import READING_KEY, READING_VERSION
-from wattloom.session import written_out
 from wattloom.sources.stored import StoredTable
 
 
-def apply_load(table: StoredTable, load: DataFrame) -> DataFrame:
-    """Merge a load into a table of current readings, and return the rewritten parts.
+def apply_load(table: StoredTable, load: DataFrame) -> None:
+    """Merge a load into a table of current readings.
 
-    The newer version wins whichever side it is on, so loads may come in any order or twice. Stored
-    rows whose key is not in the load bypass the comparison, and for a small load the shuffle too.
+    The newer version wins whichever side it is on, so loads may come in any order or twice. Only
+    the stored rows whose key is in the load are compared and written again.
     """
-    if not table.exists():
-        return table.merge(load, lambda _stored, new: current_readings(new))
-    keys = written_out(load.select(*READING_KEY).distinct())
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        # Keys are never null. Saying so makes both joins' inputs alike, so they share a shuffle.
-        stored = stored.where(" AND ".join(f"{name} IS NOT NULL" for name in READING_KEY))
-        contested = stored.join(keys, keys.columns, "left_semi")
-        untouched = stored.join(keys, keys.columns, "left_anti")
-        return current_readings(new.unionByName(contested)).unionByName(untouched)
-
-    return table.merge(load, combine)
+    if table.exists():
+        load = load.unionByName(table.matching(load.select(*READING_KEY)))
+    table.upsert(current_readings(load), READING_KEY)
 
 
 def merge_restated(daily_readings: DataFrame, landed: DataFrame) -> DataFrame:

@@ -7,18 +7,27 @@ at a time.
 """
 
 import json
+import time
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wattloom.session import checkpointed
+from wattloom.functions.sql import named
+from wattloom.operators.align import with_keys_of
+from wattloom.session import written_out
 from wattloom.sources.files import Folder, escape_glob
 
+LOADS_PER_PAGE = 256
+MAX_DELTAS = 16
+# A part is rewritten once its deltas have this share of its rows, and so a few rows per change.
+MAX_DELTA_SHARE = 0.25
+
 _PART = "part_no"
+_WHOLE = "all"
 _FEW_PARTS = 6
 
 
@@ -29,23 +38,35 @@ class _Commit:
     parts: dict[str, str] = field(default_factory=dict)
     notes: dict[str, str] = field(default_factory=dict)
     part_by: str | None = None
+    # For each part, the folders and row counts of the upserts that lie on top of it.
+    deltas: dict[str, dict[str, int]] = field(default_factory=dict)
+    keys: list[str] = field(default_factory=list)
+    # The commit that lists the loads before those in `parts`.
+    earlier_page: int = 0
+
+    def writes(self) -> set[str]:
+        folders = [*self.parts.values(), *(f for own in self.deltas.values() for f in own)]
+        return {folder.split("/")[0] for folder in folders}
 
 
 class StoredTable:
-    """A table in a folder of its own.
+    """A table in a folder of its own, which is either appended to or upserted into.
 
-    `part_by` is an integer expression with few values, such as a date's month. A merge reads and
-    rewrites only the parts that its changes fall into. Tables that are appended to have none.
+    `part_by` is an integer expression of the keys with few values, such as a date's month. An
+    upsert looks only at the parts that its keys fall into.
     """
 
     def __init__(self, spark: SparkSession, path: str, part_by: str | None = None):
         self.spark = spark
         self.path = path
         self._part_by = part_by
+        self._newest_seen = 0
+        self._own_writes: set[str] = set()
+        self._superseded: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Tell whether anything was ever committed."""
-        return self._commits.last_name("*.json") is not None
+        return self._has_commit(1)
 
     def notes(self) -> dict[str, str]:
         """Return the notes that were committed along with the rows."""
@@ -53,81 +74,143 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """Return the table as it stands now. Later writes do not change the result."""
-        head = self._head()
+        head = self._head(all_pages=True)
         if head.schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self._scan(head.schema, head.parts.values())
+        return self._rows(head, {*head.parts, *head.deltas})
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """Return the rows that agree with a row of `keys`, reading only the parts that may."""
+        head, keys = self._head_to_extend(), written_out(keys.distinct())
+        return with_keys_of(self._rows(head, set(self._sizes(keys))), keys, "semi")
 
     def replace(self, rows: DataFrame, **notes: str) -> None:
         """Replace all rows, columns and notes."""
-        self._commit(self._head(), rows.schema.jsonValue(), self._write(rows), notes)
+        number, schema = self._head().number, rows.schema.jsonValue()
+        self._commit(_Commit(number, schema, self._write(rows), notes))
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add rows, creating the table if it is missing, and return them as stored.
 
-        A `load_id` that was appended before adds nothing, which makes retries safe. Every load has
-        its own folder; `table.replace(table.read())` compacts them and forgets their ids.
+        A `load_id` that is among the last `LOADS_PER_PAGE` adds nothing, which makes retries safe.
+        Every load has its own folder; `table.replace(table.read())` compacts them.
         """
-        if self._part_by:
-            raise ValueError("a table in parts is merged into, not appended to")
         head = self._head_to_extend()
+        if self._part_by or head.deltas:
+            raise ValueError("a table in parts is merged into, not appended to")
         schema = head.schema or rows.schema.jsonValue()
         load = f"load:{load_id or uuid.uuid4().hex}"
-        folder = head.parts.get(load)
+        folder = head.parts.get(load) or self._numbered(head.earlier_page).parts.get(load)
         if folder is None:
             (folder,) = self._write(self._conform(rows, schema)).values()
-            self._commit(head, schema, head.parts | {load: folder}, head.notes)
+            if len(head.parts) >= LOADS_PER_PAGE:
+                head = replace(head, parts={}, earlier_page=head.number)
+            self._commit(replace(head, schema=schema, parts=head.parts | {load: folder}))
         return self._scan(schema, [folder])
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        schema: StructType | None = None,
-        **notes: str,
-    ) -> DataFrame:
-        """Rewrite the parts that `changes` fall into as `combine(their rows, changes)`.
-
-        Returns those parts as stored. A new table gets `schema`, by default that of the changes.
-        The changes are read more than once, so checkpoint them if they are costly.
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], cleared: DataFrame | None = None, **notes: str
+    ) -> None:
+        """Put `rows` in place of all stored rows that have their keys, or a key in `cleared`.
+
+        A small change is written as a delta, which readers lay over its part.
         """
         head = self._head_to_extend()
-        columns = head.schema or (schema or changes.schema).jsonValue()
-        touched = self._parts_of(changes) if self._part_by else set(head.parts)
-        stored = self._scan(columns, (head.parts[part] for part in touched & head.parts.keys()))
-        combined = self._conform(combine(stored, changes), columns)
-        written = self._write(combined, rebalance=len(touched) > _FEW_PARTS)
-        kept = {part: folder for part, folder in head.parts.items() if part not in touched}
-        if kept.keys() & written.keys():
-            raise ValueError(f"the merge moved rows into parts of {self.path} that it had not read")
-        self._commit(head, columns, kept | written, head.notes | notes)
-        return self._scan(columns, written.values())
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: str) -> None:
-        """Add `rows` in place of the stored rows that have their keys."""
-
-        def replace_keys(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return stored.join(changes, list(keys), "left_anti").unionByName(changes)
-
-        self.merge(checkpointed(rows), replace_keys, **notes)
-
-    def replace_parts(self, rows: DataFrame) -> None:
-        """Put `rows` in place of all that is stored in the parts they fall into."""
-        self.merge(rows, lambda _stored, changes: changes)
+        appended = any(part.startswith("load:") for part in head.parts)
+        if appended or (head.deltas and head.keys != list(keys)):
+            raise ValueError(f"{self.path} was not written by the keys {keys}")
+        self._conform(rows, head.schema or rows.schema.jsonValue())
+        if not head.parts:
+            self.replace(rows, **head.notes | notes)
+            return
+        changes = rows.selectExpr("*", "false AS _cleared")
+        if cleared is not None:
+            marks = cleared.selectExpr(*keys, "true AS _cleared")
+            changes = changes.unionByName(marks, allowMissingColumns=True)
+        changes = written_out(changes.selectExpr("*", f"{head.number + 1}L AS _commit"))
+        sizes = self._sizes(changes)
+        if sizes or notes.items() - head.notes.items():
+            head = replace(head, keys=list(keys), notes=head.notes | notes)
+            self._commit(self._with_changes(head, changes, sizes))
 
     def unused_folders(self) -> list[str]:
         """List the folders of superseded or unfinished writes, for a retention policy to expire."""
-        live = {folder.split("/")[0] for folder in self._head().parts.values()}
+        live = self._head(all_pages=True).writes()
         data = Folder(self.spark, f"{self.path}/data")
         return [f"{data.path}/{name}" for name in data.names() if name not in live]
 
+    def expire_own_writes(self, seconds: float) -> None:
+        """Remove the folders that this object wrote and superseded at least so long ago.
+
+        A DataFrame that was read before that time may fail afterwards.
+        """
+        for name, superseded_at in list(self._superseded.items()):
+            if time.monotonic() - superseded_at >= seconds:
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/{name}")
+                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+                self._superseded.pop(name, None)
+
+    def _with_changes(self, head: _Commit, changes: DataFrame, sizes: dict[str, int]) -> _Commit:
+        """Store changes as deltas, folding a part's many deltas into one and its large ones in."""
+        touched = [head.parts[part] for part in sizes if part in head.parts]
+        stored = self._sizes(self._scan(head.schema, touched))
+        pending = {part: n + sum(head.deltas.get(part, {}).values()) for part, n in sizes.items()}
+        large = {part for part in sizes if pending[part] > MAX_DELTA_SHARE * stored.get(part, 0)}
+        small = sizes.keys() - large
+        parts = {part: folder for part, folder in head.parts.items() if part not in large}
+        deltas = {part: own for part, own in head.deltas.items() if part not in large}
+        if large:
+            rewritten = self._rows(head, large, self._within(changes, large))
+            parts |= self._write(rewritten, rebalance=len(large) > _FEW_PARTS)
+        if small:
+            many = {part for part in small if len(deltas.get(part, ())) >= MAX_DELTAS}
+            folded = self._within(changes, small).unionByName(self._deltas(head, many))
+            for part, folder in self._write(folded).items():
+                kept = {} if part in many else deltas.get(part, {})
+                deltas[part] = kept | {folder: pending[part] - sum(kept.values())}
+        return replace(head, parts=parts, deltas=deltas)
+
+    def _rows(self, head: _Commit, parts: set[str], more: DataFrame | None = None) -> DataFrame:
+        """Read parts with their deltas, and `more`: a key has the rows of its newest change."""
+        base = self._scan(head.schema, (head.parts[part] for part in parts if part in head.parts))
+        if more is None and head.deltas.keys().isdisjoint(parts):
+            return base
+        changes = self._deltas(head, parts)
+        changes = changes if more is None else changes.unionByName(more)
+        newest = changes.groupBy(*head.keys).agg(*named(_commit="max(_commit)"))
+        changed = with_keys_of(changes.where("NOT _cleared"), newest, "semi")
+        untouched = with_keys_of(base, changes.select(*head.keys), "anti")
+        return untouched.unionByName(changed.drop("_cleared", "_commit"))
+
+    def _deltas(self, head: _Commit, parts: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(head.schema).add("_cleared", "boolean").add("_commit", "long")
+        folders = (folder for part in parts for folder in head.deltas.get(part, ()))
+        return self._scan(schema.jsonValue(), folders)
+
     @cached_property
     def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_commits")
 
-    def _head(self) -> _Commit:
-        name = self._commits.last_name("*.json")
-        return _Commit(**json.loads(self._commits.read_text(name))) if name else _Commit()
+    def _has_commit(self, number: int) -> bool:
+        return self._commits.has(f"{number:012}.json")
+
+    def _numbered(self, number: int) -> _Commit:
+        if not number:
+            return _Commit()
+        return _Commit(**json.loads(self._commits.read_text(f"{number:012}.json")))
+
+    def _head(self, all_pages: bool = False) -> _Commit:
+        """Find the newest commit by galloping over their numbers, without listing them all."""
+        number, stride = self._newest_seen, 1
+        while stride:
+            found = self._has_commit(number + stride)
+            number, stride = (number + stride, 2 * stride) if found else (number, stride // 2)
+        self._newest_seen = number
+        head = page = self._numbered(number)
+        while all_pages and page.earlier_page:
+            page = self._numbered(page.earlier_page)
+            head.parts.update(page.parts)
+        return head
 
     def _head_to_extend(self) -> _Commit:
         head = self._head()
@@ -135,13 +218,20 @@ class StoredTable:
             raise ValueError(f"{self.path} is kept in parts by {head.part_by}, not {self._part_by}")
         return head
 
-    def _commit(self, head: _Commit, schema: dict, parts: dict, notes: dict) -> None:
-        """Follow `head`. This fails if another writer has done so in the meantime."""
-        commit = _Commit(head.number + 1, schema, parts, notes, self._part_by)
+    def _commit(self, changed: _Commit) -> None:
+        """Follow the commit that was changed. This fails if another writer has done so first."""
+        commit = replace(changed, number=changed.number + 1, part_by=self._part_by)
         self._commits.create_text(f"{commit.number:012}.json", json.dumps(asdict(commit)))
+        if not commit.earlier_page:
+            self._superseded |= dict.fromkeys(self._own_writes - commit.writes(), time.monotonic())
+        self._own_writes &= commit.writes()
+
+    def _sizes(self, rows: DataFrame) -> dict[str, int]:
+        counts = rows.groupBy(*named(part=self._part_by or f"'{_WHOLE}'")).count()
+        return {str(part): count for part, count in counts.collect()}
 
-    def _parts_of(self, rows: DataFrame) -> set[str]:
-        return {str(part) for (part,) in rows.selectExpr(self._part_by).distinct().collect()}
+    def _within(self, rows: DataFrame, parts: set[str]) -> DataFrame:
+        return rows.where(f"({self._part_by}) IN ({', '.join(parts)})") if self._part_by else rows
 
     def _conform(self, rows: DataFrame, schema: dict) -> DataFrame:
         expected = {item.name: item.dataType.simpleString() for item in StructType.fromJson(schema)}
@@ -160,9 +250,10 @@ class StoredTable:
         """Write rows to a new folder and return where each part went."""
         name = uuid.uuid4().hex
         target = f"{self.path}/data/{name}"
+        self._own_writes.add(name)
         if not self._part_by:
             rows.write.parquet(target)
-            return {"all": name}
+            return {_WHOLE: name}
         parted = rows.selectExpr("*", f"{self._part_by} AS {_PART}")
         if rebalance:
             # Otherwise every task writes a file to every part. Large parts still get many tasks.

@@ -7,7 +7,7 @@ from wattloom.functions.sql import one_of
 from wattloom.home import Home
 from wattloom.operators.versions import latest
 from wattloom.schema import CALL_KEY
-from wattloom.session import checkpointed, concurrently
+from wattloom.session import checkpointed, concurrently, written_out
 from wattloom.sources.inputs import spread
 from wattloom.sources.responses import classify, typed_records
 from wattloom.streaming.running import StreamingJob
@@ -47,21 +47,18 @@ class ResponseIngest(StreamingJob):
             )
         )
         self.quarantine.append(verdicts.where("problem IS NOT NULL"), load_id)
-        in_force = self.answers.merge(
-            verdicts.where("problem IS NULL").select(*CALL_KEY, "response_id"),
-            lambda stored, new: latest(stored.unionByName(new), CALL_KEY, ["response_id"]),
-        ).select("response_id", "start_date")
+        attempts = verdicts.where("problem IS NULL").select(*CALL_KEY, "response_id")
+        if self.answers.exists():
+            attempts = attempts.unionByName(self.answers.matching(attempts.select(*CALL_KEY)))
+        # An answer of this batch wins again if the batch is repeated, so it may be applied twice.
+        in_force = latest(attempts, CALL_KEY, ["response_id"])
+        new_answers = written_out(in_force.join(verdicts, "response_id", "left_semi"))
+        self.answers.upsert(new_answers, CALL_KEY)
 
         def merge_records(endpoint: str) -> None:
-            # Whatever this batch brings is written anew, so it may be applied twice.
-            kept = in_force.join(verdicts, "response_id", "left_anti")
-            winners = spread(rows).join(in_force, "response_id", "left_semi")
+            answered = new_answers.where(f"endpoint = '{endpoint}'")
+            winners = spread(rows).join(answered, "response_id", "left_semi")
             new = typed_records(winners, endpoint, [*CALL_KEY, "response_id"])
-            new = new.where("market_date IS NOT NULL")
-            self.records[endpoint].merge(
-                in_force,
-                lambda stored, _: stored.join(kept, "response_id", "left_semi").unionByName(new),
-                schema=new.schema,
-            )
+            self.records[endpoint].upsert(new.where("market_date IS NOT NULL"), CALL_KEY, answered)
 
         concurrently(rows.sparkSession, merge_records, ENDPOINTS)

@@ -10,9 +10,10 @@ from wattloom.functions.values import present
 from wattloom.home import Home
 from wattloom.plans.loading.merging import apply_load
 from wattloom.schema import GRID_DAY, READING_KEY, READING_VERSION, WHOLE_GRID
-from wattloom.session import checkpointed
+from wattloom.session import checkpointed, written_out
 from wattloom.streaming.running import StreamingJob
 
+_TOTAL_KEY = ("grid_id", "dataset", "market_date")
 _FEED_WORD = ("grid_id", "fetch_date", "word_no")
 
 
@@ -20,7 +21,7 @@ class DailyTotals(StreamingJob):
     """Keeps each grid's totals by dataset and day, with corrections replacing what they correct.
 
     Every current reading's sum must be remembered for ever. That is too much for a state store,
-    so it is a table, of which a batch reads and rewrites only the parts that it touches.
+    so it is a table, of which a batch writes only the rows that it touches.
     """
 
     name = "daily_totals"
@@ -38,15 +39,17 @@ class DailyTotals(StreamingJob):
         return self._start(sums, interval)
 
     def apply(self, rows: DataFrame, load_id: str) -> None:
-        """Merge the batch's sums, and add up anew the parts that it has changed."""
+        """Merge the batch's sums, and add up anew the totals that it has changed."""
         totals = named(
             n_entities="count(*)",
             n_values="sum(n_values)",
             day_total="sum(total)",
             last_fetched_at="max(fetched_at)",
         )
-        changed = apply_load(self.contributions, checkpointed(rows))
-        self.totals.replace_parts(changed.groupBy("grid_id", "dataset", "market_date").agg(*totals))
+        sums = written_out(rows)
+        apply_load(self.contributions, sums)
+        touched = self.contributions.matching(sums.select(*_TOTAL_KEY))
+        self.totals.upsert(touched.groupBy(*_TOTAL_KEY).agg(*totals), _TOTAL_KEY)
 
 
 def _alerts(days: DataFrame) -> DataFrame:
@@ -94,11 +97,8 @@ class ScarcityAlerts(StreamingJob):
 
     def apply(self, rows: DataFrame, load_id: str) -> None:
         """Drop the alerts of the days that have changed, and raise those that hold now."""
-
-        def decide_anew(stored: DataFrame, days: DataFrame) -> DataFrame:
-            return stored.join(days, list(GRID_DAY), "left_anti").unionByName(_alerts(days))
-
-        self.alerts.merge(checkpointed(rows), decide_anew, _alerts(rows).schema)
+        days = checkpointed(rows)
+        self.alerts.upsert(_alerts(days), GRID_DAY, cleared=days)
 
 
 class FeedFreshness(StreamingJob):

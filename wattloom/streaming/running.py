@@ -7,13 +7,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.home import Home
 
+RETENTION_SETTING = "spark.wattloom.tables.retention.hours"
+
+# No late row may be dropped, so state is never expired. RocksDB keeps it off the heap, and saves
+# only a batch's changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
-    """A stream with a checkpoint under `name` in its home, that writes batch by batch."""
+    """A stream with a checkpoint under `name` in its home, that writes batch by batch.
+
+    While it runs, it removes the table folders that it wrote and has since superseded, once
+    `RETENTION_SETTING` hours have passed.
+    """
 
     name: str
 
     def __init__(self, home: Home):
+        self._home = home
         self.checkpoint = f"{home.path}/progress/{self.name}"
 
     @abstractmethod
@@ -22,11 +38,16 @@ class StreamingJob(ABC):
 
     def _start(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
         """Run every `interval`, such as "1 minute"; without one, read what is there and end."""
+        conf = stream.sparkSession.conf
+        for name, value in _STATE_DEFAULTS.items():
+            conf.set(name, conf.get(name, value))
+        retention_seconds = 3600 * float(conf.get(RETENTION_SETTING, "24"))
 
         def apply_batch(rows: DataFrame, batch_no: int) -> None:
             # Batches count from 0 again under a new checkpoint, which also has a new query id.
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.apply(rows, f"{query_id}-{batch_no}")
+            self._home.expire_own_writes(retention_seconds)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from wattloom.functions.metrics import error_moments, pooled_moments, r2_of
 from wattloom.functions.sql import literal, named
 from wattloom.home import Home
-from wattloom.models.registry import ServedModel
+from wattloom.models.registry import EXPERIMENT, ServedModel
 from wattloom.plans.monitoring.pairs import complete_pairs
-from wattloom.plans.scoring.log import score_and_log
+from wattloom.plans.scoring.log import PredictionLog, score_and_log
 from wattloom.plans.scoring.records import check_records
+from wattloom.plans.scoring.serving import serve
 from wattloom.schema import FEATURES
-from wattloom.session import checkpointed
+from wattloom.session import checkpointed, written_out
 from wattloom.streaming.running import StreamingJob
 
 
@@ -24,11 +25,11 @@ class RequestScorer(StreamingJob):
 
     name = "request_scorer"
 
-    def __init__(self, home: Home, served: ServedModel):
+    def __init__(self, home: Home, served: ServedModel | None, log: PredictionLog | None = None):
         super().__init__(home)
         self.served = served
         self.first_seen = home.table("seen_requests", dated_by="received_on")
-        self.log = home.predictions
+        self.log = log or home.predictions
         self.quarantine = home.table("quarantined_records")
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -37,29 +38,48 @@ class RequestScorer(StreamingJob):
 
     def apply(self, rows: DataFrame, load_id: str) -> None:
         """Note which load first brought each request, and score those that this one brought."""
-
-        def add_unseen(stored: DataFrame, ids: DataFrame) -> DataFrame:
-            return stored.unionByName(ids.distinct().join(stored, "request_id", "left_anti"))
-
-        ids = rows.selectExpr(
-            "request_id", "date(received_at) AS received_on", f"{literal(load_id)} AS load_id"
-        )
-        own = self.first_seen.merge(ids, add_unseen).where(f"load_id = {literal(load_id)}")
-        requests = rows.dropDuplicates(["request_id"]).join(own, "request_id", "left_semi")
-        records = checkpointed(check_records(requests))
+        ids = rows.selectExpr("request_id", "date(received_at) AS received_on").distinct()
+        if self.first_seen.exists():
+            earlier = self.first_seen.matching(ids).where(f"load_id != {literal(load_id)}")
+            ids = ids.join(earlier, "request_id", "left_anti")
+        own = written_out(ids.selectExpr("*", f"{literal(load_id)} AS load_id"))
+        self.first_seen.upsert(own, ids.columns)
+        self._score(rows.join(own, "request_id", "left_semi"), load_id)
+
+    def _score(self, requests: DataFrame, load_id: str) -> None:
+        records = checkpointed(check_records(requests.dropDuplicates(["request_id"])))
         self.quarantine.append(records.where("bad_fields != ''"), load_id)
         score_and_log(records.where("bad_fields = ''"), self.served, self.log, load_id)
 
 
-def _pooled(stored: DataFrame, new: DataFrame) -> DataFrame:
+class BestRunServer(RequestScorer):
+    """Serves requests with an experiment's best run, accepting or rejecting each as a whole.
+
+    The model is loaded at every start, so a better run takes over only at a restart.
+    """
+
+    name = "best_run_server"
+
+    def __init__(self, home: Home, experiment: str = EXPERIMENT, log: PredictionLog | None = None):
+        super().__init__(home, None, log)
+        self.registry = home.registry
+        self.experiment = experiment
+        self.rejections = home.rejections
+
+    def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Load the best run and start. Raises a LookupError if the experiment has none."""
+        self.served = self.registry.load_best(self.experiment)
+        return super().start(requests, interval)
+
+    def _score(self, requests: DataFrame, load_id: str) -> None:
+        serve(requests, self.served, self.log, self.rejections, load_id)
+
+
+def _pooled(partial: DataFrame) -> DataFrame:
     moments = pooled_moments()
     metrics = {"rmse": f"sqrt({moments['mse']})", "r2": r2_of(moments)}
-    return (
-        stored.select(*new.columns)
-        .union(new)
-        .groupBy("grid_id")
-        .agg(*named(**moments, **metrics, last_logged_at="max(last_logged_at)"))
-    )
+    pooled = named(**moments, **metrics, last_logged_at="max(last_logged_at)")
+    return partial.groupBy("grid_id").agg(*pooled)
 
 
 class ErrorMonitor(StreamingJob):
@@ -82,7 +102,10 @@ class ErrorMonitor(StreamingJob):
             moments = error_moments("real_value", "predicted_value")
             pairs = complete_pairs(rows, self.prices)
             new = pairs.groupBy("grid_id").agg(*named(**moments, last_logged_at="max(logged_at)"))
-            self.errors.merge(new, _pooled, _pooled(new, new).schema, last_load=load_id)
+            if self.errors.exists():
+                new = written_out(new)
+                new = new.union(self.errors.matching(new.select("grid_id")).select(*new.columns))
+            self.errors.upsert(_pooled(new), ["grid_id"], last_load=load_id)
 
     def metrics(self) -> DataFrame:
         """Return each grid's metrics as they stand."""
