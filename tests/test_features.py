@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import DAY, NAN, daily, hourly, hourly_body, response, table, tuples
+from tests.support import DAY, NAN, add_file, daily, hourly, hourly_body, response, table, tuples
 from wattloom import datasets
 from wattloom.home import Home
 from wattloom.plans.features import from_responses
@@ -79,28 +79,41 @@ def test_on_time_ends_with_the_next_day(spark):
     assert tuples(on_time(table(spark, "hourly_readings", rows)), "reading_id") == [(0,)]
 
 
-def test_a_refresh_touches_only_what_is_new_and_can_be_repeated(spark, tmp_path):
-    march, later = date(2024, 3, 1), datetime(2024, 4, 1)
-    rows = [
-        hourly(1, datasets.FUEL, [1], entity_code="a"),
-        hourly(2, datasets.FUEL, [2], entity_code="b"),
-        hourly(3, datasets.FUEL, [4], market_date=date(2023, 12, 1)),
-    ]
+def test_a_refresh_touches_only_what_new_files_bring_however_old(spark, tmp_path):
+    march, earlier = date(2024, 3, 1), datetime(2024, 1, 2)
     stored = Home(spark, str(tmp_path)).features
-    refresh_features(stored, *readings(spark, rows))
-    december = {file for file in stored.read().inputFiles() if "=20231201/" in file}
+    add_file(tmp_path, "daily_readings", [])
 
-    rows += [
-        hourly(4, datasets.FUEL, [10], entity_code="a", fetched_at=later),
-        hourly(5, datasets.FUEL, [8], market_date=march, fetched_at=later),
-    ]
-    actions = refresh_features(stored, *readings(spark, rows))
-    assert tuples(actions) == [(1, DAY, "updated"), (1, march, "inserted")]
-    assert refresh_features(stored, *readings(spark, rows)).isEmpty()
+    def refresh(*arrivals: dict, until: datetime | None = None) -> list[tuple]:
+        add_file(tmp_path, "hourly_readings", list(arrivals))
+        feeds = read_tables(spark, str(tmp_path), "hourly_readings", "daily_readings")
+        actions = tuples(refresh_features(stored, *feeds, until=until))
+        assert until or tuples(stored.read()) == tuples(daily_features(*feeds))
+        return actions
+
+    refresh(
+        hourly(1, datasets.FUEL, [1], entity_code="a"),
+        hourly(2, datasets.FUEL, [4], market_date=date(2023, 12, 1)),
+        hourly(3, datasets.FUEL, [8], market_date=march, fetched_at=datetime(2024, 3, 2)),
+        until=datetime(2024, 3, 2),
+    )
+    december = {file for file in stored.read().inputFiles() if "=20231201/" in file}
+    same_time = hourly(4, datasets.FUEL, [10], entity_code="a")
+    assert refresh(same_time) == [(1, DAY, "updated"), (1, march, "inserted")]
+    assert refresh(hourly(5, datasets.FUEL, [2], fetched_at=earlier)) == [(1, DAY, "updated")]
+    assert refresh() == []
     assert tuples(stored.read(), "comsumo_combustible_daily") == [(4,), (8,), (12,)]
     assert december and december <= set(stored.read().inputFiles())
 
 
+def test_readings_without_files_are_all_taken_as_new(spark, tmp_path):
+    stored = Home(spark, str(tmp_path)).features
+    rows = [hourly(1, datasets.FUEL, [1]), hourly(2, datasets.FUEL, [5])]
+    for arrived in (rows[:1], rows):
+        refresh_features(stored, *readings(spark, arrived))
+    assert tuples(stored.read(), "comsumo_combustible_daily") == [(5,)]
+
+
 def test_a_stopped_job_resumes_and_a_finished_one_starts_over(spark, tmp_path, monkeypatch):
     body = hourly_body({"Hour01": 1, "Hour02": "N/D"}, {"Hour01": 1, "Hour02": "2.5"})
     responses = table(spark, "api_responses", [response(1, body)])

@@ -1,30 +1,58 @@
-"""Keeping a stored feature table up to date by recomputing only the days that change."""
+"""Keeping a stored feature table up to date by recomputing only the days that change.
 
+Progress is kept by input file. No column of a reading can serve for that, because a correction may
+arrive with the same `fetched_at` as rows that were read long ago, or with an earlier one.
+"""
+
+import uuid
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattloom.functions.sql import named, one_of
+from wattloom.functions.sql import one_of
 from wattloom.plans.features.daily import daily_features
 from wattloom.plans.features.measures import GRID_MEASURES, Measure
 from wattloom.schema import GRID_DAY
 from wattloom.session import written_out
+from wattloom.sources.inputs import small_table
 from wattloom.sources.stored import StoredTable
 
-READ_UNTIL = "read_until"
+_LEDGER_NOTE = "input_ledger"
+_FILE = """concat_ws(' ', _metadata.file_path, _metadata.file_size,
+    unix_millis(_metadata.file_modification_time))"""
+# Times as text, which sorts as they do. These two lie before and after all others.
+_UNREAD, _WHOLLY_READ = "", "all"
+
+
+def _files_of(readings: DataFrame) -> list[str] | None:
+    """List the files that Spark has planned to read, or return None for rows from elsewhere."""
+    try:
+        files = readings.selectExpr(_FILE)
+    except AnalysisException:
+        return None
+    return [file for (file,) in files.distinct().collect()]
 
 
-def _before(readings: DataFrame, until: datetime | None) -> DataFrame:
-    return readings.where(f"fetched_at < TIMESTAMP_NTZ'{until}'") if until else readings
+def _unread(readings: DataFrame, files: list[str] | None, read_until: dict[str, str]) -> DataFrame:
+    """Keep the rows that no refresh has seen. The scan skips files that were read to the end."""
+    if files is None:
+        return readings
+    wanted = F.lit(False)
+    for since in {read_until.get(file, _UNREAD) for file in files} - {_WHOLLY_READ}:
+        own = one_of(_FILE, (file for file in files if read_until.get(file, _UNREAD) == since))
+        wanted |= F.expr(f"{own} AND fetched_at >= TIMESTAMP_NTZ'{since}'" if since else own)
+    return readings.where(wanted)
 
 
-def _arrivals(hourly: DataFrame, daily: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+def _touched_days(hourly: DataFrame, daily: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     def relevant(readings: DataFrame, is_hourly: bool) -> DataFrame:
         datasets = [measure.dataset for measure in measures if measure.is_hourly == is_hourly]
-        return readings.where(one_of("dataset", datasets)).select(*GRID_DAY, "fetched_at")
+        return readings.where(one_of("dataset", datasets)).select(*GRID_DAY)
 
-    return relevant(hourly, True).unionByName(relevant(daily, False))
+    return relevant(hourly, True).unionByName(relevant(daily, False)).distinct()
 
 
 def _on_days(readings: DataFrame, days: DataFrame) -> DataFrame:
@@ -44,32 +72,36 @@ def refresh_features(
     until: datetime | None = None,
     measures: Sequence[Measure] = GRID_MEASURES,
 ) -> DataFrame:
-    """Recompute the days touched by readings fetched since the last refresh and before `until`.
+    """Recompute the days that new or changed input files touch, from all their readings.
 
-    A touched day is computed from all its readings, old and new. How far the table has read is
-    committed together with the rows, so a stopped refresh can simply be repeated. Readings must
-    not turn up later with an earlier `fetched_at`; where they can, let `until` lag behind.
+    With `until`, readings fetched from then on are left for a later refresh. Readings that do not
+    come straight from files cannot be told from old ones, so all their days are recomputed. Files
+    are noted as read only after the rows are stored, so a stopped refresh can simply be repeated.
 
     Returns the touched days with their `refresh_action`, 'inserted' or 'updated'.
     """
     keys = list(GRID_DAY)
-    hourly, daily = _before(hourly, until), _before(daily, until)
-    since = table.notes().get(READ_UNTIL)
-    arrivals = _arrivals(hourly, daily, measures)
-    if since:
-        arrivals = arrivals.where(f"fetched_at >= TIMESTAMP_NTZ'{since}'")
-    touched = written_out(arrivals.groupBy(*keys).agg(*named(newest="max(fetched_at)")))
-    first_day, last_day, newest = touched.selectExpr(
-        "min(market_date)", "max(market_date)", "max(newest)"
-    ).first()
-    touched = touched.drop("newest")
+    # Replacing the table drops its notes, and so starts a new ledger.
+    ledger_id = table.notes().get(_LEDGER_NOTE) or uuid.uuid4().hex
+    ledger = StoredTable(table.spark, f"{table.path}/inputs/{ledger_id}")
+    read_until = dict(ledger.read().collect()) if ledger.exists() else {}
+    if until:
+        in_time = f"fetched_at < TIMESTAMP_NTZ'{until}'"
+        hourly, daily = hourly.where(in_time), daily.where(in_time)
+    files = _files_of(hourly), _files_of(daily)
+    arrivals = (_unread(rows, own, read_until) for rows, own in zip((hourly, daily), files))
+    touched = written_out(_touched_days(*arrivals, measures))
 
     # The plain range lets the scans skip files before the join sees a row.
-    in_range = f"market_date BETWEEN DATE'{first_day}' AND DATE'{last_day}'" if newest else "false"
+    first, last = touched.selectExpr("min(market_date)", "max(market_date)").first()
+    in_range = f"market_date BETWEEN DATE'{first}' AND DATE'{last}'" if first else "false"
     earlier = table.read().where(in_range) if table.exists() else touched.where("false")
-    had_row = earlier.selectExpr(*keys, "'updated' AS refresh_action")
-    if since:
+    if read_until:
         hourly, daily = (_on_days(rows.where(in_range), touched) for rows in (hourly, daily))
-    progress = {READ_UNTIL: str(newest + timedelta(microseconds=1))} if newest else {}
-    table.upsert(daily_features(hourly, daily, measures), keys, **progress)
+    table.upsert(daily_features(hourly, daily, measures), keys, **{_LEDGER_NOTE: ledger_id})
+
+    reached = str(until) if until else _WHOLLY_READ
+    noted = ({"file": file, "read_until": reached} for own in files for file in own or ())
+    ledger.replace(small_table(table.spark, noted, "file string, read_until string"))
+    had_row = earlier.selectExpr(*keys, "'updated' AS refresh_action")
     return touched.join(had_row, keys, "left").fillna("inserted", ["refresh_action"])
