@@ -1,6 +1,7 @@
 """Every query that has a SQL definition returns what the definition says."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, run_sql
 from wattloom.definitions import sql_definitions
@@ -19,3 +20,24 @@ def test_query_matches_its_definition(spark, rough_dir, name):
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
     assert "SinglePartition" not in plan or len(expected) == 1
+
+
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        ("outer_join_two_series", ["hourly_readings"]),
+        ("compare_runs_on_shared_days", ["prediction_log", "feature_archive"]),
+    ],
+)
+def test_self_joins_scan_each_input_once(spark, tiny_dir, monkeypatch, name, tables):
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        written.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    result = all_queries()[name](spark, tiny_dir)
+    (narrow,) = written
+    assert narrow._jdf.queryExecution().sparkPlan().toString().count("FileScan") == len(tables)
+    assert not [file for file in result.inputFiles() for table in tables if table in file]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom import datasets
 from wattloom.functions.hours import hour_sum
+from wattloom.functions.sql import one_of
 from wattloom.home import Home
 from wattloom.operators.align import outer_join
 from wattloom.operators.correlation import column_correlations
@@ -17,6 +18,7 @@ from wattloom.plans.features.hourly import hourly_features, hourly_totals, long_
 from wattloom.plans.features.incremental import refresh_features
 from wattloom.plans.features.measures import GRID_MEASURES, PLANT_MEASURES, Measure
 from wattloom.schema import ENTITY_DAY, GRID_DAY, MEASURES, TABLE_SCHEMAS
+from wattloom.session import written_out
 from wattloom.sources.database import Database, configured_database, quoted
 from wattloom.sources.exports import read_csv, write_csv
 from wattloom.sources.inputs import read_as_stored, read_table, read_tables
@@ -92,11 +94,15 @@ def hourly_system_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outer_join_two_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each day's export rows beside its import rows, keeping days that have only one kind."""
-    readings = read_table(spark, data_dir, "hourly_readings")
+    readings = written_out(
+        read_table(spark, data_dir, "hourly_readings")
+        .where(one_of("dataset", [datasets.EXPORTS, datasets.IMPORTS]))
+        .selectExpr(*GRID_DAY, "dataset", "reading_id", f"{hour_sum()} AS total")
+    )
 
     def flows(dataset: str, flow: str) -> DataFrame:
         return readings.where(readings.dataset == dataset).selectExpr(
-            *GRID_DAY, f"reading_id AS {flow}_reading_id", f"{hour_sum()} AS {flow}s"
+            *GRID_DAY, f"reading_id AS {flow}_reading_id", f"total AS {flow}s"
         )
 
     exports, imports = flows(datasets.EXPORTS, "export"), flows(datasets.IMPORTS, "import")

@@ -9,6 +9,7 @@ from wattloom.operators.versions import latest
 from wattloom.operators.windows import trailing
 from wattloom.plans.monitoring.pairs import COMPLETE, ERROR, complete_pairs, match_predictions
 from wattloom.schema import GRID_DAY
+from wattloom.session import written_out
 
 _RUN = "coalesce(run_id, 'unknown')"
 _VALUES = ("real_value", "predicted_value")
@@ -119,7 +120,8 @@ def head_to_head(log: DataFrame, prices: DataFrame, runs_per_task: int = 256) ->
     scored = complete_pairs(log.where("run_id IS NOT NULL"), prices).selectExpr(
         *GRID_DAY, "run_id", "logged_at", "predicted_value", f"abs({ERROR}) AS miss"
     )
-    misses = latest(scored, [*GRID_DAY, "run_id"], ["logged_at", "predicted_value"])
+    last_words = latest(scored, [*GRID_DAY, "run_id"], ["logged_at", "predicted_value"])
+    misses = written_out(last_words.select(*GRID_DAY, "run_id", "miss"))
     contested = (
         misses.groupBy(*GRID_DAY)
         .count()
