@@ -9,12 +9,14 @@ import pytest
 
 from tests.support import table, tuples
 from wattloom.home import Home
+from wattloom.models import trees
 from wattloom.models.boosting import evaluate, fit, hold_out, labelled, predict
 from wattloom.models.ridge import ridge_terms
-from wattloom.models.search import search
+from wattloom.models.search import examples, search
 from wattloom.models.settings import FULL_GRID, SPOT_PRICE_PROBLEM, Problem, Setting, setting_grid
 from wattloom.plans.training import queries
-from wattloom.plans.training.per_grid import load_grid_model, train_per_grid
+from wattloom.plans.training.explain import explain_estimates
+from wattloom.plans.training.per_grid import fit_grid, load_grid_model, train_per_grid
 from wattloom.plans.training.studies import (
     learning_curve,
     next_day_backtest,
@@ -22,6 +24,7 @@ from wattloom.plans.training.studies import (
 )
 from wattloom.plans.training.train import tune_and_log
 from wattloom.schema import FEATURES, GRID_DAY, MEASURES, PRICE
+from wattloom.sources.inputs import read_table
 
 SMALL = Setting(2, 3, 0.5)
 
@@ -78,36 +81,43 @@ def test_a_feature_without_any_value_does_no_harm(spark, split):
         fit(table(spark, "feature_archive", []), SMALL)
 
 
-def test_a_search_by_rows_scores_each_fold_with_a_model_of_the_others(archive):
-    problem = replace(SPOT_PRICE_PROBLEM, n_folds=2)
-    halves = hold_out(archive, problem)
-    short = Setting(1, 2, 0.5)
-    found = search(halves, [short, replace(short, n_estimators=2)], problem)
-    by_hand = fit(halves.train.where("fold = 0"), short)
-    expected = evaluate(by_hand, halves.train.where("fold = 1"), PRICE)["mse"]
-    assert found.fold_mse[short][1] == pytest.approx(expected)
+def test_fold_errors_depend_neither_on_the_blocks_nor_on_other_settings(archive, split):
+    setting = Setting(4, 3, 0.3, subsample=0.7, colsample_bytree=0.8)
+    alone = search(split, [setting])
+    others = setting_grid(
+        n_estimators=(4, 9), max_depth=(2, 3), learning_rate=(0.01, 0.3), colsample_bytree=(0.8,)
+    )
+    longer = replace(setting, n_estimators=9)
+    among = search(hold_out(archive.repartition(5)), [setting, longer, *others], block_rows=200)
+    assert among.fold_mse[setting] == alone.fold_mse[setting]
 
+    rows = examples(split.train, SPOT_PRICE_PROBLEM, "fold").orderBy("draw").collect()
+    folds, values, labels, draws = map(np.array, zip(*rows))
+    values = values.astype(float)
 
-def test_a_large_grid_is_dealt_out_by_models(spark, split, tmp_path):
-    settings = setting_grid(
-        n_estimators=(10, 30), max_depth=(2, 4), learning_rate=(0.01, 0.2), subsample=(0.7, 1.0)
-    )
-    found = search(split, settings)
-    scores = found.scores(spark).collect()
-    (best,) = (row for row in scores if row.is_best)
-    assert len(scores) == 16 and best.mean_mse == min(row.mean_mse for row in scores)
-    assert all(row.min_mse < row.mean_mse < row.max_mse for row in scores)
-    assert (best.n_estimators, best.max_depth, best.learning_rate) == (30, 4, 0.2)
+    def error(learnt: np.ndarray, scored: np.ndarray) -> float:
+        model = fit_grid(values[learnt], labels[learnt], draws[learnt], setting, seed=42)
+        return np.square(trees.predict(model, values[scored]) - labels[scored]).mean()
 
-    registry = Home(spark, str(tmp_path)).registry
-    metrics = evaluate(registry.load(registry.save(found.model)).model, split.test, PRICE)
-    assert metrics["r2"] > 0.7 and metrics["mse"] == pytest.approx(best.mean_mse, rel=0.4)
+    by_hand = [error(folds != fold, folds == fold) for fold in range(5)]
+    assert alone.fold_mse[setting] == pytest.approx(by_hand, rel=1e-4)
+    refitted = evaluate(alone.model, split.train, PRICE)["mse"]
+    assert refitted == pytest.approx(error(folds >= 0, folds >= 0))
 
 
-def test_rows_beyond_the_bound_are_never_copied_into_a_task(split):
-    stumps = [Setting(1, 1, rate) for rate in (0.1, 0.2, 0.3, 0.4, 0.5)]
-    found = search(split, stumps, max_task_rows=split.n_train - 1)
-    assert type(found.model.stages[-1]).__name__ == "GBTRegressionModel"
+def test_the_full_grid_is_searched_and_its_winner_refitted(spark, tiny_dir, tmp_path):
+    scores = queries.search_full_grid(spark, tiny_dir, str(tmp_path)).collect()
+    assert len(scores) == 576 and {Setting(*row[:5]) for row in scores} == set(FULL_GRID)
+    assert all(0 < row.min_mse < row.mean_mse < row.max_mse for row in scores)
+    (best,) = (row for row in scores if row.is_best)
+    own = hold_out(read_table(spark, tiny_dir, "feature_archive"))
+    (variance,) = own.rows.selectExpr(f"var_pop({PRICE})").first()
+    assert best.mean_mse == min(row.mean_mse for row in scores) < variance / 2
+
+    registry = Home(spark, str(tmp_path)).registry
+    refitted = registry.load(registry.runs.read().first().run_id).model
+    assert evaluate(refitted, own.train, PRICE)["mse"] < best.min_mse
+    assert evaluate(refitted, own.test, PRICE)["r2"] > 0.5
 
 
 def test_the_best_run_is_the_newest_with_the_lowest_mse(spark, model, tmp_path):
@@ -149,6 +159,27 @@ def test_only_features_that_the_model_uses_are_important(split, model):
     assert ranking[0].base_mse == pytest.approx(evaluate(model, split.test, PRICE)["mse"])
 
 
+def test_contributions_are_the_steps_between_node_means(spark):
+    days = [(0, 0, 0), (0, 0, 0), (0, 1, 6), (1, 0, 42)]
+    rows = [
+        {"grid_id": n, "market_date": date(2024, 1, 1), PRICE: price}
+        | {FEATURES[0]: a, FEATURES[3]: b}
+        for n, (a, b, price) in enumerate(days)
+    ]
+    history = table(spark, "feature_archive", rows)
+    explained = explain_estimates(fit(history, Setting(1, 2, 0.1)), history, history)
+    steps = explained.selectExpr("grid_id", "base", "contributions[0]", "contributions[3]")
+    assert tuples(steps) == [(0, 12, -10, -2), (1, 12, -10, -2), (2, 12, -10, 4), (3, 12, 30, 0)]
+
+
+def test_contributions_add_up_to_each_estimate_and_average_zero(spark, rough_dir, archive):
+    days = queries.explain_price_predictions(spark, rough_dir, SMALL).toPandas()
+    parts, priced = np.stack(days.contributions), days.price.notna()
+    assert parts.shape == (archive.count(), 14)
+    assert list(days.base_price + parts.sum(axis=1)) == pytest.approx(list(days.predicted_price))
+    assert parts[priced].mean(axis=0) == pytest.approx(np.zeros(14), abs=1e-9)
+
+
 def test_a_backtest_never_sees_the_future(spark):
     def forecasts(spoilt_from: date):
         days = [date(2024, 1, 1) + timedelta(n) for n in range(91) if n != 40]
@@ -188,17 +219,6 @@ def test_each_grid_gets_its_own_logged_model(spark, archive, tmp_path):
         load_grid_model(home, -1)
 
 
-def test_a_grid_too_large_for_a_task_is_fitted_by_all_of_them(spark, archive, tmp_path):
-    home = Home(spark, str(tmp_path))
-    sizes = dict(labelled(archive).groupBy("grid_id").count().collect())
-    largest = max(sizes, key=sizes.get)
-    report = train_per_grid(archive, home, SMALL, max_task_rows=sizes[largest] - 1).collect()
-    assert {row.grid_id: row.n_train + row.n_test for row in report} == sizes
-    assert all(row.mse < row.baseline_mse for row in report if sizes[row.grid_id] >= 50)
-    assert home.runs.read().count() == sum(row.trained for row in report)
-    assert type(load_grid_model(home, largest).stages[-1]).__name__ == "GBTRegressionModel"
-
-
 def test_ridge_weights_solve_the_normal_equations(spark, rough_dir, archive):
     rows = archive.toPandas().dropna()
     values, price = rows[list(FEATURES)], rows[PRICE]

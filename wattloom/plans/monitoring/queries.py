@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.home import Home
+from wattloom.models.settings import QUICK_SETTING, Setting
 from wattloom.plans.monitoring import accuracy, inputs
 from wattloom.plans.monitoring.pairs import chart_series
+from wattloom.plans.monitoring.shadow import shadow_test
 from wattloom.sources.inputs import read_tables
 
 _TABLES = ("prediction_log", "feature_archive")
@@ -39,6 +42,16 @@ def compare_runs_on_shared_days(spark: SparkSession, data_dir: str) -> DataFrame
     return accuracy.head_to_head(*read_tables(spark, data_dir, *_TABLES))
 
 
+def shadow_test_candidate_model(
+    spark: SparkSession,
+    data_dir: str,
+    home_dir: str | None = None,
+    setting: Setting = QUICK_SETTING,
+) -> DataFrame:
+    """Rescore the logged traffic with a new model, and compare it with each one that was served."""
+    return shadow_test(*read_tables(spark, data_dir, *_TABLES), Home(spark, home_dir), setting)
+
+
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each served model's typical and tail error."""
     return accuracy.error_quantiles(*read_tables(spark, data_dir, *_TABLES))

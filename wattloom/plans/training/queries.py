@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.functions.values import present
 from wattloom.home import Home
 from wattloom.models.boosting import fit, hold_out, labelled, predict
 from wattloom.models.registry import best_runs, parameter_effects, utc_now
@@ -19,6 +20,7 @@ from wattloom.models.settings import (
 )
 from wattloom.operators.sampling import Shuffle, split_and_fold
 from wattloom.operators.smoothing import smooth
+from wattloom.plans.training.explain import explain_estimates
 from wattloom.plans.training.per_grid import train_per_grid
 from wattloom.plans.training.studies import (
     learning_curve,
@@ -105,6 +107,21 @@ def price_feature_importance(
     return permutation_importance(fit(split.train, setting), split.test)
 
 
+def explain_price_predictions(
+    spark: SparkSession, data_dir: str, setting: Setting = QUICK_SETTING
+) -> DataFrame:
+    """Split each day's estimated price into the average estimate and what each feature adds."""
+    archive = _archive(spark, data_dir)
+    priced = labelled(archive)
+    return explain_estimates(fit(priced, setting), priced, archive).selectExpr(
+        *GRID_DAY,
+        f"{present(PRICE)} AS price",
+        "estimate AS predicted_price",
+        "base AS base_price",
+        "contributions",
+    )
+
+
 def next_day_price_backtest(
     spark: SparkSession, data_dir: str, setting: Setting = QUICK_SETTING
 ) -> DataFrame:
