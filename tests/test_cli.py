@@ -50,7 +50,11 @@ def test_the_stages_hand_their_tables_to_each_other(spark, sample_dir, tmp_path,
     run("replay", "--batch-size", "10")
     run("score", "--batch", "1")
     assert home.predictions.read().count() + home.set_aside.read().count() == 10
+    n_replayed = home.predictions.read().count()
     run("serve", sample_dir)
+    n_served = home.predictions.read().count() - n_replayed
+    run("stream", sample_dir)
+    assert home.predictions.read().count() == n_replayed + 2 * n_served > n_replayed
     run("monitor", "--catalog-table", "report")
     assert spark.table("report").first().n_pairs > 0
 

@@ -4,12 +4,13 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.home import Home
+from wattloom.models.registry import EXPERIMENT
 from wattloom.models.settings import FULL_GRID, QUICK_GRID, SPOT_PRICE_PROBLEM
 from wattloom.plans.extraction.backfill import Period, backfill
 from wattloom.plans.extraction.landing import land_lists, list_calls
@@ -19,6 +20,8 @@ from wattloom.plans.features.incremental import refresh_features
 from wattloom.plans.loading.raw_folder import load_folder
 from wattloom.plans.monitoring.accuracy import overall_error
 from wattloom.plans.monitoring.pairs import chart_series
+from wattloom.plans.scoring.from_database import FeatureSource, read_replay
+from wattloom.plans.scoring.log import PredictionLog
 from wattloom.plans.scoring.records import BATCH_SIZE
 from wattloom.plans.scoring.replay import draw_replay_set, list_batches, score_batches
 from wattloom.plans.scoring.serving import serve
@@ -26,11 +29,12 @@ from wattloom.plans.training.train import tune_and_log
 from wattloom.queries import all_queries
 from wattloom.session import build_session
 from wattloom.sources.catalog import SERIES, builtin_catalog
-from wattloom.sources.database import configured_database
+from wattloom.sources.database import DatabaseTable, configured_database
 from wattloom.sources.exports import replace_catalog_table, write_csv
-from wattloom.sources.inputs import read_table, read_tables, small_table
+from wattloom.sources.inputs import read_table, read_tables, small_table, stream_table
 from wattloom.sources.responses import ResponseSource, recorded
 from wattloom.sources.service import HttpTransport, LiveService
+from wattloom.streaming.scoring import BestRunServer
 
 Stage = Callable[[Home, Namespace], DataFrame]
 
@@ -78,12 +82,25 @@ def _features(home: Home, _args: Namespace) -> DataFrame:
 def _refresh(home: Home, args: Namespace) -> DataFrame:
     """Update the feature table for the days that a data folder's new readings touch."""
     readings = read_tables(home.spark, args.data_dir, "hourly_readings", "daily_readings")
-    return refresh_features(home.features, *readings)
+    return refresh_features(home.features, *readings, until=args.until)
+
+
+def _database_source(home: Home, args: Namespace) -> FeatureSource:
+    return FeatureSource(configured_database(home.spark), args.database_query)
+
+
+def _log(home: Home, args: Namespace) -> PredictionLog:
+    if args.log_table:
+        return DatabaseTable(configured_database(home.spark), args.log_table)
+    return home.predictions
 
 
 def _train(home: Home, args: Namespace) -> DataFrame:
     """Tune and fit a model on the feature table, and log the run."""
-    table = home.features.read()
+    if args.database_query:
+        table = _database_source(home, args).load(home.spark)
+    else:
+        table = home.features.read()
     inputs = tuple(c for c in table.columns if c not in (args.label, *SPOT_PRICE_PROBLEM.keys))
     problem = replace(
         SPOT_PRICE_PROBLEM,
@@ -97,7 +114,13 @@ def _train(home: Home, args: Namespace) -> DataFrame:
 
 def _replay(home: Home, args: Namespace) -> DataFrame:
     """Replace the replay set by a new sample of the feature table, and list its batches."""
-    sample = draw_replay_set(home.features.read(), args.share, args.batch_size, args.seed)
+    draw = {"share": args.share, "batch_size": args.batch_size, "seed": args.seed}
+    if args.database_query:
+        source = _database_source(home, args)
+        source.replace_replay(home.spark, **draw)
+        sample = read_replay(home.spark, source.database)
+    else:
+        sample = draw_replay_set(home.features.read(), **draw)
     home.replay.replace(sample)
     return list_batches(home.replay.read())
 
@@ -105,13 +128,23 @@ def _replay(home: Home, args: Namespace) -> DataFrame:
 def _score(home: Home, args: Namespace) -> DataFrame:
     """Score one batch of the replay set, or all, with the best run's model."""
     replay = home.replay.read()
-    return score_batches(replay, home.registry, home.predictions, home.set_aside, args.batch)
+    return score_batches(replay, home.registry, _log(home, args), home.set_aside, args.batch)
 
 
 def _serve(home: Home, args: Namespace) -> DataFrame:
     """Answer a data folder's scoring requests with the best run's model."""
     requests = read_table(home.spark, args.data_dir, "scoring_requests")
-    return serve(requests, home.registry.load_best(), home.predictions, home.rejections)
+    return serve(requests, home.registry.load_best(), _log(home, args), home.rejections)
+
+
+def _stream(home: Home, args: Namespace) -> DataFrame:
+    """Serve a data folder's requests as they arrive with the best run, then show the rejected."""
+    server = BestRunServer(home, args.experiment, _log(home, args))
+    requests = stream_table(home.spark, args.data_dir, "scoring_requests")
+    server.start(requests, args.interval).awaitTermination()
+    if not home.rejections.exists():
+        return small_table(home.spark, [], "request_id bigint")
+    return home.rejections.read().drop("body")
 
 
 def _monitor(home: Home, args: Namespace) -> DataFrame:
@@ -166,7 +199,9 @@ def _parser() -> ArgumentParser:
 
     stage(_load)
     stage(_features)
-    stage(_refresh).add_argument("data_dir")
+    refresh = stage(_refresh)
+    refresh.add_argument("data_dir")
+    refresh.add_argument("--until", type=datetime.fromisoformat, help="leave later readings out")
 
     train = stage(_train)
     train.add_argument("--label", default=SPOT_PRICE_PROBLEM.label)
@@ -179,8 +214,17 @@ def _parser() -> ArgumentParser:
     replay.add_argument("--batch-size", type=int, default=BATCH_SIZE)
     replay.add_argument("--seed", type=int, default=42)
 
-    stage(_score).add_argument("--batch", type=int)
-    stage(_serve).add_argument("data_dir")
+    for command in (train, replay):
+        command.add_argument("--database-query", metavar="SQL", help="take the features over JDBC")
+
+    score, answer, stream = stage(_score), stage(_serve), stage(_stream)
+    for command in (score, answer, stream):
+        command.add_argument("--log-table", metavar="NAME", help="log predictions over JDBC")
+    score.add_argument("--batch", type=int)
+    answer.add_argument("data_dir")
+    stream.add_argument("data_dir")
+    stream.add_argument("--experiment", default=EXPERIMENT)
+    stream.add_argument("--interval", help='such as "1 minute", to run until stopped')
     stage(_monitor).add_argument("--series", action="store_true", help="list the pairs by date")
     stage(_sql).add_argument("statement")
     return parser
