@@ -27,7 +27,8 @@ ODD_TEXTS = [
 def prose(seed: object, n_words: int, vocabulary: int = 5000) -> str:
     """Random words, in sentences of nine."""
     draw = random.Random(str(seed))
-    words = ("".join("abcdefghij"[int(d)] for d in str(draw.randrange(vocabulary))) for _ in range(n_words))
+    as_letters = str.maketrans("0123456789", "abcdefghij")
+    words = (str(draw.randrange(vocabulary)).translate(as_letters) for _ in range(n_words))
     return " ".join(word + "." * (at % 9 == 8) for at, word in enumerate(words))
 
 

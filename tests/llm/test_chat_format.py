@@ -58,8 +58,8 @@ def test_unseen_conversations_come_back_exactly(spark, model):
 
 
 def test_unknown_speakers_get_their_roles_from_their_order(spark, model):
-    text = "Ada: what is the time\r\nBo: it is nearly noon\r\nor a bit later\r\nAda: thank you for that"
-    (row,) = parsed(spark, model, text)
+    text = "Ada: what is the time\r\nBo: it is nearly noon\r\nor a bit later\r\n"
+    (row,) = parsed(spark, model, f"{text}Ada: thank you for that")
     assert row.chat == (
         "<|im_start|>user\nwhat is the time<|im_end|>\n"
         "<|im_start|>assistant\nit is nearly noon\nor a bit later<|im_end|>\n"

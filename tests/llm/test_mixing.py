@@ -52,7 +52,8 @@ def test_every_source_gives_its_reshared_target(usage):
     targets = reshared(sizes, WEIGHTS)
     assert targets["tight"] == 3 * sizes["tight"] and targets["other"] == 0
     for row in usage:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= 0.5
         epochs = taken[row.source] / max(row.source_size, 1)
         assert math.floor(epochs) * row.size <= row.taken <= math.ceil(epochs) * row.size

@@ -61,7 +61,7 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
     levels = [0] * 301
     for length, (number, offset) in zip(lengths, place_by_sum_of_squares(lengths, 20)):
         fitting = {levels.index(level) for level in levels if level + length <= 20}
-        best = min(squares([*levels[:at], levels[at] + length, *levels[at + 1 :]]) for at in fitting)
+        best = min(squares([*levels[:n], levels[n] + length, *levels[n + 1 :]]) for n in fitting)
         assert offset == levels[number]
         levels[number] += length
         assert levels[number] <= 20 and squares(levels) == best

@@ -35,7 +35,8 @@ def plain_counts(text: str | None) -> tuple:
 
 def test_counts_and_base_rules_equal_plain_ones(spark):
     at_the_limit = f"a b c d e {prose(0, 40)} a b c d e"
-    texts = [at_the_limit, at_the_limit.replace(". ", "", 1), "x " * 6, "x " * 5, "a\n \n \na\na \na"]
+    texts = [at_the_limit, at_the_limit.replace(". ", "", 1), "x " * 6, "x " * 5]
+    texts.append("a\n \n \na\na \na")
     rows = with_odd_rows([*texts, prose(1, 9), prose(1, 10), "#*$%&|<>!?", "b c d e", "a b c d e"])
     judged = apply_quality_rules(documents(spark, rows), DecisionList())
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -58,7 +59,8 @@ def test_the_first_rule_that_holds_is_named(spark):
     rules = DecisionList(tuple(Rule((Threshold("n_words", True, n),)) for n in (30, 20)))
     docs = documents(spark, [(n, prose(n, n)) for n in (5, 20, 21, 31)])
     judged = apply_quality_rules(docs, rules).orderBy("doc_id").collect()
-    assert [row.rejected_by for row in judged] == ["n_words < 10", None, "n_words > 20", "n_words > 30"]
+    reasons = [row.rejected_by for row in judged]
+    assert reasons == ["n_words < 10", None, "n_words > 20", "n_words > 30"]
 
 
 def test_learned_rules_judge_unseen_documents(spark):

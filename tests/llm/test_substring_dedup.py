@@ -42,7 +42,8 @@ def assert_as_brute_force(spark, rows: list[tuple], width: int, options: dict) -
 
     found = drop_repeated_spans(documents(spark, rows), width, **options).collect()
     assert expected == Counter(
-        (row.doc_id, row.n_words, row.n_removed, tuple(words_of(row.text)), row.key) for row in found
+        (row.doc_id, row.n_words, row.n_removed, tuple(words_of(row.text)), row.key)
+        for row in found
     )
 
 
@@ -51,7 +52,9 @@ def test_planted_repeats_go_and_near_misses_stay(spark, options):
     texts = [prose("repeated row", 40), "ha " * 35, "ho " * 36, "tick tock " * 40]
     for length in (34, 35, 36, 120):
         passage = prose(length, length)
-        texts += [f"{prose((length, n), n)} {passage}\n{prose((n, length), 9 - n)}" for n in range(9)]
+        texts += [
+            f"{prose((length, n), n)} {passage}\n{prose((n, length), 9 - n)}" for n in range(9)
+        ]
     texts += [f"{prose('own', 50)} between {prose('own', 50)} end", prose(120, 120).upper()]
     texts += [edited(prose("near", 5000), n, 40) for n in range(3)]
     assert_as_brute_force(spark, with_odd_rows(texts), 35, options)

@@ -1,9 +1,10 @@
 """Turning plain transcripts into chat turns with a hidden Markov model.
 
-Each line has a hidden state: whose turn it belongs to, and whether it opens that turn. A state emits
-the line's speaker marker and a few features of its shape. Viterbi decoding weighs these against the
-order in which speakers follow each other, so it can place a marker that it has never seen, and can
-tell a quoted "User:" from a real one. The turns are then rendered in one canonical format.
+Each line has a hidden state: whose turn it belongs to, and whether it opens that turn. A state
+emits the line's speaker marker and a few features of its shape. Viterbi decoding weighs these
+against the order in which speakers follow each other, so it can place a marker that it has never
+seen, and can tell a quoted "User:" from a real one. The turns are then rendered in one canonical
+format.
 """
 
 import re
@@ -49,7 +50,7 @@ def _read_lines(text: str | None) -> Iterator[_Line]:
     for line, marker, name in zip(lines, markers, names):
         content = line[marker.end() :] if marker else line
         ending = content.rstrip()[-1:]
-        setting = "code" if fenced else "announced" if before == ":" else "text" if before else "gap"
+        setting = "code" if fenced else {":": "announced", "": "gap"}.get(before, "text")
         yield _Line(
             line,
             content,

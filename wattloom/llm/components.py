@@ -13,14 +13,15 @@ from wattloom.llm.frames import Scratch
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """Tell whether every node either has one link down and none up, or no link down."""
-    ends = links.selectExpr("inline(array(struct(high AS node, 1 AS down), struct(low AS node, 0 AS down)))")
+    ends = links.selectExpr("stack(2, high, 1, low, 0) AS (node, down)")
     degrees = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("links"))
     return degrees.where("down > 0 AND links > 1").count() == 0
 
 
 def _lowest_neighbours(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Stored, because Spark cannot split the hot keys of a join with a fresh aggregate."""
-    return scratch.table(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")))
+    by_node = links.groupBy(F.col("high").alias("node"))
+    return scratch.table(by_node.agg(F.min("low").alias("lowest")))
 
 
 def _large_star(links: DataFrame, scratch: Scratch) -> DataFrame:

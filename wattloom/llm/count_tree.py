@@ -1,8 +1,9 @@
 """An R-tree over count vectors, which finds the sets that may be similar to a given one.
 
-A set's tokens are hashed into groups, and its point has the number of tokens in each group. Two sets
-share no more tokens in a group than the smaller count, so the coordinate minima add up to a bound on
-their overlap. The upper corner of a node's box gives that bound for all points below it at once.
+A set's tokens are hashed into groups, and its point has the number of tokens in each group. Two
+sets share no more tokens in a group than the smaller count, so the coordinate minima add up to a
+bound on their overlap. The upper corner of a node's box gives that bound for all points below it at
+once.
 """
 
 from typing import NamedTuple

@@ -47,7 +47,7 @@ class Banding:
         return shared / (self.window + min(n_shingles, self.window) - shared)
 
     def n_bands(self, similarity: float) -> int:
-        """The fewest bands with which so similar a pair is missed at most `max_miss` of the time."""
+        """The fewest bands that miss so similar a pair at most `max_miss` of the time."""
         collides = similarity**self.rows
         return 1 if collides == 1 else math.ceil(math.log(self.max_miss) / math.log1p(-collides))
 

@@ -78,7 +78,8 @@ def _schedule(sources: DataFrame) -> DataFrame:
     n_slots = sources.agg(F.sum("n_blocks")).first()[0] or 0
     width = math.isqrt(n_slots) + 1
     point = f"CAST(id AS decimal(19)) * {golden_step(n_slots)} % {max(n_slots, 1)}"
-    points = sources.sparkSession.range(n_slots).selectExpr("id AS slot", f"bigint({point}) AS point")
+    numbers = sources.sparkSession.range(n_slots)
+    points = numbers.selectExpr("id AS slot", f"bigint({point}) AS point")
     intervals = sources.where("n_blocks > 0").selectExpr(
         "source_no",
         "last_point - n_blocks + 1 AS first_point",
@@ -111,14 +112,13 @@ def _streams(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
 
 def _block_pieces(streams: DataFrame, block_size: int) -> DataFrame:
     """Cut each epoch of each document, as far as its source's quota reaches, at the block ends."""
+    blocks = f"sequence(opens div {block_size}, (closes - 1) div {block_size})"
     return (
         streams.where("size > 0 AND position < quota")
         .selectExpr("*", "explode(sequence(0, (quota - 1 - position) div source_size)) AS epoch")
         .selectExpr("*", "epoch * source_size + position AS opens")
         .selectExpr("*", "least(opens + size, quota) AS closes")
-        .selectExpr(
-            "*", f"explode(sequence(opens div {block_size}, (closes - 1) div {block_size})) AS block"
-        )
+        .selectExpr("*", f"explode({blocks}) AS block")
         .selectExpr("*", f"greatest(opens, block * {block_size}) AS cut")
         .selectExpr(
             "key",

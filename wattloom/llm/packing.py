@@ -124,7 +124,7 @@ def shards_for(docs: DataFrame, shard_documents: int = SHARD_DOCUMENTS) -> int:
 
 
 def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """Join packed pieces into padded `ids`, with `n_tokens` and each piece's `doc_id` and offset."""
+    """Join packed pieces into padded `ids`, with `n_tokens` and their `doc_ids` and `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (

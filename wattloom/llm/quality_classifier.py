@@ -108,7 +108,7 @@ class Ftrl:
 
 
 def _mean_change(examples: DataFrame, state: np.ndarray, ftrl: Ftrl) -> pa.Table:
-    """Run one pass in every shard, and average each feature's change over the shards that saw it."""
+    """Run one pass in every shard, and average each feature's change over those that saw it."""
     shared = examples.sparkSession.sparkContext.broadcast(state)
 
     def run_pass(shard: pa.Table) -> pa.Table:

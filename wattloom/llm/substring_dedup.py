@@ -5,8 +5,8 @@ and executors build one automaton per shard. Text is streamed through the automa
 statistics, and the maximal spans that reach the length threshold are cut.
 
 While the counted size of the reference allows, the automata are broadcast and each document is
-streamed where it lies. Beyond that the automata stay where they were built, each passage is streamed
-through that of its own shard, and the spans are joined back. Both ways give the same rows.
+streamed where it lies. Beyond that the automata stay where they were built, each passage is
+streamed through that of its own shard, and the spans are joined back. Both ways give the same rows.
 """
 
 import pickle

@@ -29,7 +29,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
 def text_udf(
     function: Callable[..., Iterable], returns: str, max_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
-    """Make a column function of one that takes Arrow arrays, texts first, and gives a value a row."""
+    """Make a column function of one that maps Arrow arrays, texts first, to a value per row."""
     ship_package(SparkSession.active().sparkContext)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
