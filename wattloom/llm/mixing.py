@@ -171,7 +171,8 @@ class Mixture:
             .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("epochs"))
             .where("epochs > 0")
         )
-        rows = boxed(docs, key=document_key()).join(stored(epochs), "key")
+        # A row per document is never broadcast, and a hash join spares the texts a sort.
+        rows = boxed(docs, key=document_key()).join(stored(epochs).hint("shuffle_hash"), "key")
         return unboxed(rows.select("row", F.explode(F.sequence(F.lit(1), "epochs"))))
 
 
