@@ -8,23 +8,22 @@ from wattloom.functions.values import decimal_value, real_day
 _LARGEST_WHOLE = 9e18
 
 
-def profile_columns(records: DataFrame, table: str) -> DataFrame:
-    """Describe the columns of many tables in one pass.
-
-    `records` has the column named by `table`, and `fields`, a map of texts that is null for an
-    unreadable record. A column is 'empty' without values, a 'date' or 'number' if every value is
-    one, and otherwise 'text'; '' is no value. `stored_type` is the Spark type for it: numbers that
-    are all written as integers stay integers, so that long ids keep their digits. `is_mixed` marks
-    text with some numbers. A table without columns has one row whose `column_name` is null.
+def count_values(records: DataFrame, table: str) -> DataFrame:
+    """Count the kinds of value in each column of many tables, in one pass.
+
+    `records` has the column named by `table`, a `line`, and `fields`, a map of texts that is null
+    if the line is unreadable. Such a line comes back as `bad_line`, with its `n_unreadable` copies.
     """
     cells = records.selectExpr(
-        table, "fields IS NULL AS unreadable", "posexplode_outer(fields) AS (position, name, text)"
+        table,
+        "if(fields IS NULL, line, NULL) AS bad_line",
+        "posexplode_outer(fields) AS (position, name, text)",
     ).selectExpr("*", f"{decimal_value('text')} AS number")
     has_fraction = " OR ".join(f"contains(text, '{mark}')" for mark in ".eE")
-    counts = cells.groupBy(table, "name").agg(
+    return cells.groupBy(table, "name", "bad_line").agg(
         *named(
-            n_opened="count_if(NOT unreadable AND coalesce(position, 0) = 0)",
-            n_unreadable="count_if(unreadable)",
+            n_opened="count_if(bad_line IS NULL AND coalesce(position, 0) = 0)",
+            n_unreadable="count(bad_line)",
             n_filled="count_if(text != '')",
             n_days=f"count(CASE WHEN number IS NULL THEN {real_day('text')} END)",
             n_numbers="count(number)",
@@ -32,6 +31,18 @@ def profile_columns(records: DataFrame, table: str) -> DataFrame:
             total="sum(number)",
         )
     )
+
+
+def profile_columns(counted: DataFrame, table: str) -> DataFrame:
+    """Describe each column from the result of `count_values`.
+
+    A column is 'empty' without values, a 'date' or 'number' if every value is one, and otherwise
+    'text'; '' is no value. `stored_type` is the Spark type for it: numbers that are all written as
+    integers stay integers, so that long ids keep their digits. `is_mixed` marks text with some
+    numbers. A table without columns has one row whose `column_name` is null.
+    """
+    sums = {name: f"sum({name})" for name in counted.drop(table, "name", "bad_line").columns}
+    counts = counted.groupBy(table, "name").agg(*named(**sums))
     column_type = """CASE n_filled
         WHEN 0 THEN 'empty' WHEN n_days THEN 'date' WHEN n_numbers THEN 'number' ELSE 'text'
     END"""

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Row
 
 from wattloom.functions.documents import parse_document
 from wattloom.functions.sql import identifier, literal
-from wattloom.operators.column_types import profile_columns
+from wattloom.operators.column_types import count_values, profile_columns
 from wattloom.operators.columns import with_costly_column
 from wattloom.operators.flatten import MAX_COLUMNS
-from wattloom.session import checkpointed, collect_at_most, concurrently
+from wattloom.session import collect_at_most, concurrently, written_out
 from wattloom.sources.landing import FILE_OF_DATASET, LandingFolder
 from wattloom.sources.raw_tables import TABLE_COLUMN, RawTables
 from wattloom.sources.stored import StoredTable
@@ -68,13 +68,14 @@ def load_folder(
 ) -> DataFrame:
     """Replace a typed table for each dataset in the folder, or for the given ones.
 
-    Lines that are not JSON objects go to `quarantine` with their file's name. One scan infers all
-    schemas, and datasets that turn out to share one are then written by the same job.
+    Lines that are not JSON objects go to `quarantine` with their file's name. One scan finds them
+    and infers all schemas, and datasets that share a schema are then written by the same job.
 
     Returns a row per table and column, with its type, counts and total.
     """
     datasets = list(landing.datasets() if datasets is None else datasets)
-    profile = checkpointed(profile_columns(_records(landing.read_lines(datasets)), "dataset"))
+    counted = written_out(count_values(_records(landing.read_lines(datasets)), "dataset"))
+    profile = profile_columns(counted, "dataset")
     columns = collect_at_most(profile, MAX_COLUMNS, "columns in the landing folder")
     layouts = _tables_by_layout([row for row in columns if row.column_name is not None])
 
@@ -90,7 +91,7 @@ def load_folder(
     concurrently(tables.spark, write_tables, layouts)
     tables.empty(set(datasets).difference(*layouts.values()))
 
-    damaged = landing.read_lines({row.table_name for row in columns if row.n_quarantined})
-    unreadable = damaged.where(f"{parse_document('line', 'struct<>')} IS NULL")
-    quarantine.replace(unreadable.selectExpr(f"{FILE_OF_DATASET} AS file_name", "line"))
+    unreadable = counted.where("bad_line IS NOT NULL")
+    copies = unreadable.selectExpr("*", "explode(sequence(1, n_unreadable))")
+    quarantine.replace(copies.selectExpr(f"{FILE_OF_DATASET} AS file_name", "bad_line AS line"))
     return profile.where("column_name IS NOT NULL").drop("stored_type", "is_mixed")
