@@ -34,12 +34,13 @@ _BYTE_KINDS[ord("0") : ord("9") + 1] = ord("0")
 def _shapes(words: Words, owners: np.ndarray) -> np.ndarray:
     """Reduce each word to the kinds of its first and last character, and whether it is an echo.
 
-    An echo ends three words that its text has had before. Shapes carry what is learned over to
-    words that no labelled text has.
+    An echo repeats the word before it, or ends three words that its text has had before. Shapes
+    carry what is learned over to words that no labelled text has.
     """
-    triples = window_hashes(words.hashes ^ scrambled(owners.astype(np.uint64)), 3)
+    own_words = words.hashes ^ scrambled(owners.astype(np.uint64))
+    triples = window_hashes(own_words, 3)
     order = np.argsort(triples, kind="stable")
-    echoes = np.zeros(len(owners), np.uint64)
+    echoes = (~starts_of_runs(own_words)).astype(np.uint64) << np.uint64(16)
     echoes[order[~starts_of_runs(triples[order])] + 2] = 1 << 16
     first, last = _BYTE_KINDS[words.codes[words.starts]], _BYTE_KINDS[words.codes[words.ends - 1]]
     return scrambled(echoes | first << np.uint64(8) | last)
