@@ -24,14 +24,15 @@ def learn_quality_rules(
     """Learn rules that reject the documents with label 0 which the fixed rules let through.
 
     `labels` has `doc_id` and `label`. Executors measure the texts of at most `max_examples`
-    labelled documents, and only their statistics are gathered. Without examples of both labels the
-    list is empty.
+    labelled documents, and only their statistics are gathered. Repeated rows are one example.
+    Without examples of both labels the list is empty.
     """
     measured = labelled_sample(docs, labels, max_examples).withColumn("counts", text_counts("text"))
     values = statistics(F.col("counts"))
     examples = (
         measured.withColumns(values | {"open": _base_failure(F.col("counts")).isNull()})
         .select(F.xxhash64("doc_id").alias("draw"), "label", "open", *values)
+        .distinct()
         .orderBy("draw", *values)
         .limit(max_examples)
         .toArrow()
