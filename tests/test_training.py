@@ -87,7 +87,7 @@ def test_fold_errors_depend_neither_on_the_blocks_nor_on_other_settings(archive,
     others = setting_grid(
         n_estimators=(4, 9), max_depth=(2, 3), learning_rate=(0.01, 0.3), colsample_bytree=(0.8,)
     )
-    longer = replace(setting, n_estimators=9)
+    longer = replace(setting, n_estimators=20)
     among = search(hold_out(archive.repartition(5)), [setting, longer, *others], block_rows=200)
     assert among.fold_mse[setting] == alone.fold_mse[setting]
 
