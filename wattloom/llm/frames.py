@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.llm.words import SPACE
 from wattloom.session import shared_folder
 
+KEY_FIELD = "key struct<id long, version long>"
 MAX_BROADCAST_ROWS = 1_000_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

@@ -20,8 +20,16 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.components import connected_components
 from wattloom.llm.count_tree import CountTree, is_similar
-from wattloom.llm.frames import Scratch, boxed, document_key, stored, unboxed
-from wattloom.llm.shingles import Similarity, n_groups, signatures
+from wattloom.llm.frames import (
+    KEY_FIELD,
+    Scratch,
+    boxed,
+    broadcast_if_few,
+    document_key,
+    stored,
+    unboxed,
+)
+from wattloom.llm.shingles import Similarity, point_at, signatures
 from wattloom.llm.tasks import map_groups
 from wattloom.llm.words import find_sorted
 
@@ -40,29 +48,40 @@ def _representatives(signed: DataFrame) -> DataFrame:
     return named.groupBy("digest").agg(F.min("key").alias("key"))
 
 
-def _cell_members(signed: DataFrame, representatives: DataFrame, min_percent: int) -> DataFrame:
-    """Put each representative in the cells of its leaders, at each size level that it can link to.
+def _candidates(signed: DataFrame, representatives: DataFrame) -> DataFrame:
+    """Return the representatives that share enough of their prefix, with all their `leaders`.
 
     The window is over rare shingles only; common ones already carry their leader.
     """
     holders = Window.partitionBy("shingle")
-    by_rare = (
+    shared = (
         signed.where("key.id IS NOT NULL")
         .select("key.id", F.explode("rare").alias("shingle"))
         .withColumns({"leader": F.min("id").over(holders), "holders": F.count("*").over(holders)})
         .where("holders > 1")
-        .select("id", "leader")
+        .groupBy("id", "leader")
+        .count()
+        .groupBy("id")
+        .agg(F.sum("count").alias("n_shared"), F.collect_list("leader").alias("found"))
     )
-    led = by_rare.union(signed.select("key.id", F.explode("leaders"))).distinct()
-    sets = signed.join(representatives, "key", "semi").select("key.id", "key", "size", "counts")
-    levels = f"sequence({_level(f'(size * {min_percent} + 99) div 100')}, {_level('size')})"
     return (
-        sets.distinct()
-        .join(led, "id")
-        .selectExpr("leader", f"explode({levels}) AS level", "key", "size", "counts")
+        signed.select("key.id", "key", "size", "counts", "needed", "leaders")
+        .join(shared, "id", "left")
+        .where("coalesce(n_shared, 0) >= needed")
+        .join(representatives, "key", "semi")
+        .withColumn("leaders", F.expr("array_union(leaders, coalesce(found, array()))"))
+        .select("key", "size", "counts", "leaders")
+        .dropDuplicates(["key"])
     )
 
 
+def _cell_members(candidates: DataFrame, min_percent: int) -> DataFrame:
+    """Put each set in the cells of its leaders, at each size level that it can link to."""
+    levels = f"sequence({_level(f'(size * {min_percent} + 99) div 100')}, {_level('size')})"
+    led = candidates.selectExpr("key", "size", "explode(leaders) AS leader")
+    return led.selectExpr("*", f"explode({levels}) AS level")
+
+
 def _n_blocks(n_sets: str, block_sets: int) -> str:
     """Blocks of long texts have fewer sets, so that any tile fits in a task's memory."""
     return f"ceil({n_sets} / least({block_sets}, greatest({_BLOCK_SHINGLES} >> level, 2)))"
@@ -99,7 +118,7 @@ def _across_blocks(members: DataFrame, block_sets: int) -> DataFrame:
     )
 
 
-def _survivors(tiles: DataFrame, min_percent: int) -> DataFrame:
+def _survivors(tiles: DataFrame, vectors: DataFrame, min_percent: int) -> DataFrame:
     """Return the members of pairs that pass the bound, with the `seat` of each of their `partners`.
 
     Members with the same `label` are known to be linked and are not paired.
@@ -111,8 +130,7 @@ def _survivors(tiles: DataFrame, min_percent: int) -> DataFrame:
         probing = np.flatnonzero([member.block == tile.probing for member in members])
         if not len(indexed) or not len(probing):
             return
-        width = n_groups(tile.level)
-        points = np.stack([member.counts.reshape(-1, width).sum(axis=0) for member in members])
+        points = np.stack([point_at(tile.level, member.size, member.counts) for member in members])
         points = points.astype(np.min_scalar_type(points.max()))
         asking, found = CountTree(points[indexed]).search(points[probing], min_percent)
         asking, found = probing[asking], indexed[found]
@@ -123,8 +141,9 @@ def _survivors(tiles: DataFrame, min_percent: int) -> DataFrame:
             member = members[seat]
             yield member.tile, member.key, member.label, seat, found[asking == seat].tolist()
 
-    rows = tiles.select(*_TILE, F.concat_ws(" ", *_TILE).alias("tile"), "block", "key", "label", "counts")
-    returns = "tile string, key struct<id long, version long>, label long, seat int, partners array<int>"
+    tile = F.concat_ws(" ", *_TILE).alias("tile")
+    rows = tiles.select(tile, *_TILE, "block", "key", "label", "size").join(vectors, "key")
+    returns = f"tile string, {KEY_FIELD}, label long, seat int, partners array<int>"
     return map_groups(rows, _TILE, search_tile, returns)
 
 
@@ -158,7 +177,9 @@ def _verified(
                 else:
                     low, high = sorted((member.label, labels[seat]))
                     yield high, low, overlap / (len(own) + len(sets[seat]) - overlap)
-        yield from ((label, min(group), None) for label, group in groups.items() if label > min(group))
+        for label, group in groups.items():
+            if label > min(group):
+                yield label, min(group), None
 
     rows = survivors.join(texts, "key").drop("key")
     return map_groups(rows, ["tile"], verify_tile, "high long, low long, jaccard double")
@@ -168,11 +189,11 @@ class _Search:
     """The tables that finding links and finding groups both start from."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, block_sets: int, scratch: Scratch):
-        self._docs, self._scratch = docs, scratch
+        self._docs, self._similarity, self._scratch = docs, similarity, scratch
         self._signed = scratch.table(signatures(docs, similarity))
         self._representatives = scratch.table(_representatives(self._signed))
-        members = _cell_members(self._signed, self._representatives, similarity.min_percent)
-        members = scratch.table(members)
+        self._candidates = scratch.table(_candidates(self._signed, self._representatives))
+        members = _cell_members(self._candidates, similarity.min_percent)
         # Two sets meet at the level of the smaller, so a cell of visitors from above is not needed.
         cells = scratch.table(
             members.groupBy(*_CELL)
@@ -183,10 +204,16 @@ class _Search:
         self.members = members.join(cells, _CELL)
         self.has_large_cells = not cells.where("n_blocks > 1").isEmpty()
 
+    def survivors_of(self, tiles: DataFrame) -> DataFrame:
+        """Search the tiles' R-trees, and store the members of the pairs that pass."""
+        vectors = self._candidates.select("key", "counts")
+        return self._scratch.table(_survivors(tiles, vectors, self._similarity.min_percent))
+
     def texts_of(self, rows: DataFrame) -> DataFrame:
         """Return `key` and `text` once for each key in `rows`."""
         texts = self._docs.select(document_key().alias("key"), F.expr("binary(text) AS text"))
-        return texts.join(rows.select("key").distinct(), "key").distinct()
+        wanted = broadcast_if_few(self._scratch.table(rows.select("key").distinct()))
+        return texts.join(wanted, "key").dropDuplicates(["key"])
 
     def links_of_reused_ids(self) -> DataFrame:
         """Link each id that has several different texts to the classes of them all."""
@@ -238,7 +265,7 @@ def near_duplicate_groups(
     with Scratch(docs.sparkSession) as scratch:
         search = _Search(docs, similarity, block_sets, scratch)
         crowded = search.members.where("n_blocks > 1")
-        near = scratch.table(_survivors(_within_blocks(search.members), similarity.min_percent))
+        near = search.survivors_of(_within_blocks(search.members))
         texts = scratch.table(search.texts_of(near.select("key").union(crowded.select("key"))))
         links = _verified(near, texts, similarity, True).select("high", "low")
         components = connected_components(links.union(search.links_of_reused_ids()), scratch)
@@ -246,13 +273,14 @@ def near_duplicate_groups(
         if search.has_large_cells:
             crowded = scratch.table(_labelled(crowded, "key.id", components))
             tiles = _across_blocks(_with_largest_group_settled(crowded, scratch), block_sets)
-            far = scratch.table(_survivors(tiles, similarity.min_percent))
+            far = search.survivors_of(tiles)
             if not far.isEmpty():
                 links = _verified(far, texts, similarity, True).select("high", "low")
                 components = connected_components(components.union(links), scratch)
 
         groups = _labelled(search.membership(), "class_id", components)
-        return stored(groups.selectExpr("doc_id", "n_shingles", "label AS component_id", "class_id"))
+        groups = groups.selectExpr("doc_id", "n_shingles", "label AS component_id", "class_id")
+        return stored(groups)
 
 
 def similar_pairs(
@@ -269,13 +297,13 @@ def similar_pairs(
         unsettled = search.members.selectExpr(
             "*", "key.id AS label", "false AS settled", "0 AS n_settled"
         )
-        tiles = _across_blocks(unsettled, block_sets)
-        survivors = scratch.table(_survivors(tiles, similarity.min_percent))
+        survivors = search.survivors_of(_across_blocks(unsettled, block_sets))
         links = _verified(survivors, search.texts_of(survivors), similarity, False)
-        return stored(links.select("low", "high", "jaccard").distinct()), stored(search.membership())
+        return stored(links.distinct()), stored(search.membership())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all columns, the rows whose id is the smallest of its group, or null."""
     later = near_duplicate_groups(docs, similarity).where("doc_id > component_id").select("doc_id")
-    return unboxed(boxed(docs, doc_id=F.col("doc_id")).join(stored(later), "doc_id", "anti"))
+    rows = boxed(docs, doc_id=F.col("doc_id"))
+    return unboxed(rows.join(broadcast_if_few(stored(later)), "doc_id", "anti"))

@@ -1,9 +1,9 @@
 """Cutting a corpus into reference passages, routed so that equal word windows meet.
 
 A window's *anchor* is the smallest hash of its shorter n-grams, so equal windows have equal anchors
-and neighbouring windows mostly share one. An anchor that occurs once rules out its windows, which is
-most of a corpus. Every other window goes to the *home* of its anchor, one of the places that have
-it. Copies of a stretch of text thus travel whole, and each window lies in exactly one passage.
+and neighbouring windows mostly share one. An anchor that occurs once rules out its windows, which
+is most of a corpus. Every other window goes to the *home* of its anchor, one of the places that
+have it. Copies of a stretch of text thus travel whole, and each window lies in exactly one passage.
 
 A crowded anchor would make its home grow without bound. Its passages get no home; once equal ones
 are folded, they are split into single windows that are routed by their own content.
@@ -18,12 +18,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.frames import Scratch
+from wattloom.llm.frames import KEY_FIELD, Scratch
 from wattloom.llm.tasks import map_texts
 from wattloom.llm.words import Words, find_sorted, repeated_values, utf8, window_hashes
 
 _HOME_WORDS = 2048
-_KEY = "key struct<id long, version long>"
 
 
 class Stretches(NamedTuple):
@@ -70,7 +69,7 @@ def _routed_stretches(texts: DataFrame, window: int, crowd: int, scratch: Scratc
         found = stretches(Words(utf8(batch["text"])), window)
         return found._asdict() | {"key": batch["key"].take(found.text)}
 
-    returns = f"{_KEY}, first int, end int, anchor long, echoed boolean"
+    returns = f"{KEY_FIELD}, first int, end int, anchor long, echoed boolean"
     anchored = scratch.table(map_texts(texts, anchor, returns))
     place = F.expr(f"shiftleft(xxhash64(key), 20) | (first div {_HOME_WORDS})")
     homes = scratch.table(
@@ -118,7 +117,7 @@ def passage_occurrences(texts: DataFrame, window: int, crowd: int, scratch: Scra
         return found | {"key": batch["key"].take(pa.array(rows, pa.int64()))}
 
     routed = texts.join(scratch.table(_routed_stretches(texts, window, crowd, scratch)), "key")
-    return map_texts(routed, cut, f"{_KEY}, start int, passage binary, home long, text binary")
+    return map_texts(routed, cut, f"{KEY_FIELD}, start int, passage binary, home long, text binary")
 
 
 def single_windows(passages: DataFrame, window: int) -> DataFrame:

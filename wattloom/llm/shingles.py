@@ -1,8 +1,9 @@
 """Word-shingle sets, and the signatures by which similar sets find each other.
 
 By the prefix filter (Chaudhuri et al., 2006), two sets that are similar enough share one of their
-first few shingles in any fixed order. Here the order is by hash, except that common shingles come
-last, so boilerplate does not bring unrelated documents together. It affects speed, never results.
+first few shingles in any fixed order, and one more for each shingle by which both prefixes are
+extended (Wang et al., 2012). Here the order is by hash, except that common shingles come last, so
+boilerplate does not bring unrelated documents together. It affects speed, never results.
 """
 
 from collections.abc import Iterator
@@ -49,8 +50,18 @@ class Similarity:
             yield shingles[starts_of_runs(shingles)]
 
     def prefix_length(self, size: int) -> int:
-        """Return one more than the most shingles that a set can have and a linked one lack."""
-        return size * (100 - self.min_percent) // 100 + 1
+        """Return a few more than the most shingles that a set can have and a linked one lack."""
+        return size - self._smallest_partner(size) + self._extension(size)
+
+    def min_shared(self, size: int) -> int:
+        """Return how many of its prefix shingles a set must share to link with anything."""
+        return self._extension(self._smallest_partner(size))
+
+    def _smallest_partner(self, size: int) -> int:
+        return -(-size * self.min_percent // 100)
+
+    def _extension(self, size: int) -> int:
+        return min(3 + size // 64, self._smallest_partner(size))
 
 
 def n_groups(level: int) -> int:
@@ -61,6 +72,12 @@ def n_groups(level: int) -> int:
     return 1 << max(level - 1, 4)
 
 
+def point_at(level: int, size: int, counts: bytes) -> np.ndarray:
+    """Unpack the `counts` of a set, and fold them to the length that a lower level has."""
+    item_bytes = len(counts) // n_groups(size.bit_length() - 1)
+    return np.frombuffer(counts, f"u{item_bytes}").reshape(-1, n_groups(level)).sum(axis=0)
+
+
 def _common_shingles(docs: DataFrame, similarity: Similarity) -> dict[str, np.ndarray]:
     """Find up to `MAX_COMMON_SHINGLES` shingles that recur within slices of the corpus.
 
@@ -95,7 +112,8 @@ def _common_shingles(docs: DataFrame, similarity: Similarity) -> dict[str, np.nd
 def signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Describe each row's set by `key`, `digest`, `size`, the vector `counts` and its prefix.
 
-    The prefix is given as its `rare` shingles and the `leaders` of its common ones.
+    The prefix is given as its `rare` shingles and the `leaders` of its common ones. A set cannot
+    link unless other prefixes hold at least `needed` of its rare shingles.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, similarity))
 
@@ -108,14 +126,17 @@ def signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
             rare = signed[places < 0][:wanted]
             places = places[places >= 0]
             places = places[np.argsort(common["uses"][places], kind="stable")[: wanted - len(rare)]]
+            counts = count_vector(shingles, n_groups(size.bit_length() - 1))
             yield (
                 xxhash.xxh3_128_digest(shingles.tobytes()),
                 size,
-                count_vector(shingles, n_groups(size.bit_length() - 1)).astype(np.int32),
+                counts.astype(np.min_scalar_type(counts.max())).tobytes(),
+                similarity.min_shared(size) - len(places),
                 rare,
                 sorted(set(common["leader"][places].tolist())),
             )
 
-    returns = "digest binary, size long, counts array<int>, rare array<long>, leaders array<long>"
+    prefix = "needed int, rare array<long>, leaders array<long>"
+    returns = f"digest binary, size long, counts binary, {prefix}"
     signed = docs.select(document_key().alias("key"), text_udf(sign, returns)("text").alias("set"))
     return signed.select("key", "set.*")
