@@ -2,11 +2,16 @@
 
 from collections import Counter
 
+import pytest
+
 from tests.llm.corpus import documents, with_odd_rows
 from wattloom.llm.line_dedup import drop_shared_lines
 
+BOTH_WAYS = pytest.mark.parametrize("max_broadcast", [0, 100])
+
 
-def test_only_lines_of_enough_different_documents_go(spark):
+@BOTH_WAYS
+def test_only_lines_of_enough_different_documents_go(spark, max_broadcast):
     cases = {
         "twice\nMenu\n\nfirst": ("twice\n\nfirst", 1),
         " MENU\t\r\ntwice\ntwice\n\nmenu\nÉ": ("twice\ntwice\n\nÉ", 2),
@@ -15,7 +20,7 @@ def test_only_lines_of_enough_different_documents_go(spark):
         "é\n menu\nmenu\n": ("é\n menu\n", 1),
     }
     rows = with_odd_rows(list(cases))
-    result = drop_shared_lines(documents(spark, rows), min_documents=3)
+    result = drop_shared_lines(documents(spark, rows), 3, max_broadcast)
     found = result.select("doc_id", "n_lines", "text", "n_dropped", "key", "`a.b`").collect()
     assert Counter(map(tuple, found)) == Counter(
         (doc_id, (text or "").count("\n") + 1, *cases.get(text, (text or "", 0)), "extra", "extra")
@@ -23,8 +28,9 @@ def test_only_lines_of_enough_different_documents_go(spark):
     )
 
 
-def test_texts_under_one_id_keep_their_own_lines(spark):
-    result = drop_shared_lines(documents(spark, [(1, "a\nb"), (1, "c\na")]), min_documents=2)
+@BOTH_WAYS
+def test_texts_under_one_id_keep_their_own_lines(spark, max_broadcast):
+    result = drop_shared_lines(documents(spark, [(1, "a\nb"), (1, "c\na")]), 2, max_broadcast)
     assert sorted(row.text for row in result.collect()) == ["b", "c"]
 
 

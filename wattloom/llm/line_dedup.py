@@ -1,16 +1,18 @@
 """Removing lines that many documents share, such as menus and footers."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.frames import Scratch, boxed, document_key, stored, unboxed
+from wattloom.llm.frames import MAX_BROADCAST_ROWS, Scratch, boxed, document_key, stored, unboxed
 from wattloom.llm.tasks import text_udf
 from wattloom.llm.words import utf8
 
+_RESULT = "text string, n_lines long, n_dropped long"
+
 
 def _line_hashes(texts: pa.Array) -> Iterator[list[bytes | None]]:
     """Yield a 128-bit hash of each line's key, or None for a blank line."""
@@ -19,20 +21,47 @@ def _line_hashes(texts: pa.Array) -> Iterator[list[bytes | None]]:
         yield [xxhash.xxh3_128_digest(key) if key else None for key in keys]
 
 
-def _reassemble(texts: pa.Array, dropped: pa.Array) -> Iterator[tuple]:
-    for text, positions in zip(utf8(texts), dropped.to_pylist()):
+def _reassemble(texts: pa.Array, dropped: Iterable[list[int] | None]) -> Iterator[tuple]:
+    for text, positions in zip(utf8(texts), dropped):
         lines, gone = text.split(b"\n"), set(positions or ())
         if gone:
             text = b"\n".join(line for position, line in enumerate(lines) if position not in gone)
         yield text, len(lines), len(gone)
 
 
-def drop_shared_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
+def _cut_in_place(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Broadcast the hashes of the shared lines, which the caller has counted. No text moves."""
+    hashes = docs.sparkSession.sparkContext.broadcast(set(shared.toArrow()["hash"].to_pylist()))
+
+    def cut_known_lines(texts: pa.Array) -> Iterator[tuple]:
+        known = hashes.value
+        places = ([at for at, h in enumerate(own) if h in known] for own in _line_hashes(texts))
+        return _reassemble(texts, places)
+
+    return boxed(docs, kept=text_udf(cut_known_lines, _RESULT)("text"))
+
+
+def _cut_by_join(docs: DataFrame, lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """Join each text with the positions of its shared lines. Spark splits a hot line's rows."""
+
+    def cut_positions(texts: pa.Array, positions: pa.Array) -> Iterator[tuple]:
+        return _reassemble(texts, positions.to_pylist())
+
+    dropped = lines.join(shared, "hash", "semi").groupBy("key")
+    dropped = stored(dropped.agg(F.collect_list("position").alias("positions")))
+    rows = boxed(docs, key=document_key()).join(dropped, "key", "left")
+    return rows.withColumn("kept", text_udf(cut_positions, _RESULT)("row.text", "positions"))
+
+
+def drop_shared_lines(
+    docs: DataFrame, min_documents: int = 10, max_broadcast_lines: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Return the rows with shared lines cut from `text`, plus `n_lines` (before) and `n_dropped`.
 
     Lines end at a line feed. A line's key is the line without white space at its ends and with A-Z
     lower-cased. A key found in `min_documents` documents or more loses all its lines everywhere.
-    Only hashes and positions are shuffled for the count, which is summed within tasks first.
+    Only hashes are shuffled for the count, which is summed within tasks first. Texts are shuffled
+    too if more than `max_broadcast_lines` keys are shared; the result is the same.
 
     Blank lines always stay. A null or empty text is one blank line and comes back empty. Repeated
     rows count as one document and each is returned; different texts under one id, or under none,
@@ -41,25 +70,12 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     hashes = text_udf(_line_hashes, "array<binary>")("text")
     with Scratch(docs.sparkSession) as scratch:
         hashed = scratch.table(docs.select(document_key().alias("key"), hashes.alias("hashes")))
-        lines = hashed.select("key", F.posexplode("hashes").alias("position", "hash")).where(
-            F.col("hash").isNotNull()
-        )
-        shared = (
-            lines.select("hash", "key.*")
-            .distinct()
-            .groupBy("hash")
-            .count()
-            .where(F.col("count") >= min_documents)
-        )
-        # As a table, so that Spark may broadcast it if small and split a hot line's rows if not.
-        shared = scratch.table(shared.select("hash"))
-        dropped = stored(
-            lines.join(shared, "hash", "semi")
-            .groupBy("key")
-            .agg(F.collect_list("position").alias("positions"))
-        )
-
-    reassemble = text_udf(_reassemble, "text string, n_lines long, n_dropped long")
-    rows = boxed(docs, key=document_key()).join(dropped, "key", "left")
-    rows = rows.withColumn("kept", reassemble("row.text", "positions"))
+        lines = hashed.select("key", F.posexplode("hashes").alias("position", "hash"))
+        lines = lines.where(F.col("hash").isNotNull())
+        counted = lines.select("hash", "key.*").distinct().groupBy("hash").count()
+        shared = scratch.table(counted.where(F.col("count") >= min_documents).select("hash"))
+        if shared.count() <= max_broadcast_lines:
+            rows = _cut_in_place(docs, shared)
+        else:
+            rows = _cut_by_join(docs, lines, shared)
     return unboxed(rows, **{name: rows["kept"][name] for name in ("text", "n_lines", "n_dropped")})
