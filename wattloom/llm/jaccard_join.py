@@ -49,9 +49,9 @@ def _representatives(signed: DataFrame) -> DataFrame:
 
 
 def _candidates(signed: DataFrame, representatives: DataFrame) -> DataFrame:
-    """Return the representatives that share enough of their prefix, with all their `leaders`.
+    """Return the representatives that share enough of their prefix, with their leaders.
 
-    The window is over rare shingles only; common ones already carry their leader.
+    Those of rare shingles are `found` by a window. Common shingles already carry their `leaders`.
     """
     holders = Window.partitionBy("shingle")
     shared = (
@@ -65,21 +65,37 @@ def _candidates(signed: DataFrame, representatives: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("n_shared"), F.collect_list("leader").alias("found"))
     )
     return (
-        signed.select("key.id", "key", "size", "counts", "needed", "leaders")
+        signed.select("key.id", "key", "size", "counts", "needed", "leaders", "n_common")
         .join(shared, "id", "left")
         .where("coalesce(n_shared, 0) >= needed")
         .join(representatives, "key", "semi")
-        .withColumn("leaders", F.expr("array_union(leaders, coalesce(found, array()))"))
-        .select("key", "size", "counts", "leaders")
+        .withColumn("found", F.coalesce("found", F.array()))
+        .drop("id", "needed", "n_shared")
         .dropDuplicates(["key"])
     )
 
 
-def _cell_members(candidates: DataFrame, min_percent: int) -> DataFrame:
-    """Put each set in the cells of its leaders, at each size level that it can link to."""
+def _cell_members(candidates: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:
+    """Put each set in the cells of its leaders, at each size level that it can link to.
+
+    Two sets meet at the level of the smaller, so a cell of visitors from above is left out. Sets
+    that only a common shingle brings together share no rare one. One whose common shingles are too
+    few to link even with the cell's smallest set is therefore left out as well.
+    """
     levels = f"sequence({_level(f'(size * {min_percent} + 99) div 100')}, {_level('size')})"
-    led = candidates.selectExpr("key", "size", "explode(leaders) AS leader")
-    return led.selectExpr("*", f"explode({levels}) AS level")
+    led = candidates.selectExpr("*", "explode(array_union(found, leaders)) AS leader")
+    invited = led.selectExpr(
+        "key",
+        "size",
+        "leader",
+        f"explode({levels}) AS level",
+        "if(array_contains(found, leader), size, n_common) AS max_overlap",
+    )
+    smallest = invited.groupBy(*_CELL).agg(F.min(F.struct("size", "key")).alias("smallest"))
+    smallest = scratch.table(smallest.where(f"level = {_level('smallest.size')}"))
+    may_link = is_similar(F.col("max_overlap"), F.col("size"), F.col("smallest.size"), min_percent)
+    members = invited.join(smallest, _CELL).where(may_link)
+    return scratch.table(members.selectExpr(*_CELL, "key", "size", "key = smallest.key AS is_hub"))
 
 
 def _n_blocks(n_sets: str, block_sets: int) -> str:
@@ -88,11 +104,14 @@ def _n_blocks(n_sets: str, block_sets: int) -> str:
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:
-    """Make each block a tile. A large cell is cut in two ways, so that links chain its blocks."""
-    return (
-        members.selectExpr("*", "explode(if(n_blocks > 1, array(0, 1), array(0))) AS way")
-        .selectExpr("*", "way * n_blocks + pmod(xxhash64(way, leader, key), n_blocks) AS block")
-        .selectExpr("*", "block AS indexed", "block AS probing", "key.id AS label")
+    """Make each block a tile.
+
+    So that links chain its blocks, a large cell is cut in two ways, and its smallest set joins all.
+    """
+    first, second = (f"pmod(xxhash64({way}, leader, key), n_blocks)" for way in (0, 1))
+    blocks = f"if(is_hub OR n_blocks = 1, sequence(0, n_blocks - 1), array({first}, -1 - {second}))"
+    return members.selectExpr("*", f"explode({blocks}) AS block").selectExpr(
+        "*", "block AS indexed", "block AS probing", "key.id AS label"
     )
 
 
@@ -193,14 +212,9 @@ class _Search:
         self._signed = scratch.table(signatures(docs, similarity))
         self._representatives = scratch.table(_representatives(self._signed))
         self._candidates = scratch.table(_candidates(self._signed, self._representatives))
-        members = _cell_members(self._candidates, similarity.min_percent)
-        # Two sets meet at the level of the smaller, so a cell of visitors from above is not needed.
-        cells = scratch.table(
-            members.groupBy(*_CELL)
-            .agg(F.count("*").alias("n_sets"), F.min("size").alias("smallest"))
-            .where(f"n_sets > 1 AND level = {_level('smallest')}")
-            .withColumn("n_blocks", F.expr(_n_blocks("n_sets", block_sets)))
-        )
+        members = _cell_members(self._candidates, similarity.min_percent, scratch)
+        cells = members.groupBy(*_CELL).agg(F.count("*").alias("n_sets")).where("n_sets > 1")
+        cells = scratch.table(cells.withColumn("n_blocks", F.expr(_n_blocks("n_sets", block_sets))))
         self.members = members.join(cells, _CELL)
         self.has_large_cells = not cells.where("n_blocks > 1").isEmpty()
 

@@ -113,7 +113,8 @@ def signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Describe each row's set by `key`, `digest`, `size`, the vector `counts` and its prefix.
 
     The prefix is given as its `rare` shingles and the `leaders` of its common ones. A set cannot
-    link unless other prefixes hold at least `needed` of its rare shingles.
+    link unless other prefixes hold at least `needed` of its rare shingles. `n_common` counts the
+    common shingles of the whole set.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, similarity))
 
@@ -125,6 +126,7 @@ def signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
             places = find_sorted(common["shingle"], signed)
             rare = signed[places < 0][:wanted]
             places = places[places >= 0]
+            n_common = len(places)
             places = places[np.argsort(common["uses"][places], kind="stable")[: wanted - len(rare)]]
             counts = count_vector(shingles, n_groups(size.bit_length() - 1))
             yield (
@@ -134,9 +136,10 @@ def signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 similarity.min_shared(size) - len(places),
                 rare,
                 sorted(set(common["leader"][places].tolist())),
+                n_common,
             )
 
-    prefix = "needed int, rare array<long>, leaders array<long>"
+    prefix = "needed int, rare array<long>, leaders array<long>, n_common long"
     returns = f"digest binary, size long, counts binary, {prefix}"
     signed = docs.select(document_key().alias("key"), text_udf(sign, returns)("text").alias("set"))
     return signed.select("key", "set.*")
