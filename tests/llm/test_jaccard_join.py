@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, edited, prose, with_odd_rows
+from wattloom.llm import jaccard_join
 from wattloom.llm.components import connected_components
 from wattloom.llm.count_tree import CountTree
 from wattloom.llm.frames import Scratch
@@ -75,6 +76,22 @@ def test_pairs_lose_no_link_between_different_sets(spark, rows):
     }
 
 
+def test_huge_groups_and_boilerplate_take_linear_work(spark, monkeypatch):
+    n_searched, search = [], jaccard_join._survivors
+
+    def counting(tiles, *others):
+        n_searched.append(tiles.count())
+        return search(tiles, *others)
+
+    monkeypatch.setattr(jaccard_join, "_survivors", counting)
+    copies = [edited(prose("original", 150), n, 1) for n in range(1500)]
+    lookalikes = [f"{prose('boilerplate', 100)} own{n} {prose(n, 13 + n % 9)}" for n in range(1500)]
+    docs = documents(spark, list(enumerate(copies + lookalikes)))
+    found = near_duplicate_groups(docs, block_sets=16).orderBy("doc_id").collect()
+    assert [row.component_id for row in found] == [0] * 1500 + list(range(1500, 3000))
+    assert sum(n_searched) < 5 * len(found)
+
+
 def test_one_id_with_two_texts_joins_their_groups(spark):
     one, other = prose(1, 100), prose(2, 100)
     rows = [(1, one), (2, other), (3, one), (3, other), (4, prose(3, 100)), (None, one)]
@@ -97,12 +114,13 @@ def test_the_tree_returns_exactly_the_pairs_that_pass_the_bound():
     assert 500 < len(expected) < 5000
 
 
-def test_components_of_a_long_path_and_a_random_graph(spark):
+@pytest.mark.parametrize("task_links", [2, 1000])
+def test_components_of_a_long_path_and_a_random_graph(spark, task_links):
     draw = random.Random(3)
     path = draw.sample(range(-20, 20), 40)
     links = [*zip(path, path[1:]), *(draw.sample(range(100, 200), 2) for _ in range(70))]
     smallest = smallest_reached({node for link in links for node in link}, links)
     table = spark.createDataFrame([sorted(link) for link in links], "low long, high long")
     with Scratch(spark) as scratch:
-        found = sorted(map(tuple, connected_components(table, scratch).collect()))
+        found = sorted(map(tuple, connected_components(table, scratch, task_links).collect()))
     assert found == sorted((node, low) for node, low in smallest.items() if node != low)

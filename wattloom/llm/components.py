@@ -2,13 +2,53 @@
 
 From Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A step needs only each
 node's smallest neighbour, which is aggregated within tasks first and joined back, so the links of a
-hub are never gathered in one place.
+hub are never gathered in one place. Bounded batches of links are first contracted by union-find,
+which leaves fewer links and shorter paths for those steps.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.frames import Scratch
+from wattloom.session import ship_package
+
+TASK_LINKS = 200_000
+
+
+def _stars(highs: list[int], lows: list[int]) -> pa.RecordBatch:
+    """Link each node straight to the smallest that these links lead it to."""
+    parents = {}
+
+    def root(node: int) -> int:
+        while node in parents:
+            parents[node] = node = parents.get(parents[node], parents[node])
+        return node
+
+    for ends in zip(highs, lows):
+        low, high = sorted(map(root, ends))
+        if low != high:
+            parents[high] = low
+    columns = list(parents), [root(node) for node in parents]
+    return pa.record_batch([pa.array(nodes, pa.int64()) for nodes in columns], ["high", "low"])
+
+
+def _contracted(links: DataFrame, task_links: int) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        highs, lows = [], []
+        for batch in batches:
+            highs += batch["high"].to_pylist()
+            lows += batch["low"].to_pylist()
+            while len(highs) >= task_links:
+                yield _stars(highs[:task_links], lows[:task_links])
+                del highs[:task_links], lows[:task_links]
+        yield _stars(highs, lows)
+
+    ship_package(links.sparkSession.sparkContext)
+    n_tasks = links.count() // task_links + 1
+    return links.coalesce(n_tasks).mapInArrow(contract, "high long, low long")
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
@@ -37,12 +77,14 @@ def _small_star(links: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.table(moved.distinct())
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(
+    links: DataFrame, scratch: Scratch, task_links: int = TASK_LINKS
+) -> DataFrame:
     """Reduce links from `high` to a smaller `low` to one per node, to its component's smallest.
 
     The smallest node of a component has no row of its own. The result lives in `scratch`.
     """
-    links = scratch.table(links.select("high", "low").distinct())
+    links = scratch.table(_contracted(scratch.table(links.select("high", "low")), task_links))
     step, next_step = _small_star, _large_star
     while not _is_forest_of_stars(links):
         links, step, next_step = step(links, scratch), next_step, step
