@@ -200,7 +200,7 @@ def _verified(
             if label > min(group):
                 yield label, min(group), None
 
-    rows = survivors.join(texts, "key").drop("key")
+    rows = survivors.join(texts.dropDuplicates(["key"]), "key").drop("key")
     return map_groups(rows, ["tile"], verify_tile, "high long, low long, jaccard double")
 
 
@@ -224,10 +224,10 @@ class _Search:
         return self._scratch.table(_survivors(tiles, vectors, self._similarity.min_percent))
 
     def texts_of(self, rows: DataFrame) -> DataFrame:
-        """Return `key` and `text` once for each key in `rows`."""
+        """Return `key` and `text` of the input rows whose key is in `rows`."""
         texts = self._docs.select(document_key().alias("key"), F.expr("binary(text) AS text"))
         wanted = broadcast_if_few(self._scratch.table(rows.select("key").distinct()))
-        return texts.join(wanted, "key").dropDuplicates(["key"])
+        return texts.join(wanted, "key")
 
     def links_of_reused_ids(self) -> DataFrame:
         """Link each id that has several different texts to the classes of them all."""
@@ -289,6 +289,7 @@ def near_duplicate_groups(
             tiles = _across_blocks(_with_largest_group_settled(crowded, scratch), block_sets)
             far = search.survivors_of(tiles)
             if not far.isEmpty():
+                texts = texts.join(broadcast_if_few(far.select("key")), "key", "semi")
                 links = _verified(far, texts, similarity, True).select("high", "low")
                 components = connected_components(components.union(links), scratch)
 
