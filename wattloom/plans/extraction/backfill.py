@@ -111,10 +111,11 @@ def backfill(
     call_key = list(CALL_KEY)
 
     chunks = home.table("answered_chunks")
+    earlier = chunks.read() if chunks.exists() else None
     for step in period.steps("start_date", months_per_step):
         calls = plan.where(step).select(*CALL_KEY)
-        if chunks.exists():
-            calls = calls.join(chunks.read().where(step), call_key, "left_anti")
+        if earlier is not None:
+            calls = calls.join(earlier.where(step), call_key, "left_anti")
         chunks.append(latest(summarize(source(calls)), CALL_KEY, ["response_id"]))
 
     answered = chunks.read()
