@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.frames import boxed, unboxed
-from wattloom.llm.tasks import map_tables, map_texts
+from wattloom.llm.tasks import map_shards, map_texts
 from wattloom.llm.tokens import default_tokenizer_path, encoder_for
 from wattloom.llm.words import utf8
 
@@ -106,15 +106,13 @@ def pack_pieces(pieces: DataFrame, n_shards: int, window: int = WINDOW, seed: in
     """
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("draw")
         places = _placed(shard["length"].to_numpy(), window)
         sequence_ids = places[:, 0] * n_shards + shard["shard"][0].as_py()
         return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": places[:, 1]})
 
     dealt = boxed(pieces, length=F.col("length")).withColumn("draw", F.xxhash64(F.lit(seed), "row"))
-    dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(n_shards)))
     returns = dealt.selectExpr("row", "0L AS sequence_id", "0L AS offset").schema
-    placed = map_tables(dealt, "shard", pack_shard, returns)
+    placed = map_shards(dealt, n_shards, pack_shard, returns)
     return unboxed(placed, sequence_id=placed["sequence_id"], offset=placed["offset"])
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.frames import Scratch, labelled_sample
-from wattloom.llm.tasks import map_tables, text_udf
+from wattloom.llm.tasks import map_shards, text_udf
 from wattloom.llm.words import Words, scrambled, starts_of_runs, utf8, window_hashes
 
 N_FEATURES = 1 << 18
@@ -108,20 +108,20 @@ class Ftrl:
         state[:, features] = z + gradient - step * weights, grown
 
 
-def _mean_change(examples: DataFrame, state: np.ndarray, ftrl: Ftrl) -> pa.Table:
+def _mean_change(examples: DataFrame, n_shards: int, state: np.ndarray, ftrl: Ftrl) -> pa.Table:
     """Run one pass in every shard, and average each feature's change over those that saw it."""
     shared = examples.sparkSession.sparkContext.broadcast(state)
 
     def run_pass(shard: pa.Table) -> pa.Table:
         own = shared.value.copy()
-        for example in shard.sort_by("draw").to_pylist():
+        for example in shard.to_pylist():
             features = np.frombuffer(example["features"], "<i4")
             ftrl.learn(own, features, np.frombuffer(example["values"], "<f4"), example["label"])
         z, n = own - shared.value
         seen = np.flatnonzero(n)
         return pa.table({"feature": seen, "z": z[seen], "n": n[seen]})
 
-    changes = map_tables(examples, "shard", run_pass, "feature long, z double, n double")
+    changes = map_shards(examples, n_shards, run_pass, "feature long, z double, n double")
     # Decimal sums do not depend on the order in which shards arrive.
     means = [F.expr(f"double(sum(CAST({x} AS decimal(18, 10)))) / count(*) AS {x}") for x in "zn"]
     mean = changes.groupBy("feature").agg(*means).toArrow()
@@ -147,9 +147,8 @@ def train_quality_classifier(
             .distinct()
         )
         n_shards = math.ceil(examples.count() / _SHARD_EXAMPLES)
-        examples = examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)))
         for _ in range(ftrl.passes if n_shards else 0):
-            change = _mean_change(examples, state, ftrl)
+            change = _mean_change(examples, n_shards, state, ftrl)
             state[:, change["feature"].to_numpy()] += change["z"].to_numpy(), change["n"].to_numpy()
     return ftrl.weights(*state)
 

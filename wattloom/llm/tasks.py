@@ -17,6 +17,7 @@ from wattloom.session import ship_package
 
 SLICE_BYTES = 1 << 20
 _OUTPUT_ROWS = 4096
+_SHARD_TASKS = 2000
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
@@ -98,11 +99,26 @@ def map_groups(
     return ordered.mapInArrow(by_group, returns)
 
 
-def map_tables(
-    rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], returns: StructType | str
+def map_shards(
+    rows: DataFrame,
+    n_shards: int,
+    function: Callable[[pa.Table], pa.Table],
+    returns: StructType | str,
 ) -> DataFrame:
-    """Call `function` with each group as one Arrow table; the caller bounds the groups."""
+    """Deal rows into shards by their hash `draw`, and call `function` with each in that order.
+
+    The Arrow table that it gets also has the `shard` number. The caller bounds the shards' size.
+    Shards go to tasks by number, since hashing gives some tasks several and others none. A task
+    with one shard has also read all of its input before it sends a large result back.
+    """
     spark = rows.sparkSession
     ship_package(spark.sparkContext)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, key).groupBy(key).applyInArrow(function, returns)
+
+    def in_order(shard: pa.Table) -> pa.Table:
+        return function(shard.sort_by("draw"))
+
+    in_order.__name__ = function.__name__
+    max_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _SHARD_TASKS)
+    dealt = rows.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
+    shards = dealt.repartitionById(min(n_shards, max_tasks), "shard").groupBy("shard")
+    return shards.applyInArrow(in_order, returns)
