@@ -71,7 +71,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
 
 def test_sequences_give_back_every_token(spark, plain_ids):
     rows = with_odd_rows([prose(n, n % 70) for n in range(300)])
-    placed = pack_pieces(token_pieces(documents(spark, rows), window=128), 2, window=128).cache()
+    pieces = token_pieces(documents(spark, rows), window=128)
+    placed = pack_pieces(pieces, window=128, shard_pieces=1000).cache()
     sequences = {
         row.sequence_id: (np.frombuffer(row.ids, "<u4").tolist(), row.n_tokens)
         for row in assemble_sequences(placed, window=128, pad_id=7).collect()
@@ -101,5 +102,13 @@ def test_the_packing_is_gapless_tight_and_independent_of_partitioning(spark):
     assert max(filled.values()) <= 2048 and sum(filled.values()) > 0.97 * 2048 * len(filled)
 
 
+def test_one_row_repeated_often_is_spread_over_all_shards(spark):
+    copies = (spark.range(2900, numPartitions=n).selectExpr("3L AS length") for n in (1, 4))
+    first, second = (sorted(pack_pieces(rows, 9, shard_pieces=300).collect()) for rows in copies)
+    assert first == second and len(set(first)) == 2900
+    by_shard = Counter(piece.sequence_id % 10 for piece in first)
+    assert len(by_shard) == 10 and max(by_shard.values()) < 450
+
+
 def test_no_rows(spark):
     assert packing_manifest(documents(spark, [])).isEmpty()

@@ -13,13 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.frames import boxed, unboxed
+from wattloom.llm.frames import boxed, stored, unboxed
 from wattloom.llm.tasks import map_shards, map_texts
 from wattloom.llm.tokens import default_tokenizer_path, encoder_for
 from wattloom.llm.words import utf8
+from wattloom.operators.running import has_large_group, running_total_by_slice
 
 WINDOW = 2048
-SHARD_DOCUMENTS = 16_384
+SHARD_PIECES = 20_000
+_COPIES_TOGETHER = 64
 _TOKENIZED_BYTES = 6 << 20
 
 
@@ -98,29 +100,40 @@ def _placed(lengths: np.ndarray, window: int) -> np.ndarray:
     return places
 
 
-def pack_pieces(pieces: DataFrame, n_shards: int, window: int = WINDOW, seed: int = 0) -> DataFrame:
+def _with_draws(pieces: DataFrame, seed: int) -> DataFrame:
+    """Store the pieces, each with a hash of its row. Rows that repeat often are numbered first."""
+    rows = boxed(pieces, length=F.col("length"), part=F.spark_partition_id())
+    rows = stored(rows.withColumn("draw", F.xxhash64(F.lit(seed), "row")))
+    if not has_large_group(rows, ["draw"], _COPIES_TOGETHER):
+        return rows
+    numbered = running_total_by_slice(rows, ["draw"], ["part"], "1", "nth", "part")
+    redrawn = F.expr(f"if(nth > {_COPIES_TOGETHER}, xxhash64(draw, nth), draw)")
+    return numbered.withColumn("draw", redrawn)
+
+
+def pack_pieces(
+    pieces: DataFrame, window: int = WINDOW, shard_pieces: int = SHARD_PIECES, seed: int = 0
+) -> DataFrame:
     """Add `sequence_id` and `offset` to rows that have a `length`, replacing any such columns.
 
-    Pieces reach their shard and their turn by a hash of the whole row, so the packing does not
-    depend on partitioning or on retried tasks. Sequence ids are unique but not consecutive.
+    A task packs about `shard_pieces` at once, however long the documents are and however often a
+    row is repeated; more leave less padding. Pieces reach their shard and their turn by a hash of
+    the whole row, so the packing does not depend on partitioning or on retried tasks. Sequence ids
+    are unique but not consecutive. Every repeated row gets a place, and no rows give no rows.
     """
+    dealt = _with_draws(pieces, seed).select("row", "length", "draw")
+    n_shards = dealt.count() // shard_pieces + 1
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         places = _placed(shard["length"].to_numpy(), window)
         sequence_ids = places[:, 0] * n_shards + shard["shard"][0].as_py()
         return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": places[:, 1]})
 
-    dealt = boxed(pieces, length=F.col("length")).withColumn("draw", F.xxhash64(F.lit(seed), "row"))
     returns = dealt.selectExpr("row", "0L AS sequence_id", "0L AS offset").schema
     placed = map_shards(dealt, n_shards, pack_shard, returns)
     return unboxed(placed, sequence_id=placed["sequence_id"], offset=placed["offset"])
 
 
-def shards_for(docs: DataFrame, shard_documents: int = SHARD_DOCUMENTS) -> int:
-    """Count the shards that hold about `shard_documents` each. Larger ones leave less padding."""
-    return docs.count() // shard_documents + 1
-
-
 def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
     """Join packed pieces into padded `ids`, with `n_tokens` and their `doc_ids` and `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))

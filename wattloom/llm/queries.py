@@ -9,7 +9,7 @@ from wattloom.llm.jaccard_join import near_duplicate_groups
 from wattloom.llm.license_scan import scan_licenses
 from wattloom.llm.line_dedup import drop_shared_lines
 from wattloom.llm.mixing import Mixture, document_sizes, mix_sources
-from wattloom.llm.packing import pack_pieces, shards_for, token_pieces
+from wattloom.llm.packing import pack_pieces, token_pieces
 from wattloom.llm.quality_classifier import score_quality, train_quality_classifier
 from wattloom.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from wattloom.llm.substring_dedup import drop_repeated_spans
@@ -42,7 +42,7 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     pieces = token_pieces(docs).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
-    return pack_pieces(pieces, shards_for(docs))
+    return pack_pieces(pieces)
 
 
 def mix_to_target_weights(spark: SparkSession, data_dir: str) -> DataFrame:
