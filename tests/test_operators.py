@@ -90,6 +90,11 @@ def test_a_shuffle_is_the_rank_by_hash_however_rows_are_split(spark):
         )
 
 
+def test_sorting_large_buckets_in_slices_changes_no_rank(spark):
+    whole, sliced = (Shuffle(spark.range(30_000), ["id"], 7, "x", rows) for rows in (1_000, 3))
+    assert tuples(sliced.first(20_000)) == tuples(whole.first(20_000))
+
+
 def test_sample_and_batches_have_exact_sizes(spark):
     sample = with_batches(exact_sample(Shuffle(spark.range(5_234), ["id"], 1, "x"), 0.3), 100)
     rows = sample.collect()
