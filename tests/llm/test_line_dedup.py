@@ -36,3 +36,33 @@ def test_texts_under_one_id_keep_their_own_lines(spark, max_broadcast):
 
 def test_no_rows(spark):
     assert drop_shared_lines(documents(spark, [])).isEmpty()
+
+
+def bytes_from_python(plan) -> int:
+    """Sum what Python workers sent back to a plan that has run."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return bytes_from_python(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return bytes_from_python(plan.plan())
+    metrics, children = plan.metrics(), plan.children()
+    received = metrics.get("pythonDataReceived")
+    own = received.get().value() if received.isDefined() else 0
+    return own + sum(bytes_from_python(children.apply(at)) for at in range(children.size()))
+
+
+@BOTH_WAYS
+def test_python_sends_no_text_back(spark, max_broadcast):
+    bodies = [str(number) * 100_000 for number in range(10)]
+    rows = [(number, f"menu\n{body}") for number, body in enumerate(bodies)]
+    result = drop_shared_lines(documents(spark, rows), 10, max_broadcast)
+    assert sorted(row.text for row in result.collect()) == bodies
+    assert bytes_from_python(result._jdf.queryExecution().executedPlan()) < 10_000
+
+
+@BOTH_WAYS
+def test_a_text_of_very_many_lines_keeps_their_order(spark, max_broadcast):
+    own = [f"line {number}" for number in range(100_000)]
+    rows = [(1, "\nmenu\n".join(own)), (2, "\x0b\x0cMenu")]
+    result = drop_shared_lines(documents(spark, rows), 2, max_broadcast).where("text != ''")
+    found = result.select("text", "n_lines", "n_dropped").collect()
+    assert found == [("\n".join(own), 199_999, 99_999)]

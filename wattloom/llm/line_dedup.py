@@ -1,18 +1,29 @@
-"""Removing lines that many documents share, such as menus and footers."""
+"""Removing lines that many documents share, such as menus and footers.
 
-from collections.abc import Iterable, Iterator
+Python hashes lines but never sends a text back. A worker that answers with tens of megabytes while
+its next batch is waiting fills its socket in both directions, which can stall the task.
+"""
+
+from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.frames import MAX_BROADCAST_ROWS, Scratch, boxed, document_key, stored, unboxed
-from wattloom.llm.tasks import text_udf
+from wattloom.llm.frames import (
+    KEY_FIELD,
+    MAX_BROADCAST_ROWS,
+    Scratch,
+    boxed,
+    document_key,
+    stored,
+    text_or_empty,
+    unboxed,
+)
+from wattloom.llm.tasks import map_texts, text_udf
 from wattloom.llm.words import utf8
 
-_RESULT = "text string, n_lines long, n_dropped long"
-
 
 def _line_hashes(texts: pa.Array) -> Iterator[list[bytes | None]]:
     """Yield a 128-bit hash of each line's key, or None for a blank line."""
@@ -21,36 +32,48 @@ def _line_hashes(texts: pa.Array) -> Iterator[list[bytes | None]]:
         yield [xxhash.xxh3_128_digest(key) if key else None for key in keys]
 
 
-def _reassemble(texts: pa.Array, dropped: Iterable[list[int] | None]) -> Iterator[tuple]:
-    for text, positions in zip(utf8(texts), dropped):
-        lines, gone = text.split(b"\n"), set(positions or ())
-        if gone:
-            text = b"\n".join(line for position, line in enumerate(lines) if position not in gone)
-        yield text, len(lines), len(gone)
+def _hash_lines(docs: pa.RecordBatch) -> dict:
+    return {"key": docs["key"], "hashes": list(_line_hashes(docs["text"]))}
 
 
-def _cut_in_place(docs: DataFrame, shared: DataFrame) -> DataFrame:
+def _find_in_place(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """Broadcast the hashes of the shared lines, which the caller has counted. No text moves."""
     hashes = docs.sparkSession.sparkContext.broadcast(set(shared.toArrow()["hash"].to_pylist()))
 
-    def cut_known_lines(texts: pa.Array) -> Iterator[tuple]:
+    def flag_known_lines(texts: pa.Array) -> Iterator[list[bool]]:
         known = hashes.value
-        places = ([at for at, h in enumerate(own) if h in known] for own in _line_hashes(texts))
-        return _reassemble(texts, places)
+        return ([line in known for line in own] for own in _line_hashes(texts))
 
-    return boxed(docs, kept=text_udf(cut_known_lines, _RESULT)("text"))
+    rows = boxed(docs, flags=text_udf(flag_known_lines, "array<boolean>")("text"))
+    positions = F.array_compact(F.transform("flags", lambda flag, at: F.when(flag, at)))
+    return rows.select("row", F.size("flags").alias("n_lines"), positions.alias("positions"))
 
 
-def _cut_by_join(docs: DataFrame, lines: DataFrame, shared: DataFrame) -> DataFrame:
+def _find_by_join(docs: DataFrame, lines: DataFrame, shared: DataFrame) -> DataFrame:
     """Join each text with the positions of its shared lines. Spark splits a hot line's rows."""
+    dropped = lines.join(shared, "hash", "semi").groupBy("key")
+    dropped = stored(dropped.agg(F.collect_set("position").alias("positions")))
+    rows = boxed(docs, key=document_key(), n_lines=F.size(F.split(text_or_empty(), "\n")))
+    rows = rows.join(dropped, "key", "left")
+    return rows.withColumn("positions", F.coalesce("positions", F.array()))
 
-    def cut_positions(texts: pa.Array, positions: pa.Array) -> Iterator[tuple]:
-        return _reassemble(texts, positions.to_pylist())
 
-    dropped = lines.join(shared, "hash", "semi").groupBy("key")
-    dropped = stored(dropped.agg(F.collect_list("position").alias("positions")))
-    rows = boxed(docs, key=document_key()).join(dropped, "key", "left")
-    return rows.withColumn("kept", text_udf(cut_positions, _RESULT)("row.text", "positions"))
+def _cut(rows: DataFrame) -> DataFrame:
+    """Unbox rows of `n_lines` lines, with those at their `positions` cut from the text."""
+    kept = F.array_except(F.sequence(F.lit(0), F.col("n_lines") - 1), "positions")
+
+    def rejoined(lines: Column) -> Column:
+        return F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
+
+    text, n_dropped = F.coalesce("row.text", F.lit("")), F.size("positions")
+    # As a lambda's argument the lines are split once, and not again for each one that is kept.
+    shortened = F.transform(F.array(F.split(text, "\n")), rejoined)[0]
+    return unboxed(
+        rows,
+        text=F.when(n_dropped > 0, shortened).otherwise(text),
+        n_lines=F.col("n_lines").cast("long"),
+        n_dropped=n_dropped.cast("long"),
+    )
 
 
 def drop_shared_lines(
@@ -67,15 +90,13 @@ def drop_shared_lines(
     rows count as one document and each is returned; different texts under one id, or under none,
     count apart. Other columns are kept unless they bear an output's name. No rows give no rows.
     """
-    hashes = text_udf(_line_hashes, "array<binary>")("text")
+    texts = docs.select(document_key().alias("key"), "text")
     with Scratch(docs.sparkSession) as scratch:
-        hashed = scratch.table(docs.select(document_key().alias("key"), hashes.alias("hashes")))
+        hashed = scratch.table(map_texts(texts, _hash_lines, f"{KEY_FIELD}, hashes array<binary>"))
         lines = hashed.select("key", F.posexplode("hashes").alias("position", "hash"))
         lines = lines.where(F.col("hash").isNotNull())
         counted = lines.select("hash", "key.*").distinct().groupBy("hash").count()
         shared = scratch.table(counted.where(F.col("count") >= min_documents).select("hash"))
         if shared.count() <= max_broadcast_lines:
-            rows = _cut_in_place(docs, shared)
-        else:
-            rows = _cut_by_join(docs, lines, shared)
-    return unboxed(rows, **{name: rows["kept"][name] for name in ("text", "n_lines", "n_dropped")})
+            return _cut(_find_in_place(docs, shared))
+        return _cut(_find_by_join(docs, lines, shared))
