@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from tests.support import table, tuples
 from wattloom.home import Home
 from wattloom.models import trees
 from wattloom.models.boosting import evaluate, fit, hold_out, labelled, predict
+from wattloom.models.passes import grow
 from wattloom.models.ridge import ridge_terms
 from wattloom.models.search import examples, search
 from wattloom.models.settings import FULL_GRID, SPOT_PRICE_PROBLEM, Problem, Setting, setting_grid
@@ -105,6 +107,29 @@ def test_fold_errors_depend_neither_on_the_blocks_nor_on_other_settings(archive,
     assert refitted == pytest.approx(error(folds >= 0, folds >= 0))
 
 
+def test_a_large_search_refits_only_its_winner_and_gets_the_same_model(spark):
+    rows = spark.range(600).selectExpr(
+        "id", "double(id % 7) AS a", "double(id % 11) AS b", "double(id % 7 * (id % 11)) AS y"
+    )
+    problem = Problem(label="y", features=("a", "b"), keys=("id",), n_folds=2)
+    own = hold_out(rows, problem)
+    rates = [n / 100 for n in range(1, 101)]
+    settings = setting_grid(n_estimators=(2, 3), max_depth=(2,), learning_rate=rates)
+    with patch("wattloom.models.search.grow", wraps=grow) as grown:
+        large = search(own, settings, problem, block_rows=140)
+    refitted = [
+        bundle.settings
+        for call in grown.call_args_list
+        for bundle, held in zip(*call.args[1:3])
+        if held is None
+    ]
+    assert refitted == [(large.best,)]
+
+    small = search(own, settings, problem)
+    assert (large.fold_mse, large.best) == (small.fold_mse, small.best)
+    assert tuples(predict(large.model, rows, "fit")) == tuples(predict(small.model, rows, "fit"))
+
+
 def test_the_full_grid_is_searched_and_its_winner_refitted(spark, tiny_dir, tmp_path):
     scores = queries.search_full_grid(spark, tiny_dir, str(tmp_path)).collect()
     assert len(scores) == 576 and {Setting(*row[:5]) for row in scores} == set(FULL_GRID)

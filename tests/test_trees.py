@@ -1,6 +1,8 @@
 """Histogram boosting against a plain version that tries every split of every node."""
 
 import json
+import pickle
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -66,6 +68,42 @@ def test_blocks_change_nothing_but_sampling_does(rows, monkeypatch):
     assert fit(*rows, setting) == whole != fit(*rows, Setting(12, 4, 0.1, colsample_bytree=0.7))
 
 
+def test_levels_with_hundreds_of_nodes_equal_the_plain_algorithm(rows):
+    setting = Setting(1, 10, 0.3)
+    expected = plain_boosting(*rows, setting, lag=1)
+    assert trees.predict(fit(*rows, setting), rows[0]) == pytest.approx(expected, abs=1e-3)
+
+
+@pytest.mark.parametrize(("n_features", "n_bins"), [(5, 32), (6, 32), (6, 4), (6, 16)])
+def test_a_large_block_sums_two_features_at_once_for_the_same_model(
+    n_features, n_bins, monkeypatch
+):
+    rng = np.random.default_rng(5)
+    values = rng.normal(size=(trees.MAX_BLOCK_ROWS, n_features))
+    label = values[:, 0] * values[:, 1] + values.sum(axis=1)
+    setting = Setting(3, 6, 0.3, subsample=0.9, max_bins=n_bins)
+    with patch.object(np, "bincount", wraps=np.bincount) as bincount:
+        whole = fit(values, label, setting)
+    additions = sum(len(call.args[0]) for call in bincount.call_args_list)
+    assert additions == 3 * len(label) * setting.n_estimators * setting.max_depth
+    monkeypatch.setattr(per_grid, "MAX_BLOCK_ROWS", 1001)
+    assert fit(values, label, setting) == whole
+
+
+def test_a_block_keeps_a_bit_per_row_and_level_between_passes():
+    rng, n_rows = np.random.default_rng(5), 8000
+    values, label = rng.normal(size=(n_rows, 2)), rng.normal(size=n_rows)
+    settings = tuple(Setting(9, 6, tenths / 10) for tenths in range(1, 9))
+    bundle = trees.Bundle(settings, trees.Encoding.of(values, label, 8.0, 32), n_rows, seed=1)
+    block = trees.Block.of(bundle, values, label, np.arange(n_rows), np.zeros(n_rows, bool))
+    first_size = len(pickle.dumps(block))
+    for step in range(5):
+        splits = {tree: np.ones(8 << (step - tree), np.uint8) for tree in bundle.growing(step)}
+        block = block.advanced({tree: trees.Level(own, own, None) for tree, own in splits.items()})
+    bits = len(settings) * n_rows * (1 + 2 + 3 + 4 + 5)
+    assert len(pickle.dumps(block)) - first_size == pytest.approx(bits / 8, rel=0.02)
+
+
 def test_more_bins_allow_finer_splits():
     values = np.arange(256.0)[:, None]
     label = (values[:, 0] > 100) * 1.0

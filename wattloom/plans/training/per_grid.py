@@ -49,8 +49,9 @@ def fit_grid(
     ]
     trees = [[] for _ in range(setting.n_estimators)]
     for step in range(bundle.n_steps()):
+        by_block = [block.totals(bundle, step) for block in blocks]
         for tree in bundle.growing(step):
-            totals = reduce(add, (block.totals(bundle, step, tree) for block in blocks))
+            totals = reduce(add, (own[tree] for own in by_block))
             trees[tree].append(bundle.split(step, tree, totals))
         newest = {tree: trees[tree][-1] for tree in bundle.growing(step)}
         blocks = [block.advanced(newest) for block in blocks]
