@@ -92,6 +92,55 @@ def test_huge_groups_and_boilerplate_take_linear_work(spark, monkeypatch):
     assert sum(n_searched) < 5 * len(found)
 
 
+def rows_given_to(step: str, monkeypatch) -> list[int]:
+    counts, original = [], getattr(jaccard_join, step)
+
+    def counting(rows, *others):
+        counts.append(rows.count())
+        return original(rows, *others)
+
+    monkeypatch.setattr(jaccard_join, step, counting)
+    return counts
+
+
+def quotations(text: str, n_words: int) -> list[str]:
+    words = text.split()
+    passages = (" ".join(words[at : at + n_words]) for at in range(0, len(words) // 2, n_words))
+    return [f"{passage} {prose(passage, 5)}" for passage in passages]
+
+
+def test_a_much_quoted_pair_is_compared_once(spark, monkeypatch):
+    n_searched = rows_given_to("_survivors", monkeypatch)
+    n_verified = rows_given_to("_verified", monkeypatch)
+    text = prose("quoted", 1000)
+    as_long = " ".join([*text.split()[-200:], prose("as long", 800)])
+    texts = [*quotations(text, 25), as_long, text, edited(text, "copy", 3)]
+    found = near_duplicate_groups(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
+    assert [row.component_id for row in found.collect()] == [*range(22), 21]
+    assert (n_searched, n_verified) == ([2 + 3], [2])
+
+
+def test_quoted_texts_keep_their_groups_among_odd_rows(spark):
+    texts = []
+    for seed in range(12):
+        text = prose(seed, 60 + 40 * seed)
+        texts += quotations(text, 6 + seed)
+        texts += [edited(text, n, n * (seed + 2) // 4) for n in range(6)]
+    random.Random(4).shuffle(texts)
+    long_texts = [(doc_id, text) for doc_id, text in enumerate(texts) if len(text.split()) >= 60]
+    reused_id, without_id = (long_texts[0][0], long_texts[1][1]), (None, long_texts[2][1])
+    rows = [*with_odd_rows(texts), *long_texts[::3], reused_id, without_id]
+
+    sets = {row: shingle_set(row[1]) for row in rows if row[0] is not None}
+    links = [(low[0], high[0]) for low, high in all_links(sets)]
+    smallest = smallest_reached({doc_id for doc_id, _ in sets}, links)
+    by_text = {text: smallest[doc_id] for doc_id, text in sets}
+    found = near_duplicate_groups(documents(spark, rows), block_sets=4).collect()
+    assert Counter(row[:3] for row in found) == Counter(
+        (doc_id, len(shingle_set(text)), by_text.get(text)) for doc_id, text in rows
+    )
+
+
 def test_one_id_with_two_texts_joins_their_groups(spark):
     one, other = prose(1, 100), prose(2, 100)
     rows = [(1, one), (2, other), (3, one), (3, other), (4, prose(3, 100)), (None, one)]

Jaccard join (op4): verify near copies in one group only

Symptom: Five times the documents took 6.4 times the shuffle, 134 MB on 0.10 GB and 854 MB on 0.51 GB.
Evidence: Two near copies were verified in every candidate group they shared, and a larger corpus gives them more groups. Texts sent to verification grew from 26 to 197 MB, 42,739 rows for 19,307 texts.
Fix: Each text has a home, the group with most of its shared shingles. Texts with the same home are compared only there, and groups left without a pair are not searched. Results are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 741 -> 571 s, shuffle 1.36 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.22 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 5026 -> 2707 s, shuffle 34.44 -> 13.75 GB, spill 0.00 -> 0.00 GB, read 26.37 -> 23.01 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 694 -> 624 s, shuffle 0.28 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -10,6 +10,10 @@
 Pairs travel as partner lists within a tile, never as rows with two texts. To find groups, a large
 cell is first linked within its blocks; its largest group is then compared only with the outsiders.
 The work for a huge group of near copies thus grows with its size and not with its square.
+
+The larger the corpus, the more of a set's shingles some other text has too, and the more cells two
+near copies share. Each set therefore has a *home*, the leader of most of its shared rare shingles,
+and sets with the same home are compared only there.
 """
 
 from collections.abc import Iterator
@@ -51,7 +55,8 @@ def _representatives(signed: DataFrame) -> DataFrame:
 def _candidates(signed: DataFrame, representatives: DataFrame) -> DataFrame:
     """Return the representatives that share enough of their prefix, with their leaders.
 
-    Those of rare shingles are `found` by a window. Common shingles already carry their `leaders`.
+    Those of rare shingles are `found` by a window, and ordered by how many they lead, so that the
+    set's home comes last. Common shingles already carry their `leaders`.
     """
     holders = Window.partitionBy("shingle")
     shared = (
@@ -62,15 +67,18 @@ def _candidates(signed: DataFrame, representatives: DataFrame) -> DataFrame:
         .groupBy("id", "leader")
         .count()
         .groupBy("id")
-        .agg(F.sum("count").alias("n_shared"), F.collect_list("leader").alias("found"))
+        .agg(
+            F.sum("count").alias("n_shared"),
+            F.sort_array(F.collect_list(F.struct("count", "leader"))).alias("shares"),
+        )
     )
     return (
         signed.select("key.id", "key", "size", "counts", "needed", "leaders", "n_common")
         .join(shared, "id", "left")
         .where("coalesce(n_shared, 0) >= needed")
         .join(representatives, "key", "semi")
-        .withColumn("found", F.coalesce("found", F.array()))
-        .drop("id", "needed", "n_shared")
+        .withColumn("found", F.coalesce("shares.leader", F.array()))
+        .drop("id", "needed", "n_shared", "shares")
         .dropDuplicates(["key"])
     )
 
@@ -80,7 +88,8 @@ def _cell_members(candidates: DataFrame, min_percent: int, scratch: Scratch) ->
 
     Two sets meet at the level of the smaller, so a cell of visitors from above is left out. Sets
     that only a common shingle brings together share no rare one. One whose common shingles are too
-    few to link even with the cell's smallest set is therefore left out as well.
+    few to link even with the cell's smallest set is therefore left out as well. A set that shares
+    no rare shingle is at `home` in all its cells.
     """
     levels = f"sequence({_level(f'(size * {min_percent} + 99) div 100')}, {_level('size')})"
     led = candidates.selectExpr("*", "explode(array_union(found, leaders)) AS leader")
@@ -88,6 +97,7 @@ def _cell_members(candidates: DataFrame, min_percent: int, scratch: Scratch) ->
         "key",
         "size",
         "leader",
+        "coalesce(try_element_at(found, -1), leader) AS home",
         f"explode({levels}) AS level",
         "if(array_contains(found, leader), size, n_common) AS max_overlap",
     )
@@ -95,7 +105,15 @@ def _cell_members(candidates: DataFrame, min_percent: int, scratch: Scratch) ->
     smallest = scratch.table(smallest.where(f"level = {_level('smallest.size')}"))
     may_link = is_similar(F.col("max_overlap"), F.col("size"), F.col("smallest.size"), min_percent)
     members = invited.join(smallest, _CELL).where(may_link)
-    return scratch.table(members.selectExpr(*_CELL, "key", "size", "key = smallest.key AS is_hub"))
+    members = members.selectExpr(*_CELL, "key", "size", "home", "key = smallest.key AS is_hub")
+    return scratch.table(members)
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """Return `n_sets` for each cell with a pair that is not left to a home elsewhere."""
+    is_needed = F.expr("min(home) < max(home) OR min(home) = leader")
+    cells = members.groupBy(*_CELL).agg(F.count("*").alias("n_sets"), is_needed.alias("is_needed"))
+    return cells.where("n_sets > 1 AND is_needed").drop("is_needed")
 
 
 def _n_blocks(n_sets: str, block_sets: int) -> str:
@@ -140,7 +158,8 @@ def _across_blocks(members: DataFrame, block_sets: int) -> DataFrame:
 def _survivors(tiles: DataFrame, vectors: DataFrame, min_percent: int) -> DataFrame:
     """Return the members of pairs that pass the bound, with the `seat` of each of their `partners`.
 
-    Members with the same `label` are known to be linked and are not paired.
+    Members with the same `label` are known to be linked and are not paired. Nor are those that
+    share a `home` in another cell.
     """
 
     def search_tile(members: list) -> Iterator[tuple]:
@@ -155,13 +174,15 @@ def _survivors(tiles: DataFrame, vectors: DataFrame, min_percent: int) -> DataFr
         asking, found = probing[asking], indexed[found]
         labels = np.array([member.label for member in members])
         new = (labels[asking] != labels[found]) & ((asking > found) | (tile.indexed < tile.probing))
+        homes = np.array([member.home for member in members])
+        new &= (homes[asking] != homes[found]) | (homes[found] == tile.leader)
         asking, found = asking[new], found[new]
         for seat in {*asking.tolist(), *found.tolist()}:
             member = members[seat]
             yield member.tile, member.key, member.label, seat, found[asking == seat].tolist()
 
     tile = F.concat_ws(" ", *_TILE).alias("tile")
-    rows = tiles.select(tile, *_TILE, "block", "key", "label", "size").join(vectors, "key")
+    rows = tiles.select(tile, *_TILE, "block", "key", "label", "size", "home").join(vectors, "key")
     returns = f"tile string, {KEY_FIELD}, label long, seat int, partners array<int>"
     return map_groups(rows, _TILE, search_tile, returns)
 
@@ -213,7 +234,7 @@ class _Search:
         self._representatives = scratch.table(_representatives(self._signed))
         self._candidates = scratch.table(_candidates(self._signed, self._representatives))
         members = _cell_members(self._candidates, similarity.min_percent, scratch)
-        cells = members.groupBy(*_CELL).agg(F.count("*").alias("n_sets")).where("n_sets > 1")
+        cells = _cells(members)
         cells = scratch.table(cells.withColumn("n_blocks", F.expr(_n_blocks("n_sets", block_sets))))
         self.members = members.join(cells, _CELL)
         self.has_large_cells = not cells.where("n_blocks > 1").isEmpty()
