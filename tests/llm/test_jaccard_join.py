@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, edited, prose, with_odd_rows
-from wattloom.llm import jaccard_join
+from wattloom.llm import jaccard_join, shingles
 from wattloom.llm.components import connected_components
 from wattloom.llm.count_tree import CountTree
 from wattloom.llm.frames import Scratch
@@ -120,6 +120,30 @@ def test_a_much_quoted_pair_is_compared_once(spark, monkeypatch):
     assert (n_searched, n_verified) == ([2 + 3], [2])
 
 
+def test_a_shared_phrase_does_not_bring_long_texts_together(spark, monkeypatch):
+    n_searched = rows_given_to("_survivors", monkeypatch)
+    texts = [f"{prose(n, 10)} {prose(f'body {n}', 900)} {prose(n + 1, 10)}" for n in range(30)]
+    texts += [edited(text, "copy", 2) for text in texts]
+    found = near_duplicate_groups(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
+    assert [row.component_id for row in found.collect()] == [*range(30)] * 2
+    assert n_searched == [len(texts)]
+
+
+@pytest.mark.parametrize("n_common", [0, 700])
+def test_links_survive_with_the_fewest_shared_prefix_shingles(spark, monkeypatch, n_common):
+    monkeypatch.setattr(shingles, "MAX_COMMON_SHINGLES", n_common)
+    by_word, draw, texts = Similarity(width=1), random.Random(5), []
+    for _ in range(100):
+        words = [f"w{n}" for n in draw.sample(range(1000), draw.randrange(5, 250))]
+        words.sort(key=lambda word: next(by_word.sets([word.encode()]))[0])
+        # The partner lacks as much of the prefix as it can, and other texts lead the rest.
+        texts += [" ".join(words), " ".join(words[len(words) // 5 :])]
+    draw.shuffle(texts)
+    links, _ = similar_pairs(documents(spark, list(enumerate(texts))), by_word)
+    sets = {doc_id: shingle_set(text, 1) for doc_id, text in enumerate(texts)}
+    assert {(row.low, row.high): row.jaccard for row in links.collect()} == all_links(sets)
+
+
 def test_quoted_texts_keep_their_groups_among_odd_rows(spark):
     texts = []
     for seed in range(12):

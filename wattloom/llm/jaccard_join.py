Jaccard join (op4): skip groups formed by a stray shared phrase

Symptom: Shuffle still grew faster than the corpus, 119 MB on 0.10 GB and 702 MB on 0.51 GB.
Evidence: One shingle shared by chance put a text into another candidate group, and that happens more often in a larger corpus. Count vectors sent to the search grew from 5 to 59 MB, 13,125 to 108,375 rows.
Fix: Linked texts must share a known number of prefix shingles. Each text now leaves its lightest groups, for fewer than half that number, so every linked pair still meets. Results are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 741 -> 571 s, shuffle 1.36 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.22 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 5026 -> 2707 s, shuffle 34.44 -> 13.75 GB, spill 0.00 -> 0.00 GB, read 26.37 -> 23.01 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 694 -> 624 s, shuffle 0.28 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -13,7 +13,8 @@ The work for a huge group of near copies thus grows with its size and not with i
 
 The larger the corpus, the more of a set's shingles some other text has too, and the more cells two
 near copies share. Each set therefore has a *home*, the leader of most of its shared rare shingles,
-and sets with the same home are compared only there.
+and sets with the same home are compared only there. A set also stays out of the cells in which it
+shares least, as far as no link can be lost by that.
 """
 
 from collections.abc import Iterator
@@ -57,6 +58,9 @@ def _candidates(signed: DataFrame, representatives: DataFrame) -> DataFrame:
 
     Those of rare shingles are `found` by a window, and ordered by how many they lead, so that the
     set's home comes last. Common shingles already carry their `leaders`.
+
+    Two linked sets share at least as many rare prefix shingles as either has `needed`. If each
+    gives up the leaders of fewer than half that many, one that they share is left to both.
     """
     holders = Window.partitionBy("shingle")
     shared = (
@@ -72,12 +76,14 @@ def _candidates(signed: DataFrame, representatives: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("count", "leader"))).alias("shares"),
         )
     )
+    # Counts ascend, so the first `at + 1` add up to no more than that many times the last of them.
+    kept = F.expr("filter(shares, (share, at) -> 2 * (at + 1) * share.count >= needed)")
     return (
         signed.select("key.id", "key", "size", "counts", "needed", "leaders", "n_common")
         .join(shared, "id", "left")
         .where("coalesce(n_shared, 0) >= needed")
         .join(representatives, "key", "semi")
-        .withColumn("found", F.coalesce("shares.leader", F.array()))
+        .withColumn("found", F.coalesce(kept["leader"], F.array()))
         .drop("id", "needed", "n_shared", "shares")
         .dropDuplicates(["key"])
     )
@@ -86,10 +92,10 @@ def _candidates(signed: DataFrame, representatives: DataFrame) -> DataFrame:
 def _cell_members(candidates: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:
     """Put each set in the cells of its leaders, at each size level that it can link to.
 
-    Two sets meet at the level of the smaller, so a cell of visitors from above is left out. Sets
-    that only a common shingle brings together share no rare one. One whose common shingles are too
-    few to link even with the cell's smallest set is therefore left out as well. A set that shares
-    no rare shingle is at `home` in all its cells.
+    Two sets meet at the level of the smaller, so a cell of visitors from above is left out. Linked
+    sets that only a common shingle brings together share no rare one. One whose common shingles are
+    too few to link even with the cell's smallest set is therefore left out as well. A set that
+    shares no rare shingle is at `home` in all its cells.
     """
     levels = f"sequence({_level(f'(size * {min_percent} + 99) div 100')}, {_level('size')})"
     led = candidates.selectExpr("*", "explode(array_union(found, leaders)) AS leader")
