@@ -4,9 +4,21 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import DAY, MORNING, NAN, daily, hourly, hourly_body, numbered, response
+from tests.support import (
+    DAY,
+    MORNING,
+    NAN,
+    daily,
+    hourly,
+    hourly_body,
+    numbered,
+    response,
+    table,
+    tuples,
+)
 from wattloom.plans.extraction import queries as extraction
 from wattloom.plans.quality import queries as quality
+from wattloom.plans.quality.checks import outliers
 
 LATER = MORNING + timedelta(minutes=2)
 RIVERS = {"endpoint": "lists", "metric_id": "ListadoRios", "start_date": None, "end_date": None}
@@ -96,6 +108,28 @@ def test_outliers(on_rows):
     ]
 
 
+@pytest.mark.parametrize("max_group_rows", [0, 2, 100])
+def test_outliers_among_odd_rows(spark, max_group_rows):
+    readings = numbered(
+        hourly(0, "corrected", [-1, 3], fetched_at=LATER),
+        hourly(0, "corrected", [-2, 900]),
+        hourly(0, "corrected", [-3, 900], fetched_at=None),
+        hourly(0, "emptied", [-4]),
+        hourly(0, "emptied", [NAN, None]),
+        hourly(0, "undated", [None, -5], market_date=None),
+        hourly(0, "undated", [7]),
+        hourly(0, None, [-6]),
+        hourly(0, "no grid", [-7], grid_id=None),
+        *[hourly(0, "no entity", [-8], entity_code=None)] * 3,
+    )
+    rows = table(spark, "hourly_readings", [*readings, readings[0]])
+    assert tuples(outliers(rows, max_group_rows=max_group_rows)) == [
+        (1, "corrected", "Sistema", DAY, 1, -1, 3, "negative"),
+        (1, "undated", "Sistema", None, 2, -5, 7, "negative"),
+    ]
+    assert outliers(table(spark, "hourly_readings", []), max_group_rows=max_group_rows).isEmpty()
+
+
 def test_call_audit(on_rows):
     attempts = [
         response(1, hourly_body({})),

@@ -14,6 +14,7 @@ from wattloom.plans.market.prices import merit_order, scarcity_spells
 from wattloom.plans.market.queries import cluster_load_profiles
 from wattloom.plans.monitoring.accuracy import head_to_head, overall_error
 from wattloom.plans.monitoring.queries import actual_vs_predicted, approx_error_quantiles
+from wattloom.plans.quality import checks
 from wattloom.plans.quality.checks import outliers, restatements
 from wattloom.plans.quality.gaps import missing_days
 from wattloom.plans.quality.profiles import distinct_coverage, hour_distributions
@@ -43,6 +44,26 @@ def test_the_way_for_large_groups_changes_nothing(spark, rough_dir, report, name
     assert_same_rows(sliced.toArrow(), run_sql(DEFINITIONS[name], rough_dir))
 
 
+def test_outliers_shuffle_the_readings_once(spark, tiny_dir):
+    flagged = outliers(read_table(spark, tiny_dir, "hourly_readings"))
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_only_a_long_series_takes_two_passes(spark, monkeypatch):
+    binned, quantiles = [], checks.exact_quantiles
+
+    def recording(rows, *others, **settings):
+        binned.extend(tuples(rows, "dataset"))
+        return quantiles(rows, *others, **settings)
+
+    monkeypatch.setattr(checks, "exact_quantiles", recording)
+    readings = [hourly(n, "long", [-1], market_date=DAY + timedelta(n)) for n in range(3)]
+    rows = table(spark, "hourly_readings", [*readings, hourly(3, "short", [-1])])
+    assert tuples(outliers(rows, max_group_rows=2), "dataset") == [("long",)] * 3 + [("short",)]
+    assert binned == [("long",)] * 3
+
+
 def test_salting_much_scored_days_changes_nothing(spark, rough_dir):
     tables = read_tables(spark, rough_dir, "prediction_log", "feature_archive")
     expected = run_sql(DEFINITIONS["compare_runs_on_shared_days"], rough_dir)

flag_reading_outliers: shuffle the readings once

Symptom: On 0.07 GB of readings the query wrote 300 MB of shuffle and read 426 MB.
Evidence: All 24 hours moved three times: 126 MB to pick current readings, read twice, then 83 and 91 MB for the percentile and the join, whose different columns kept Spark from sharing one exchange.
Fix: One shuffle by series now serves both the choice of current readings and the percentile, which returns its rows and needs no join. Only series too long for a task take the two-pass percentile. No broadcast is forced, and results are unchanged.
Effect: at 1 GB of input CPU 533 -> 459 s, shuffle 3.01 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 369 -> 319 MB; at 6 GB of input CPU 1851 -> 1244 s, shuffle 18.29 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.14 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 546 -> 443 s, shuffle 2.94 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 369 -> 319 MB.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.sql import array_of, named
+from wattloom.functions.sql import array_of, identifier, named
 from wattloom.operators.running import running_total
 from wattloom.session import written_out
 
@@ -16,18 +16,30 @@ def nearest_rank(percent: int, count: str) -> str:
 
 
 def small_group_quantiles(
-    rows: DataFrame, keys: Sequence[str], values: str, percents: Sequence[int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: str,
+    percents: Sequence[int],
+    keep_rows: bool = False,
 ) -> DataFrame:
-    """Like `exact_quantiles`, in one pass, for groups that are known to fit in a task's memory."""
+    """Like `exact_quantiles`, in one pass, for groups that are known to fit in a task's memory.
+
+    With `keep_rows`, each row comes back beside its group's figures, which spares a join and its
+    shuffle. `values` must then name a column.
+    """
     ranks = (f"int({nearest_rank(percent, 'n_values')})" for percent in percents)
     quantiles = array_of(f"element_at(ascending, {rank})" for rank in ranks)
-    return (
+    others = ", ".join(identifier(name) for name in rows.columns if name not in keys)
+    gathered = f"collect_list(struct({others}))" if keep_rows else f"collect_list({values})"
+    arrays = f"{gathered}.{values}" if keep_rows else gathered
+    groups = (
         rows.groupBy(*keys)
-        .agg(*named(ascending=f"sort_array(array_compact(flatten(collect_list({values}))))"))
+        .agg(*named(gathered=gathered, ascending=f"sort_array(array_compact(flatten({arrays})))"))
         .selectExpr("*", "bigint(size(ascending)) AS n_values")
         .where("n_values > 0")
-        .selectExpr(*keys, "n_values", f"{quantiles} AS quantiles")
+        .selectExpr(*keys, "n_values", f"{quantiles} AS quantiles", "gathered")
     )
+    return (groups.selectExpr("*", "inline(gathered)") if keep_rows else groups).drop("gathered")
 
 
 def _bin(value: str, bin_width: float) -> str:

@@ -21,9 +21,14 @@ def _over(keys: Sequence[str], order: Sequence[str], until: str = "CURRENT ROW")
     )
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Return the keys that have more than `limit` rows, with their `count`."""
+    return rows.groupBy(*keys).count().where(f"count > {limit}")
+
+
 def has_large_group(rows: DataFrame, keys: Sequence[str], limit: int = MAX_GROUP_ROWS) -> bool:
     """Tell whether some key has more than `limit` rows. Only the key columns are read."""
-    return not rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
+    return not large_groups(rows, keys, limit).isEmpty()
 
 
 def running_total(

@@ -6,7 +6,7 @@ from wattloom import datasets
 from wattloom.functions.hours import array_sum, hour_mask, hour_sum, hour_values
 from wattloom.functions.sql import constant, named, one_of
 from wattloom.operators.quantiles import exact_quantiles, small_group_quantiles
-from wattloom.operators.running import MAX_GROUP_ROWS, has_large_group, running_total
+from wattloom.operators.running import MAX_GROUP_ROWS, has_large_group, large_groups, running_total
 from wattloom.operators.versions import current_readings
 from wattloom.schema import GRID_DAY, READING_KEY, READING_VERSION, SERIES
 from wattloom.session import checkpointed, written_out
@@ -76,27 +76,48 @@ def restatements(hourly: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Dat
     )
 
 
+def _short_series_with_p95(hourly: DataFrame) -> DataFrame:
+    """Return current `hours` with `series_p95`. One shuffle by series serves both steps.
+
+    A task holds its rows in two sorts at once, so it gets half of the session's usual share.
+    """
+    partitions = 2 * int(hourly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    current = current_readings(hourly.repartition(partitions, *SERIES), hours=hour_values())
+    days = current.select(*READING_KEY, "hours")
+    days = small_group_quantiles(days, SERIES, "hours", [95], keep_rows=True)
+    return days.selectExpr(*READING_KEY, "hours", "quantiles[0] AS series_p95")
+
+
+def _long_series_with_p95(hourly: DataFrame) -> DataFrame:
+    """Like `_short_series_with_p95`, without gathering any series in one task."""
+    days = written_out(current_readings(hourly, hours=hour_values()).select(*READING_KEY, "hours"))
+    limits = written_out(exact_quantiles(days, SERIES, "hours", [95], bin_width=0.05))
+    days = days.join(limits, list(SERIES))
+    return days.selectExpr(*READING_KEY, "hours", "quantiles[0] AS series_p95")
+
+
 def outliers(
     hourly: DataFrame, spike_factor: float = 10, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """Flag current hours that are negative or over `spike_factor` times their series' p95.
 
-    A series is sorted in memory only if none has more than `max_group_rows` readings.
+    A series is sorted in memory only if it has at most `max_group_rows` readings, copies and
+    corrections included. A reading with a null in its series' key is never flagged.
     """
-    current = current_readings(hourly, hours=hour_values())
-    if has_large_group(hourly, SERIES, max_group_rows):
-        limits = written_out(exact_quantiles(current, SERIES, "hours", [95], bin_width=0.05))
+    series = list(SERIES)
+    hourly = hourly.dropna(subset=series)
+    if has_large_group(hourly, series, max_group_rows):
+        long_series = written_out(large_groups(hourly, series, max_group_rows))
+        days = _short_series_with_p95(hourly.join(long_series, series, "left_anti"))
+        days = days.union(_long_series_with_p95(hourly.join(long_series, series, "left_semi")))
     else:
-        # One shuffle then serves both the aggregate and the join.
-        current = current.select(*READING_KEY, "hours").repartition(*SERIES)
-        limits = small_group_quantiles(current, SERIES, "hours", [95])
+        days = _short_series_with_p95(hourly)
     reason = f"""CASE
         WHEN hour_value < 0 THEN 'negative'
         WHEN series_p95 > 0 AND hour_value > {spike_factor}D * series_p95 THEN 'spike'
     END AS reason"""
     return (
-        current.join(limits.selectExpr(*SERIES, "quantiles[0] AS series_p95"), list(SERIES))
-        .where(f"array_min(hours) < 0 OR array_max(hours) > {spike_factor}D * series_p95")
+        days.where(f"array_min(hours) < 0 OR array_max(hours) > {spike_factor}D * series_p95")
         .selectExpr(*READING_KEY, "series_p95", "posexplode(hours) AS (offset, hour_value)")
         .selectExpr(*READING_KEY, "offset + 1 AS hour_no", "hour_value", "series_p95", reason)
         .where("reason IS NOT NULL")
